@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from latewing.functions import advice
 from latewing.operators.isotonic import isotonic_fit
 
 
@@ -29,6 +30,24 @@ def reliability_bins(predictions: DataFrame, keys: Sequence[str], bins: int = 10
     return binned.withColumn("run_calibration_error", mean_gap)
 
 
+def verdict_outcomes(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How often the flights given each verdict and gauge band were really delayed."""
+    prediction, probability = F.col("prediction"), F.col("probability")
+    return (
+        predictions.where(prediction.isin(0, 1))
+        .groupBy(
+            *keys,
+            advice.verdict(prediction, probability).alias("verdict"),
+            advice.risk_band(probability).alias("risk_band"),
+        )
+        .agg(
+            F.count("*").alias("examples"),
+            F.avg(probability).alias("mean_probability"),
+            F.avg("true_label").alias("delayed_share"),
+        )
+    )
+
+
 def calibration_map(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each distinct probability, the ``calibrated`` chance by the group's isotonic fit."""
     points = predictions.groupBy(*keys, "probability").agg(

@@ -65,6 +65,11 @@ def monotone_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.calibration_map(_probabilities(spark, data_dir), _RUN)
 
 
+def verdict_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, for each run, what its verdicts and gauge bands turn out to mean in real delays."""
+    return calibration.verdict_outcomes(_probabilities(spark, data_dir), _RUN)
+
+
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.usable_predictions(read_table(spark, data_dir, "holdout_scores"))
 

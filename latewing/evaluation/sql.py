@@ -2,7 +2,7 @@
 
 _PREDICTIONS = """
 predictions AS (
-    SELECT *, coalesce(nullif(probability, 'NaN'::DOUBLE), prediction) AS score
+    SELECT *, if(NOT isnan(probability), probability, prediction) AS score
     FROM holdout_scores
     WHERE true_label IN (0, 1) AND prediction IN (0, 1)
 )
@@ -136,7 +136,7 @@ WITH bins AS (
            avg(probability) AS mean_probability, avg(true_label) AS delayed_share,
            avg(pow(probability - true_label, 2)) AS brier_score
     FROM holdout_scores
-    WHERE true_label IN (0, 1) AND probability BETWEEN 0 AND 1
+    WHERE true_label IN (0, 1) AND probability BETWEEN 0 AND 1 AND NOT isnan(probability)
     GROUP BY run_id, bin_no
 )
 SELECT *, sum(abs(mean_probability - delayed_share) * examples) OVER run / sum(examples) OVER run
@@ -144,3 +144,17 @@ SELECT *, sum(abs(mean_probability - delayed_share) * examples) OVER run / sum(e
 FROM bins
 WINDOW run AS (PARTITION BY run_id)
 """
+
+VERDICT_OUTCOMES = """
+SELECT run_id,
+       CASE WHEN prediction = 0 THEN 'ON-TIME LIKELY'
+            WHEN probability > 0.75 THEN 'HIGH RISK OF DELAY'
+            ELSE 'MODERATE DELAY RISK' END AS verdict,
+       CASE WHEN probability < 0.4 THEN 'low' WHEN probability < 0.6 THEN 'medium'
+            ELSE 'high' END AS risk_band,
+       count(*) AS examples, avg(probability) AS mean_probability, avg(true_label) AS delayed_share
+FROM holdout_scores
+WHERE true_label IN (0, 1) AND prediction IN (0, 1)
+      AND probability BETWEEN 0 AND 1 AND NOT isnan(probability)
+GROUP BY run_id, verdict, risk_band
+"""

@@ -39,6 +39,13 @@ def shown_percent(prediction: Column, probability: Column) -> Column:
     return F.rint(confidence * 100).try_cast("int")
 
 
+def headline(prediction: Column, probability: Column) -> Column:
+    """The verdict with its percentage, as in ``ON-TIME LIKELY (75% confidence)``."""
+    meaning = F.when(prediction == 1, "probability").otherwise("confidence")
+    told = (verdict(prediction, probability), shown_percent(prediction, probability), meaning)
+    return F.format_string("%s (%s%% %s)", *told)
+
+
 def gauge(probability: Column) -> Column:
     """The chance of delay as a percentage with one decimal, rounded half to even."""
     return F.bround(probability * 100, 1)

@@ -1,12 +1,11 @@
 """Small general expressions that behave the same with ANSI mode on or off."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 
 def quoted(name: str) -> str:
@@ -28,12 +27,12 @@ def first_that_applies(rules: Mapping[str, Column], otherwise: str | None = None
     return choice.otherwise(otherwise)
 
 
-def is_missing(rows: DataFrame, name: str) -> Column:
-    """True where the named column is null or NaN. Text is never NaN, whatever it says."""
-    column = F.col(quoted(name))
-    if isinstance(rows.schema[name].dataType, (DoubleType, FloatType)):
-        return column.isNull() | F.isnan(column)
-    return column.isNull()
+def lacks_any(rows: DataFrame, names: Sequence[str]) -> Column:
+    """True where one of the named columns is null or NaN. Text is never NaN, whatever it says."""
+    fractional = {name for name, kind in rows.dtypes if kind in ("double", "float")}
+    tests = [f"isnull({quoted(name)})" for name in names]
+    tests += [f"isnan({quoted(name)})" for name in names if name in fractional]
+    return F.expr(" OR ".join(tests))
 
 
 def nan_to_null(number: Column) -> Column:

@@ -1,6 +1,7 @@
 """Expressions over CSV text: its fields, its header names, and the types that its values fit."""
 
 import math
+import string
 from collections.abc import Mapping, Sequence
 from enum import IntFlag
 
@@ -13,6 +14,7 @@ from latewing.functions.basics import first_that_applies
 _FIELD = r',((?:"[^"]*+"?)*+[^,]*+)'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _NUMBER = r"\A[+-]?[0-9]++(\.[0-9]++)?\z"
+_BOOLEAN = r"(?i)\A(true|false)\z"
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -43,16 +45,15 @@ def unquote(field: Column) -> Column:
 
 
 def leading_fields(line: Column, count: int) -> Column:
-    """The text of a line's first ``count`` fields; null for an empty or missing one.
+    """A struct of the text of a line's first ``count`` fields; null for an empty or missing one.
 
-    This is Spark's CSV parser, which is faster than ``raw_fields``. It would take a quote that opens
-    at the very end of a cut-off line for text, so such a quote is closed first.
+    This is Spark's CSV parser, which is faster than ``raw_fields``. It would take a quote that
+    opens at the very end of a cut-off line for text, so such a quote is closed first.
     """
     dangling = line.endswith('"') & (F.element_at(raw_fields(line), -1) == '"')
     closed = F.when(dangling, F.concat(line, F.lit('"'))).otherwise(line)
-    names = [f"field_{position}" for position in range(count)]
-    parsed = F.from_csv(closed, ", ".join(f"{name} string" for name in names), {"escape": '"'})
-    return F.transform(F.array(parsed), lambda row: F.array(*(row[name] for name in names)))[0]
+    schema = ", ".join(f"field_{position} string" for position in range(count))
+    return F.from_csv(closed, schema, {"escape": '"'})
 
 
 def has_open_quote(line: Column) -> Column:
@@ -62,7 +63,10 @@ def has_open_quote(line: Column) -> Column:
 
 def normal_name(name: Column) -> Column:
     """A header name without outer white space, in lower case, with underscores for spaces."""
-    return F.translate(F.lower(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")), " ", "_")
+    trimmed = F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")
+    # Each JVM takes seconds to load the Unicode case tables behind ``lower``; ASCII needs none.
+    lowered = F.when(name.rlike(r"\P{ASCII}"), F.lower(trimmed)).otherwise(trimmed)
+    return F.translate(lowered, f"{string.ascii_uppercase} ", f"{string.ascii_lowercase}_")
 
 
 def header_names(header: Column) -> Column:
@@ -88,8 +92,8 @@ def parse_number(text: Column) -> Column:
 
 def parse_flag(text: Column) -> Column:
     """Like ``parse_number``, but ``true`` and ``false`` in any case are read as 1 and 0."""
-    word = F.lower(F.trim(text))
-    return F.when(word == "true", 1.0).when(word == "false", 0.0).otherwise(parse_number(text))
+    truth = text.try_cast("boolean").cast("double")
+    return F.when(F.trim(text).rlike(_BOOLEAN), truth).otherwise(parse_number(text))
 
 
 def fitting_types(text: Column) -> Column:
@@ -100,7 +104,7 @@ def fitting_types(text: Column) -> Column:
     return (
         F.when(text.rlike(_INTEGER), integer_flags)
         .when(text.rlike(_NUMBER), int(Fits.DOUBLE))
-        .when(text.rlike(r"(?i)\A(true|false)\z"), int(Fits.BOOLEAN))
+        .when(text.rlike(_BOOLEAN), int(Fits.BOOLEAN))
         .when(text.rlike(_ISO_DATE) & text.try_cast("date").isNotNull(), int(Fits.DATE))
         .when(text != "", 0)
     )

@@ -5,7 +5,6 @@ months, so a delivery adds files to several months of the table, and rewrites no
 """
 
 import logging
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,20 +33,18 @@ def store_deliveries(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
     return bronze_table(warehouse).replace(delivered, partition_by=["delivery"])
 
 
-def load_delivery(bronze: DataFrame, delivery: date, warehouse: Warehouse) -> bool:
-    """Add the clean flights of one delivery to silver, unless it is loaded already."""
-    reports = bronze.where(F.col("delivery") == F.lit(delivery.isoformat()).cast("date"))
-    flights = build_silver(reports, keep=(RECORD_ID, "fl_date", "delivery"))
+def load_deliveries(bronze: DataFrame, warehouse: Warehouse) -> list[str]:
+    """Load, oldest first, the deliveries that silver doesn't hold yet, and return their names."""
+    table = monthly_silver_table(warehouse)
+    delivery_name = F.col("delivery").cast("string")
+    delivered = {row[0] for row in bronze.select(delivery_name).distinct().collect()}
+    pending = sorted(delivered - set(table.batches()))
+    flights = build_silver(bronze, keep=(RECORD_ID, "fl_date", "delivery"))
     flights = flights.withColumn("flight_month", F.trunc("fl_date", "month"))
-    return monthly_silver_table(warehouse).append(flights, delivery.isoformat())
-
-
-def load_deliveries(bronze: DataFrame, warehouse: Warehouse) -> list[date]:
-    """Load, oldest first, the deliveries that silver doesn't hold yet, and return them."""
-    months = sorted(row.delivery for row in bronze.select("delivery").distinct().collect())
-    loaded = [month for month in months if load_delivery(bronze, month, warehouse)]
-    logger.info("loaded %d of %d deliveries; silver had the others", len(loaded), len(months))
-    return loaded
+    for delivery in pending:
+        table.append(flights.where(delivery_name == delivery), delivery)
+        logger.info("loaded the delivery of %s", delivery)
+    return pending
 
 
 def summarize_months(silver: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewing.functions import schedule
-from latewing.layers.silver import build_silver, lacks_any
+from latewing.functions.basics import lacks_any
+from latewing.layers.silver import build_silver
 from latewing.schema import CODE_COLUMNS, LABEL, RECORD_ID, TRIP_FEATURES
 
 # Columns that tell which flight a row is and when it became known. The model uses none of them.

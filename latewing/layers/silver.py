@@ -8,9 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DoubleType, NumericType
 
-from latewing.functions.basics import any_of, is_missing, quoted
+from latewing.functions.basics import lacks_any, quoted
 from latewing.functions.csv_text import parse_flag, parse_number
 from latewing.schema import (
     CORE_COLUMNS,
@@ -59,7 +59,7 @@ def cast_numeric(rows: DataFrame, names: Sequence[str] = NUMERIC_COLUMNS) -> Dat
     """Make doubles of the named columns that exist; a value that is no number becomes null."""
     numbers = {}
     for field in rows.schema:
-        if field.name not in names:
+        if field.name not in names or isinstance(field.dataType, DoubleType):
             continue
         column = F.col(quoted(field.name))
         if isinstance(field.dataType, NumericType):
@@ -80,11 +80,6 @@ def completed_flights(rows: DataFrame) -> DataFrame:
     return rows.where(is_completed())
 
 
-def lacks_any(rows: DataFrame, names: Sequence[str]) -> Column:
-    """True where one of the named columns is null or NaN."""
-    return any_of(is_missing(rows, name) for name in names)
-
-
 def require_values(rows: DataFrame, names: Sequence[str] = MEASURE_COLUMNS) -> DataFrame:
     """The rows with a value in all named columns. Unlike ``dropna``, this reaches the scan."""
     return rows.where(~lacks_any(rows, names))

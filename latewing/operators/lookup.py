@@ -15,6 +15,9 @@ from latewing.session import materialize, shuffle_partitions
 BROADCAST_LIMIT_SETTING = "spark.latewing.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# A table this tiny is read as one partition, so that summaries of it need no shuffle.
+TINY_BYTES = 4 * 1024 * 1024
+
 # A key with at least this share of the rows is hot, so there are never more than 200 of them.
 HOT_SHARE = 0.005
 
@@ -39,7 +42,10 @@ class Lookup:
         """Measure a table that is already stored, and therefore cheap to read again."""
         setting = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
         limit = DEFAULT_BROADCAST_LIMIT if setting is None else int(setting)
-        return cls(table, table_bytes(table) <= limit)
+        size = table_bytes(table)
+        if size <= min(limit, TINY_BYTES):
+            table = table.coalesce(1)
+        return cls(table, size <= limit)
 
     def narrow(self, pick: Callable[[DataFrame], DataFrame]) -> Lookup:
         """Some rows or columns of this table, which are small if the whole is."""

@@ -54,7 +54,7 @@ def running_totals(
     return (
         sliced.join(F.broadcast(carried_in), place == F.col("_place"), "left")
         .withColumns(sums)
-        .drop(*carried_in.columns)
+        .drop(SLICE, *carried_in.columns)
     )
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from latewing.operators.lookup import Lookup
 from latewing.session import materialize
 
+HOPS_PER_CHECKPOINT = 4
+
 
 def most_probable_paths(edges: DataFrame) -> DataFrame:
     """For each ordered pair of different nodes that a path joins, the best that paths can do.
@@ -14,34 +16,41 @@ def most_probable_paths(edges: DataFrame) -> DataFrame:
     The result has ``source``, ``target``, the fewest ``hops``, the highest product of ``chance``
     (which may belong to a longer path), and ``direct``, the chance of the single edge if any.
 
-    Each pass extends by one edge only the pairs that the pass before improved, and the search
-    ends when none did. A cycle can't raise a product, so it always ends.
+    Each hop extends only the pairs that the hop before improved, and the search ends when none
+    did. A cycle can't raise a product, so it always ends. The pairs stay partitioned by source:
+    as long as the edges pass the size check for a broadcast, a hop takes no shuffle.
     """
     graph = Lookup.build(edges.select("source", "target", "chance"))
-    onward = graph.derive(lambda table: table.toDF("target", "next", "next_chance"))
+    moves = graph.derive(_moves)
     best = graph.table.withColumns(
         {"hops": F.lit(1), "direct": F.col("chance"), "improved": F.lit(True)}
     )
     while not best.where("improved").isEmpty():
-        extended = (
-            onward.attach(best.where("improved"), ["target"], "inner")
-            .where(F.col("source") != F.col("next"))
-            .select(
-                "source",
-                F.col("next").alias("target"),
-                (F.col("chance") * F.col("next_chance")).alias("chance"),
-                (F.col("hops") + 1).alias("hops"),
-            )
-        )
-        best = materialize(
-            best.withColumn("known", F.col("chance"))
-            .unionByName(extended, allowMissingColumns=True)
-            .groupBy("source", "target")
-            .agg(
-                F.max("chance").alias("chance"),
-                F.min("hops").alias("hops"),
-                F.max("direct").alias("direct"),
-                (~F.max("known").eqNullSafe(F.max("chance"))).alias("improved"),
-            )
-        )
+        best = best.repartition("source")
+        for _ in range(HOPS_PER_CHECKPOINT):
+            best = _hop(best, moves)
+        best = materialize(best)
     return best.select("source", "target", "hops", "chance", "direct")
+
+
+def _moves(edges: DataFrame) -> DataFrame:
+    """From each node one may follow an edge, or stay, which carries a known pair forward."""
+    follow = edges.select("source", "target", "chance", F.lit(1))
+    stay = edges.select("target").distinct().select("target", "target", F.lit(1.0), F.lit(0))
+    return follow.union(stay).toDF("target", "next", "next_chance", "step")
+
+
+def _hop(best: DataFrame, moves: Lookup) -> DataFrame:
+    stays = F.col("step") == 0
+    chance = F.max(F.col("chance") * F.col("next_chance"))
+    return (
+        moves.attach(best, ["target"], "inner")
+        .where(stays | (F.col("improved") & (F.col("source") != F.col("next"))))
+        .groupBy("source", F.col("next").alias("target"))
+        .agg(
+            chance.alias("chance"),
+            F.min(F.col("hops") + F.col("step")).alias("hops"),
+            F.max(F.when(stays, F.col("direct"))).alias("direct"),
+            (~F.max(F.when(stays, F.col("chance"))).eqNullSafe(chance)).alias("improved"),
+        )
+    )

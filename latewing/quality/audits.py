@@ -5,9 +5,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewing.functions.basics import first_that_applies, is_missing, nan_to_null
+from latewing.functions.basics import any_of, first_that_applies, lacks_any, nan_to_null
 from latewing.functions.schedule import is_delayed
-from latewing.layers.silver import is_completed, lacks_any
+from latewing.layers.silver import is_completed
 from latewing.operators.ordered import with_percentiles
 from latewing.operators.split import TEST_SIZE
 from latewing.schema import (
@@ -41,7 +41,7 @@ def drop_reason(reports: DataFrame) -> Column:
 def dropped_reports(reports: DataFrame) -> DataFrame:
     """The reports that never reach gold, with the layer that drops them and what they lack."""
     needed = (*MEASURE_COLUMNS, *SCHEDULE_COLUMNS)
-    missing = F.concat_ws(",", *(F.when(is_missing(reports, name), name) for name in needed))
+    missing = F.concat_ws(",", *(F.when(lacks_any(reports, [name]), name) for name in needed))
     layer = F.when(F.col("reason") == "missing_feature", "gold").otherwise("silver")
     return (
         reports.withColumn("reason", drop_reason(reports))
@@ -139,6 +139,39 @@ def repeated_reports(reports: DataFrame) -> DataFrame:
     )
 
 
+def implausible_values(flights: DataFrame) -> DataFrame:
+    """The gold flights with values that can't be true, which silver lets through on purpose."""
+
+    def is_no_clock(name: str) -> Column:
+        return ~F.col(name).between(0, 2400) | (F.col(name) % 100 >= 60)
+
+    month, day_of_week = F.col("month"), F.col("day_of_week")
+    checks = {
+        "month_range": ~month.between(1, 12),
+        "weekday_range": ~day_of_week.between(1, 7),
+        "date_mismatch": (month != F.month("fl_date")) | (day_of_week != F.weekday("fl_date") + 1),
+        "clock_time": is_no_clock("crs_dep_time") | is_no_clock("crs_arr_time"),
+        "distance": F.col("distance") <= 0,
+        "same_airport": F.col("origin") == F.col("dest"),
+        "code_spelling": any_of(~F.col(name).rlike(r"\A[A-Z0-9]+\z") for name in CODE_COLUMNS),
+    }
+    problems = F.concat_ws(",", *(F.when(found, name) for name, found in checks.items()))
+    checked = flights.select(RECORD_ID, "fl_date", *CODE_COLUMNS, problems.alias("problems"))
+    return checked.where(F.col("problems") != "")
+
+
+def reporting_lag(reports: DataFrame) -> DataFrame:
+    """Per airline, how many days after the flight its reports arrive; nulls form one group."""
+    lag = F.datediff(F.to_date("reported_at"), "fl_date").alias("days")
+    by_lag = reports.dropna(subset=["fl_date"]).groupBy("airline", lag).count()
+    percents = {"median_days": 50, "p99_days": 99, "max_days": 100}
+    return (
+        with_percentiles(by_lag, ["airline"], "days", "count", percents)
+        .groupBy("airline")
+        .agg(F.sum("count").alias("reports"), *(F.min(name).alias(name) for name in percents))
+    )
+
+
 def compare_durations(flights: DataFrame) -> DataFrame:
     """Per route of gold flights, how far the clock-number duration is from true minutes."""
     by_minutes = flights.groupBy(*ROUTE, "sched_minutes").agg(

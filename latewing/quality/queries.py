@@ -47,3 +47,13 @@ def repeated_flight_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def sched_duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare gold's clock-number duration with the true minutes that requests send, per route."""
     return audits.compare_durations(gold_flights(read_table(spark, data_dir, "raw_flights")))
+
+
+def implausible_flight_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the gold flights whose values can't be true, since the model learns from them too."""
+    return audits.implausible_values(gold_flights(read_table(spark, data_dir, "raw_flights")))
+
+
+def airline_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late each airline's reports arrive, and so when a day's figures can be closed."""
+    return audits.reporting_lag(read_table(spark, data_dir, "raw_flights"))

@@ -118,7 +118,8 @@ REPEATED_FLIGHT_REPORTS = """
 SELECT fl_date, airline, flight_number, origin, count(*) AS reports,
        first(record_id ORDER BY reported_at, record_id) AS first_record_id,
        last(record_id ORDER BY reported_at, record_id) AS last_record_id,
-       nullif(last(arr_delay ORDER BY reported_at, record_id), 'NaN'::DOUBLE) AS last_arr_delay,
+       last(if(isnan(arr_delay), NULL, arr_delay) ORDER BY reported_at, record_id)
+           AS last_arr_delay,
        (bool_or(arr_delay > 15 AND NOT isnan(arr_delay)) AND bool_or(arr_delay <= 15)) IS TRUE
            AS label_conflict
 FROM raw_flights
@@ -143,3 +144,33 @@ SELECT origin, dest, count(*) AS flights,
 FROM timed
 GROUP BY origin, dest
 """
+
+IMPLAUSIBLE_FLIGHT_AUDIT = f"""
+WITH {FLIGHTS}
+SELECT record_id, fl_date, airline, origin, dest,
+       concat_ws(',',
+           if(month NOT BETWEEN 1 AND 12, 'month_range', NULL),
+           if(day_of_week NOT BETWEEN 1 AND 7, 'weekday_range', NULL),
+           if(month <> month(fl_date) OR day_of_week <> isodow(fl_date), 'date_mismatch', NULL),
+           if(list_bool_or([clock < 0 OR clock > 2400 OR clock % 100 > 59
+                            FOR clock IN [crs_dep_time, crs_arr_time]]), 'clock_time', NULL),
+           if(distance <= 0, 'distance', NULL),
+           if(origin = dest, 'same_airport', NULL),
+           if(list_bool_and([regexp_full_match(code, '[A-Z0-9]+')
+                             FOR code IN [airline, origin, dest]]), NULL, 'code_spelling')
+       ) AS problems
+FROM gold
+WHERE problems <> ''
+"""
+
+AIRLINE_REPORTING_LAG = """
+WITH lags AS (
+    SELECT airline, count(*) AS reports, list_sort(list((reported_at::DATE - fl_date)::INT)) AS days
+    FROM raw_flights
+    WHERE fl_date IS NOT NULL
+    GROUP BY airline
+)
+SELECT airline, reports, days[(reports + 1) // 2] AS median_days,
+       days[(reports * 99 + 99) // 100] AS p99_days, days[reports] AS max_days
+FROM lags
+"""

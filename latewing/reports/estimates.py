@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewing.functions.basics import any_of
+from latewing.functions.basics import lacks_any
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -39,8 +39,8 @@ def network_size(reports: DataFrame, precision_bits: int = 15) -> DataFrame:
     """
 
     def sketch(columns: tuple[str, ...]) -> Column:
-        incomplete = any_of(F.col(name).isNull() for name in columns)
-        return F.hll_sketch_agg(F.when(~incomplete, F.xxhash64(*columns)), precision_bits)
+        identity = F.when(~lacks_any(reports, columns), F.xxhash64(*columns))
+        return F.hll_sketch_agg(identity, precision_bits)
 
     return (
         reports.dropna(subset=["airline", "month"])

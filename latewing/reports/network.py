@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from latewing.functions.basics import nan_to_null
 from latewing.layers.rates import delay_counts
+from latewing.operators.lookup import Lookup
 from latewing.operators.ordered import last_per_key
 from latewing.operators.paths import most_probable_paths
 from latewing.schema import CODE_COLUMNS, LABEL, RECORD_ID, ROUTE
@@ -75,7 +76,8 @@ def route_adjusted_rates(flights: DataFrame, sweeps: int = 10) -> DataFrame:
     and then the airlines. The flights are scanned once; the sweeps see one row per airline and
     route, so their cost follows the size of the network.
     """
-    services = flights.dropna(subset=list(CODE_COLUMNS)).groupBy(*CODE_COLUMNS).agg(*delay_counts())
+    counts = flights.dropna(subset=list(CODE_COLUMNS)).groupBy(*CODE_COLUMNS).agg(*delay_counts())
+    services = Lookup.build(counts).table
     overall = services.agg(F.sum("delayed") / F.sum("flights")).scalar()
 
     def mean_residual(other_effect: str, group: WindowSpec) -> Column:

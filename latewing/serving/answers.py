@@ -1,10 +1,12 @@
 """Answers to trip requests, from a model of our own or from an endpoint's logged replies."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewing.functions import advice
-from latewing.layers.rates import AIRLINE_RATE, ROUTE_RATE
+from latewing.layers.rates import RATE_KINDS
 from latewing.schema import TRIP_FEATURES
 from latewing.serving.replies import decode_replies, match_replies
 from latewing.serving.trips import checked_trips, unless_error
@@ -14,7 +16,7 @@ from latewing.training.model import DelayModel
 
 ANSWER_SCHEMA = (
     "request_id bigint, error string, prediction int, probability double, verdict string, "
-    "shown_percent int, gauge double, risk_band string, tips string"
+    "shown_percent int, gauge double, risk_band string, tips string, headline string"
 )
 
 # The form's illustrative chart: each feature's fixed weight, in the order that breaks ties.
@@ -62,22 +64,25 @@ def answer(predicted: DataFrame) -> DataFrame:
         unless_error("gauge", advice.gauge(probability)),
         unless_error("risk_band", advice.risk_band(probability)),
         unless_error("tips", advice.tips()),
+        unless_error("headline", advice.headline(prediction, probability)),
         *TRIP_FEATURES,
     )
 
 
-def chart_contributions(trips: DataFrame) -> DataFrame:
-    """Eight bars per trip, ascending: a fixed weight times the scaled value. No model is involved.
+def chart_contributions(
+    trips: DataFrame, weights: Mapping[str, float] = CHART_WEIGHTS
+) -> DataFrame:
+    """A bar per trip and weight, ascending: the weight times the scaled value. No model is run.
 
     See ``serving.explain`` for what a fitted forest really makes of each input.
     """
-    neutral_rates = {kind.column: F.lit(kind.fallback) for kind in (ROUTE_RATE, AIRLINE_RATE)}
+    neutral_rates = {kind.column: F.lit(kind.fallback) for kind in RATE_KINDS}
 
     def bar(place: int, name: str) -> Column:
         scaled = neutral_rates.get(name, F.col(name)) / CHART_SCALES.get(name, 1)
         if name in CHART_CAPPED:
             scaled = F.least(scaled, F.lit(1.0))
-        contribution = scaled * CHART_WEIGHTS[name]
+        contribution = scaled * weights[name]
         return F.struct(
             F.rint(contribution * 1e9).alias("nine_decimals"),
             F.lit(place).alias("place"),
@@ -85,7 +90,7 @@ def chart_contributions(trips: DataFrame) -> DataFrame:
             contribution.alias("contribution"),
         )
 
-    bars = F.sort_array(F.array(*(bar(place, name) for place, name in enumerate(CHART_WEIGHTS))))
+    bars = F.sort_array(F.array(*(bar(place, name) for place, name in enumerate(weights))))
     return trips.select("request_id", F.posexplode(bars).alias("position", "bar")).select(
         "request_id", "bar.feature", "bar.contribution", (F.col("position") + 1).alias("sort_order")
     )

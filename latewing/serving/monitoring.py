@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from latewing.functions import advice
 from latewing.functions.basics import clamp, ratio_or_zero
 from latewing.operators.ordered import with_percentiles
 from latewing.schema import CODE_COLUMNS, ROUTE
 from latewing.serving.replies import is_http_error, match_replies
+from latewing.serving.trips import form_inputs
+from latewing.training.model import DelayModel
 
 MILES_PER_BIN = 500
 LAST_DISTANCE_BIN = 10
@@ -131,3 +134,25 @@ def encoding_mismatches(
             F.coalesce("requests", F.lit(0)).alias("requests"),
         )
     )
+
+
+def form_skew(trips: DataFrame, airports: DataFrame, model: DelayModel) -> DataFrame:
+    """How the verdicts of valid trips change if the model is fed the form's codes and rates.
+
+    One row per right ``verdict`` and ``form_verdict``, with the mean and the largest error that the
+    form's inputs cause in the chance of delay.
+    """
+    verdict = advice.verdict(F.col("prediction"), F.col("probability"))
+    rightly_scored = model.score_trips(trips).select(
+        *trips.columns, verdict.alias("verdict"), F.col("probability").alias("right_probability")
+    )
+    error = F.col("probability") - F.col("right_probability")
+    return (
+        model.classifier.predict(form_inputs(rightly_scored, airports))
+        .groupBy("verdict", verdict.alias("form_verdict"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.avg(error).alias("mean_error"),
+            F.max(F.abs(error)).alias("largest_error"),
+        )
+    )

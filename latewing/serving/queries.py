@@ -56,7 +56,8 @@ def request_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the form over its logs: validate each request, decode its reply, give the verdict."""
     logged = read_table(spark, data_dir, "endpoint_replies")
     requests, airlines = _requests_and_menu(spark, data_dir)
-    return answers.replay_requests(requests, airlines, logged, Warehouse.fresh(spark))
+    answered = answers.replay_requests(requests, airlines, logged, Warehouse.fresh(spark))
+    return answered.drop("headline")
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +100,13 @@ def encoding_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def form_skew_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the verdicts that the form's constant rates and menu codes would get wrong."""
+    model = DelayModel.fit(LIGHT_FOREST, _flights(spark, data_dir), DurationUnit.MINUTES)
+    airports = read_table(spark, data_dir, "form_airports")
+    return monitoring.form_skew(_valid_trips(spark, data_dir), airports, model)
+
+
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the trips that people ask about differ from the flights trained on."""
     gold = complete_rows(_flights(spark, data_dir))

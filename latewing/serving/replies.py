@@ -36,29 +36,27 @@ def decode_replies(replies: DataFrame) -> DataFrame:
     numbers may be quoted. Whatever can't be read is an ``endpoint_error``.
     """
     kept = replies.drop("reply_body").columns
-    body, listed, first = F.col("body"), F.col("listed"), F.col("first")
-    is_object = _is_object(first)
-    label = F.when(is_object, _stated(first, LABEL_KEYS, DEFAULT_LABEL)).otherwise(_number(first))
+    entry = F.col("entry")
+    label = F.when(entry.isNull(), _at(".predictions[0]", "string")).otherwise(
+        _stated(entry, LABEL_KEYS, DEFAULT_LABEL)
+    )
     probability = (
-        F.when(is_object, _stated(first, PROBABILITY_KEYS, DEFAULT_PROBABILITY))
+        F.when(entry.isNotNull(), _number(F.col("stated_probability")))
         .when(F.col("prediction") == 1, BARE_DELAY_PROBABILITY)
         .otherwise(BARE_ON_TIME_PROBABILITY)
     )
-    readable = ~is_http_error(F.col("http_status")) & _is_object(body)
-    is_empty_list = F.array_size(F.try_variant_get(listed, "$", "array<variant>")) == 0
-    undecoded = F.col("prediction").isNull() | F.col("probability").isNull()
-    error = first_that_applies(
-        {
-            "empty_response": readable
-            & (listed.isNull() | F.is_variant_null(listed) | is_empty_list),
-            "endpoint_error": ~readable | undecoded,
-        }
+    is_empty = _at("", "map<string, variant>").isNotNull() & (
+        _at(".predictions", "string").isNull()
+        | (F.array_size(_at(".predictions", "array<variant>")) == 0)
     )
+    decoded = F.col("prediction").isNotNull() & F.col("probability").isNotNull()
+    error = F.when(~decoded, first_that_applies({"empty_response": is_empty}, "endpoint_error"))
     return (
-        replies.transform(_parse_whole, "reply_body", "body")
-        .withColumn("listed", F.try_variant_get(body, "$.predictions", "variant"))
-        .withColumn("first", F.try_variant_get(listed, "$[0]", "variant"))
-        .withColumn("prediction", label.try_cast("int"))
+        _with_parsed_body(replies)
+        .withColumn("entry", _at(".predictions[0]", "map<string, string>"))
+        .withColumn("stated_label", label)
+        .withColumn("stated_probability", _stated(entry, PROBABILITY_KEYS, DEFAULT_PROBABILITY))
+        .withColumn("prediction", _number(F.col("stated_label")).try_cast("int"))
         .withColumn("probability", probability)
         .withColumn("error", error)
         .select(*kept, unless_error("prediction"), unless_error("probability"), "error")
@@ -85,32 +83,34 @@ def match_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
     return asked.table.join(earliest, "request_id", "left").select(*requests.columns, "reply.*")
 
 
-def _parse_whole(rows: DataFrame, text: str, output: str) -> DataFrame:
-    """Add ``output``, the JSON value of ``text`` as a variant; null unless all of it is valid.
+def _with_parsed_body(replies: DataFrame) -> DataFrame:
+    """Add the variant that ``_at`` reads; null unless the call succeeded and its body is all JSON.
 
-    Spark's parser ignores whatever follows the first complete value. So the text is parsed inside
+    Spark's parser ignores whatever follows the first complete value. So the body is parsed inside
     a list that ends in its own checksum, which is only reached if nothing else comes between.
     """
-    checksum = F.xxhash64(text)
-    framed = F.concat(F.lit("["), F.col(text), F.lit(","), checksum.cast("string"), F.lit("]"))
-    is_whole = F.try_variant_get(output, "$[1]", "bigint") == checksum
-    return rows.withColumn(output, F.try_parse_json(framed)).withColumn(
-        output, F.when(is_whole, F.try_variant_get(output, "$[0]", "variant"))
+    checksum = F.xxhash64("reply_body")
+    text = F.concat(F.lit("["), "reply_body", F.lit(","), checksum.cast("string"), F.lit("]"))
+    is_whole = F.try_variant_get("parsed", "$[1]", "bigint") == checksum
+    return replies.withColumn("parsed", F.try_parse_json(text)).withColumn(
+        "parsed", F.when(is_whole & ~is_http_error(F.col("http_status")), F.col("parsed"))
     )
 
 
-def _is_object(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "map<string, variant>").isNotNull()
+def _at(path: str, kind: str) -> Column:
+    """The value at a JSON path of the body; null if it is absent, null or of another kind."""
+    return F.try_variant_get("parsed", f"$[0]{path}", kind)
 
 
-def _number(value: Column) -> Column:
-    """The finite number that a variant states, quoted or not; else null."""
-    text = F.try_variant_get(value, "$", "string")
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
+def _stated(entry: Column, keys: Sequence[str], default: float) -> Column:
+    """The text under the first of ``keys`` that is present, even if that is null."""
+    text = F.lit(str(default))
+    for key in reversed(keys):
+        text = F.when(F.map_contains_key(entry, key), entry[key]).otherwise(text)
+    return text
 
 
-def _stated(entry: Column, keys: Sequence[str], default: float) -> Column:
-    """The number under the first of ``keys`` that is present, even if its value is no number."""
-    value = F.coalesce(*(F.try_variant_get(entry, f"$['{key}']", "variant") for key in keys))
-    return F.when(value.isNull(), float(default)).otherwise(_number(value))
+def _number(text: Column) -> Column:
+    """The finite number that a text states; else null."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)

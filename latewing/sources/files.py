@@ -1,6 +1,7 @@
 """Markers, small documents and listings, on whichever file system Spark is configured to reach."""
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,11 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def literal(path: str) -> str:
+    """A path with its brackets and stars escaped, since Spark's readers take it as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, with its parents, if it is absent."""
     file_system, location = _locate(spark, path)

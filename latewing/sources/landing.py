@@ -104,11 +104,16 @@ class LandedFiles:
             quote="",
             recursiveFileLookup=True,
         ).select(F.col("_metadata.file_path").alias("source_file"), fields.alias("fields"))
-        picked = (
-            f"get(fields, positions[{index}]) AS {quoted(name)}"
-            for index, name in enumerate(columns)
+        lines = lines.select("source_file", F.array("fields.*").alias("fields"))
+        picked = F.transform("positions", lambda position: F.get("fields", position))
+        return (
+            layouts.attach(lines, ["source_file"], "inner")
+            .select("file_id", picked.alias("picked"))
+            .selectExpr(
+                "file_id",
+                *(f"get(picked, {place}) AS {quoted(name)}" for place, name in enumerate(columns)),
+            )
         )
-        return layouts.attach(lines, ["source_file"], "inner").selectExpr("file_id", *picked)
 
 
 def infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from latewing.functions import csv_text
 from latewing.operators.lookup import Lookup
+from latewing.session import shuffle_partitions
 
-LINES_PER_PART = 1_000_000
+MIN_LINES_PER_PART = 10_000
+MAX_LINES_PER_PART = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -40,13 +42,14 @@ class LineArchive:
         lines = self.headers.attach(self.lines, ["file_id"], "inner")
         return lines.where(F.col("line_no") > F.col("header_no"))
 
-    def land(self, folder: str, drops: int = 1, lines_per_part: int = LINES_PER_PART) -> None:
+    def land(self, folder: str, drops: int = 1, lines_per_part: int | None = None) -> None:
         """Write the releases as CSV files to ``<folder>/drop=<n>/file_id=<id>/``, a new folder.
 
-        A release of more than ``lines_per_part`` lines is dealt out over several files that each
-        repeat its header, so that no task writes a large release alone. The releases are spread
-        over ``drops`` subfolders, which can be delivered one at a time.
+        A release of more than ``lines_per_part`` lines, by default a fair share for one task, is
+        dealt out over several files that each repeat its header. The releases are spread over
+        ``drops`` subfolders, which can be delivered one at a time.
         """
+        lines_per_part = lines_per_part or self._fair_share()
         parts = F.greatest(F.ceil(F.col("data_lines") / lines_per_part), F.lit(1))
         header_lines = self.headers.table.select(
             "file_id",
@@ -69,3 +72,8 @@ class LineArchive:
             .write.partitionBy(*file)
             .text(folder)
         )
+
+    def _fair_share(self) -> int:
+        all_lines = self.headers.table.agg(F.sum("data_lines")).first()[0] or 0
+        share = all_lines // (4 * shuffle_partitions(self.lines.sparkSession))
+        return min(max(share, MIN_LINES_PER_PART), MAX_LINES_PER_PART)

@@ -5,9 +5,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from latewing.session import fresh_folder
+from latewing.session import fresh_folder, shuffle_partitions
 
 MAX_FILES_PER_BATCH = 1000
+MIN_ROWS_PER_TASK = 25_000
 REPLAY_BATCHES = 3
 
 
@@ -23,7 +24,9 @@ def replay(rows: DataFrame, schema: str, batches: int = REPLAY_BATCHES) -> DataF
     """All of ``rows`` as a stream of about ``batches`` batches, or more if the table is large."""
     spark = rows.sparkSession
     folder = fresh_folder(spark)
-    rows_per_file = max(math.ceil(rows.count() / batches), 1)
+    rows_per_batch = max(math.ceil(rows.count() / batches), 1)
+    rows_per_task = max(rows_per_batch // shuffle_partitions(spark), MIN_ROWS_PER_TASK)
+    rows_per_file = min(rows_per_batch, rows_per_task)
     conformed = rows.to(StructType.fromDDL(schema))
     conformed.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     file_count = len(spark.read.schema(schema).parquet(folder).inputFiles())

@@ -19,6 +19,8 @@ from latewing.operators.ordered import last_per_key
 from latewing.session import local_table
 from latewing.sources import files
 
+FOLD_EVERY = 50
+
 _MARKER = "_finished"
 _SCHEMA_FILE = "_schema.json"
 _BATCH = "load_batch"
@@ -56,14 +58,18 @@ class Table:
         self.publish()
         return self.read()
 
+    def is_listed(self) -> bool:
+        """Whether the session's catalog knows the table."""
+        return self.spark.catalog.tableExists(self._identifier)
+
     def publish(self) -> None:
         """Point the catalog at the current rows, creating the database if it is absent."""
-        catalog, identifier = self.spark.catalog, f"{quoted(self.database)}.{quoted(self.name)}"
+        catalog, identifier = self.spark.catalog, self._identifier
         database_folder = self.folder.rpartition("/")[0].replace("'", "\\'")
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION '{database_folder}'"
         )
-        if catalog.tableExists(identifier):
+        if self.is_listed():
             # Dropping an external table only unlists it; dropping a managed one deletes its files.
             if catalog.getTable(identifier).tableType != "EXTERNAL":
                 raise ValueError(f"{self} is already taken by a view or a managed table")
@@ -76,6 +82,10 @@ class Table:
             schema = _stored_schema(self.spark, version)
             catalog.createTable(identifier, version, self.file_format, schema)
 
+    @property
+    def _identifier(self) -> str:
+        return f"{quoted(self.database)}.{quoted(self.name)}"
+
     def _versions(self) -> list[str]:
         return _finished_folders(self.spark, f"{self.folder}/v*")
 
@@ -103,12 +113,15 @@ class BatchTable:
         """The names of the finished batches, in ascending order."""
         return list(self._batch_folders())
 
+    def has(self, batch: int | str) -> bool:
+        """Whether a batch is finished."""
+        return bool(_finished_folders(self.spark, f"{self.folder}/{_BATCH}={batch_name(batch)}/*"))
+
     def append(self, rows: DataFrame, batch: int | str) -> bool:
         """Add ``rows`` unless that batch is already there; say whether they were added."""
-        folder = f"{self.folder}/{_BATCH}={batch_name(batch)}"
-        if _finished_folders(self.spark, f"{folder}/*"):
+        if self.has(batch):
             return False
-        attempt = f"{folder}/{_ATTEMPT}={uuid.uuid4().hex}"
+        attempt = f"{self.folder}/{_BATCH}={batch_name(batch)}/{_ATTEMPT}={uuid.uuid4().hex}"
         fields = StructType.fromDDL(self.schema)
         conformed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
         _write_folder(conformed, attempt, "parquet", self.partition_by)
@@ -133,7 +146,7 @@ class BatchTable:
 class UpsertTable:
     """A keyed table that takes numbered batches of changed rows.
 
-    A batch stores only its own rows, and reading takes each key's newest. Every ``fold_every``-th
+    A batch stores only its own rows, and reading takes each key's newest. Every ``FOLD_EVERY``-th
     batch stores the whole table instead, so a read never goes further back than that.
     """
 
@@ -141,13 +154,15 @@ class UpsertTable:
     folder: str
     schema: str
     keys: Sequence[str]
-    fold_every: int = 50
+
+    def has(self, batch: int) -> bool:
+        """Whether a batch is finished."""
+        return self._log.has(batch)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace ``rows``, one per key. Repeating a batch changes nothing."""
         changes = rows.withColumn("changed_in", F.lit(batch).cast("bigint"))
-        stored = len(self._log.batches())
-        if stored and stored % self.fold_every == 0:
+        if batch > 0 and batch % FOLD_EVERY == 0:
             changes = self._newest(self._since_last_fold().unionByName(changes))
         self._log.append(changes, batch)
 
@@ -161,8 +176,8 @@ class UpsertTable:
 
     def _since_last_fold(self) -> DataFrame:
         batches = self._log.batches()
-        last_fold = max(len(batches) - 1, 0) // self.fold_every * self.fold_every
-        return self._log.read(batches[last_fold:])
+        last_fold = max((batch for batch in batches if int(batch) % FOLD_EVERY == 0), default="")
+        return self._log.read([batch for batch in batches if batch >= last_fold])
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return last_per_key(changes, self.keys, ["changed_in"])

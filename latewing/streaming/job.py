@@ -40,8 +40,15 @@ class StreamJob:
         self._start(availableNow=True).awaitTermination()
         return self.table.read()
 
+    def _store_once(self, batch: DataFrame, batch_id: int) -> None:
+        if self.table.has(batch_id):
+            # The rows were stored before a stop, but Spark's state only moves on if they are read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.store(batch, batch_id)
+
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        writer = self.rows.writeStream.foreachBatch(self.store).outputMode(self.output_mode)
+        writer = self.rows.writeStream.foreachBatch(self._store_once).outputMode(self.output_mode)
         with _state_on_disk(self.rows.sparkSession):
             return writer.trigger(**trigger).start(
                 checkpointLocation=f"{self.table.folder}/_checkpoint"

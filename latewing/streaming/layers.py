@@ -7,6 +7,7 @@ from latewing.layers.corrections import standing_corrections
 from latewing.layers.flights import clean_flights
 from latewing.layers.silver import cast_numeric
 from latewing.schema import CODE_COLUMNS, CORE_COLUMNS, CORRECTION_SCHEMA, RECORD_ID, SILVER_FIELDS
+from latewing.sources import files
 from latewing.sources.landing import LandedFiles
 from latewing.sources.replay import MAX_FILES_PER_BATCH
 from latewing.sources.warehouse import Warehouse
@@ -39,7 +40,7 @@ def ingest_landing(
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if paths := [row.path for row in batch.collect()]:
+        if paths := [files.literal(row.path) for row in batch.collect()]:
             text = LandedFiles.open(spark, *paths).read({name: name for name in CORE_COLUMNS})
             table.append(cast_numeric(text), batch_id)
 

@@ -28,10 +28,11 @@ from latewing.sources import files
 # A delay is predicted where its probability exceeds this.
 DECISION_THRESHOLD = 0.5
 
-# Every training task ships its histograms for every tree node, so tiny tasks cost more than they
-# give; and a task's binned rows have to fit in an executor's cache.
-MIN_ROWS_PER_TASK = 20_000
-MAX_ROWS_PER_TASK = 500_000
+# A training task holds a cell per row for each input and for each tree being grown. Every task
+# ships histograms for all tree nodes, so small ones cost more than they give; large ones don't fit
+# in an executor's cache.
+MIN_CELLS_PER_TASK = 400_000
+MAX_CELLS_PER_TASK = 50_000_000
 
 _LARGEST_INPUT = 1e300
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -56,6 +57,11 @@ class Forest:
     min_leaf_rows: int = 1
     seed: int = SEED
 
+    @property
+    def trees_at_once(self) -> int:
+        """How many trees grow in one pass over the rows."""
+        return self.trees
+
     def params(self) -> dict[str, Any]:
         """The settings as the run log keeps them."""
         return {
@@ -83,6 +89,7 @@ class Boosting:
     """Gradient-boosted trees without class weights. The defaults are the challenger."""
 
     name: ClassVar[str] = "GradientBoosting"
+    trees_at_once: ClassVar[int] = 1
 
     stages: int = 150
     max_depth: int = 5
@@ -187,8 +194,9 @@ def fit(recipe: Recipe, matrix: DataFrame, features: tuple[str, ...] = FEATURES)
         raise NoTrainingRowsError(f"there are no flights to fit {recipe.name} on")
     weights = {row[LABEL]: row.class_weight for row in classes}
     weight = F.when(F.col(LABEL) == 1, weights.get(1, 1.0)).otherwise(weights.get(0, 1.0))
+    tasks = _task_count(matrix.sparkSession, size * (len(features) + recipe.trees_at_once))
     examples = (
-        matrix.repartition(_task_count(matrix.sparkSession, size), RECORD_ID)
+        matrix.repartition(tasks, RECORD_ID)
         .sortWithinPartitions(RECORD_ID)
         .select(
             _vector(features).alias("features", metadata={"ml_attr": {"num_attrs": len(features)}}),
@@ -210,6 +218,6 @@ def _vector(features: tuple[str, ...]) -> Column:
     return array_to_vector(F.array(*map(model_input, features)))
 
 
-def _task_count(spark: SparkSession, rows: int) -> int:
-    worthwhile = min(math.ceil(rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))
+def _task_count(spark: SparkSession, cells: int) -> int:
+    worthwhile = min(math.ceil(cells / MIN_CELLS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return max(worthwhile, math.ceil(cells / MAX_CELLS_PER_TASK))

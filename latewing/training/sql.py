@@ -95,7 +95,7 @@ POINT_IN_TIME_RATES = _rates_from_history(
     "past.known < now.fl_date",
 )
 
-_LOGGED_AREA = "coalesce(nullif(metrics.roc_auc, 'NaN'::DOUBLE), 0)"
+_LOGGED_AREA = "if(NOT isnan(metrics.roc_auc), metrics.roc_auc, 0)"
 
 RUN_LEADERBOARD = f"""
 SELECT run_id, run_name, params.n_estimators, params.max_depth,

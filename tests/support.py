@@ -1,9 +1,11 @@
 """Helpers for building small inputs and for comparing results."""
 
+import itertools
 import math
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -11,6 +13,11 @@ import pyarrow as pa
 
 from latewing.schema import FLIGHT_SCHEMA, REQUEST_SCHEMA
 from latewing.session import local_table
+from latewing.training.classifiers import Boosting, Forest
+
+# Models for the tests in which their accuracy doesn't matter.
+QUICK_FOREST = Forest(trees=6, max_depth=5)
+QUICK_CANDIDATES = (QUICK_FOREST, Boosting(stages=3, max_depth=2))
 
 AIRLINE_MENU_SCHEMA = "airline_name string, airline string, list_position int"
 AIRPORT_MENU_SCHEMA = "airport string, list_position int"
@@ -125,6 +132,26 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_call(owner, name, number=1, after=False):
+    """Raise ``Stop`` just before, or just after, the given call of a function or method."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) != number:
+            return original(*arguments, **options)
+        if after:
+            original(*arguments, **options)
+        raise Stop("made-up stop")
+
+    with mock.patch.object(owner, name, stopping):
+        yield
+
+
 def _kind(arrow_type):
     if pa.types.is_list(arrow_type) or pa.types.is_large_list(arrow_type):
         return [_kind(arrow_type.value_type)]
