@@ -47,9 +47,8 @@ def with_metrics(counts: DataFrame) -> DataFrame:
     """Add to outcome counts their sum, the accuracy, and the delayed class's three measures."""
     tp, fp, fn, tn = map(F.col, OUTCOMES)
     examples = tp + fp + fn + tn
-    return counts.withColumns(
-        {"examples": examples, "accuracy": ratio_or_zero(tp + tn, examples), **_measures(tp, fp, fn)}
-    )
+    accuracy = ratio_or_zero(tp + tn, examples)
+    return counts.withColumns({"examples": examples, "accuracy": accuracy, **_measures(tp, fp, fn)})
 
 
 def class_report(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -46,7 +46,7 @@ def roc_auc_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each run's full ROC and precision-recall curve, and mark the cut-off with the best F1."""
+    """Give each run's full ROC and precision-recall curve, marking the cut-off with the best F1."""
     return ranking.threshold_curve(_predictions(spark, data_dir), _RUN)
 
 

@@ -29,8 +29,9 @@ def evaluate(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     cells = predictions.groupBy(*keys, "score").agg(*_class_counts(), *outcome_counts())
     counts = (*_CLASSES, *OUTCOMES)
-    slices = in_slices(_with_tied_wins(cells), keys, ["score"])
-    groups = _merge_cells(_merge_cells(slices, [*keys, SLICE], "score", counts), keys, SLICE, counts)
+    sliced = in_slices(_with_tied_wins(cells), keys, ["score"])
+    slices = _merge_cells(sliced, [*keys, SLICE], "score", counts)
+    groups = _merge_cells(slices, keys, SLICE, counts)
     return with_metrics(groups).withColumn("roc_auc", _area(F.col("wins"))).drop("wins")
 
 
@@ -73,7 +74,8 @@ def roc_auc_interval(
     """
     positives, negatives = F.col("positives"), F.col("negatives")
     cells = predictions.groupBy(*keys, "score").agg(*_class_counts())
-    ranked = running_totals(cells, keys, ["score"], {"pos_so_far": positives, "neg_so_far": negatives})
+    so_far = {"pos_so_far": positives, "neg_so_far": negatives}
+    ranked = running_totals(cells, keys, ["score"], so_far)
     negatives_below = F.col("neg_so_far") - negatives / 2
     positives_below = F.col("pos_so_far") - positives / 2
 
@@ -134,7 +136,8 @@ def threshold_curve(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _class_counts() -> list[Column]:
-    return [F.count_if(F.col("true_label") == label).alias(name) for name, label in _CLASSES.items()]
+    true_label = F.col("true_label")
+    return [F.count_if(true_label == label).alias(name) for name, label in _CLASSES.items()]
 
 
 def _with_tied_wins(cells: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
     if list(first_place) == rows.columns:
         return rows
     by_place = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
-    return by_place.select(*(f"column_{place}" for place in first_place.values())).toDF(*first_place)
+    firsts = by_place.select(*(f"column_{place}" for place in first_place.values()))
+    return firsts.toDF(*first_place)
 
 
 def require_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:

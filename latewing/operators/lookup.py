@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, NumericType, StringType, StructField, StructType
 
@@ -48,7 +48,7 @@ class Lookup:
         return cls(table, size <= limit)
 
     def narrow(self, pick: Callable[[DataFrame], DataFrame]) -> Lookup:
-        """Some rows or columns of this table, which are small if the whole is."""
+        """A filter or projection of this table, which is small if the table is."""
         return Lookup(pick(self.table), self.small)
 
     def derive(self, summarize: Callable[[DataFrame], DataFrame]) -> Lookup:
@@ -62,6 +62,19 @@ class Lookup:
             return rows.join(F.broadcast(self.table), list(on), how)
         return salted_join(rows, self.table, on, how)
 
+    def with_group_totals(self, keys: Sequence[str], totals: Mapping[str, Column]) -> Lookup:
+        """Add to each row the sums of ``totals`` over its group, whose keys must not be null.
+
+        A window does that in one task per group, which is safe only for a small table.
+        """
+        if self.small:
+            group = Window.partitionBy(*keys)
+            sums = {name: F.sum(amount).over(group) for name, amount in totals.items()}
+            return Lookup(self.table.withColumns(sums), True)
+        aggregates = (F.sum(amount).alias(name) for name, amount in totals.items())
+        groups = Lookup.build(self.table.groupBy(*keys).agg(*aggregates))
+        return Lookup(materialize(groups.attach(self.table.drop(*totals), keys)), False)
+
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A shuffle join in which the hot keys of ``rows`` are spread over all tasks.

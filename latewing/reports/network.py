@@ -1,9 +1,11 @@
 """How delay travels: along an aircraft's day, over connections, and between route and airline."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from latewing.functions.basics import nan_to_null
+from latewing.functions.basics import nan_to_null, ratio
 from latewing.layers.rates import delay_counts
 from latewing.operators.lookup import Lookup
 from latewing.operators.ordered import last_per_key
@@ -77,20 +79,21 @@ def route_adjusted_rates(flights: DataFrame, sweeps: int = 10) -> DataFrame:
     route, so their cost follows the size of the network.
     """
     counts = flights.dropna(subset=list(CODE_COLUMNS)).groupBy(*CODE_COLUMNS).agg(*delay_counts())
-    services = Lookup.build(counts).table
-    overall = services.agg(F.sum("delayed") / F.sum("flights")).scalar()
+    services = Lookup.build(counts)
+    overall = services.table.agg(ratio(F.sum("delayed"), F.sum("flights"))).first()[0]
 
-    def mean_residual(other_effect: str, group: WindowSpec) -> Column:
-        residual = F.col("delayed") - F.col("flights") * F.col(other_effect)
-        return F.sum(residual).over(group) / F.sum("flights").over(group)
+    def refit(fitted: Lookup, keys: Sequence[str]) -> Lookup:
+        """Replace ``effect`` by the mean of what it leaves unexplained in each group."""
+        residual = F.col("delayed") - F.col("flights") * F.col("effect")
+        totals = fitted.with_group_totals(keys, {"residual": residual, "weight": F.col("flights")})
+        return totals.narrow(lambda table: table.withColumn("effect", ratio("residual", "weight")))
 
-    route, airline = Window.partitionBy(*ROUTE), Window.partitionBy("airline")
-    fitted = services.withColumn("adjusted_rate", overall)
+    start = F.lit(overall).cast("double")
+    fitted = services.narrow(lambda table: table.withColumn("effect", start))
     for _ in range(sweeps):
-        fitted = fitted.withColumn("route_effect", mean_residual("adjusted_rate", route))
-        fitted = fitted.withColumn("adjusted_rate", mean_residual("route_effect", airline))
-    return fitted.groupBy("airline").agg(
+        fitted = refit(refit(fitted, ROUTE), ["airline"])
+    return fitted.table.groupBy("airline").agg(
         F.sum("flights").alias("flights"),
         (F.sum("delayed") / F.sum("flights")).alias("raw_rate"),
-        F.max("adjusted_rate").alias("adjusted_rate"),
+        F.max("effect").alias("adjusted_rate"),
     )

@@ -52,7 +52,7 @@ def frequent_routes(requests: DataFrame, one_in: int = 100) -> DataFrame:
     No more than ``one_in`` routes can be that frequent, so a top-k over the route counts finds them
     all, and nothing has to be estimated.
     """
-    routed = requests.where(F.col("origin") != F.col("dest")).select("request_id", *ROUTE).distinct()
+    routed = requests.where("origin <> dest").select("request_id", *ROUTE).distinct()
     counts = routed.rollup(F.struct(*ROUTE).alias("route")).agg(F.count("*").alias("requests"))
     return (
         counts.orderBy(F.desc("requests"))

@@ -22,7 +22,7 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the model input and JSON body that the form sends, with its constant rates and codes."""
+    """Build the model input and JSON body that the form sends: constant rates, and menu codes."""
     airports = read_table(spark, data_dir, "form_airports")
     inputs = trips.form_inputs(_valid_trips(spark, data_dir), airports)
     return inputs.select("request_id", *FEATURES, trips.payload().alias("payload"))

@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+JOBS_AT_ONCE = 4
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -49,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="latewing-")
     if context.getCheckpointDir() is None:
@@ -74,8 +76,10 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session divides a shuffle into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks to divide a shuffle into; a local session that sets none gets one per core."""
+    if _is_local(spark) and spark.conf.get(SHUFFLE_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_SETTING))
 
 
 def local_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
@@ -85,9 +89,13 @@ def local_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
 
 
 def concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item], at_once: int = 4
+    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:
     """Run independent Spark jobs side by side, so that one's idle executors serve another."""
-    with ThreadPoolExecutor(max_workers=at_once) as pool:
+    with ThreadPoolExecutor(max_workers=JOBS_AT_ONCE) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in started]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

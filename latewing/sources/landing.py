@@ -7,6 +7,7 @@ its fields by the positions that its own file's header gives.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -119,7 +120,8 @@ class LandedFiles:
 def infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
     """For each named text column, the narrowest Spark type that holds all of its values."""
     values = text.select(F.posexplode(F.array(*map(quoted, names))).alias("position", "value"))
-    fitting = F.bit_and(csv_text.fitting_types(F.col("value")))
+    too_long = F.octet_length("value") > sys.float_info.max_10_exp
+    fitting = F.bit_and(F.when(too_long, 0).otherwise(csv_text.fitting_types(F.col("value"))))
     kinds = values.groupBy("position").agg(csv_text.narrowest_type(fitting, _STORED_TYPES))
     inferred = {names[position]: kind for position, kind in kinds.collect()}
     return {name: inferred.get(name, "string") for name in names}

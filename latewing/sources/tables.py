@@ -7,7 +7,7 @@ superseded and abandoned folders is left to the storage's retention policy.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,8 @@ from latewing.sources import files
 
 FOLD_EVERY = 50
 
+Merge = Callable[[DataFrame], DataFrame]
+
 _MARKER = "_finished"
 _SCHEMA_FILE = "_schema.json"
 _BATCH = "load_batch"
@@ -123,7 +125,7 @@ class BatchTable:
             return False
         attempt = f"{self.folder}/{_BATCH}={batch_name(batch)}/{_ATTEMPT}={uuid.uuid4().hex}"
         fields = StructType.fromDDL(self.schema)
-        conformed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+        conformed = rows.selectExpr(*fields.names).to(fields)
         _write_folder(conformed, attempt, "parquet", self.partition_by)
         return True
 
@@ -146,14 +148,16 @@ class BatchTable:
 class UpsertTable:
     """A keyed table that takes numbered batches of changed rows.
 
-    A batch stores only its own rows, and reading takes each key's newest. Every ``FOLD_EVERY``-th
-    batch stores the whole table instead, so a read never goes further back than that.
+    A batch stores only its own rows. Reading takes each key's row from its newest batch, or lets
+    ``merge`` make one row of the key's several. Every ``FOLD_EVERY``-th batch stores the whole
+    table instead, so a read never goes further back than that.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: Sequence[str]
+    merge: Merge | None = None
 
     def has(self, batch: int) -> bool:
         """Whether a batch is finished."""
@@ -161,14 +165,18 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace ``rows``, one per key. Repeating a batch changes nothing."""
-        changes = rows.withColumn("changed_in", F.lit(batch).cast("bigint"))
+        changes = rows.select(*self._columns, F.lit(batch).cast("bigint").alias("changed_in"))
         if batch > 0 and batch % FOLD_EVERY == 0:
-            changes = self._newest(self._since_last_fold().unionByName(changes))
+            changes = self._merged(self._since_last_fold().unionByName(changes))
         self._log.append(changes, batch)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._newest(self._since_last_fold()).select(*StructType.fromDDL(self.schema).names)
+        return self._merged(self._since_last_fold()).select(*self._columns)
+
+    @property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
 
     @property
     def _log(self) -> BatchTable:
@@ -179,7 +187,9 @@ class UpsertTable:
         last_fold = max((batch for batch in batches if int(batch) % FOLD_EVERY == 0), default="")
         return self._log.read([batch for batch in batches if batch >= last_fold])
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
+    def _merged(self, changes: DataFrame) -> DataFrame:
+        if self.merge:
+            return self.merge(changes)
         return last_per_key(changes, self.keys, ["changed_in"])
 
 

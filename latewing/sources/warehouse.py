@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from latewing.session import fresh_folder
-from latewing.sources.tables import BatchTable, Table, UpsertTable
+from latewing.sources.tables import BatchTable, Merge, Table, UpsertTable
 
 logger = logging.getLogger(__name__)
 
@@ -39,9 +39,11 @@ class Database:
         """A table that grows by batches."""
         return BatchTable(self.spark, self.path(name), schema, partition_by)
 
-    def upsert_table(self, name: str, schema: str, keys: Sequence[str]) -> UpsertTable:
+    def upsert_table(
+        self, name: str, schema: str, keys: Sequence[str], merge: Merge | None = None
+    ) -> UpsertTable:
         """A table whose rows are inserted or replaced by key."""
-        return UpsertTable(self.spark, self.path(name), schema, keys)
+        return UpsertTable(self.spark, self.path(name), schema, keys, merge)
 
 
 class Warehouse:

@@ -1 +1 @@
-"""Structured Streaming jobs that keep tables current, exactly once and without dropping late rows."""
+"""Structured Streaming jobs that keep tables current, exactly once and dropping no late row."""

@@ -9,8 +9,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from latewing.session import SHUFFLE_SETTING, shuffle_partitions
 from latewing.sources.tables import BatchTable, UpsertTable
 
 # Without a watermark state only grows, so it belongs on disk rather than on the executors' heaps.
@@ -24,12 +26,11 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, how to store each of its batches, and the table that they end up in."""
+    """A stream, how to store each batch of its new or changed rows, and the table they go to."""
 
     rows: DataFrame
     store: Callable[[DataFrame, int], object]
     table: BatchTable | UpsertTable
-    output_mode: str = "append"
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Run until stopped, looking for new data at the given interval."""
@@ -48,19 +49,39 @@ class StreamJob:
             self.store(batch, batch_id)
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        writer = self.rows.writeStream.foreachBatch(self._store_once).outputMode(self.output_mode)
+        writer = self.rows.writeStream.foreachBatch(self._store_once).outputMode("update")
         with _state_on_disk(self.rows.sparkSession):
             return writer.trigger(**trigger).start(
                 checkpointLocation=f"{self.table.folder}/_checkpoint"
             )
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """One row per key of a stream, in the batch in which the key first turns up.
+
+    A stream's ``dropDuplicates`` shuffles every copy of a row to one task, whereas an aggregation
+    merges copies first. ``current_timestamp`` is the batch's own time, also when it is repeated.
+    """
+    arrived = F.col("_arrived")
+    return (
+        stream.withColumn("_arrived", F.current_timestamp())
+        .groupBy(key)
+        .agg(
+            F.first(F.struct(*stream.columns)).alias("_row"),
+            (F.min(arrived) == F.max(arrived)).alias("_is_new"),
+        )
+        .where("_is_new")
+        .select("_row.*")
+    )
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session lacks; a starting query takes its own copy."""
-    supplied = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = {**_STATE_SETTINGS, SHUFFLE_SETTING: str(shuffle_partitions(spark))}
+    supplied = [name for name in settings if spark.conf.get(name, None) is None]
     for name in supplied:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

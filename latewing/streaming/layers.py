@@ -11,7 +11,7 @@ from latewing.sources import files
 from latewing.sources.landing import LandedFiles
 from latewing.sources.replay import MAX_FILES_PER_BATCH
 from latewing.sources.warehouse import Warehouse
-from latewing.streaming.job import StreamJob
+from latewing.streaming.job import StreamJob, first_arrivals
 
 _LANDED_SCHEMA = "file_id bigint, " + ", ".join(
     f"{name} {'string' if name in CODE_COLUMNS else 'double'}" for name in CORE_COLUMNS
@@ -68,8 +68,16 @@ def track_corrections(corrections: DataFrame, warehouse: Warehouse) -> StreamJob
 
     A withdrawn report keeps its row, so that an older correction can't bring it back.
     """
+
+    def merge(rows: DataFrame) -> DataFrame:
+        received = F.sum("corrections").alias("received")
+        standing = standing_corrections(rows, received).drop("corrections")
+        return standing.withColumnRenamed("received", "corrections")
+
     schema = f"{CORRECTION_SCHEMA}, corrections bigint"
-    table = warehouse.bronze.upsert_table("newest_corrections", schema, [RECORD_ID])
-    first_seen = corrections.dropDuplicates(["correction_id"])
-    standing = standing_corrections(first_seen, F.count("*").alias("corrections"))
-    return StreamJob(standing, table.upsert, table, "update")
+    table = warehouse.bronze.upsert_table("newest_corrections", schema, [RECORD_ID], merge)
+
+    def store(new: DataFrame, batch_id: int) -> None:
+        table.upsert(standing_corrections(new, F.count("*").alias("corrections")), batch_id)
+
+    return StreamJob(first_arrivals(corrections, "correction_id"), store, table)

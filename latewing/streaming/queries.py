@@ -58,7 +58,7 @@ def stream_route_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_origin_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close each airport's daily figures after three days, and count the reports that came later."""
+    """Close each airport's daily figures after three days, and count the later reports."""
     reports = _stream(spark, data_dir, "raw_flights")
     return rates.track_daily_delays(reports, Warehouse.fresh(spark)).catch_up()
 

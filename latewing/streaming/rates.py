@@ -43,7 +43,7 @@ def track_rates(reports: DataFrame, warehouse: Warehouse) -> StreamJob:
     )
     schema = ", ".join([*(f"{name} string" for name in keys), _COUNT_FIELDS])
     table = warehouse.gold.upsert_table("live_rates", schema, keys)
-    return StreamJob(rates, table.upsert, table, "update")
+    return StreamJob(rates, table.upsert, table)
 
 
 def live_rates(stored: DataFrame, kind: RateKind) -> DataFrame:
@@ -83,4 +83,4 @@ def track_daily_delays(
     )
     schema = f"origin string, fl_date date, {_COUNT_FIELDS}, late_reports bigint"
     table = warehouse.gold.upsert_table("daily_origin_delays", schema, keys)
-    return StreamJob(days, table.upsert, table, "update")
+    return StreamJob(days, table.upsert, table)

@@ -9,7 +9,7 @@ from latewing.serving.trips import decode_requests
 from latewing.session import materialize
 from latewing.sources.tables import batch_name
 from latewing.sources.warehouse import Warehouse
-from latewing.streaming.job import StreamJob
+from latewing.streaming.job import StreamJob, first_arrivals
 from latewing.training.model import DelayModel
 
 # A request or, if it has a ``reply_id``, a reply. ``second`` repeats the time as a plain number,
@@ -31,7 +31,7 @@ def answer_requests(
     def store(trips: DataFrame, batch_id: int) -> None:
         table.append(answer(model.score_trips(materialize(trips))), batch_id)
 
-    new_trips = decode_requests(requests, airlines).dropDuplicates(["request_id"])
+    new_trips = first_arrivals(decode_requests(requests, airlines), "request_id")
     return StreamJob(new_trips, store, table)
 
 

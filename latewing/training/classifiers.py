@@ -121,7 +121,7 @@ Recipe = Forest | Boosting
 CANDIDATES = (Forest(), Boosting())
 
 # For jobs that fit or apply many models. It ranks flights about as well as the primary forest.
-LIGHT_FOREST = Forest(trees=32, max_depth=8, min_leaf_rows=20)
+LIGHT_FOREST = Forest(trees=20, max_depth=8, min_leaf_rows=20)
 
 
 @dataclass(frozen=True)
@@ -182,8 +182,10 @@ def class_balance(rows: DataFrame) -> DataFrame:
     )
 
 
-def fit(recipe: Recipe, matrix: DataFrame, features: tuple[str, ...] = FEATURES) -> Classifier:
-    """Fit a model on every row of a feature matrix.
+def fit(
+    recipe: Recipe, matrix: DataFrame, features: tuple[str, ...] = FEATURES, fits_at_once: int = 1
+) -> Classifier:
+    """Fit a model on every row of a feature matrix, sharing the cores among ``fits_at_once``.
 
     The rows are put in a fixed order and checkpointed first. A lost executor's share of the
     bootstrap samples is then rebuilt exactly, and the model doesn't depend on the input's layout.
@@ -194,7 +196,8 @@ def fit(recipe: Recipe, matrix: DataFrame, features: tuple[str, ...] = FEATURES)
         raise NoTrainingRowsError(f"there are no flights to fit {recipe.name} on")
     weights = {row[LABEL]: row.class_weight for row in classes}
     weight = F.when(F.col(LABEL) == 1, weights.get(1, 1.0)).otherwise(weights.get(0, 1.0))
-    tasks = _task_count(matrix.sparkSession, size * (len(features) + recipe.trees_at_once))
+    cores = matrix.sparkSession.sparkContext.defaultParallelism // fits_at_once
+    tasks = _task_count(size * (len(features) + recipe.trees_at_once), cores)
     examples = (
         matrix.repartition(tasks, RECORD_ID)
         .sortWithinPartitions(RECORD_ID)
@@ -218,6 +221,6 @@ def _vector(features: tuple[str, ...]) -> Column:
     return array_to_vector(F.array(*map(model_input, features)))
 
 
-def _task_count(spark: SparkSession, cells: int) -> int:
-    worthwhile = min(math.ceil(cells / MIN_CELLS_PER_TASK), spark.sparkContext.defaultParallelism)
+def _task_count(cells: int, cores: int) -> int:
+    worthwhile = min(math.ceil(cells / MIN_CELLS_PER_TASK), cores)
     return max(worthwhile, math.ceil(cells / MAX_CELLS_PER_TASK))

@@ -6,6 +6,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -79,11 +80,13 @@ def train_and_promote(
     if pending := sorted(set(runs) - set(registry.runs.batches())):
         holdout = Holdout.of(encoder.feature_matrix(gold))
         _report_classes(holdout.rows)
-        concurrently(
-            registry.spark,
-            lambda run_id: _run(run_id, runs[run_id], holdout, encoder, registry),
-            pending,
-        )
+
+        def compete(run_id: str) -> None:
+            run = start_run(runs[run_id], run_id)
+            classifier = fit(runs[run_id], holdout.train, fits_at_once=len(pending))
+            _test_and_log(run, DelayModel(classifier, encoder), holdout.test, registry)
+
+        concurrently(registry.spark, compete, pending)
     for run_id in runs:
         registry.register(run_id)
     registry.promote()
@@ -109,18 +112,16 @@ def _report_classes(matrix: DataFrame) -> None:
     logger.info("gold has %d rows, by class: %s", sum(row.flights for row in classes), shares)
 
 
-def _run(
-    run_id: str, recipe: Recipe, holdout: Holdout, encoder: Encoder, registry: Registry
+def _test_and_log(
+    run: dict[str, Any], model: DelayModel, test: DataFrame, registry: Registry
 ) -> None:
-    run = start_run(recipe, run_id)
-    classifier = fit(recipe, holdout.train)
-    run |= run_results(classifier.train_size, evaluate_on(classifier, holdout.test))
-    run["model_folder"] = registry.save_model(DelayModel(classifier, encoder))
-    examples = holdout.test.orderBy(RECORD_ID).select(*FEATURES).take(EXAMPLE_INPUTS)
-    examples_path = registry.database.path(f"{run['model_folder']}/input_example.json")
+    results = run_results(model.classifier.train_size, evaluate_on(model.classifier, test))
+    model_folder = registry.save_model(model)
+    examples = test.orderBy(RECORD_ID).select(*FEATURES).take(EXAMPLE_INPUTS)
+    examples_path = registry.database.path(f"{model_folder}/input_example.json")
     files.write_json(registry.spark, examples_path, [row.asDict() for row in examples])
-    registry.log_runs([run])
-    logger.info("run %s, %s: %s", run_id, recipe.name, run.get("metrics"))
+    registry.log_runs([run | results | {"model_folder": model_folder}])
+    logger.info("run %s, %s: %s", run["run_id"], run["run_name"], results)
 
 
 def _publish_winner(registry: Registry) -> None:

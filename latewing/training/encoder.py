@@ -41,9 +41,10 @@ def category_codes(counts: Lookup) -> Lookup:
     ``counts`` are ``service_counts``. The result has ``column_name``, ``category``, ``code`` and
     the number of gold ``flights``.
     """
+    by_column = F.map_from_arrays(F.lit(list(CODE_COLUMNS)), F.array(*CODE_COLUMNS))
     categories = counts.derive(
         lambda services: services.where(F.col("gold_flights") > 0)
-        .unpivot("gold_flights", list(CODE_COLUMNS), "column_name", "category")
+        .select("gold_flights", F.explode(by_column).alias("column_name", "category"))
         .groupBy("column_name", "category")
         .agg(F.sum("gold_flights").alias("flights"))
     )

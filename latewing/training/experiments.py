@@ -15,7 +15,7 @@ from latewing.layers.flights import complete_rows
 from latewing.operators.ordered import running_totals
 from latewing.operators.split import SEED
 from latewing.schema import FEATURES, LABEL, RATE_FEATURES, RECORD_ID
-from latewing.session import concurrently, local_table, materialize, spread
+from latewing.session import JOBS_AT_ONCE, concurrently, local_table, materialize, spread
 from latewing.sources import files
 from latewing.training.classifiers import CANDIDATES, LIGHT_FOREST, Classifier, Forest, Recipe, fit
 from latewing.training.contest import Holdout, evaluate_groups, evaluate_on
@@ -35,7 +35,7 @@ def impurity_importances(
     spark = train.sparkSession
 
     def importances_of(recipe: Recipe) -> list[dict[str, Any]]:
-        importances = fit(recipe, train).importances()
+        importances = fit(recipe, train, fits_at_once=len(candidates)).importances()
         files.write_json(spark, f"{folder}/{recipe.name}.json", importances)
         return [
             {"run_name": recipe.name, "feature": name, "feature_no": place, "importance": share}
@@ -78,7 +78,7 @@ def monthly_backtest(
         first_day = F.lit(month.isoformat()).cast("date")
         past = gold.where(F.col("test_month") < first_day)
         encoder = codes.with_rates_of(past)
-        classifier = fit(recipe, encoder.encode_flights(past))
+        classifier = fit(recipe, encoder.encode_flights(past), fits_at_once=len(tested))
         present = encoder.encode_flights(gold.where(F.col("test_month") == first_day))
         return classifier.predict(present).withColumn("train_size", F.lit(classifier.train_size))
 
@@ -111,7 +111,7 @@ def search_depth(
         train_size = sum(fold_sizes.values()) - test_size
         if not (train_size and test_size):
             return run | {"train_size": train_size, "test_size": test_size}
-        classifier = fit(recipe, rows.where(F.col("fold") != held_out))
+        classifier = fit(recipe, rows.where(F.col("fold") != held_out), fits_at_once=JOBS_AT_ONCE)
         tested = evaluate_on(classifier, rows.where(F.col("fold") == held_out))
         return run | run_results(train_size, tested)
 

@@ -208,7 +208,8 @@ def _flights(rng):
     for record_id in rng.sample(range(-300, 1200), 900):
         report = _report(rng)
         midnight = datetime.fromordinal((report["fl_date"] or date(2023, 3, 1)).toordinal())
-        flights.append({"record_id": record_id, **report, "reported_at": midnight + rng.choice(lags)})
+        reported_at = midnight + rng.choice(lags)
+        flights.append({"record_id": record_id, **report, "reported_at": reported_at})
     return flights
 
 
@@ -338,6 +339,7 @@ def _scores(rng):
 
 
 def _runs(rng):
+    logged_metrics = [{"roc_auc": area} for area in (0.7, 0.6, -0.1, 0.0, *ODD_NUMBERS)]
     return [
         {
             "run_id": f"run-{number}",
@@ -345,20 +347,19 @@ def _runs(rng):
             "started_at": CLOCK_CHANGE + timedelta(minutes=rng.choice([0, 30, 70])),
             "params": rng.choice([None, {"max_depth": 5}, {"n_estimators": 9, "max_depth": 3}]),
             "features": rng.choice([None, [], ["month", None]]),
-            "metrics": _mostly(
-                rng, [{"roc_auc": area} for area in (0.7, 0.6, -0.1, 0.0, *ODD_NUMBERS)], [None], 0.2
-            ),
+            "metrics": _mostly(rng, logged_metrics, [None], 0.2),
         }
         for number in range(60)
     ]
 
 
 def _versions(rng):
+    run_ids = [f"run-{number}" for number in range(70)]
     return [
         {
             "model_name": name,
             "model_version": version,
-            "run_id": None if name == "unrated" else _mostly(rng, [f"run-{rng.randrange(70)}"], [None]),
+            "run_id": None if name == "unrated" else _mostly(rng, run_ids, [None]),
             "stage": rng.choice(["None", "Staging", "Production", "production", "Archived", None]),
             "created_at": CLOCK_CHANGE,
         }

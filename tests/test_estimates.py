@@ -90,8 +90,8 @@ def test_metrics_of_eight_predictions_worked_out_by_hand(spark):
         {"run": "a", "true_label": label, "prediction": int(score > 0.5), "probability": score}
         for label, score in zip(labels, scores)
     ]
-    table = local_table(spark, rows, "run string, true_label int, prediction int, probability double")
-    row = ranking.evaluate(usable_predictions(table), ["run"]).first()
+    schema = "run string, true_label int, prediction int, probability double"
+    row = ranking.evaluate(usable_predictions(local_table(spark, rows, schema)), ["run"]).first()
     measured = (row.accuracy, row.precision, row.recall, row.f1, row.roc_auc)
     assert measured == pytest.approx((5 / 8, 1 / 2, 2 / 3, 4 / 7, 11.5 / 15))
     assert row.roc_auc == pytest.approx(pairwise_auc(labels, scores))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from latewing.functions import advice, csv_text, schedule
 from latewing.functions.basics import clamp, lacks_any
 from latewing.session import local_table
-from tests.support import session_settings
+from tests.support import session_settings, values
 
 
 def evaluate(spark, expression, kinds, cases):
@@ -27,7 +27,11 @@ def evaluate(spark, expression, kinds, cases):
     ("expression", "kinds", "expected"),
     [
         (schedule.is_delayed, ["double"], {15.0: 0, 15.01: 1, -3.0: 0, None: None, math.nan: None}),
-        (schedule.dep_hour, ["double"], {859: 8, 2400: 24, -1: 0, -150: -1, 1e30: None, None: None}),
+        (
+            schedule.dep_hour,
+            ["double"],
+            {859: 8, 2400: 24, -1: 0, -150: -1, 1e30: None, None: None},
+        ),
         (
             schedule.time_of_day,
             ["int"],
@@ -97,7 +101,7 @@ def test_boundaries(spark, ansi, expression, kinds, expected):
 
 def test_text_that_spells_nan_is_a_value(spark):
     rows = local_table(spark, [{"code": "NaN", "delay": math.nan}], "code string, delay double")
-    assert rows.select(lacks_any(rows, ["code"]), lacks_any(rows, ["delay"])).first() == (False, True)
+    assert values(rows, lacks_any(rows, ["code"]), lacks_any(rows, ["delay"])) == [(False, True)]
 
 
 def test_both_splitters_agree_with_the_csv_module_wherever_a_line_is_cut(spark):

@@ -41,8 +41,8 @@ class TestSilver:
                 "diverted": F.lit("False"),
             }
         )
-        silver = build_silver(reports)
-        assert values(silver, "record_id", "month", "arr_delay", "cancelled") == [(1, None, 20.0, 0)]
+        silver = build_silver(reports).select("record_id", "month", "arr_delay", "cancelled")
+        assert values(silver) == [(1, None, 20.0, 0)]
 
     def test_cleaning_again_changes_nothing(self, spark, awkward):
         silver = build_silver(read_table(spark, awkward, "raw_flights"))
@@ -146,7 +146,8 @@ def test_monthly_loads_resume_after_a_stop_and_equal_a_full_load(spark, warehous
         deliveries.load_deliveries(bronze, warehouse)
     june_files = table.read().inputFiles()
 
-    assert deliveries.load_deliveries(bronze, warehouse) == ["2023-07-01", "2023-09-01", "2023-10-01"]
+    resumed = deliveries.load_deliveries(bronze, warehouse)
+    assert resumed == ["2023-07-01", "2023-09-01", "2023-10-01"]
     assert deliveries.load_deliveries(bronze, warehouse) == []
     assert set(june_files) < set(table.read().inputFiles())
     assert all("flight_month=2023-06-01" in path for path in june_files)

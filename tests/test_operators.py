@@ -52,8 +52,9 @@ class TestLookup:
     def test_hot_and_null_keys_are_spread_over_the_tasks(self, spark, at_scale):
         table = spark.range(6000).select(F.col("id").alias("key"), F.lit("found").alias("note"))
         with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
-            assert largest_task_share(skewed_rows(spark).join(table, "key", "left")) > 0.33
-            assert largest_task_share(Lookup.build(table).attach(skewed_rows(spark), ["key"])) < 0.15
+            rows = skewed_rows(spark)
+            assert largest_task_share(rows.join(table, "key", "left")) > 0.33
+            assert largest_task_share(Lookup.build(table).attach(rows, ["key"])) < 0.15
 
 
 class TestOrdered:
@@ -158,9 +159,9 @@ def test_most_probable_paths_equal_floyd_warshall(spark):
     best = {pair: (1, chance) for pair, chance in edges.items()}
     for via, source, target in itertools.permutations(range(22), 3):
         if (source, via) in best and (via, target) in best:
-            first, second = best[source, via], best[via, target]
+            there, on = best[source, via], best[via, target]
             hops, chance = best.get((source, target), (99, 0.0))
-            best[source, target] = min(hops, first[0] + second[0]), max(chance, first[1] * second[1])
+            best[source, target] = min(hops, there[0] + on[0]), max(chance, there[1] * on[1])
 
     rows = [{"source": a, "target": b, "chance": chance} for (a, b), chance in edges.items()]
     found = most_probable_paths(local_table(spark, rows, "source int, target int, chance double"))

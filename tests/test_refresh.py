@@ -88,7 +88,8 @@ def test_a_full_refresh_survives_stops_and_registers_nothing_twice(spark, awkwar
 class TestCommandLine:
     def test_every_query_is_listed_with_its_purpose(self, capsys):
         cli.main(["list"])
-        listed = [line.split()[0] for line in capsys.readouterr().out.splitlines() if line[0] == " "]
+        lines = capsys.readouterr().out.splitlines()
+        listed = [line.split()[0] for line in lines if line.startswith(" ")]
         assert listed == list(catalog.all_queries())
 
     def test_a_query_writes_its_result(self, spark, awkward, tmp_path):

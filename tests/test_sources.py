@@ -113,8 +113,8 @@ class TestLandedFiles:
     def test_each_file_is_read_by_its_own_header_with_inferred_types(self, landing, warehouse):
         report = ingest_bronze(landing, warehouse)
         bronze = bronze_table(warehouse).read()
-        columns = ("month", "fl_date", "airline", "distance", "cancelled", "note", "source_record_id")
-        assert values(bronze, *columns) == [
+        columns = ("month", "fl_date", "airline", "distance", "cancelled", "note")
+        assert values(bronze, *columns, "source_record_id") == [
             (None, date(2024, 6, 2), None, None, None, None, None),
             (6, date(2024, 6, 1), "007", 1.5, False, 'a, "b"', None),
             (7, None, "42", 2.0, None, None, "x"),
@@ -141,7 +141,7 @@ class TestLandedFiles:
         lines = spark.range(101).select(
             F.lit(5).cast("bigint").alias("file_id"),
             F.col("id").alias("line_no"),
-            F.when(F.col("id") == 0, "Number").otherwise(F.col("id").cast("string")).alias("line_text"),
+            F.expr("if(id = 0, 'Number', string(id))").alias("line_text"),
         )
         LineArchive.open(lines).land(str(tmp_path / "landing"), lines_per_part=25)
         landed = LandedFiles.open(spark, str(tmp_path / "landing"))

@@ -41,6 +41,11 @@ def to_pandas(rows):
     return rows.toArrow().to_pandas()
 
 
+def with_codes(rows, data_dir):
+    codes = run_sql(data_dir, "SELECT record_id, airline, origin, dest FROM raw_flights")
+    return rows.merge(codes.to_pandas(), how="left", on="record_id")
+
+
 def rates_known_from(history, rows, keys, fallback):
     known = history.groupby(keys).is_delayed.mean().rename("known")
     return rows.join(known, on=keys).known.fillna(fallback).tolist()
@@ -131,12 +136,10 @@ class TestRegistry:
 
 class TestExperiments:
     def test_leak_free_rates_know_only_training_rows(self, spark, large_data):
-        scored = to_pandas(queries.leak_free_scores(spark, large_data))
+        scored = with_codes(to_pandas(queries.leak_free_scores(spark, large_data)), large_data)
         train, test = scored[scored.split == "train"], scored[scored.split == "test"]
-        route_rates = rates_known_from(*self.with_codes(large_data, train, scored), ROUTE, 0.20)
-        airline_rates = rates_known_from(*self.with_codes(large_data, train, scored), ["airline"], 0.18)
-        assert scored.route_delay_rate.tolist() == route_rates
-        assert scored.airline_delay_rate.tolist() == airline_rates
+        assert list(scored.route_delay_rate) == rates_known_from(train, scored, ROUTE, 0.20)
+        assert list(scored.airline_delay_rate) == rates_known_from(train, scored, ["airline"], 0.18)
         assert len(test) == math.ceil(len(scored) / 5)
         assert pairwise_auc(test.is_delayed, test.probability) >= 0.6
 
@@ -144,7 +147,7 @@ class TestExperiments:
         gold = run_sql(large_data, GOLD_FLIGHTS).to_pandas().dropna(subset="fl_date")
         scored = to_pandas(queries.monthly_backtest(spark, large_data))
         assert set(scored.record_id) == set(gold[gold.fl_date >= date(2023, 10, 1)].record_id)
-        for month, rows in self.with_codes(large_data, scored)[0].groupby("test_month"):
+        for month, rows in with_codes(scored, large_data).groupby("test_month"):
             past = gold[gold.fl_date < month]
             assert set(rows.train_size) == {len(past)}
             assert rows.route_delay_rate.tolist() == rates_known_from(past, rows, ROUTE, 0.20)
@@ -192,11 +195,6 @@ class TestExperiments:
         expected = dict.fromkeys(FEATURES, 0) | {"month": pytest.approx(0.5, abs=0.04)}
         assert dict(values(losses, "feature", "auc_loss")) == expected
 
-    @staticmethod
-    def with_codes(data_dir, *tables):
-        codes = run_sql(data_dir, "SELECT record_id, airline, origin, dest FROM raw_flights")
-        return [table.merge(codes.to_pandas(), how="left", on="record_id") for table in tables]
-
 
 @pytest.mark.slow
 class TestFullSizeModels:
