@@ -44,6 +44,14 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="root folder of the databases")
     stored.add_argument("--prefix", default="latewing", help="prefix of the database names")
+    stored.add_argument(
+        "--database",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("ROLE", "NAME"),
+        help=f"another name for the database of a role: {', '.join(Warehouse.ROLES)}",
+    )
     landed = argparse.ArgumentParser(add_help=False)
     landed.add_argument("--landing", required=True, help="folder of landed CSV files")
     landed.add_argument("--schema", help="column types as DDL; without it they are inferred")
@@ -82,7 +90,7 @@ def _session() -> SparkSession:
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(_session(), options.warehouse, options.prefix)
+    return Warehouse(_session(), options.warehouse, options.prefix, dict(options.database))
 
 
 def _refresh_layers(options: argparse.Namespace) -> None:

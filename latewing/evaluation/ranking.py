@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from latewing.evaluation.metrics import OUTCOMES, outcome_counts, with_metrics
 from latewing.functions.basics import clamp, ratio, ratio_or_zero
 from latewing.operators.lookup import Lookup
-from latewing.operators.ordered import SLICE, in_slices, running_totals
+from latewing.operators.ordered import SLICE, in_slices, running_totals, slice_per_task
 
 # Standard errors to either side that make a 95% interval.
 Z_95 = 1.96
@@ -29,7 +29,7 @@ def evaluate(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     cells = predictions.groupBy(*keys, "score").agg(*_class_counts(), *outcome_counts())
     counts = (*_CLASSES, *OUTCOMES)
-    sliced = in_slices(_with_tied_wins(cells), keys, ["score"])
+    sliced = slice_per_task(in_slices(_with_tied_wins(cells), keys, ["score"]))
     slices = _merge_cells(sliced, [*keys, SLICE], "score", counts)
     groups = _merge_cells(slices, keys, SLICE, counts)
     return with_metrics(groups).withColumn("roc_auc", _area(F.col("wins"))).drop("wins")

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from latewing.operators.ordered import SLICE, in_slices
+from latewing.operators.ordered import SLICE, in_slices, slice_per_task
 from latewing.session import materialize
 
 # How many pooled stretches one task merges. A stretch of n outcomes leaves about the cube root of
@@ -51,7 +51,7 @@ def isotonic_fit(
     )
     so_far = Window.partitionBy(*keys, SLICE).orderBy(x)
     return (
-        sliced.unionByName(announced, allowMissingColumns=True)
+        slice_per_task(sliced.unionByName(announced, allowMissingColumns=True))
         .withColumn(output, F.max("_value").over(so_far))
         .where(F.col("_value").isNull())
         .drop(SLICE, "_value")

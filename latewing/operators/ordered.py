@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewing.operators.lookup import Lookup
-from latewing.session import materialize
+from latewing.session import materialize, shuffle_partitions
 
 SLICE = "_slice"
 
@@ -26,6 +26,11 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Prepare for work by ``SLICE``. Left to hashing, some tasks would get several slices."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), F.col(SLICE))
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, Column]
 ) -> DataFrame:
@@ -52,7 +57,8 @@ def running_totals(
     }
     # Only the first group of a slice can have begun earlier: at most one row per slice is sent.
     return (
-        sliced.join(F.broadcast(carried_in), place == F.col("_place"), "left")
+        slice_per_task(sliced)
+        .join(F.broadcast(carried_in), place == F.col("_place"), "left")
         .withColumns(sums)
         .drop(SLICE, *carried_in.columns)
     )

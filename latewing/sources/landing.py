@@ -25,6 +25,7 @@ MAX_COLUMNS = 10_000
 # A Unicode noncharacter, which no text contains.
 _NO_SEPARATOR = "\uffff"
 
+_SHORT_BYTES = 7
 _STORED_TYPES = {
     "bigint": Fits.BIGINT,
     "double": Fits.DOUBLE,
@@ -120,8 +121,16 @@ class LandedFiles:
 def infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
     """For each named text column, the narrowest Spark type that holds all of its values."""
     values = text.select(F.posexplode(F.array(*map(quoted, names))).alias("position", "value"))
-    too_long = F.octet_length("value") > sys.float_info.max_10_exp
-    fitting = F.bit_and(F.when(too_long, 0).otherwise(csv_text.fitting_types(F.col("value"))))
-    kinds = values.groupBy("position").agg(csv_text.narrowest_type(fitting, _STORED_TYPES))
+    value, length = F.col("value"), F.octet_length("value")
+    fits = F.when(length > sys.float_info.max_10_exp, 0).otherwise(csv_text.fitting_types(value))
+    # Short values repeat endlessly, so each is judged once; long ones are judged where they lie.
+    is_short = length <= _SHORT_BYTES
+    kinds = (
+        values.dropna()
+        .groupBy("position", F.when(is_short, value).alias("value"))
+        .agg(F.bit_and(F.when(~is_short, fits)).alias("fits"))
+        .groupBy("position")
+        .agg(csv_text.narrowest_type(F.bit_and(F.coalesce("fits", fits)), _STORED_TYPES))
+    )
     inferred = {names[position]: kind for position, kind in kinds.collect()}
     return {name: inferred.get(name, "string") for name in names}

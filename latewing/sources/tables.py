@@ -55,6 +55,7 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows``, which may derive from this table, its content; return them as stored."""
+        self._check_name_is_ours()
         version = f"{self.folder}/v{self._last_number() + 1:08d}-{uuid.uuid4().hex}"
         _write_folder(rows, version, self.file_format, partition_by)
         self.publish()
@@ -71,11 +72,8 @@ class Table:
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION '{database_folder}'"
         )
-        if self.is_listed():
-            # Dropping an external table only unlists it; dropping a managed one deletes its files.
-            if catalog.getTable(identifier).tableType != "EXTERNAL":
-                raise ValueError(f"{self} is already taken by a view or a managed table")
-            self.spark.sql(f"DROP TABLE {identifier}")
+        self._check_name_is_ours()
+        self.spark.sql(f"DROP TABLE IF EXISTS {identifier}")
         version = self._current_version()
         if files.find(self.spark, f"{version}/*=*"):
             catalog.createTable(identifier, version, self.file_format)
@@ -88,6 +86,12 @@ class Table:
     def _identifier(self) -> str:
         return f"{quoted(self.database)}.{quoted(self.name)}"
 
+    def _check_name_is_ours(self) -> None:
+        """Dropping an external table only unlists it; dropping a managed one deletes its files."""
+        listed = self.spark.catalog.getTable(self._identifier) if self.is_listed() else None
+        if listed and listed.tableType != "EXTERNAL":
+            raise ValueError(f"{self} is already taken by a view or a managed table")
+
     def _versions(self) -> list[str]:
         return _finished_folders(self.spark, f"{self.folder}/v*")
 

@@ -4,11 +4,10 @@ import os
 
 import pytest
 
-from latewing.operators.lookup import BROADCAST_LIMIT_SETTING
 from latewing.session import SHARED_FOLDER_SETTING, build_session
 from latewing.sources.warehouse import Warehouse
 from tests import awkward_data
-from tests.support import session_settings
+from tests.support import AT_SCALE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -61,11 +60,5 @@ def warehouse(spark):
 
 @pytest.fixture
 def at_scale(spark):
-    """Make small inputs take the paths of large ones: nothing is small, and no tasks merge."""
-    settings = {
-        BROADCAST_LIMIT_SETTING: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AT_SCALE):
         yield

@@ -11,10 +11,18 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
+from latewing.operators.lookup import BROADCAST_LIMIT_SETTING
 from latewing.schema import FLIGHT_SCHEMA, REQUEST_SCHEMA
 from latewing.session import local_table
 from latewing.training.classifiers import Boosting, Forest
 
+# Settings under which small inputs take the paths of large ones: nothing is small, no tasks merge.
+AT_SCALE = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 # Models for the tests in which their accuracy doesn't matter.
 QUICK_FOREST = Forest(trees=6, max_depth=5)
 QUICK_CANDIDATES = (QUICK_FOREST, Boosting(stages=3, max_depth=2))

@@ -1,11 +1,15 @@
-"""Every query whose result SQL can state is compared with that SQL, run by DuckDB."""
+"""Every query whose result SQL can state is compared with that SQL, run by DuckDB.
 
+On inputs this small a query mostly waits, so the queries of a test class run side by side.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from latewing import catalog
-from tests.support import assert_same_rows, run_sql
+from tests.support import AT_SCALE, assert_same_rows, run_sql, session_settings
 
 STATED = [
     pytest.param(query, sql, id=name)
@@ -17,15 +21,40 @@ STATED = [
 pytestmark = pytest.mark.parametrize(("query", "sql"), STATED)
 
 
-def test_on_sample_tables(spark, small_data, query, sql):
-    assert_same_rows(query(spark, small_data), run_sql(small_data, sql))
+@pytest.fixture(scope="class")
+def outcomes(request, spark):
+    """The finished future of each query that the class's selected tests ask for."""
+    data_dir = request.getfixturevalue(request.cls.data)
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    with session_settings(spark, request.cls.settings), ThreadPoolExecutor(4) as pool:
+        return {
+            query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query)
+            for query in (item.callspec.params["query"] for item in selected)
+        }
+
+
+class TestOnSampleTables:
+    data, settings = "small_data", {}
+
+    def test_query(self, outcomes, small_data, query, sql):
+        assert_same_rows(outcomes[query].result(), run_sql(small_data, sql))
+
+
+class TestOnAwkwardTables:
+    data, settings = "awkward", {}
+
+    def test_query(self, outcomes, awkward, query, sql):
+        expected = run_sql(awkward, sql)
+        assert expected.num_rows > 0
+        assert_same_rows(outcomes[query].result(), expected)
+
 
+class TestOnAwkwardTablesAsIfTheyWereLarge(TestOnAwkwardTables):
+    settings = AT_SCALE
 
-def test_on_awkward_tables_as_if_they_were_large(spark, awkward, at_scale, query, sql):
-    expected = run_sql(awkward, sql)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, awkward), expected)
 
+class TestOnEmptyTables:
+    data, settings = "empty_data", {}
 
-def test_on_empty_tables(spark, empty_data, query, sql):
-    assert_same_rows(query(spark, empty_data), run_sql(empty_data, sql))
+    def test_query(self, outcomes, empty_data, query, sql):
+        assert_same_rows(outcomes[query].result(), run_sql(empty_data, sql))

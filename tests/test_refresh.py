@@ -99,7 +99,8 @@ class TestCommandLine:
     def test_layers_end_up_in_the_catalog(self, spark, tmp_path):
         land_plain_flights(tmp_path / "landing" / "june.csv", 2)
         folders = ["--landing", str(tmp_path / "landing"), "--warehouse", str(tmp_path / "stored")]
-        cli.main(["layers", *folders, "--prefix", "by_hand"])
+        cli.main(["layers", *folders, "--prefix", "by_hand", "--database", "silver", "polished"])
+        assert spark.table("polished.flights_clean").count() == 2
         assert spark.table("by_hand_gold.features").count() == 2
 
     def test_a_stream_catches_up_and_ends(self, spark, tmp_path):

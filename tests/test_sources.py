@@ -14,7 +14,7 @@ from latewing.sources.landing import LandedFiles
 from latewing.sources.line_archive import LineArchive
 from latewing.sources.tables import FOLD_EVERY
 from latewing.sources.warehouse import Warehouse, row_counts
-from tests.support import values
+from tests.support import session_settings, values
 
 
 def failing_rows(spark):
@@ -137,6 +137,14 @@ class TestLandedFiles:
         assert "diverted" in june.missing_required and "cancelled" not in june.missing_required
         assert "file 7 lacks day_of_week, crs_dep_time" in caplog.text
 
+    def test_a_file_read_by_many_tasks_loses_only_its_header(self, spark, tmp_path):
+        lines = ["Number", *map(str, range(3000)), "Number"]
+        (tmp_path / "long.csv").write_text("\n".join(lines))
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+            numbers = LandedFiles.open(spark, str(tmp_path)).read({"n": "number"})
+            assert len(set(values(numbers, F.spark_partition_id()))) > 10
+            assert values(numbers, "n") == sorted((line,) for line in lines[1:])
+
     def test_a_large_release_lands_in_parts_and_reads_back_whole(self, spark, tmp_path):
         lines = spark.range(101).select(
             F.lit(5).cast("bigint").alias("file_id"),
