@@ -9,7 +9,7 @@ _RUN = ["run_id"]
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the accuracy, precision, recall and F1 of every run."""
+    """Per run, its four outcome counts, its accuracy, and precision, recall and F1 for delays."""
     measured = metrics.with_metrics(metrics.confusion(_predictions(spark, data_dir), _RUN))
     return measured.select(
         *_RUN, "examples", *metrics.OUTCOMES, "accuracy", "precision", "recall", "f1"
@@ -17,18 +17,27 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each run's per-class report, with accuracy and the plain and weighted averages."""
+    """Per run, five lines: both classes, the accuracy, and the macro and weighted averages.
+
+    Most flights are on time, so accuracy alone hides a model that never predicts a delay.
+    """
     return metrics.class_report(metrics.confusion(_predictions(spark, data_dir), _RUN), _RUN)
 
 
 def holdout_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute every run's exact ROC area, the number on which promotion rests."""
+    """Per run, the exact chance that a delayed flight scores above a punctual one.
+
+    Promotion goes by this number. It is null for a run that saw only one class.
+    """
     evaluated = ranking.evaluate(_predictions(spark, data_dir), _RUN)
     return evaluated.select(*_RUN, "positives", "negatives", "roc_auc")
 
 
 def metrics_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for which airlines each run predicts well or badly."""
+    """Accuracy, precision, recall and ROC area per run and airline; null airlines form one group.
+
+    A run that is good overall may still be useless for one carrier's passengers.
+    """
     keys = [*_RUN, "airline"]
     return ranking.evaluate(_predictions(spark, data_dir), keys).select(
         *keys, "examples", "positives", "accuracy", "precision", "recall", "roc_auc"
@@ -36,37 +45,52 @@ def metrics_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each run's ROC area to within 0.003, without shuffling its predictions."""
+    """Per run, the ROC area to within 0.003, for test sets too large to sort."""
     return ranking.estimate_roc_auc(_predictions(spark, data_dir), _RUN)
 
 
 def roc_auc_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a standard error and a 95% interval on each run's ROC area."""
+    """Per run, the exact ROC area with its standard error and 95% interval.
+
+    Where two runs' intervals overlap widely, promoting one over the other is a matter of luck.
+    """
     return ranking.roc_auc_interval(_predictions(spark, data_dir), _RUN)
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each run's full ROC and precision-recall curve, marking the cut-off with the best F1."""
+    """Per run and distinct score, what flagging flights from that score up would catch and cost.
+
+    ``is_best`` marks the cut-off with the highest F1, which is rarely 0.5.
+    """
     return ranking.threshold_curve(_predictions(spark, data_dir), _RUN)
 
 
 def run_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every two runs on the examples that both scored."""
+    """Per pair of runs, who is right on their shared examples, with McNemar's chi-square.
+
+    Above 3.84 the difference between the two is significant at the 5% level.
+    """
     return comparison.compare_runs(_predictions(spark, data_dir))
 
 
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether the percentages shown to travellers match how often flights were delayed."""
+    """Per run and tenth of the probability scale, the predicted and the real share of delays.
+
+    Travellers are shown these percentages, and balanced class weights inflate them.
+    """
     return calibration.reliability_bins(_probabilities(spark, data_dir), _RUN)
 
 
 def monotone_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn, for each run, a rising map from its raw probability to the real chance of delay."""
+    """Per run and distinct probability, the chance of delay that the isotonic fit gives it.
+
+    The fit keeps the order of the scores, and makes their level true.
+    """
     return calibration.calibration_map(_probabilities(spark, data_dir), _RUN)
 
 
 def verdict_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, for each run, what its verdicts and gauge bands turn out to mean in real delays."""
+    """Per run, verdict and gauge band, the share of flights that really were delayed."""
     return calibration.verdict_outcomes(_probabilities(spark, data_dir), _RUN)
 
 

@@ -58,7 +58,7 @@ def leading_fields(line: Column, count: int) -> Column:
 
 def has_open_quote(line: Column) -> Column:
     """True if the quotes of a line don't pair up, as when it was cut off inside a field."""
-    return (F.length(line) - F.length(F.replace(line, F.lit('"')))) % 2 == 1
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
 
 def normal_name(name: Column) -> Column:

@@ -10,7 +10,11 @@ from latewing.sources.warehouse import Warehouse
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed CSV files into bronze, and show its core columns with numbers as numbers."""
+    """Bronze as loaded from the CSV releases, one row per data line.
+
+    The stored table keeps every source column and filters nothing, so that later layers can be
+    rebuilt without the files. Shown here are ``file_id`` and the core columns, with numbers parsed.
+    """
     warehouse = Warehouse.fresh(spark)
     bronze.ingest_bronze(land_releases(spark, data_dir), warehouse)
     stored = bronze.bronze_table(warehouse).read()
@@ -18,14 +22,20 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write silver: the core columns of completed flights that have delays and a distance."""
+    """Silver as stored: the flights that arrived and whose delays and distance are known.
+
+    Cancelled and diverted flights have no delay to learn from. Nothing else is judged.
+    """
     warehouse = Warehouse.fresh(spark)
     silver.write_silver(read_table(spark, data_dir, "raw_flights"), warehouse)
     return silver.silver_table(warehouse).read()
 
 
 def gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write silver and then gold: each flight's label, schedule features and delay rates."""
+    """Gold as stored, built from stored silver: what the model learns from, one row per flight.
+
+    A flight needs its whole schedule to get a row, but counts in the delay rates either way.
+    """
     warehouse = Warehouse.fresh(spark)
     silver.write_silver(read_table(spark, data_dir, "raw_flights"), warehouse)
     gold.write_gold(silver.silver_table(warehouse).read(), warehouse)
@@ -33,19 +43,22 @@ def gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the historical delay rate of every directed route."""
+    """The stored lookup table of each directed route's delayed share, over all of silver."""
     flights = clean_flights(read_table(spark, data_dir, "raw_flights"))
     return rates.publish_rates(flights, rates.ROUTE_RATE, Warehouse.fresh(spark))
 
 
 def airline_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the historical delay rate of every airline."""
+    """The stored lookup table of each airline's delayed share, over all of silver."""
     flights = clean_flights(read_table(spark, data_dir, "raw_flights"))
     return rates.publish_rates(flights, rates.AIRLINE_RATE, Warehouse.fresh(spark))
 
 
 def monthly_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load silver delivery by delivery, and describe each flight month of the stored table."""
+    """Silver built incrementally, a month of arrivals at a time, and summed up per flight month.
+
+    ``deliveries`` and ``late_flights`` show how long a month keeps changing after it has ended.
+    """
     warehouse = Warehouse.fresh(spark)
     delivered = deliveries.store_deliveries(read_table(spark, data_dir, "raw_flights"), warehouse)
     deliveries.load_deliveries(delivered, warehouse)
@@ -53,7 +66,10 @@ def monthly_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the carriers' corrections into bronze, and show the reports that remain."""
+    """Bronze after each report's last correction has replaced, added or withdrawn it.
+
+    ``correction_id`` says which correction a row came from; it is null for an untouched report.
+    """
     warehouse = Warehouse.fresh(spark)
     table = bronze.bronze_table(warehouse)
     table.replace(read_table(spark, data_dir, "raw_flights"))
@@ -62,7 +78,10 @@ def corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corrected_route_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update stored route rates from the corrections alone, and show how each rate moved."""
+    """Each route's counts and delay rate before and after the corrections.
+
+    Only corrected reports are counted again, yet the result equals a full recount.
+    """
     warehouse = Warehouse.fresh(spark)
     reports = read_table(spark, data_dir, "raw_flights")
     corrections.store_route_counts(reports, warehouse)

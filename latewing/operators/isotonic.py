@@ -75,5 +75,6 @@ def _pool(blocks: DataFrame, keys: Sequence[str], x: str, width: int) -> DataFra
         reach = stretch["_last_slice"].to_numpy()[lasts]
         return stretch.iloc[firsts].assign(_hits=hits, _trials=trials, _last_slice=reach)
 
-    stretches = blocks.withColumn("_stretch", F.floor(F.col("_first_slice") / width))
-    return stretches.groupBy(*keys, "_stretch").applyInPandas(pool_stretch, stretches.schema)
+    stretch_number = (F.col("_first_slice") / width).cast("int")
+    stretches = slice_per_task(blocks.withColumn(SLICE, stretch_number))
+    return stretches.groupBy(*keys, SLICE).applyInPandas(pool_stretch, stretches.schema)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, NumericType, StringType, StructField, StructType
 
 from latewing.functions.basics import quoted
-from latewing.session import materialize, shuffle_partitions
+from latewing.session import materialize, shuffle_partitions, spread
 
 BROADCAST_LIMIT_SETTING = "spark.latewing.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -76,6 +76,18 @@ class Lookup:
         return Lookup(materialize(groups.attach(self.table.drop(*totals), keys)), False)
 
 
+def once_per_key(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add costly columns that depend only on ``keys``, computing them once per distinct key.
+
+    ``compute`` takes the distinct keys and returns a row for each. A null key gets nulls.
+    """
+    stored = materialize(rows)
+    distinct_keys = spread(stored.select(*keys).dropna().distinct(), *keys)
+    return Lookup.build(compute(distinct_keys)).attach(stored, keys)
+
+
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A shuffle join in which the hot keys of ``rows`` are spread over all tasks.
 

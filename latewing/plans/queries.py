@@ -10,14 +10,17 @@ from latewing.sources.warehouse import Warehouse
 
 
 def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh all three layers from the landed CSV files, and show the gold features."""
+    """Gold's thirteen published columns after the resumable refresh from the CSV releases."""
     warehouse = Warehouse.fresh(spark)
     refresh.refresh_layers(land_releases(spark, data_dir), warehouse)
     return gold_table(warehouse).read().select(*GOLD_COLUMNS)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run everything from landed files to scored requests, and count what each stage stored."""
+    """What each stage stored when the whole job ran, from CSV releases to answered requests.
+
+    The ``production`` row also has the test ROC area of the model that gave the answers.
+    """
     warehouse = Warehouse.fresh(spark)
     refresh.refresh_all(
         land_releases(spark, data_dir),

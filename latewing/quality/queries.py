@@ -9,51 +9,75 @@ from latewing.sources.warehouse import Warehouse
 
 
 def landing_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalise each landed file's header, and name the core columns that it lacks."""
+    """Per release, whether its header has the columns that gold needs, and which are missing.
+
+    A release that isn't ``usable`` would load without an error and add nothing to gold.
+    """
     return releases.check_headers(read_releases(spark, data_dir))
 
 
 def landing_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the column types of every landed file, which shows where releases disagree."""
+    """Per release and column, the narrowest type that all of its values fit.
+
+    One stray ``NA`` turns a column into text, so this is where a changed export shows first.
+    """
     return releases.column_types(read_releases(spark, data_dir))
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the landed lines that a lenient load would damage, each with its reason."""
+    """The quarantine table: lines with an open quote, a wrong field count or a bad number.
+
+    The load keeps such lines with nulls in them; this is the evidence to send back to a carrier.
+    """
     return releases.quarantine(read_releases(spark, data_dir), Warehouse.fresh(spark))
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the row counts from bronze to the split, with the overall delay rate."""
+    """A single row that accounts for every bronze row: lost at which step, or in train or test."""
     return audits.reconcile_layers(read_table(spark, data_dir, "raw_flights"))
 
 
 def dropped_flight_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the reports that never reach gold to a rejects table, with the reason for each."""
+    """The rejects table: each report that is missing from gold, and the first rule it broke.
+
+    Together with gold it makes up all of bronze.
+    """
     dropped = audits.dropped_reports(read_table(spark, data_dir, "raw_flights"))
     return Warehouse.fresh(spark).silver.table("rejects").replace(dropped)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the core columns of bronze: missing values, distinct values and range."""
+    """Per core column of bronze: its nulls, NaNs, exact distinct values, minimum and maximum."""
     return audits.profile_columns(read_table(spark, data_dir, "raw_flights"))
 
 
 def repeated_flight_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the flights that were reported more than once, and so count twice in the rates."""
+    """Flights with several reports, each of which the delay rates count as a flight of its own.
+
+    ``label_conflict`` marks those that are late in one report and on time in another.
+    """
     return audits.repeated_reports(read_table(spark, data_dir, "raw_flights"))
 
 
 def sched_duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare gold's clock-number duration with the true minutes that requests send, per route."""
+    """Per route, how far gold's ``sched_duration`` is from the minutes that a traveller would give.
+
+    The two differ whenever a flight crosses an hour, and wildly if it crosses midnight.
+    """
     return audits.compare_durations(gold_flights(read_table(spark, data_dir, "raw_flights")))
 
 
 def implausible_flight_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the gold flights whose values can't be true, since the model learns from them too."""
+    """Gold flights whose values can't be true, with their ``problems``.
+
+    No layer checks ranges or spelling, so the model learns from these rows too.
+    """
     return audits.implausible_values(gold_flights(read_table(spark, data_dir, "raw_flights")))
 
 
 def airline_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late each airline's reports arrive, and so when a day's figures can be closed."""
+    """Per airline, the median, 99th percentile and longest wait for a report, in days.
+
+    This says how long to wait before a day's figures can be called final.
+    """
     return audits.reporting_lag(read_table(spark, data_dir, "raw_flights"))

@@ -8,62 +8,80 @@ from latewing.sources.datasets import read_table
 
 
 def worst_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten routes that are most often late."""
+    """The ten highest delay rates among routes with at least ten flights, with their mean delay."""
     return punctuality.worst_routes(clean_flights(_reports(spark, data_dir)))
 
 
 def delay_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break the delay rate down by airline, month, time of day and weekend, with all subtotals."""
+    """Gold's delay rate for any mix of airline, month, time of day and weekend; null means all.
+
+    A dashboard can answer every filter on these four from this one small table.
+    """
     return punctuality.delay_cube(gold_flights(_reports(spark, data_dir)))
 
 
 def delay_cause_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each airline's minutes of delay are due to."""
+    """Per airline and cause, the minutes that its late flights blame on it, and their share."""
     return punctuality.cause_shares(clean_flights(_reports(spark, data_dir)))
 
 
 def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report cancellations and diversions, which the label leaves out, per airline and origin."""
+    """Per airline and origin, all bronze reports by outcome, cancelled and diverted ones included.
+
+    An airline that cancels its late flights looks punctual in gold; ``disruption_rate`` shows it.
+    """
     return punctuality.disruptions(_reports(spark, data_dir))
 
 
 def travel_tip_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the three travel tips against the flight history of each origin."""
+    """Per origin and travel tip, the delay rates with and without it, and whether it ``holds``."""
     return punctuality.tip_evidence(gold_flights(_reports(spark, data_dir)))
 
 
 def best_route_choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend for each route the three safest combinations of airline and time of day."""
+    """Per route, the three pairs of airline and time of day with the lowest smoothed delay rate.
+
+    Smoothing keeps a choice with one lucky flight from coming first.
+    """
     return punctuality.best_choices(gold_flights(_reports(spark, data_dir)))
 
 
 def trailing_origin_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each airport's delay rate day by day over the last 7 and 30 days."""
+    """Per origin and day flown, the delay rate pooled over the last 7 and 30 calendar days."""
     return punctuality.trailing_rates(clean_flights(_reports(spark, data_dir)))
 
 
 def knock_on_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace late-aircraft delays back to the flight of the day that started them."""
+    """Each run of legs on which an aircraft passed its delay on, with the leg that began it."""
     return network.knock_on_chains(clean_flights(_reports(spark, data_dir)))
 
 
 def most_reliable_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, for every two airports, the best chance of an itinerary without a late leg."""
+    """Per pair of connected airports, the highest chance that no leg between them is late.
+
+    A leg is a route with at least five flights. A detour can beat the direct flight.
+    """
     return network.reliable_connections(clean_flights(_reports(spark, data_dir)))
 
 
 def route_adjusted_airline_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate each airline's own punctuality from the difficulty of the routes it flies."""
+    """Per airline, its plain delay rate beside the one it would have on routes of average risk.
+
+    The plain rate punishes an airline for serving congested airports.
+    """
     return network.route_adjusted_rates(clean_flights(_reports(spark, data_dir)))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and bad-case arrival delays for each origin and the whole network."""
+    """Sketched median, 90th and 99th percentile arrival delay per origin; null is all origins."""
     return estimates.delay_quantiles(clean_flights(_reports(spark, data_dir)))
 
 
 def approx_network_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each airline's distinct flights, routes and aircraft, to check a load's coverage."""
+    """Sketched counts of different flights, routes and aircraft per airline and month.
+
+    A month whose counts drop points to a release that is missing. A null month is all months.
+    """
     return estimates.network_size(_reports(spark, data_dir))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from latewing.functions import advice
 from latewing.layers.rates import RATE_KINDS
+from latewing.operators.lookup import once_per_key
 from latewing.schema import TRIP_FEATURES
 from latewing.serving.replies import decode_replies, match_replies
 from latewing.serving.trips import checked_trips, unless_error
@@ -107,8 +108,13 @@ def publish_answers(predicted: DataFrame, warehouse: Warehouse) -> DataFrame:
 def score_requests(
     requests: DataFrame, airlines: DataFrame, model: DelayModel, warehouse: Warehouse
 ) -> DataFrame:
-    """Answer every request with ``model``. An invalid one gets its error and stops nothing."""
-    return publish_answers(model.score_trips(checked_trips(requests, airlines)), warehouse)
+    """Answer every request with ``model``. An invalid one gets its error and stops nothing.
+
+    Walking hundreds of trees costs far more than a join, so equal trips are scored once.
+    """
+    encoded = model.encoder.encode_trips(checked_trips(requests, airlines))
+    predicted = once_per_key(encoded, model.classifier.features, model.classifier.predict)
+    return publish_answers(predicted, warehouse)
 
 
 def replay_requests(

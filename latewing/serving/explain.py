@@ -7,10 +7,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewing.operators.lookup import Lookup
+from latewing.operators.lookup import once_per_key
 from latewing.schema import FEATURES
 from latewing.serving.trips import LAST_HOUR
-from latewing.session import materialize, spread
 from latewing.sources import files
 from latewing.training.classifiers import model_input
 from latewing.training.encoder import Encoder
@@ -26,23 +25,21 @@ def safest_hours(trips: DataFrame, model: DelayModel) -> DataFrame:
     Requests that differ only in their hour share one set of 24 predictions.
     """
     same_trip = [name for name in FEATURES if name != "dep_hour"]
-    encoded = materialize(model.encoder.encode_trips(trips).select("request_id", *FEATURES))
-    every_hour = spread(encoded.select(*same_trip).distinct(), *same_trip).withColumn(
-        "dep_hour", F.explode(F.sequence(F.lit(0), F.lit(LAST_HOUR)))
-    )
-    day = F.sort_array(F.collect_list(F.struct("dep_hour", "probability")))["probability"]
-    days = model.classifier.predict(every_hour).groupBy(*same_trip).agg(day.alias("by_hour"))
+
+    def whole_day(distinct_trips: DataFrame) -> DataFrame:
+        hours = F.explode(F.sequence(F.lit(0), F.lit(LAST_HOUR)))
+        scored = model.classifier.predict(distinct_trips.withColumn("dep_hour", hours))
+        in_order = F.sort_array(F.collect_list(F.struct("dep_hour", "probability")))
+        return scored.groupBy(*same_trip).agg(in_order["probability"].alias("by_hour"))
+
+    encoded = model.encoder.encode_trips(trips).select("request_id", *FEATURES)
     lowest = F.array_min("by_hour")
-    return (
-        Lookup.build(days)
-        .attach(encoded, same_trip)
-        .select(
-            "request_id",
-            "dep_hour",
-            F.get("by_hour", "dep_hour").alias("probability"),
-            (F.array_position("by_hour", lowest) - 1).cast("int").alias("best_hour"),
-            lowest.alias("best_probability"),
-        )
+    return once_per_key(encoded, same_trip, whole_day).select(
+        "request_id",
+        "dep_hour",
+        F.get("by_hour", "dep_hour").alias("probability"),
+        (F.array_position("by_hour", lowest) - 1).cast("int").alias("best_hour"),
+        lowest.alias("best_probability"),
     )
 
 
@@ -59,11 +56,12 @@ def forest_attributions(trips: DataFrame, model_folder: str) -> DataFrame:
     if facts["model_class"] != "RandomForestClassificationModel":
         raise ValueError("only a random forest's probability is a sum over its splits")
     features = facts["features"]
-    encoded = Encoder.load(spark, model_folder).encode_trips(spread(trips, "request_id"))
-    credited = encoded.select(
-        "request_id",
-        *map(model_input, features),
-        _path_credits(spark, f"{model_folder}/ensemble/data", features).alias("credits"),
+    credits = _path_credits(spark, f"{model_folder}/ensemble/data", features)
+    encoded = Encoder.load(spark, model_folder).encode_trips(trips)
+    credited = once_per_key(
+        encoded.select("request_id", *map(model_input, features)),
+        features,
+        lambda distinct_trips: distinct_trips.withColumn("credits", credits),
     )
 
     def entry(place: int, name: str) -> Column:
@@ -114,11 +112,14 @@ def _path_credits(spark: SparkSession, nodes_path: str, features: Sequence[str])
         sums = (credits.reshape(inputs.shape), np.full(len(inputs), at_root), at_leaf)
         return pd.DataFrame(np.column_stack(sums) / len(forest.value), columns=outputs)
 
-    return walk(F.struct(*map(model_input, features)))
+    return walk(F.struct(*features))
 
 
 def _read_trees(spark: SparkSession, nodes_path: str) -> list[tuple[np.ndarray, ...]]:
-    """Each saved tree as arrays by node number, in which a leaf is its own child."""
+    """Each saved tree as arrays by node number, in which a leaf is its own child.
+
+    A tree whose bootstrap sample was empty has no chance to give. It is left out, as in scoring.
+    """
     nodes = spark.read.parquet(nodes_path).select("treeID", "nodeData.*")
     if nodes.count() > MAX_FOREST_NODES:
         raise ValueError(f"the forest has more than {MAX_FOREST_NODES} nodes")

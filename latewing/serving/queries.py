@@ -15,45 +15,54 @@ from latewing.training.registry import Registry
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every trip request, and decode its airline, month and day names."""
+    """Per request, the first thing wrong with it, or else its airline code, month and weekday."""
     decoded = map(trips.unless_error, ("airline", "month", "day_of_week"))
     checked = trips.checked_trips(*_requests_and_menu(spark, data_dir))
     return checked.select("request_id", "error", *decoded)
 
 
 def request_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the model input and JSON body that the form sends: constant rates, and menu codes."""
+    """Per valid request, the inputs and the JSON body as the web form makes them.
+
+    The form knows no history: its rates are constants and its codes are places in its menus.
+    """
     airports = read_table(spark, data_dir, "form_airports")
     inputs = trips.form_inputs(_valid_trips(spark, data_dir), airports)
     return inputs.select("request_id", *FEATURES, trips.payload().alias("payload"))
 
 
 def request_features_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each request's model input as training would: looked-up rates and trained codes."""
+    """Per valid request, the inputs that the same trip would have had as a training flight.
+
+    A route or airline without history gets the neutral rate, and an unseen code gets 0.
+    """
     encoder = Encoder.fit(_flights(spark, data_dir), DurationUnit.MINUTES)
     return encoder.encode_trips(_valid_trips(spark, data_dir)).select("request_id", *FEATURES)
 
 
 def feature_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each request the form's eight illustrative feature contributions, in ascending order."""
+    """Per valid request, the eight bars of the form's chart; ``sort_order`` 1 is the lowest."""
     return answers.chart_contributions(_valid_trips(spark, data_dir))
 
 
 def travel_tips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each request the travel tips that its hour, weekday and month call for."""
+    """Per valid request, the advice on early departures, Fridays and peak months that applies."""
     return _valid_trips(spark, data_dir).select(
         "request_id", advice.tip_count().alias("tip_count"), advice.tips().alias("tips")
     )
 
 
 def reply_decoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the endpoint's JSON replies into a label and a probability, or an error."""
+    """Per logged reply, the prediction and probability in its JSON, or why there are none."""
     decoded = replies.decode_replies(read_table(spark, data_dir, "endpoint_replies"))
     return decoded.select("reply_id", "request_id", "prediction", "probability", "error").distinct()
 
 
 def request_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the form over its logs: validate each request, decode its reply, give the verdict."""
+    """What each traveller was told, rebuilt from the request log and the endpoint's replies.
+
+    A request that was invalid, went unanswered for a minute or got a bad reply has an ``error``.
+    """
     logged = read_table(spark, data_dir, "endpoint_replies")
     requests, airlines = _requests_and_menu(spark, data_dir)
     answered = answers.replay_requests(requests, airlines, logged, Warehouse.fresh(spark))
@@ -61,7 +70,10 @@ def request_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the primary forest, and answer all trip requests with the loaded copy."""
+    """The stored answer to every request, from a primary forest that was saved and loaded first.
+
+    An invalid request gets its ``error`` and no answer.
+    """
     warehouse = Warehouse.fresh(spark)
     registry = Registry(warehouse)
     model = registry.load(_register_forest(spark, data_dir, registry))
@@ -79,20 +91,26 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_model_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each request's chance of delay by what the fitted forest made of each input."""
+    """Per valid request and input, how far that input moved the primary forest's chance of delay.
+
+    A request's eleven contributions add up to its ``probability`` less ``base_probability``.
+    """
     registry = Registry(Warehouse.fresh(spark))
     folder = registry.folder(_register_forest(spark, data_dir, registry))
     return explain.forest_attributions(_valid_trips(spark, data_dir), folder)
 
 
 def safest_departure_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every valid request at all 24 departure hours, and recommend the least risky."""
+    """Per valid request, its chance of delay beside that of the same trip at its best hour."""
     model = DelayModel.fit(LIGHT_FOREST, _flights(spark, data_dir), DurationUnit.MINUTES)
     return explain.safest_hours(_valid_trips(spark, data_dir), model)
 
 
 def encoding_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which menu entries the form encodes differently from training, and whom that hits."""
+    """Per menu entry, the code that the form sends and what a trained model takes that code for.
+
+    The menus aren't sorted as training's codes are, so most choices are mistaken for another.
+    """
     return monitoring.encoding_mismatches(
         Encoder.fit(_flights(spark, data_dir)).codes.table,
         *_requests_and_menu(spark, data_dir),
@@ -101,26 +119,29 @@ def encoding_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def form_skew_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the verdicts that the form's constant rates and menu codes would get wrong."""
+    """How many requests get which wrong verdict if a model is fed the form's codes and rates."""
     model = DelayModel.fit(LIGHT_FOREST, _flights(spark, data_dir), DurationUnit.MINUTES)
     airports = read_table(spark, data_dir, "form_airports")
     return monitoring.form_skew(_valid_trips(spark, data_dir), airports, model)
 
 
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the trips that people ask about differ from the flights trained on."""
+    """Per feature and bin, the shares of gold flights and of requests, with the stability index.
+
+    An index above about 0.25 means that the model is mostly asked about trips it rarely saw.
+    """
     gold = complete_rows(_flights(spark, data_dir))
     return monitoring.request_drift(gold, _valid_trips(spark, data_dir))
 
 
 def endpoint_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per day how often the endpoint failed or stayed silent, and how long answers took."""
+    """Per day, the endpoint's requests, timeouts and HTTP errors, and its median and slow waits."""
     requests = read_table(spark, data_dir, "trip_requests")
     return monitoring.endpoint_health(requests, read_table(spark, data_dir, "endpoint_replies"))
 
 
 def frequent_requested_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the routes that at least one in a hundred travellers asks about."""
+    """The routes behind at least one in a hundred requests: those whose answers matter most."""
     return monitoring.frequent_routes(read_table(spark, data_dir, "trip_requests"))
 
 

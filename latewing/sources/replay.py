@@ -1,4 +1,4 @@
-"""Streams over folders of Parquet files, and replaying a stored table through a streaming job."""
+"""Streams over folders of files, and replaying a stored table through a streaming job."""
 
 import math
 
@@ -11,13 +11,26 @@ MAX_FILES_PER_BATCH = 1000
 MIN_ROWS_PER_TASK = 25_000
 REPLAY_BATCHES = 3
 
+# By default Spark silently skips a file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 def watch_folder(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int = MAX_FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """The Parquet files that lie in or later reach ``folder``, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The files that lie in or later reach ``folder`` and its subfolders, as a stream."""
+    return spark.readStream.load(
+        folder,
+        file_format,
+        schema,
+        recursiveFileLookup=True,
+        maxFilesPerTrigger=files_per_batch,
+        maxFileAge=_ANY_AGE,
+    )
 
 
 def replay(rows: DataFrame, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame:

@@ -9,10 +9,11 @@ from latewing.layers.silver import cast_numeric
 from latewing.schema import CODE_COLUMNS, CORE_COLUMNS, CORRECTION_SCHEMA, RECORD_ID, SILVER_FIELDS
 from latewing.sources import files
 from latewing.sources.landing import LandedFiles
-from latewing.sources.replay import MAX_FILES_PER_BATCH
+from latewing.sources.replay import MAX_FILES_PER_BATCH, watch_folder
 from latewing.sources.warehouse import Warehouse
 from latewing.streaming.job import StreamJob, first_arrivals
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LANDED_SCHEMA = "file_id bigint, " + ", ".join(
     f"{name} {'string' if name in CODE_COLUMNS else 'double'}" for name in CORE_COLUMNS
 )
@@ -32,19 +33,14 @@ def ingest_landing(
     """
     spark = warehouse.spark
     table = warehouse.bronze.batch_table("landed_flights", _LANDED_SCHEMA)
-    new_files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .load(landing, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        .select("path")
-    )
+    new_files = watch_folder(spark, landing, _FILE_SCHEMA, files_per_batch, "binaryFile")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if paths := [files.literal(row.path) for row in batch.collect()]:
             text = LandedFiles.open(spark, *paths).read({name: name for name in CORE_COLUMNS})
             table.append(cast_numeric(text), batch_id)
 
-    return StreamJob(new_files, store, table)
+    return StreamJob(new_files.select("path"), store, table)
 
 
 def summarize_files(landed: DataFrame) -> DataFrame:

@@ -34,7 +34,10 @@ _SCHEMAS = {
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add CSV releases to bronze as they reach the landing folder, and sum up each file."""
+    """Per release, its rows, airlines and routes in a bronze table that a stream filled.
+
+    The releases reach the landing folder in several deliveries, and the job restarts for each.
+    """
     outbox, landing = land_releases(spark, data_dir, drops=REPLAY_BATCHES), fresh_folder(spark)
     files.make_folder(spark, landing)
     job = layers.ingest_landing(landing, Warehouse.fresh(spark))
@@ -45,26 +48,32 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and label flight reports as they arrive, appending them to silver."""
+    """The silver table of labelled flights after all reports have streamed in."""
     job = layers.append_silver(_stream(spark, data_dir, "raw_flights"), Warehouse.fresh(spark))
     copied = (RECORD_ID, "fl_date", *CODE_COLUMNS, "distance", "dep_delay", "arr_delay")
     return job.catch_up().select(*copied, LABEL, "dep_hour", "time_of_day", "is_weekend")
 
 
 def stream_route_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the route and airline delay rates current as reports arrive."""
+    """Per airline and route, the live delay rates after all reports have streamed in."""
     job = rates.track_rates(_stream(spark, data_dir, "raw_flights"), Warehouse.fresh(spark))
     return rates.rates_by_service(job.catch_up())
 
 
 def stream_daily_origin_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close each airport's daily figures after three days, and count the later reports."""
+    """Per origin and day, the figures from reports made within 72 hours, and the count of the rest.
+
+    A report made after a day was closed never changes that day's figures.
+    """
     reports = _stream(spark, data_dir, "raw_flights")
     return rates.track_daily_delays(reports, Warehouse.fresh(spark)).catch_up()
 
 
 def stream_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the newest correction of every report as they stream in, repeated and out of order."""
+    """Per corrected report, its standing correction after all of them have streamed in.
+
+    Neither the order of arrival nor repeats make any difference.
+    """
     corrections = _stream(spark, data_dir, "flight_corrections")
     newest = layers.track_corrections(corrections, Warehouse.fresh(spark)).catch_up()
     report = ("fl_date", *CODE_COLUMNS, "dep_delay", "arr_delay", "distance", *FLAG_COLUMNS)
@@ -72,7 +81,7 @@ def stream_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score trip requests as they arrive with a saved model, answering each exactly once."""
+    """One verdict per streamed request, from a model that was loaded before the stream began."""
     warehouse = Warehouse.fresh(spark)
     registry = Registry(warehouse)
     flights = clean_flights(read_table(spark, data_dir, "raw_flights"))
@@ -88,7 +97,10 @@ def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_reply_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair the request stream with the reply stream, and flag the requests that timed out."""
+    """Per streamed request, its earliest reply within a minute and the wait, or ``timed_out``.
+
+    Only the timestamps count, not the order in which the two streams deliver their rows.
+    """
     requests = _stream(spark, data_dir, "trip_requests")
     replies = _stream(spark, data_dir, "endpoint_replies")
     return serving.track_replies(requests, replies, Warehouse.fresh(spark)).catch_up()

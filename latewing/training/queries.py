@@ -20,70 +20,88 @@ from latewing.training.registry import Registry, leaderboard
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the shares of delayed and on-time gold flights, and the weights that balance them."""
+    """Gold's on-time and delayed flights: count, share, and the weight that evens them out."""
     return classifiers.class_balance(complete_rows(_flights(spark, data_dir)))
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each airline, origin and destination the number that the model knows it by."""
+    """The number by which the trees see each airline, origin and destination in gold.
+
+    Each column is numbered on its own, from 0, in code point order.
+    """
     return Encoder.fit(_flights(spark, data_dir)).codes.table
 
 
 def encoder_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the category lists and the feature order as one JSON document, and read it back."""
+    """The exported encoder map as read back: the three category lists and the input order.
+
+    With it a client outside Spark can encode a request as training did.
+    """
     path = Warehouse.fresh(spark).models.path("encoder_map.json")
     Encoder.fit(_flights(spark, data_dir)).export_map(path)
     return read_encoder_map(spark, path)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each gold flight into the model's eleven ordered numeric inputs and its label."""
+    """What the trees are fitted on: per gold flight, the eleven numeric inputs and the label."""
     flights = _flights(spark, data_dir)
     return Encoder.fit(flights).feature_matrix(flights)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the gold flights 80/20, at random but repeatably, keeping the delayed share."""
+    """Each gold flight's side of the split; a fifth of each class, to the row, is for testing.
+
+    The same flights always get the same side, however they are stored.
+    """
     labels = complete_rows(_flights(spark, data_dir)).select(RECORD_ID, LABEL)
     return split.stratified_split(labels, LABEL, RECORD_ID)
 
 
 def out_of_fold_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute route and airline rates that never contain the flight's own label."""
+    """Per silver flight, its route's and airline's delay rates in the four folds it isn't in.
+
+    Unlike gold's rates, these can't give a flight's own label away.
+    """
     return honest_rates.out_of_fold_rates(_flights(spark, data_dir))
 
 
 def point_in_time_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each flight the route and airline rates that were known when its day began."""
+    """Per dated silver flight, the delay rates from reports that had arrived before its day.
+
+    These are the rates that a model in use could have seen.
+    """
     return honest_rates.point_in_time_rates(_flights(spark, data_dir))
 
 
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the primary random forest, and give every gold flight its chance of delay."""
+    """The primary forest's chance of delay for each gold flight, with its side of the split."""
     return _holdout_scores(Forest(), feature_matrix(spark, data_dir))
 
 
 def boosting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the gradient-boosted challenger, and give every gold flight its chance of delay."""
+    """The boosted challenger's chance of delay for each gold flight, with its side of the split."""
     return _holdout_scores(Boosting(), feature_matrix(spark, data_dir))
 
 
 def train_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the forest and its challenger, test and register both, and promote the better one."""
+    """The training job on an empty registry: per candidate, its version, test results and stage."""
     flights = _flights(spark, data_dir)
     registry = Registry(Warehouse.fresh(spark))
     return contest.train_and_promote(complete_rows(flights), Encoder.fit(flights), registry)
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much each input matters to the forest and to the boosted model."""
+    """Both candidates' inputs, ranked by their share of the impurity that the splits remove."""
     folder = Warehouse.fresh(spark).models.path("feature_importances")
     holdout = Holdout.of(feature_matrix(spark, data_dir))
     return experiments.impurity_importances(holdout.train, folder)
 
 
 def saved_model_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a model, load it, and score flights from their timetable alone with both copies."""
+    """Each gold flight's chance of delay from a fitted model, and from its saved and loaded copy.
+
+    The copy is given nothing but the timetable, so equal columns prove that a version is complete.
+    """
     flights = _flights(spark, data_dir)
     registry = Registry(Warehouse.fresh(spark))
     fitted = DelayModel.fit(LIGHT_FOREST, flights, DurationUnit.CLOCK)
@@ -96,36 +114,51 @@ def saved_model_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leak_free_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and test a forest whose delay rates come from the training rows only."""
+    """Each gold flight's rates and chance of delay when no test label may reach either.
+
+    The test rows then show what the model achieves on flights that it knows nothing about.
+    """
     return experiments.leak_free_scores(_flights(spark, data_dir))
 
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain before each of the last three months and score that month, as would happen in use."""
+    """The flights of the last three months, each scored by a model of the months before its own.
+
+    A random split lets a model see the future; this is the score to expect in use.
+    """
     return experiments.monthly_backtest(_flights(spark, data_dir))
 
 
 def forest_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the forest's depth by cross-validated ROC area, logging every trial."""
+    """Three-fold ROC areas of forests of depth 4, 7 and 10; the best mean is ``chosen``."""
     registry = Registry(Warehouse.fresh(spark))
     return experiments.search_depth(feature_matrix(spark, data_dir), registry)
 
 
 def shuffled_feature_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much test ROC area a forest loses when each input in turn is shuffled."""
+    """Per input, the test ROC area before and after its values are swapped among the test rows.
+
+    Impurity favours inputs with many values; this measures what the predictions depend on.
+    """
     holdout = Holdout.of(feature_matrix(spark, data_dir))
     forest = classifiers.fit(replace(LIGHT_FOREST, max_depth=Forest.max_depth), holdout.train)
     return experiments.permutation_losses(forest, holdout.test)
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all logged training runs by ROC area, overall and within each kind of model."""
+    """The run log, best ROC area first: settings, ranks, and how often each run was registered.
+
+    A run without a ROC area counts as 0, so failed runs stay visible at the bottom.
+    """
     runs = read_table(spark, data_dir, "model_runs")
     return leaderboard(runs, read_table(spark, data_dir, "model_versions"))
 
 
 def promote_best_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Promote each model's best version to Production, and archive the one that it replaces."""
+    """Each registered version's stage before and after a promotion of all models.
+
+    Afterwards every model has exactly one version in Production: its best ever.
+    """
     staged = Registry(Warehouse.fresh(spark)).promote(
         read_table(spark, data_dir, "model_versions"), read_table(spark, data_dir, "model_runs")
     )

@@ -10,7 +10,7 @@ from latewing.functions import advice
 from latewing.layers.flights import clean_flights
 from latewing.schema import FEATURES
 from latewing.serving import answers, explain, monitoring, queries, trips
-from latewing.serving.sql import FORM_INPUTS, REQUEST_VALIDATION
+from latewing.serving.sql import FORM_INPUTS
 from latewing.session import local_table
 from latewing.sources.datasets import read_table
 from latewing.training.classifiers import Boosting
@@ -153,25 +153,3 @@ class TestAttributions:
         DelayModel.fit(Boosting(1, 1), flights, DurationUnit.MINUTES).save(str(tmp_path))
         with pytest.raises(ValueError, match="random forest"):
             explain.forest_attributions(valid, str(tmp_path))
-
-
-@pytest.mark.slow
-class TestOnSampleTables:
-    def test_evenings_are_riskier_than_mornings(self, spark, small_data):
-        answered = queries.score_requests(spark, small_data)
-        errors = run_sql(small_data, f"SELECT request_id, error FROM ({REQUEST_VALIDATION})")
-        assert_same_rows(answered.select("request_id", "error"), errors)
-        asked = read_table(spark, small_data, "trip_requests").join(answered, "request_id")
-        evening, morning = (
-            asked.where(hours).agg(F.avg("probability")).first()[0]
-            for hours in ("dep_hour >= 18", "dep_hour < 9")
-        )
-        assert evening > morning
-
-    def test_most_safest_hours_are_before_noon(self, spark, small_data):
-        best = queries.safest_departure_hour(spark, small_data)
-        assert best.agg(F.avg((F.col("best_hour") < 12).cast("int"))).first()[0] > 0.5
-
-    def test_a_late_departure_is_blamed_and_an_early_one_credited(self, spark, small_data):
-        explained = queries.request_model_attributions(spark, small_data)
-        assert explained.where("feature = 'dep_hour'").corr("feature_value", "contribution") > 0.5

@@ -1,5 +1,7 @@
 """Every stream ends with the same table whether or not it was stopped on the way."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -132,6 +134,15 @@ def test_file_names_with_spaces_and_brackets_are_ingested(warehouse, tmp_path):
     assert values(landed, "airline", "month") == [("ZZ", 6.0)]
 
 
+def test_a_file_that_was_written_long_ago_is_still_ingested(warehouse, tmp_path):
+    job = layers.ingest_landing(str(tmp_path), warehouse)
+    (tmp_path / "new.csv").write_text("month\n6\n")
+    job.catch_up()
+    (tmp_path / "old.csv").write_text("month\n1\n")
+    os.utime(tmp_path / "old.csv", (10**9, 10**9))
+    assert values(job.catch_up(), "month") == [(1.0,), (6.0,)]
+
+
 def test_streamed_requests_are_each_answered_once(spark, tiny_data):
     answered = queries.stream_request_scoring(spark, tiny_data)
     validity = f"SELECT request_id, error IS NULL AS is_valid FROM ({REQUEST_VALIDATION})"

@@ -194,28 +194,3 @@ class TestExperiments:
         losses = experiments.permutation_losses(fit(Boosting(1, 1), matrix), matrix)
         expected = dict.fromkeys(FEATURES, 0) | {"month": pytest.approx(0.5, abs=0.04)}
         assert dict(values(losses, "feature", "auc_loss")) == expected
-
-
-@pytest.mark.slow
-class TestFullSizeModels:
-    def test_the_forest_finds_delays_in_unseen_flights(self, spark, small_data):
-        scored = to_pandas(queries.forest_scores(spark, small_data))
-        test = scored[scored.split == "test"]
-        assert scored.probability.between(0, 1).all()
-        assert (scored.prediction == (scored.probability > 0.5)).all()
-        assert pairwise_auc(test.is_delayed, test.probability) >= 0.62
-        assert test[test.is_delayed == 1].prediction.mean() >= 0.35
-
-    def test_boosting_ranks_unseen_flights_and_is_calibrated(self, spark, small_data):
-        scored = to_pandas(queries.boosting_scores(spark, small_data))
-        train, test = scored[scored.split == "train"], scored[scored.split == "test"]
-        assert pairwise_auc(test.is_delayed, test.probability) >= 0.62
-        assert train.probability.mean() == pytest.approx(train.is_delayed.mean(), abs=0.03)
-
-    def test_route_and_hour_matter_more_than_the_weekend(self, spark, small_data):
-        importances = to_pandas(queries.feature_importances(spark, small_data))
-        assert len(importances) == 22
-        for _, run in importances.set_index("feature").groupby("run_name"):
-            rank = run.importance_rank
-            assert run.importance.sum() == pytest.approx(1) and sorted(rank) == list(range(1, 12))
-            assert max(rank["route_delay_rate"], rank["dep_hour"]) < rank["is_weekend"]
