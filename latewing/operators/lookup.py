@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, NumericType, StringType, StructField, StructType
 
 from latewing.functions.basics import quoted
-from latewing.session import materialize, shuffle_partitions, spread
+from latewing.session import materialize, shuffle_partitions, spread, write_aside
 
 BROADCAST_LIMIT_SETTING = "spark.latewing.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -72,7 +72,8 @@ class Lookup:
             sums = {name: F.sum(amount).over(group) for name, amount in totals.items()}
             return Lookup(self.table.withColumns(sums), True)
         aggregates = (F.sum(amount).alias(name) for name, amount in totals.items())
-        groups = Lookup.build(self.table.groupBy(*keys).agg(*aggregates))
+        # A checkpoint keeps its plan's size estimate, which repeated calls would square each time.
+        groups = Lookup.of_stored(write_aside(self.table.groupBy(*keys).agg(*aggregates)))
         return Lookup(materialize(groups.attach(self.table.drop(*totals), keys)), False)
 
 
@@ -100,7 +101,7 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     salts = F.when(key.isin(hot_keys), shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted_rows = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
     salted_table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(salted_table, [*on, _SALT], how).drop(_SALT)
+    return salted_rows.join(salted_table.hint("merge"), [*on, _SALT], how).drop(_SALT)
 
 
 def table_bytes(table: DataFrame) -> int:

@@ -17,6 +17,8 @@ from latewing.functions.basics import any_of
 
 TRAIN = "train"
 TEST = "test"
+
+# The share of the rows that is held out, and the seed of the split and of all models.
 TEST_SIZE = 0.2
 SEED = 42
 

@@ -108,11 +108,7 @@ def stored_outputs(warehouse: Warehouse) -> DataFrame:
 
 
 def _layers(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The stored layers. A catalog that was lost with an earlier session lists them again."""
     tables = (bronze_table(warehouse), silver_table(warehouse), gold_table(warehouse))
-    for table in tables:
-        if not table.is_listed():
-            table.publish()
     return {stage: table.read() for stage, table in zip(LAYER_STAGES, tables)}
 
 

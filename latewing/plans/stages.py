@@ -40,6 +40,7 @@ def run_stages(stages: Sequence[Stage], only: str | None = None) -> list[str]:
         finished = files.exists(spark, progress) and files.read_text(spark, progress) == job_id
         if finished and stage.name != only:
             logger.info("stage %s is up to date", stage.name)
+            stage.database.publish_tables()
             continue
         if only not in (None, stage.name):
             raise RuntimeError(f"stage {only} needs stage {stage.name} to be run first")

@@ -33,7 +33,8 @@ def decode_requests(requests: DataFrame, airlines: DataFrame) -> DataFrame:
     """Each request as a trip, with the first ``error`` that makes it invalid or else null.
 
     Text is compared exactly. Airports outside the menu and implausible distances are accepted.
-    ``airlines`` is the form's menu. Repeated rows stay, so this also runs on streams.
+    ``airlines`` is the form's menu, which Spark broadcasts because of its file size. Repeated rows
+    stay, so this also runs on streams.
     """
     menu = airlines.select("airline_name", "airline", F.col("list_position").alias("menu_position"))
     decoded = requests.join(menu, "airline_name", "left").withColumns(

@@ -70,6 +70,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_aside(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet files, from which Spark learns the rows' real size."""
+    folder = fresh_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal rows out evenly by a unique key, ahead of work that is heavy for their size in bytes."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key)

@@ -197,6 +197,12 @@ class UpsertTable:
         return last_per_key(changes, self.keys, ["changed_in"])
 
 
+def stored_table_names(spark: SparkSession, folder: str) -> list[str]:
+    """The tables in ``folder`` that are replaced whole and have a finished write."""
+    versions = _finished_folders(spark, f"{folder}/*/v*")
+    return sorted({version.split("/")[-2] for version in versions})
+
+
 def batch_name(batch: int | str) -> str:
     """A batch's name in its table. Numbers are padded, so that names sort as the numbers do."""
     name = f"{batch:012d}" if isinstance(batch, int) else batch

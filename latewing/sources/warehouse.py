@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from latewing.session import fresh_folder
-from latewing.sources.tables import BatchTable, Merge, Table, UpsertTable
+from latewing.sources.tables import BatchTable, Merge, Table, UpsertTable, stored_table_names
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +35,12 @@ class Database:
         """A table that is replaced whole."""
         return Table(self.spark, self.name, name, self.path(name), self.file_format)
 
+    def publish_tables(self) -> None:
+        """List the stored tables that the catalog lacks, as it does if it ends with the session."""
+        for table in map(self.table, stored_table_names(self.spark, self.folder)):
+            if not table.is_listed():
+                table.publish()
+
     def batch_table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> BatchTable:
         """A table that grows by batches."""
         return BatchTable(self.spark, self.path(name), schema, partition_by)

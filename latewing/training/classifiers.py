@@ -189,6 +189,7 @@ def fit(
 
     The rows are put in a fixed order and checkpointed first. A lost executor's share of the
     bootstrap samples is then rebuilt exactly, and the model doesn't depend on the input's layout.
+    The order starts with the codes: neighbours then reach the same tree nodes, which stay in cache.
     """
     classes = class_balance(matrix).collect()
     size = sum(row.flights for row in classes)
@@ -200,7 +201,7 @@ def fit(
     tasks = _task_count(size * (len(features) + recipe.trees_at_once), cores)
     examples = (
         matrix.repartition(tasks, RECORD_ID)
-        .sortWithinPartitions(RECORD_ID)
+        .sortWithinPartitions(*reversed(features), RECORD_ID)
         .select(
             _vector(features).alias("features", metadata={"ml_attr": {"num_attrs": len(features)}}),
             F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from latewing.operators import isotonic
-from latewing.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
+from latewing.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, once_per_key
 from latewing.operators.ordered import number_rows, running_totals
 from latewing.operators.paths import most_probable_paths
 from latewing.operators.split import holdout_quotas, stratified_split
@@ -56,6 +56,23 @@ class TestLookup:
             assert largest_task_share(rows.join(table, "key", "left")) > 0.33
             assert largest_task_share(Lookup.build(table).attach(rows, ["key"])) < 0.15
 
+    def test_group_totals_of_small_and_large_tables_agree(self, spark, at_scale):
+        rows = skewed_rows(spark, 300).dropna()
+        totals = [
+            Lookup(rows, small).with_group_totals(["key"], {"total": F.col("id")}).table
+            for small in (True, False)
+        ]
+        assert_same_rows(*(table.select("id", "key", "total") for table in totals))
+
+    def test_a_costly_column_is_computed_for_distinct_keys_only(self, spark):
+        def doubled(keys):
+            assert keys.count() == 101
+            return keys.withColumn("double", 2 * F.col("key"))
+
+        rows = skewed_rows(spark, 300)
+        found = once_per_key(rows, ["key"], doubled)
+        assert values(found, "id", "double") == values(rows, "id", 2 * F.col("key"))
+
 
 class TestOrdered:
     @pytest.mark.parametrize("keys", [[], ["key"]])
