@@ -85,7 +85,7 @@ def faulty_lines(releases: LineArchive) -> DataFrame:
     findings = F.struct(surplus.alias("surplus"), F.get(bad_columns, 0).alias("first_bad"))
     # Catalyst can't push the filter through the generator, so each line is split only once.
     return (
-        releases.data_lines()
+        releases.data_lines("column_names")
         .withColumn("fields", csv_text.raw_fields(F.col("line_text")))
         .select("file_id", "line_no", "line_text", F.inline(F.array(findings)))
         .withColumn("reason", reason)

@@ -25,6 +25,9 @@ MAX_COLUMNS = 10_000
 # A Unicode noncharacter, which no text contains.
 _NO_SEPARATOR = "\uffff"
 
+# A carriage return is dropped before a line feed, but doesn't end a line on its own.
+_FILE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+
 _SHORT_BYTES = 7
 _STORED_TYPES = {
     "bigint": Fits.BIGINT,
@@ -49,7 +52,7 @@ class LandedFiles:
     @classmethod
     def open(cls, spark: SparkSession, *paths: str) -> LandedFiles:
         """Find the header, the first line that isn't blank, of every file at or below ``paths``."""
-        lines = spark.read.text(list(paths), recursiveFileLookup=True)
+        lines = spark.read.text(list(paths), **_FILE_OPTIONS)
         stated_id = F.regexp_extract("source_file", r".*/file_id=(-?\d+)/", 1).try_cast("bigint")
         headers = (
             lines.where(F.col("_metadata.file_block_start") == 0)
@@ -92,24 +95,18 @@ class LandedFiles:
         positions = F.transform(
             F.lit(list(columns.values())), lambda name: F.array_position("column_names", name) - 1
         ).cast("array<int>")
+        # Files are many and layouts few. Kept apart, a million files still pass the size check.
+        layout = F.xxhash64(positions).alias("layout")
+        file_key = F.xxhash64("source_file").alias("file_key")
+        files = self.headers.derive(lambda headers: headers.select(file_key, "file_id", layout))
         layouts = self.headers.derive(
-            lambda headers: headers.select("source_file", "file_id", positions.alias("positions"))
+            lambda headers: headers.select(layout, positions.alias("positions")).distinct()
         )
         last_position = layouts.table.agg(F.max(F.array_max("positions"))).first()[0] or 0
-        fields = csv_text.leading_fields(F.col("line"), max(last_position, 0) + 1)
-        # The reader drops each file's header and blank lines, and hands over the others unsplit.
-        lines = self.spark.read.csv(
-            list(self.paths),
-            schema="line string",
-            header=True,
-            sep=_NO_SEPARATOR,
-            quote="",
-            recursiveFileLookup=True,
-        ).select(F.col("_metadata.file_path").alias("source_file"), fields.alias("fields"))
-        lines = lines.select("source_file", F.array("fields.*").alias("fields"))
+        lines = self._split_lines(max(last_position, 0) + 1).select(file_key, "fields")
         picked = F.transform("positions", lambda position: F.get("fields", position))
         return (
-            layouts.attach(lines, ["source_file"], "inner")
+            layouts.attach(files.attach(lines, ["file_key"], "inner"), ["layout"], "inner")
             .select("file_id", picked.alias("picked"))
             .selectExpr(
                 "file_id",
@@ -117,6 +114,21 @@ class LandedFiles:
             )
         )
 
+    def _split_lines(self, width: int) -> DataFrame:
+        """Each data line's ``source_file`` and the array of its first ``width`` ``fields``."""
+        # The reader drops each file's header and blank lines, and hands over the others unsplit.
+        lines = self.spark.read.csv(
+            list(self.paths),
+            schema="line string",
+            header=True,
+            sep=_NO_SEPARATOR,
+            quote="",
+            **_FILE_OPTIONS,
+        )
+        fields = csv_text.leading_fields(F.rtrim("line", F.lit("\r")), width)
+        split = lines.select(F.col("_metadata.file_path").alias("source_file"), fields.alias("row"))
+        return split.select("source_file", F.array("row.*").alias("fields"))
+
 
 def infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
     """For each named text column, the narrowest Spark type that holds all of its values."""

@@ -37,9 +37,10 @@ class LineArchive:
         )
         return cls(filled, Lookup.build(headers))
 
-    def data_lines(self) -> DataFrame:
-        """Every line after its file's header, beside that file's row of ``headers``."""
-        lines = self.headers.attach(self.lines, ["file_id"], "inner")
+    def data_lines(self, *of_header: str) -> DataFrame:
+        """Every line after its file's header, with the named columns of that file's ``headers``."""
+        wanted = self.headers.derive(lambda table: table.select("file_id", "header_no", *of_header))
+        lines = wanted.attach(self.lines, ["file_id"], "inner")
         return lines.where(F.col("line_no") > F.col("header_no"))
 
     def land(self, folder: str, drops: int = 1, lines_per_part: int | None = None) -> None:
@@ -57,7 +58,7 @@ class LineArchive:
             F.col("header_no").alias("line_no"),
             F.col("header").alias("line_text"),
         )
-        data_lines = self.data_lines().select(
+        data_lines = self.data_lines("data_lines").select(
             "file_id", F.pmod(F.xxhash64("line_no"), parts).alias("part"), "line_no", "line_text"
         )
         # The CSV reader skips a line of tabs or other control characters unless it is quoted.

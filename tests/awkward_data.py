@@ -262,7 +262,7 @@ def _landing_lines(rng):
             '-007,"2.50",false,2024-12-31,2024-01-01,2,"",1',
             ",,,",
         ],
-        2**62: ["airline", "ZZ", '"cut ""short', '"', '"""', "ZZ,surplus"],
+        2**62: ["airline", "ZZ", '"cut ""short', '"', '"""', "ZZ,surplus", "#2", "Z\rZ"],
     }
     lines = [
         {"file_id": file_id, "line_no": 3 * place - 4, "line_text": text}
