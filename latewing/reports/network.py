@@ -23,17 +23,20 @@ def knock_on_chains(flights: DataFrame) -> DataFrame:
     """
     departure = (*_AIRCRAFT_DAY, "crs_dep_time")
     passed_on = nan_to_null(F.col("late_aircraft_delay")).alias("passed_on")
-    reports = flights.dropna(subset=list(departure))
-    legs = last_per_key(
-        reports.select(*departure, RECORD_ID, *ROUTE, LABEL, passed_on), departure, [RECORD_ID]
+    reports = flights.dropna(subset=list(departure)).select(
+        *departure, RECORD_ID, *ROUTE, LABEL, passed_on
     )
+    # Few days have a leg that blames the aircraft, and only those need to be put in order.
+    blames_aircraft = (F.col(LABEL) == 1) & (F.col("passed_on") > 0)
+    troubled_days = Lookup.build(reports.where(blames_aircraft).select(*_AIRCRAFT_DAY).distinct())
+    troubled = troubled_days.attach(reports, _AIRCRAFT_DAY, "left_semi")
+    legs = last_per_key(troubled, departure, [RECORD_ID])
 
     day = Window.partitionBy(*_AIRCRAFT_DAY).orderBy("crs_dep_time")
     continues = (
-        (F.col(LABEL) == 1)
+        blames_aircraft
         & (F.lag(LABEL).over(day) == 1)
         & (F.lag("dest").over(day) == F.col("origin"))
-        & (F.col("passed_on") > 0)
     )
     return (
         legs.withColumn("starts", F.when(continues, 0).otherwise(1))
