@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from latewing.functions.basics import quoted
 from latewing.functions.csv_text import absent_names
 from latewing.schema import CODE_COLUMNS, CORE_COLUMNS, RECORD_ID, REQUIRED_COLUMNS
-from latewing.sources.landing import LandedFiles, infer_types
+from latewing.sources.landing import LandedFiles, even_tasks, infer_types
 from latewing.sources.tables import Table
 from latewing.sources.warehouse import TableReport, Warehouse, preview, report_table
 
@@ -60,7 +60,8 @@ def ingest_bronze(landing: str, warehouse: Warehouse, schema: str | None = None)
     landed = LandedFiles.open(warehouse.spark, landing)
     _report_incomplete_files(landed, incomplete_files_table(warehouse))
     table = bronze_table(warehouse)
-    table.replace(read_bronze(landed, schema))
+    with even_tasks(warehouse.spark):
+        table.replace(read_bronze(landed, schema))
     return report_table(table)
 
 

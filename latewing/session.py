@@ -3,8 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -42,6 +43,19 @@ def build_session(
     return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a job, supply those of ``settings`` that the session has no value for."""
+    supplied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in supplied:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in supplied:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from latewing.functions import csv_text
 from latewing.functions.basics import quoted
 from latewing.functions.csv_text import Fits
 from latewing.operators.lookup import Lookup
+from latewing.session import unless_set
 
 # More column names than this means that files lack their headers; no table should be that wide.
 MAX_COLUMNS = 10_000
@@ -28,6 +30,7 @@ _NO_SEPARATOR = "\uffff"
 # A carriage return is dropped before a line feed, but doesn't end a line on its own.
 _FILE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
+_TASKS_PER_CORE = 8
 _SHORT_BYTES = 7
 _STORED_TYPES = {
     "bigint": Fits.BIGINT,
@@ -130,6 +133,15 @@ class LandedFiles:
         return split.select("source_file", F.array("row.*").alias("fields"))
 
 
+def even_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Wrap a load of landed files in this to give each core several tasks.
+
+    Spark packs the largest files into the same task, which would hold up a load of moderate size.
+    """
+    tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return unless_set(spark, {"spark.sql.files.minPartitionNum": str(tasks)})
+
+
 def infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
     """For each named text column, the narrowest Spark type that holds all of its values."""
     values = text.select(F.posexplode(F.array(*map(quoted, names))).alias("position", "value"))

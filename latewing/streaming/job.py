@@ -4,15 +4,14 @@ Spark repeats the last batch after a stop, under the same number, and the tables
 only once. No job sets a watermark, since reports arrive up to months late and all of them count.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from latewing.session import SHUFFLE_SETTING, shuffle_partitions
+from latewing.session import SHUFFLE_SETTING, shuffle_partitions, unless_set
 from latewing.sources.tables import BatchTable, UpsertTable
 
 # Without a watermark state only grows, so it belongs on disk rather than on the executors' heaps.
@@ -50,7 +49,10 @@ class StreamJob:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self.rows.writeStream.foreachBatch(self._store_once).outputMode("update")
-        with _state_on_disk(self.rows.sparkSession):
+        spark = self.rows.sparkSession
+        settings = {**_STATE_SETTINGS, SHUFFLE_SETTING: str(shuffle_partitions(spark))}
+        # A starting query takes its own copy of the settings.
+        with unless_set(spark, settings):
             return writer.trigger(**trigger).start(
                 checkpointLocation=f"{self.table.folder}/_checkpoint"
             )
@@ -73,17 +75,3 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
         .where("_is_new")
         .select("_row.*")
     )
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session lacks; a starting query takes its own copy."""
-    settings = {**_STATE_SETTINGS, SHUFFLE_SETTING: str(shuffle_partitions(spark))}
-    supplied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in supplied:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in supplied:
-            spark.conf.unset(name)

@@ -8,7 +8,7 @@ from latewing.layers.flights import clean_flights
 from latewing.layers.silver import cast_numeric
 from latewing.schema import CODE_COLUMNS, CORE_COLUMNS, CORRECTION_SCHEMA, RECORD_ID, SILVER_FIELDS
 from latewing.sources import files
-from latewing.sources.landing import LandedFiles
+from latewing.sources.landing import LandedFiles, even_tasks
 from latewing.sources.replay import MAX_FILES_PER_BATCH, watch_folder
 from latewing.sources.warehouse import Warehouse
 from latewing.streaming.job import StreamJob, first_arrivals
@@ -38,7 +38,8 @@ def ingest_landing(
     def store(batch: DataFrame, batch_id: int) -> None:
         if paths := [files.literal(row.path) for row in batch.collect()]:
             text = LandedFiles.open(spark, *paths).read({name: name for name in CORE_COLUMNS})
-            table.append(cast_numeric(text), batch_id)
+            with even_tasks(spark):
+                table.append(cast_numeric(text), batch_id)
 
     return StreamJob(new_files.select("path"), store, table)
 
