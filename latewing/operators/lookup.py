@@ -62,6 +62,10 @@ class Lookup:
             return rows.join(F.broadcast(self.table), list(on), how)
         return salted_join(rows, self.table, on, how)
 
+    def attach_by_id(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+        """Like ``attach``, for a key that identifies ``rows`` and so has no hot values to seek."""
+        return rows.join(F.broadcast(self.table) if self.small else self.table, list(on), how)
+
     def with_group_totals(self, keys: Sequence[str], totals: Mapping[str, Column]) -> Lookup:
         """Add to each row the sums of ``totals`` over its group, whose keys must not be null.
 
