@@ -1,5 +1,7 @@
 """NumPy helpers for many sequences laid end to end: one array of values and one of offsets."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
@@ -7,6 +9,8 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+Sequences = tuple[np.ndarray, np.ndarray]
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of 64-bit integers after which they look random."""
@@ -37,6 +41,12 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def select(values: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> Sequences:
+    """The sequences with the ``chosen`` numbers, in that order."""
+    lengths = offsets[chosen + 1] - offsets[chosen]
+    return values[ranges(offsets[chosen], lengths)], offsets_of(lengths)
+
+
 def totals(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each sequence of integers or flags. Sums of 64-bit hashes wrap around."""
     running = np.zeros(len(values) + 1, np.uint64 if values.dtype == np.uint64 else np.int64)
@@ -44,6 +54,28 @@ def totals(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(running[offsets])
 
 
+def sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
+    """Reduce every run of ``width`` values, by combining two runs of half the width or more."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
+def sliding_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``width`` values."""
+
+    def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        mixed = left * _MULTIPLIERS[0]
+        mixed += right
+        mixed *= _MULTIPLIERS[1]
+        mixed ^= mixed >> np.uint64(29)
+        return mixed
+
+    return sliding(values.astype(np.uint64) + GOLDEN, width, combine)
+
+
 def changes(*columns: np.ndarray) -> np.ndarray:
     """True for the first row, and for each that differs from the one before it."""
     changed = np.zeros(len(columns[0]), bool)
@@ -73,7 +105,7 @@ def merge_intervals(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray,
     return starts[opens], stops[np.roll(opens, -1)]
 
 
-def unpack(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def unpack(texts: pa.Array) -> Sequences:
     """The bytes and offsets of Arrow strings or binaries, with null as empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     if not len(texts):

@@ -9,7 +9,8 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from latewing.llm import arrays
-from latewing.llm.vocabularies import PartEncoder, Sequences
+from latewing.llm.arrays import Sequences
+from latewing.llm.vocabularies import PartEncoder
 
 # The bytes with which a white space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])

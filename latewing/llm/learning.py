@@ -18,14 +18,17 @@ class Adam:
         self._means = {name: np.zeros_like(value) for name, value in parameters.items()}
         self._squares = {name: np.zeros_like(value) for name, value in parameters.items()}
 
-    def step(self, gradients: Parameters, rate: float, rows: Parameters | None = None) -> None:
-        """Take one step. ``rows`` names the only rows of a table that its gradient covers."""
+    def step(self, gradients: Parameters, rate: float) -> None:
+        """Take one step."""
         self._steps += 1
-        corrected_rate = rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, gradient in gradients.items():
-            part, values = (rows or {}).get(name, ...), self._parameters[name]
-            mean = self._means[name][part] = 0.9 * self._means[name][part] + 0.1 * gradient
-            square = 0.999 * self._squares[name][part] + 0.001 * gradient**2
-            self._squares[name][part] = square
-            move = corrected_rate * mean / (np.sqrt(square) + 1e-8)
-            values[part] = values[part] * (1 - rate * self._decay) - move
+            self.update(name, gradient, rate, slice(None))
+
+    def update(self, name: str, gradient: np.ndarray, rate: float, rows: np.ndarray | slice) -> None:
+        """As part of the current step, move some rows of one parameter."""
+        values, means, squares = self._parameters[name], self._means[name], self._squares[name]
+        mean = means[rows] = 0.9 * means[rows] + 0.1 * gradient
+        square = squares[rows] = 0.999 * squares[rows] + 0.001 * gradient**2
+        correction = (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        move = correction * mean / (np.sqrt(square) + 1e-8)
+        values[rows] -= rate * (move + self._decay * values[rows])

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 import numpy as np
 
 from latewing.llm import arrays
-from latewing.llm.vocabularies import Sequences
+from latewing.llm.arrays import Sequences
 
 # A byte costs this much more than the worst piece, so that it is used only where no piece fits.
 BYTE_PENALTY = 10.0

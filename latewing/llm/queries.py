@@ -4,15 +4,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewing.llm import mixing
+from latewing.llm.exact_repeats import repeated_spans
+from latewing.llm.near_duplicates import duplicate_classes
+from latewing.llm.near_repeats import PassageSearch
 from latewing.llm.neighbours import NeighbourIndex
 from latewing.llm.quality_classifier import QualityModel, describe
 from latewing.llm.quality_rules import judge_documents
 from latewing.llm.sentence_pieces import encode_documents
 from latewing.llm.settings import END_OF_DOCUMENT, PIECE_MODEL, TOKENIZER, production_mix
+from latewing.llm.spans import cut_spans
 from latewing.llm.token_store import TokenStore
+from latewing.llm.toxicity import ToxicityModel
 from latewing.session import fresh_folder
 from latewing.sources.datasets import read_table
 
+_CUT = ("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, beside its source's target."""
@@ -48,12 +55,45 @@ def sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encode_documents(read_table(spark, sf_dir, "documents"), PIECE_MODEL)
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learned from two thirds of the labels."""
+    held_out = _in_fold(3, 1)
+    docs = read_table(spark, sf_dir, "documents")
+    model = ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    return _verdicts(model.score(docs), held_out, 0.7)
+
+
 def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest vectors, by cosine, of every vector whose id is divisible by 50."""
     vectors = read_table(spark, sf_dir, "embeddings")
     return NeighbourIndex.build(vectors).search(vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def near_repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when passages that nearly repeat earlier ones go, and to whom."""
+    docs = read_table(spark, sf_dir, "documents")
+    spans = PassageSearch().spans(docs)
+    sources = spans.groupBy("key").agg(F.sort_array(F.collect_set("source_id")).alias("ids"))
+    source_ids = F.coalesce("ids", F.array()).alias("source_ids")
+    return _digests(cut_spans(docs, spans)).join(sources, "key", "left").select(*_CUT, source_ids)
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, named by its least id."""
+    return duplicate_classes(read_table(spark, sf_dir, "documents"))
+
+
+def exact_repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when all strings of 200 bytes that occur twice or more go."""
+    docs = read_table(spark, sf_dir, "documents")
+    return _digests(cut_spans(docs, repeated_spans(docs))).select(*_CUT)
+
+
+def _digests(cut: DataFrame) -> DataFrame:
+    digest = F.sha2(F.coalesce("kept", F.lit(b"")), 256)
+    return cut.withColumns({"doc_id": F.col("key.doc_id"), "kept_sha256": digest})
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 

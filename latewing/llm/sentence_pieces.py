@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from latewing.llm import arrays
+from latewing.llm.arrays import Sequences
 from latewing.llm.piece_automaton import PieceAutomaton
 from latewing.llm.tasks import Columns, doc_id, map_texts, text_bytes
-from latewing.llm.vocabularies import PartEncoder, Sequences, read_vocabulary
+from latewing.llm.vocabularies import PartEncoder, read_vocabulary
 
 # Pieces spell a space with this sign. Where a text holds the sign itself, it is encoded as bytes.
 SPACE_SIGN = "▁"

@@ -27,7 +27,10 @@ SLICE_BYTES = 1 << 20
 
 ROW_KEY_TYPE = "struct<doc_id: bigint, content: int>"
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 Columns = Sequence[Any]
 Batches = Iterator[pa.RecordBatch]
@@ -57,8 +60,11 @@ def keyed(docs: DataFrame, *keys: Column) -> DataFrame:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write a step's result to the shared folder, and free the shuffle files that led to it."""
-    with unless_set(rows.sparkSession, _RELEASE_SHUFFLES):
+    """Write a step's result to the shared folder, and free the shuffle files that led to it.
+
+    Adaptive execution splits the hot keys of a step's joins, even where that costs a shuffle.
+    """
+    with unless_set(rows.sparkSession, _STEP_SETTINGS):
         return write_aside(rows)
 
 
@@ -67,6 +73,22 @@ def store_lookup(rows: DataFrame) -> Lookup:
     return Lookup.of_stored(store(rows))
 
 
+def with_shared_hash(stored: DataFrame, name: str, copies: Column) -> DataFrame:
+    """The rows whose hash in column ``name`` occurs twice or more, each counting ``copies`` times.
+
+    Most hashes are unique, so they are counted without the rest of their rows. Even and odd ones
+    take turns, which halves the shuffle files that exist at any one time.
+    """
+
+    def among(rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy(name).agg(F.sum(copies).alias("copies"))
+        shared = store(counts.where(F.col("copies") > 1).select(name))
+        return store(rows.join(shared, name, "left_semi"))
+
+    is_even = F.col(name) % 2 == 0
+    return among(stored.where(is_even)).union(among(stored.where(~is_even)))
+
+
 def bounded_sample(rows: DataFrame, most: int, key: Column, seed: int) -> DataFrame:
     """The at most ``most`` rows whose ``key`` hashes lowest, in that order."""
     draw = F.xxhash64(key, F.lit(seed))

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from latewing.llm import arrays
+from latewing.llm.arrays import Sequences
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -15,8 +16,6 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 REMEMBERED_PARTS = 690_000
 REMEMBERED_PART_BYTES = 24
 
-Sequences = tuple[np.ndarray, np.ndarray]
-
 
 def read_vocabulary(name: str) -> bytes:
     """The content of a tokenizer's file. A relative name is sought in ``$TOKENIZER_DIR``."""

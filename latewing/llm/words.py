@@ -47,12 +47,6 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
-    def vocabulary_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word, which is the same in every batch."""
-        data, offsets = arrays.unpack(self.vocabulary)
-        places = arrays.ranges(0, np.diff(offsets))
-        return arrays.scramble(arrays.totals(arrays.scramble(places << 8 | data), offsets))
-
     def shingles(self, width: int, keep_short: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """A 64-bit hash of every run of ``width`` words, and the offsets of each text's hashes.
 
@@ -61,7 +55,8 @@ class Words:
         counts = self.counts
         padded_starts = self.offsets + np.arange(len(self.offsets)) * width
         padded = np.zeros(padded_starts[-1] + width, np.uint64)
-        padded[arrays.ranges(padded_starts[:-1], counts)] = self.vocabulary_hashes()[self.codes]
+        word_hashes = hash_sequences(*arrays.unpack(self.vocabulary))
+        padded[arrays.ranges(padded_starts[:-1], counts)] = word_hashes[self.codes]
         rolled = padded[:-width].copy()
         for step in range(1, width):
             rolled *= arrays.GOLDEN
@@ -69,3 +64,9 @@ class Words:
         sizes = np.maximum(counts - width + 1, (counts > 0) & keep_short)
         hashes = arrays.scramble(rolled[arrays.ranges(padded_starts[:-1], sizes)])
         return hashes, arrays.offsets_of(sizes)
+
+
+def hash_sequences(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each sequence of bytes, which is the same in every batch."""
+    places = arrays.ranges(0, np.diff(offsets))
+    return arrays.scramble(arrays.totals(arrays.scramble(places << 8 | data), offsets))
