@@ -14,8 +14,8 @@ import numpy as np
 from latewing.llm.learning import Adam, Parameters, sigmoid
 
 HIDDEN_UNITS = 16
-STEPS = 1500
-BATCH = 512
+STEPS = 600
+BATCH = 256
 
 _RATE = 0.01
 _DECAY = 0.1
@@ -32,17 +32,17 @@ def separation_risk(positive: np.ndarray, unlabelled: np.ndarray) -> tuple[np.nd
 
 
 def non_negative_risk(prior: float) -> Risk:
-    """Logistic loss whose negative part is estimated as unlabelled less ``prior`` times positive.
+    """Sigmoid loss whose negative part is estimated as unlabelled less ``prior`` times positive.
 
     That part cannot truly be negative. Where its estimate is, the model has begun to learn the
-    sample by heart, and the step goes up that part's slope in place of down.
+    sample by heart, so the estimate is held at zero.
     """
 
     def slopes(positive: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        negative_part = np.logaddexp(0, unlabelled).mean() - prior * np.logaddexp(0, positive).mean()
-        sign = 1.0 if negative_part >= 0 else -1.0
-        by_positive = -prior * (sigmoid(-positive) + sign * sigmoid(positive)) / len(positive)
-        return by_positive, sign * sigmoid(unlabelled) / len(unlabelled)
+        positive, unlabelled = sigmoid(positive), sigmoid(unlabelled)
+        counts = float(unlabelled.mean() >= prior * positive.mean())
+        by_positive = -prior * (1 + counts) * positive * (1 - positive) / len(positive)
+        return by_positive, counts * unlabelled * (1 - unlabelled) / len(unlabelled)
 
     return slopes
 
