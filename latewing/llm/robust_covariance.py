@@ -27,8 +27,9 @@ REWEIGHTING_QUANTILE = 0.975
 _SHELLS_PER_E_FOLD = 32
 _ESTIMATE = "group string, center array<double>, whitener array<double>, log_det double, gain double"
 
-# Given each shell's rows and mean distance, and the dimension: the share of each shell to take.
-Support = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
+# Given each shell's rows and mean distance, and the dimension: how much of each shell to take, and
+# the share of normal data that such a choice holds.
+Support = Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, float]]
 
 
 def fit_groups(points: DataFrame, dimensions: int) -> Lookup:
@@ -96,22 +97,40 @@ def _estimate(dimensions: int, support: Support, batches: Batches) -> Iterator[C
         distances = np.split(shells.field("distance").to_numpy(), offsets[1:-1])
         moments = shells.field("moments").flatten().to_numpy().reshape(len(shells), -1)
         means = np.zeros((len(batch), dimensions + 1, dimensions + 1))
-        for mean, distance, sums in zip(means, distances, np.split(moments, offsets[1:-1])):
-            taken = support(sums[:, 0], distance, dimensions) @ sums
-            mean[upper] = mean.T[upper] = taken / taken[0]
+        factors = np.ones((len(batch), 1, 1))
+        for group, sums in enumerate(np.split(moments, offsets[1:-1])):
+            chosen, share = support(sums[:, 0], distances[group], dimensions)
+            taken = chosen @ sums
+            means[group][upper] = means[group].T[upper] = taken / taken[0]
+            factors[group] = _consistency_factor(share, dimensions)
         centers = means[:, 0, 1:]
-        covariances = means[:, 1:, 1:] - centers[:, :, None] * centers[:, None] + np.eye(dimensions)
+        scatters = means[:, 1:, 1:] - centers[:, :, None] * centers[:, None]
+        covariances = factors * scatters + np.eye(dimensions)
         whiteners = np.linalg.inv(np.linalg.cholesky(covariances)).reshape(len(batch), -1)
         log_dets = np.linalg.slogdet(covariances)[1]
         gains = batch["log_det"].to_numpy() - log_dets
         yield batch["group"], list(centers), list(whiteners), log_dets, gains
 
 
-def _nearest_half(counts: np.ndarray, distances: np.ndarray, dimensions: int) -> np.ndarray:
+def _consistency_factor(share: float, dimensions: int) -> float:
+    """By how much the covariance of normal data exceeds that of its innermost ``share``."""
+    if share >= 1:
+        return 1.0
+    spread = 2 / (9 * (dimensions + 2))
+    root = (chi_square_quantile(share, dimensions) / (dimensions + 2)) ** (1 / 3)
+    return share / NormalDist(1 - spread, spread**0.5).cdf(root)
+
+
+def _nearest_half(
+    counts: np.ndarray, distances: np.ndarray, dimensions: int
+) -> tuple[np.ndarray, float]:
     half = (counts.sum() + dimensions + 1) // 2
-    return np.clip((half - (np.cumsum(counts) - counts)) / counts, 0, 1)
+    return np.clip((half - (np.cumsum(counts) - counts)) / counts, 0, 1), half / counts.sum()
 
 
-def _all_but_outliers(counts: np.ndarray, distances: np.ndarray, dimensions: int) -> np.ndarray:
+def _all_but_outliers(
+    counts: np.ndarray, distances: np.ndarray, dimensions: int
+) -> tuple[np.ndarray, float]:
     inliers = distances <= chi_square_quantile(REWEIGHTING_QUANTILE, dimensions)
-    return np.maximum(_nearest_half(counts, distances, dimensions), inliers)
+    half, _ = _nearest_half(counts, distances, dimensions)
+    return np.maximum(half, inliers), REWEIGHTING_QUANTILE

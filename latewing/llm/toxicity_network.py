@@ -34,7 +34,7 @@ MIN_STEPS = 150
 _KINDS = ("words", "grams")
 _BATCH = 48
 _RATE = 0.02
-_EMBEDDING_RATE = 0.004
+_EMBEDDING_RATE = 0.001
 _WINDOWS_AT_ONCE = 1024
 _IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 
