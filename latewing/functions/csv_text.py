@@ -35,7 +35,8 @@ def is_blank(line: Column) -> Column:
 
 def raw_fields(line: Column) -> Column:
     """A line's fields, however many, with their quotes. An open quote runs to the line's end."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
 def unquote(field: Column) -> Column:
@@ -44,16 +45,9 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inside).otherwise(field)
 
 
-def leading_fields(line: Column, count: int) -> Column:
-    """A struct of the text of a line's first ``count`` fields; null for an empty or missing one.
-
-    This is Spark's CSV parser, which is faster than ``raw_fields``. It would take a quote that
-    opens at the very end of a cut-off line for text, so such a quote is closed first.
-    """
-    dangling = line.endswith('"') & (F.element_at(raw_fields(line), -1) == '"')
-    closed = F.when(dangling, F.concat(line, F.lit('"'))).otherwise(line)
-    schema = ", ".join(f"field_{position} string" for position in range(count))
-    return F.from_csv(closed, schema, {"escape": '"'})
+def field_text(field: Column) -> Column:
+    """The text of a raw field, or null if it has none."""
+    return F.when(~field.isin("", '"', '""'), unquote(field))
 
 
 def has_open_quote(line: Column) -> Column:

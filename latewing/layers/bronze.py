@@ -16,7 +16,7 @@ from latewing.sources.warehouse import TableReport, Warehouse, preview, report_t
 
 logger = logging.getLogger(__name__)
 
-LOGGED_FILES = 100
+LOGGED_RELEASES = 100
 
 # The load adds these columns itself; a source column of the same name is stored with a prefix.
 _LOAD_COLUMNS = (RECORD_ID, "file_id")
@@ -33,7 +33,7 @@ def incomplete_files_table(warehouse: Warehouse) -> Table:
 
 
 def read_bronze(landed: LandedFiles, schema: str | None = None) -> DataFrame:
-    """The landed lines as typed rows, each with its ``file_id`` and a new ``record_id``.
+    """The landed lines as typed rows, each with its ``file_id`` and ``record_id``.
 
     Without a ``schema`` the types are inferred from all lines, which takes one more pass; carrier
     and airport codes stay text in any case. A ``schema`` is DDL over the normalised names: a value
@@ -46,7 +46,7 @@ def read_bronze(landed: LandedFiles, schema: str | None = None) -> DataFrame:
     else:
         types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
     return text.select(
-        F.monotonically_increasing_id().alias(RECORD_ID),
+        RECORD_ID,
         "file_id",
         *(F.col(quoted(name)).try_cast(types.get(name, "string")).alias(name) for name in columns),
     )
@@ -57,11 +57,11 @@ def ingest_bronze(landing: str, warehouse: Warehouse, schema: str | None = None)
 
     A file that lacks required columns is reported, and loaded with nulls in their place.
     """
-    landed = LandedFiles.open(warehouse.spark, landing)
-    _report_incomplete_files(landed, incomplete_files_table(warehouse))
     table = bronze_table(warehouse)
     with even_tasks(warehouse.spark):
+        landed = LandedFiles.open(warehouse.spark, landing)
         table.replace(read_bronze(landed, schema))
+    _report_incomplete_files(landed, incomplete_files_table(warehouse))
     return report_table(table)
 
 
@@ -80,6 +80,10 @@ def _report_incomplete_files(landed: LandedFiles, table: Table) -> None:
     missing = absent_names(REQUIRED_COLUMNS, F.col("column_names")).alias("missing_required")
     checked = landed.headers.table.select("file_id", "source_file", missing)
     incomplete = table.replace(checked.where(F.size("missing_required") > 0))
-    for file in preview(incomplete, LOGGED_FILES):
-        lacking = ", ".join(file.missing_required)
-        logger.warning("file %d lacks %s; all such files are in %s", file.file_id, lacking, table)
+    releases = incomplete.select("file_id", "missing_required").distinct()
+    shown = preview(releases.orderBy("file_id"), LOGGED_RELEASES)
+    for release in shown:
+        logger.warning("file %d lacks %s", release.file_id, ", ".join(release.missing_required))
+    if shown:
+        total = len(shown) if len(shown) < LOGGED_RELEASES else releases.count()
+        logger.warning("%d of %d incomplete releases named; all are in %s", len(shown), total, table)

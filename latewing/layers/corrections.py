@@ -3,6 +3,9 @@
 The correction that stands for a report is the last one issued. The standing corrections are kept
 in a table of their own, withdrawals included, so corrections may arrive in any order and any number
 of times: an old one that turns up late never undoes a newer one.
+
+Whatever corrections are joined to is stored in buckets of ``record_id``. Only the corrections are
+shuffled, however many they are; the reports are read and written bucket by bucket.
 """
 
 import logging
@@ -15,14 +18,16 @@ from latewing.functions.basics import ratio
 from latewing.layers.bronze import bronze_table
 from latewing.layers.flights import clean_flights
 from latewing.layers.rates import delay_counts
-from latewing.operators.lookup import Lookup
 from latewing.operators.ordered import last_per_key
-from latewing.schema import RECORD_ID, ROUTE
-from latewing.sources.tables import Table
+from latewing.schema import LABEL, RECORD_ID, ROUTE
+from latewing.sources.tables import Buckets, Table
 from latewing.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# Of two corrections of a report, the one that comes later in this order stands.
+ISSUE_ORDER = ("issued_at", "correction_id")
+
 _COUNTS = ("flights", "delayed")
 
 
@@ -37,13 +42,18 @@ class MergeReport:
 
 def standing_corrections(corrections: DataFrame, *aggregates: Column) -> DataFrame:
     """Each report's last correction; of those issued at one instant, the highest id stands."""
-    last = last_per_key(corrections, [RECORD_ID], ["issued_at", "correction_id"], *aggregates)
+    last = last_per_key(corrections, [RECORD_ID], ISSUE_ORDER, *aggregates)
     return last.fillna({"withdrawn": False})
 
 
+def standing_table(warehouse: Warehouse) -> Table:
+    """The correction that stands for each corrected report."""
+    return warehouse.bronze.table("standing_corrections")
+
+
 def record_corrections(corrections: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add corrections to those received before, and return the ones that now stand."""
-    table = warehouse.bronze.table("standing_corrections")
+    table = standing_table(warehouse)
     if table.exists():
         corrections = corrections.unionByName(table.read())
     return table.replace(standing_corrections(corrections))
@@ -55,38 +65,53 @@ def restated_reports(standing: DataFrame) -> DataFrame:
     return kept.withColumnRenamed("issued_at", "reported_at")
 
 
+def store_by_id(table: Table, rows: DataFrame) -> DataFrame:
+    """Replace a table with ``rows`` in buckets of ``record_id``: the one shuffle that they take."""
+    buckets = Buckets.by(table.spark, RECORD_ID)
+    return table.replace(buckets.deal(rows), buckets=buckets)
+
+
+def join_by_id(table: Table, others: DataFrame, how: str) -> DataFrame:
+    """Join a table to other rows on ``record_id``, shuffling only those. It gets buckets first."""
+    if not table.buckets():
+        store_by_id(table, table.read())
+    return table.read().join(table.buckets().deal(others).hint("shuffle_hash"), RECORD_ID, how)
+
+
+def exchange_rows(table: Table, changed: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Replace a table's rows of the ``changed`` record ids with ``new_rows``."""
+    untouched = join_by_id(table, changed.select(RECORD_ID), "left_anti")
+    buckets = table.buckets()
+    rows = untouched.unionByName(buckets.deal(new_rows), allowMissingColumns=True)
+    return table.replace(rows, buckets=buckets)
+
+
 def merge_corrections(corrections: DataFrame, warehouse: Warehouse) -> MergeReport:
-    """Merge corrections into the bronze table, noting on each changed row its ``correction_id``.
+    """Merge corrections into the bronze table, noting on each changed row its ``correction_id``."""
+    return merge_standing(record_corrections(corrections, warehouse), warehouse)
 
-    Only the ids of the corrected reports are joined to bronze, so its wide rows are not shuffled
-    as long as those ids pass the size check for a broadcast.
-    """
+
+def merge_standing(standing: DataFrame, warehouse: Warehouse) -> MergeReport:
+    """Bring bronze in line with the standing corrections. If it is already, nothing is written."""
     table = bronze_table(warehouse)
-    reports = table.read()
-    if "correction_id" not in reports.columns:
-        reports = reports.withColumn("correction_id", F.lit(None).cast("bigint"))
-    standing = record_corrections(corrections, warehouse)
-    corrected_ids = Lookup.of_stored(standing.select(RECORD_ID))
-
-    report = _count_changes(corrected_ids.attach(reports, [RECORD_ID], "left_semi"), standing)
-    untouched = corrected_ids.attach(reports, [RECORD_ID], "left_anti")
-    table.replace(untouched.unionByName(restated_reports(standing), allowMissingColumns=True))
+    report = _count_changes(table, standing)
+    if report != MergeReport(0, 0, 0) or "correction_id" not in table.read().columns:
+        exchange_rows(table, standing, restated_reports(standing))
     logger.info("merged corrections into %s: %s", table, report)
     return report
 
 
-def _count_changes(corrected_reports: DataFrame, standing: DataFrame) -> MergeReport:
-    before = corrected_reports.select(
-        RECORD_ID, F.col("correction_id").alias("merged_id"), F.lit(True).alias("stored")
-    )
-    stored, withdrawn = F.col("stored").isNotNull(), F.col("withdrawn")
-    is_news = ~F.col("merged_id").eqNullSafe(F.col("correction_id"))
-    changes = standing.join(before, RECORD_ID, "left").agg(
-        F.count_if(stored & ~withdrawn & is_news),
-        F.count_if(~stored & ~withdrawn),
-        F.count_if(stored & withdrawn),
-    )
-    return MergeReport(*changes.first())
+def _count_changes(table: Table, standing: DataFrame) -> MergeReport:
+    winners = standing.select(RECORD_ID, "withdrawn", F.col("correction_id").alias("winner"))
+    stored = join_by_id(table, winners, "inner")
+    merged = F.col("correction_id") if "correction_id" in stored.columns else F.lit(None)
+    withdrawn = F.col("withdrawn")
+    replaced, restated, gone = stored.agg(
+        F.count_if(~withdrawn & ~merged.eqNullSafe(F.col("winner"))),
+        F.count_if(~withdrawn),
+        F.count_if(withdrawn),
+    ).first()
+    return MergeReport(replaced, standing.where(~withdrawn).count() - restated, gone)
 
 
 def route_counts_table(warehouse: Warehouse) -> Table:
@@ -94,47 +119,57 @@ def route_counts_table(warehouse: Warehouse) -> Table:
     return warehouse.gold.table("corrected_route_rates")
 
 
+def counted_flights_table(warehouse: Warehouse) -> Table:
+    """The route and label under which each uncorrected flight was counted."""
+    return warehouse.gold.table("counted_flights")
+
+
 def store_route_counts(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Count the uncorrected reports per route: the one full count that corrections start from."""
-    counts = _route_counts(reports)
+    counts = _route_counts(store_by_id(counted_flights_table(warehouse), _as_counted(reports)))
     unchanged = {f"{name}_{when}": F.col(name) for when in ("before", "after") for name in _COUNTS}
     return route_counts_table(warehouse).replace(_with_rates(counts.withColumns(unchanged)))
 
 
-def correct_route_counts(
-    reports: DataFrame, corrections: DataFrame, warehouse: Warehouse
-) -> DataFrame:
-    """Update the stored route counts by taking corrected reports out and their restatements in.
+def correct_route_counts(corrections: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Update the stored route counts for the reports whose standing correction has changed.
 
-    ``reports`` are the uncorrected ones; only those with a correction are counted again.
+    Each such report is taken out as it was counted and put in as it now stands. The counts note
+    which corrections they reflect, so an update that is stopped or repeated applies none twice.
     """
     table = route_counts_table(warehouse)
-    standing = record_corrections(corrections, warehouse)
-    corrected_ids = Lookup.of_stored(standing.select(RECORD_ID))
-    superseded = corrected_ids.attach(reports, [RECORD_ID], "left_semi")
-
-    def term(counts: DataFrame, before: int, after: int) -> DataFrame:
-        return counts.withColumns({"before": F.lit(before), "after": F.lit(after)})
-
-    stored = table.read().select(*ROUTE, *(F.col(f"{name}_before").alias(name) for name in _COUNTS))
-    sums = (
-        F.sum(F.col(name) * F.col(when)).alias(f"{name}_{when}")
-        for when in ("before", "after")
-        for name in _COUNTS
+    standing, reflected = record_corrections(corrections, warehouse), table.notes().get("reflects")
+    applied = standing_table(warehouse).read(reflected) if reflected else standing.limit(0)
+    changed = standing.join(applied.select("correction_id"), "correction_id", "left_anti")
+    first_corrected = changed.select(RECORD_ID).join(applied, RECORD_ID, "left_anti")
+    overruled = applied.join(changed.select(RECORD_ID), RECORD_ID, "left_semi")
+    originals = join_by_id(counted_flights_table(warehouse), first_corrected, "left_semi")
+
+    def step(flights: DataFrame, sign: int) -> DataFrame:
+        moves = ((F.col(name) * sign).alias(f"{name}_after") for name in _COUNTS)
+        return _route_counts(flights).select(*ROUTE, *moves)
+
+    steps = step(originals.unionByName(_as_counted(restated_reports(overruled))), -1).union(
+        step(_as_counted(restated_reports(changed)), 1)
     )
+    names = (f"{name}_{when}" for when in ("before", "after") for name in _COUNTS)
     totals = (
-        term(stored, before=1, after=1)
-        .unionByName(term(_route_counts(superseded), before=0, after=-1))
-        .unionByName(term(_route_counts(restated_reports(standing)), before=0, after=1))
+        table.read()
+        .unionByName(steps, allowMissingColumns=True)
         .groupBy(*ROUTE)
-        .agg(*sums)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in names))
         .where(F.col("flights_before") + F.col("flights_after") > 0)
     )
-    return table.replace(_with_rates(totals))
+    notes = {"reflects": standing_table(warehouse).version()}
+    return table.replace(_with_rates(totals), notes=notes)
+
+
+def _as_counted(reports: DataFrame) -> DataFrame:
+    return clean_flights(reports).dropna(subset=list(ROUTE)).select(RECORD_ID, *ROUTE, LABEL)
 
 
-def _route_counts(reports: DataFrame) -> DataFrame:
-    return clean_flights(reports).dropna(subset=list(ROUTE)).groupBy(*ROUTE).agg(*delay_counts())
+def _route_counts(flights: DataFrame) -> DataFrame:
+    return flights.groupBy(*ROUTE).agg(*delay_counts())
 
 
 def _with_rates(counts: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from latewing.layers.flights import label_flights
 from latewing.layers.rates import delay_counts
 from latewing.layers.silver import build_silver
 from latewing.schema import RECORD_ID, SILVER_FIELDS
-from latewing.sources.tables import BatchTable
+from latewing.session import local_table
+from latewing.sources.batches import BatchTable
 from latewing.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -24,7 +25,7 @@ _SCHEMA = f"record_id bigint, fl_date date, delivery date, {SILVER_FIELDS}, flig
 
 def monthly_silver_table(warehouse: Warehouse) -> BatchTable:
     """Silver, partitioned by flight month. Its batches are the deliveries that it holds."""
-    return warehouse.silver.batch_table("flights_by_month", _SCHEMA, ["flight_month"])
+    return warehouse.silver.batch_table("flights_by_month", _SCHEMA, "flight_month")
 
 
 def store_deliveries(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -36,6 +37,7 @@ def store_deliveries(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
 def load_deliveries(bronze: DataFrame, warehouse: Warehouse) -> list[str]:
     """Load, oldest first, the deliveries that silver doesn't hold yet, and return their names."""
     table = monthly_silver_table(warehouse)
+    table.publish()
     delivery_name = F.col("delivery").cast("string")
     delivered = {row[0] for row in bronze.select(delivery_name).distinct().collect()}
     pending = sorted(delivered - set(table.batches()))
@@ -57,3 +59,28 @@ def summarize_months(silver: DataFrame) -> DataFrame:
         F.count("*").alias("deliveries"),
         F.sum(late).alias("late_flights"),
     )
+
+
+def compact_months(warehouse: Warehouse) -> DataFrame:
+    """Merge the small files that loads have left in silver, and account for each flight month."""
+    table = monthly_silver_table(warehouse)
+
+    def files_by_month() -> dict[str, list[int]]:
+        return {month: sum(sizes.values(), []) for month, sizes in table.file_sizes().items()}
+
+    before = files_by_month()
+    logger.info("compacted the months %s of %s", table.compact(), table)
+    names = ("partition", "files_before", "files_after", "bytes_after")
+    entries = [
+        dict(zip(names, (month, len(before[month]), len(sizes), sum(sizes))))
+        for month, sizes in files_by_month().items()
+    ]
+    schema = "partition string, files_before bigint, files_after bigint, bytes_after bigint"
+    months = (
+        label_flights(table.read())
+        .groupBy("flight_month")
+        .agg(*delay_counts(), F.count_distinct(RECORD_ID).alias("records"))
+        .withColumn("partition", table.partition())
+        .join(local_table(warehouse.spark, entries, schema), "partition")
+    )
+    return months.select("flight_month", "flights", "records", "delayed", *names[1:])

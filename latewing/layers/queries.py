@@ -2,9 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latewing.layers import bronze, corrections, deliveries, gold, rates, silver
+from latewing.layers import bronze, corrections, deliveries, gold, history, rates, silver
 from latewing.layers.flights import clean_flights
-from latewing.schema import CORE_COLUMNS, GOLD_COLUMNS, RECORD_ID, REPORT_COLUMNS
+from latewing.schema import (
+    CODE_COLUMNS,
+    CORE_COLUMNS,
+    FLAG_COLUMNS,
+    GOLD_COLUMNS,
+    MEASURE_COLUMNS,
+    RECORD_ID,
+    REPORT_COLUMNS,
+)
 from latewing.sources.datasets import land_releases, read_table
 from latewing.sources.warehouse import Warehouse
 
@@ -65,6 +73,17 @@ def monthly_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.summarize_months(deliveries.monthly_silver_table(warehouse).read())
 
 
+def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per flight month, silver's rows and files after the monthly loads' small files were merged.
+
+    ``records`` equals ``flights`` because compaction neither loses nor doubles a row.
+    """
+    warehouse = Warehouse.fresh(spark)
+    delivered = deliveries.store_deliveries(read_table(spark, data_dir, "raw_flights"), warehouse)
+    deliveries.load_deliveries(delivered, warehouse)
+    return deliveries.compact_months(warehouse)
+
+
 def corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after each report's last correction has replaced, added or withdrawn it.
 
@@ -72,7 +91,7 @@ def corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.fresh(spark)
     table = bronze.bronze_table(warehouse)
-    table.replace(read_table(spark, data_dir, "raw_flights"))
+    corrections.store_by_id(table, read_table(spark, data_dir, "raw_flights"))
     corrections.merge_corrections(read_table(spark, data_dir, "flight_corrections"), warehouse)
     return table.read().select(RECORD_ID, "correction_id", *REPORT_COLUMNS)
 
@@ -83,7 +102,19 @@ def corrected_route_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     Only corrected reports are counted again, yet the result equals a full recount.
     """
     warehouse = Warehouse.fresh(spark)
-    reports = read_table(spark, data_dir, "raw_flights")
-    corrections.store_route_counts(reports, warehouse)
+    corrections.store_route_counts(read_table(spark, data_dir, "raw_flights"), warehouse)
     issued = read_table(spark, data_dir, "flight_corrections")
-    return corrections.correct_route_counts(reports, issued, warehouse)
+    return corrections.correct_route_counts(issued, warehouse)
+
+
+def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every report, with what it changed and the time in which it stood.
+
+    ``history.bronze_as_of`` reads from the same table what was known at any past moment.
+    """
+    warehouse = Warehouse.fresh(spark)
+    history.start_history(read_table(spark, data_dir, "raw_flights"), warehouse)
+    versions = history.add_corrections(read_table(spark, data_dir, "flight_corrections"), warehouse)
+    place = ("version_no", "correction_id", "change", "valid_from", "valid_to")
+    report = ("fl_date", *CODE_COLUMNS, *MEASURE_COLUMNS, *FLAG_COLUMNS)
+    return versions.select(RECORD_ID, *place, *report)

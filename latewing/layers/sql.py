@@ -178,3 +178,23 @@ FROM both_sides
 WHERE {CLEAN_RULE} AND origin || dest IS NOT NULL
 GROUP BY origin, dest
 """
+
+REPORT_HISTORY = """
+WITH versions AS (
+    SELECT *, reported_at AS stated_at FROM raw_flights
+    UNION ALL BY NAME
+    SELECT DISTINCT *, issued_at AS stated_at FROM flight_corrections
+),
+timed AS (
+    SELECT *, row_number() OVER so_far::INT AS version_no, max(stated_at) OVER so_far AS valid_from
+    FROM versions
+    WINDOW so_far AS (PARTITION BY record_id ORDER BY issued_at NULLS FIRST, correction_id)
+)
+SELECT record_id, version_no, correction_id,
+       CASE WHEN withdrawn THEN 'withdrawn' WHEN version_no = 1 THEN 'added'
+            WHEN lag(withdrawn) OVER in_order THEN 'revived' ELSE 'replaced' END AS change,
+       valid_from, lead(valid_from) OVER in_order AS valid_to,
+       fl_date, airline, origin, dest, dep_delay, arr_delay, distance, cancelled, diverted
+FROM timed
+WINDOW in_order AS (PARTITION BY record_id ORDER BY version_no)
+"""

@@ -2,11 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from latewing.layers.bronze import bronze_table, ingest_bronze
+from latewing.layers.flights import clean_flights
 from latewing.layers.gold import gold_table
-from latewing.plans import refresh
+from latewing.plans import corrected_layers, publication, refresh, releases
 from latewing.schema import GOLD_COLUMNS
-from latewing.sources.datasets import land_releases, table_path
+from latewing.sources.datasets import land_releases, read_table, table_path
 from latewing.sources.warehouse import Warehouse
+from latewing.training.classifiers import Forest
+from latewing.training.encoder import DurationUnit
+from latewing.training.model import DelayModel
+from latewing.training.registry import Registry
 
 
 def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +35,40 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse,
     )
     return refresh.stored_outputs(warehouse)
+
+
+def corrections_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per flight, what the corrections did to its gold row once all stored layers had taken them.
+
+    A flight that no correction names is still 'rerated' if its route's or airline's rate moved.
+    """
+    warehouse = Warehouse.fresh(spark)
+    corrected_layers.store_layers(read_table(spark, data_dir, "raw_flights"), warehouse)
+    corrected_layers.correct_layers(read_table(spark, data_dir, "flight_corrections"), warehouse)
+    return corrected_layers.changes_table(warehouse).read()
+
+
+def catalog_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog name of eight stored tables of all kinds, and what plain SQL finds under it."""
+    names = ("raw_flights", "flight_corrections", "model_runs")
+    inputs = (read_table(spark, data_dir, name) for name in names)
+    published = publication.fill_warehouse(*inputs, Warehouse.fresh(spark))
+    return publication.count_by_name(spark, published)
+
+
+def release_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of the new releases, how a forest of the history did, and what it had never seen."""
+    warehouse = Warehouse.fresh(spark)
+    history = clean_flights(read_table(spark, data_dir, "raw_flights"))
+    model = DelayModel.fit(Forest(), history, DurationUnit.CLOCK, allow_empty=True)
+    version = Registry(warehouse).add(Forest(), model)
+    ingest_bronze(land_releases(spark, data_dir), warehouse)
+    landed = clean_flights(bronze_table(warehouse).read())
+    return releases.monthly_figures(releases.score_releases(landed, version, warehouse))
+
+
+def release_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model of the history and one retrained with the new releases: test results and stages."""
+    history = clean_flights(read_table(spark, data_dir, "raw_flights"))
+    landing = land_releases(spark, data_dir)
+    return releases.retrain_on_releases(history, landing, Warehouse.fresh(spark))

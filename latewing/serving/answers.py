@@ -110,9 +110,11 @@ def score_requests(
 ) -> DataFrame:
     """Answer every request with ``model``. An invalid one gets its error and stops nothing.
 
-    Walking hundreds of trees costs far more than a join, so equal trips are scored once.
+    Walking hundreds of trees costs far more than a join, so equal trips are scored once, and
+    invalid ones, whose inputs are blanked, not at all.
     """
-    encoded = model.encoder.encode_trips(checked_trips(requests, airlines))
+    blanked = {name: unless_error(name) for name in TRIP_FEATURES}
+    encoded = model.encoder.encode_trips(checked_trips(requests, airlines).withColumns(blanked))
     predicted = once_per_key(encoded, model.classifier.features, model.classifier.predict)
     return publish_answers(predicted, warehouse)
 

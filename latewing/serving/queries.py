@@ -119,8 +119,11 @@ def encoding_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def form_skew_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many requests get which wrong verdict if a model is fed the form's codes and rates."""
-    model = DelayModel.fit(LIGHT_FOREST, _flights(spark, data_dir), DurationUnit.MINUTES)
+    """How many requests get which wrong verdict if a model is fed the form's codes and rates.
+
+    The model is the primary forest, the very one that ``score_requests`` serves.
+    """
+    model = DelayModel.fit(Forest(), _flights(spark, data_dir), DurationUnit.MINUTES)
     airports = read_table(spark, data_dir, "form_airports")
     return monitoring.form_skew(_valid_trips(spark, data_dir), airports, model)
 

@@ -21,6 +21,8 @@ PROBABILITY_KEYS, DEFAULT_PROBABILITY = ("probability", "1"), 0.5
 # The chance of delay assumed for a bare label of 1, and for any other bare label.
 BARE_DELAY_PROBABILITY, BARE_ON_TIME_PROBABILITY = 0.75, 0.25
 
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 _DECIMAL = r"\A\s*+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\s*+\z"
 
 
@@ -34,7 +36,11 @@ def decode_replies(replies: DataFrame) -> DataFrame:
 
     Only the first of several predictions counts. It may be an object or a bare label, and its
     numbers may be quoted. Whatever can't be read is an ``endpoint_error``.
+
+    Of a repeated key the last value counts. Spark allows that only for a whole session, and looks
+    when the rows are computed, so this turns ``REPEATED_KEYS_SETTING`` on and leaves it on.
     """
+    replies.sparkSession.conf.set(REPEATED_KEYS_SETTING, "true")
     kept = replies.drop("reply_body").columns
     entry = F.col("entry")
     label = F.when(entry.isNull(), _at(".predictions[0]", "string")).otherwise(

@@ -20,6 +20,18 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def sizes(spark: SparkSession, pattern: str) -> list[int]:
+    """The bytes of each file that matches a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getLen() for status in file_system.globStatus(location) or ()]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, so that it names the same place on every machine."""
     file_system, location = _locate(spark, path)

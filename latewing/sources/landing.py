@@ -1,37 +1,32 @@
 """CSV releases in a landing folder, each read by its own header.
 
 Releases differ in the spelling, order and number of their columns. Spark's CSV reader would apply
-one header to all of them, so the files are read by position in a single scan, and each row picks
+one header to all of them, so the files are read as whole lines in a single scan, and each row picks
 its fields by the positions that its own file's header gives.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latewing.functions import csv_text
 from latewing.functions.basics import quoted
 from latewing.functions.csv_text import Fits
 from latewing.operators.lookup import Lookup
+from latewing.schema import RECORD_ID
 from latewing.session import unless_set
 
 # More column names than this means that files lack their headers; no table should be that wide.
 MAX_COLUMNS = 10_000
 
-# A Unicode noncharacter, which no text contains.
-_NO_SEPARATOR = "\uffff"
-
-# A carriage return is dropped before a line feed, but doesn't end a line on its own.
-_FILE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
-
 _TASKS_PER_CORE = 8
-_SHORT_BYTES = 7
 _STORED_TYPES = {
     "bigint": Fits.BIGINT,
     "double": Fits.DOUBLE,
@@ -42,38 +37,53 @@ _STORED_TYPES = {
 
 @dataclass(frozen=True)
 class LandedFiles:
-    """CSV files with their ``headers``: ``source_file``, ``file_id`` and ``column_names``.
+    """The ``lines`` of CSV files that aren't blank, and one row for each of the files' ``splits``.
 
     A release's id is the number in a ``file_id=<number>`` folder on its path, which lets a large
-    release land in several parts. Any other file is known by a hash of its path.
+    release land in several parts. Any other file is known by a hash of its path. A line's
+    ``record_id`` is its number in its release, counted from a start that the release's id gives. So
+    it depends neither on the tasks that read the files nor on the other releases.
     """
 
-    spark: SparkSession
-    paths: Sequence[str]
-    headers: Lookup
+    lines: DataFrame
+    splits: Lookup
 
     @classmethod
     def open(cls, spark: SparkSession, *paths: str) -> LandedFiles:
-        """Find the header, the first line that isn't blank, of every file at or below ``paths``."""
-        lines = spark.read.text(list(paths), **_FILE_OPTIONS)
+        """Count the lines of each split of the files at or below ``paths``, parsing none of them.
+
+        A file's header is the first line of the first split that has any.
+        """
+        lines = _filled_lines(spark, paths)
         stated_id = F.regexp_extract("source_file", r".*/file_id=(-?\d+)/", 1).try_cast("bigint")
-        headers = (
-            lines.where(F.col("_metadata.file_block_start") == 0)
-            .where(F.col("value").rlike(r"[^\x00-\x20]"))
-            .select(
-                F.col("_metadata.file_path").alias("source_file"),
-                F.monotonically_increasing_id().alias("position"),
-                "value",
-            )
-            .groupBy("source_file")
-            .agg(F.min_by("value", "position").alias("header"))
-            .select(
-                "source_file",
-                F.coalesce(stated_id, F.xxhash64("source_file")).alias("file_id"),
-                csv_text.header_names(F.col("header")).alias("column_names"),
+        in_order = Window.partitionBy("file_id").orderBy("source_file", "split_start")
+        has_header = ~F.lag("source_file").over(in_order).eqNullSafe(F.col("source_file"))
+        data_lines = F.col("last") - F.col("first") + (~F.col("has_header")).cast("int")
+        last_id = F.shiftrightunsigned(F.xxhash64("file_id"), 2) + F.sum(data_lines).over(in_order)
+        splits = (
+            lines.groupBy("source_file", "split_start")
+            # With a collection among the aggregates, Spark keeps the text without sorting all lines.
+            .agg(
+                F.collect_set("split")[0].alias("split"),
+                F.min("position").alias("first"),
+                F.max("position").alias("last"),
+                F.min_by("line", "position").alias("first_line"),
             )
+            .withColumn("file_id", F.coalesce(stated_id, F.xxhash64("source_file")))
+            .withColumn("has_header", has_header)
+            .withColumn("last_id", last_id)
+            .withColumn("header", F.when(F.col("has_header"), F.col("first_line")))
+            .withColumn("column_names", csv_text.header_names(F.col("header")))
+            .drop("first_line", "header")
+        )
+        return cls(lines, Lookup.build(splits))
+
+    @property
+    def headers(self) -> Lookup:
+        """Each file's ``source_file``, ``file_id`` and ``column_names``."""
+        return self.splits.narrow(
+            lambda splits: splits.where("has_header").select("source_file", "file_id", "column_names")
         )
-        return cls(spark, paths, Lookup.build(headers))
 
     def column_names(self) -> list[str]:
         """Every name that some header has, roughly in the order in which the files have them."""
@@ -90,7 +100,7 @@ class LandedFiles:
         return [row.name for row in names]
 
     def read(self, columns: Mapping[str, str]) -> DataFrame:
-        """One row per data line: ``file_id`` and the text ``columns``, given as name: header name.
+        """Per data line: ``record_id``, ``file_id`` and the text ``columns`` (name: header name).
 
         Of equal names in a header the first counts. An absent column and an empty or missing field
         give null, and surplus fields are ignored.
@@ -98,45 +108,39 @@ class LandedFiles:
         positions = F.transform(
             F.lit(list(columns.values())), lambda name: F.array_position("column_names", name) - 1
         ).cast("array<int>")
-        # Files are many and layouts few. Kept apart, a million files still pass the size check.
-        layout = F.xxhash64(positions).alias("layout")
-        file_key = F.xxhash64("source_file").alias("file_key")
-        files = self.headers.derive(lambda headers: headers.select(file_key, "file_id", layout))
+        # Splits are many and layouts few. Kept apart, more splits pass the size check.
+        layout = F.when(F.col("column_names").isNotNull(), F.xxhash64(positions))
+        file_layout = F.max(layout).over(Window.partitionBy("source_file")).alias("layout")
+        facts = ("split", "file_id", "first", "last", "last_id", "has_header", file_layout)
+        splits = self.splits.derive(lambda table: table.select(*facts))
         layouts = self.headers.derive(
-            lambda headers: headers.select(layout, positions.alias("positions")).distinct()
+            lambda headers: headers.select(layout, positions).toDF("layout", "positions").distinct()
         )
-        last_position = layouts.table.agg(F.max(F.array_max("positions"))).first()[0] or 0
-        lines = self._split_lines(max(last_position, 0) + 1).select(file_key, "fields")
-        picked = F.transform("positions", lambda position: F.get("fields", position))
+
+        position, fields = F.col("position"), csv_text.raw_fields(F.col("line")).alias("fields")
+        is_data = F.when(
+            position.between(F.col("first"), F.col("last")),
+            ~F.col("has_header") | (position > F.col("first")),
+        ).otherwise(F.raise_error("the files are no longer split as they were when opened"))
+        lines = splits.attach(self.lines.select("split", position, fields), ["split"]).where(is_data)
+        picked = F.transform("positions", lambda at: csv_text.field_text(F.get("fields", at)))
+        record_id = F.col("last_id") - (F.col("last") - position)
         return (
-            layouts.attach(files.attach(lines, ["file_key"], "inner"), ["layout"], "inner")
-            .select("file_id", picked.alias("picked"))
+            layouts.attach(lines, ["layout"])
+            .select(record_id.alias(RECORD_ID), "file_id", picked.alias("picked"))
             .selectExpr(
+                RECORD_ID,
                 "file_id",
                 *(f"get(picked, {place}) AS {quoted(name)}" for place, name in enumerate(columns)),
             )
         )
 
-    def _split_lines(self, width: int) -> DataFrame:
-        """Each data line's ``source_file`` and the array of its first ``width`` ``fields``."""
-        # The reader drops each file's header and blank lines, and hands over the others unsplit.
-        lines = self.spark.read.csv(
-            list(self.paths),
-            schema="line string",
-            header=True,
-            sep=_NO_SEPARATOR,
-            quote="",
-            **_FILE_OPTIONS,
-        )
-        fields = csv_text.leading_fields(F.rtrim("line", F.lit("\r")), width)
-        split = lines.select(F.col("_metadata.file_path").alias("source_file"), fields.alias("row"))
-        return split.select("source_file", F.array("row.*").alias("fields"))
-
 
 def even_tasks(spark: SparkSession) -> AbstractContextManager[None]:
-    """Wrap a load of landed files in this to give each core several tasks.
+    """Wrap a load of landed files in this, from opening them to the last write.
 
-    Spark packs the largest files into the same task, which would hold up a load of moderate size.
+    The files then stay split alike if executors come or go. Each core also gets several tasks:
+    Spark packs the largest files into the same one, which would hold up a load of moderate size.
     """
     tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     return unless_set(spark, {"spark.sql.files.minPartitionNum": str(tasks)})
@@ -144,17 +148,30 @@ def even_tasks(spark: SparkSession) -> AbstractContextManager[None]:
 
 def infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
     """For each named text column, the narrowest Spark type that holds all of its values."""
-    values = text.select(F.posexplode(F.array(*map(quoted, names))).alias("position", "value"))
-    value, length = F.col("value"), F.octet_length("value")
-    fits = F.when(length > sys.float_info.max_10_exp, 0).otherwise(csv_text.fitting_types(value))
-    # Short values repeat endlessly, so each is judged once; long ones are judged where they lie.
-    is_short = length <= _SHORT_BYTES
-    kinds = (
-        values.dropna()
-        .groupBy("position", F.when(is_short, value).alias("value"))
-        .agg(F.bit_and(F.when(~is_short, fits)).alias("fits"))
-        .groupBy("position")
-        .agg(csv_text.narrowest_type(F.bit_and(F.coalesce("fits", fits)), _STORED_TYPES))
+
+    def fitting(value: Column) -> Column:
+        is_long = F.octet_length(value) > sys.float_info.max_10_exp
+        overflows = is_long & (F.abs(value.try_cast("double")) == math.inf)
+        return F.when(overflows, 0).otherwise(csv_text.fitting_types(value))
+
+    by_row = text.select(F.transform(F.array(*map(quoted, names)), fitting).alias("fits"))
+    shared = ", ".join(f"bit_and(fits[{place}])" for place in range(len(names)))
+    kinds = by_row.agg(F.expr(f"array({shared})").alias("fits")).select(
+        F.transform("fits", lambda fits: csv_text.narrowest_type(fits, _STORED_TYPES))
+    )
+    return dict(zip(names, kinds.first()[0]))
+
+
+def _filled_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Lines with their ``split``, and a ``position`` that counts up by one within it."""
+    # A carriage return is dropped before a line feed, but doesn't end a line on its own.
+    text = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+    line = F.rtrim("value", F.lit("\r"))
+    path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    return text.where(~csv_text.is_blank(line)).select(
+        path.alias("source_file"),
+        start.alias("split_start"),
+        F.xxhash64(path, start, "_metadata.file_block_length").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        line.alias("line"),
     )
-    inferred = {names[position]: kind for position, kind in kinds.collect()}
-    return {name: inferred.get(name, "string") for name in names}

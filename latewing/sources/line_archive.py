@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from latewing.functions import csv_text
 from latewing.operators.lookup import Lookup
-from latewing.session import shuffle_partitions
 
-MIN_LINES_PER_PART = 10_000
-MAX_LINES_PER_PART = 1_000_000
+LINES_PER_PART = 100_000
 
 
 @dataclass(frozen=True)
@@ -43,14 +41,13 @@ class LineArchive:
         lines = wanted.attach(self.lines, ["file_id"], "inner")
         return lines.where(F.col("line_no") > F.col("header_no"))
 
-    def land(self, folder: str, drops: int = 1, lines_per_part: int | None = None) -> None:
+    def land(self, folder: str, drops: int = 1, lines_per_part: int = LINES_PER_PART) -> None:
         """Write the releases as CSV files to ``<folder>/drop=<n>/file_id=<id>/``, a new folder.
 
-        A release of more than ``lines_per_part`` lines, by default a fair share for one task, is
-        dealt out over several files that each repeat its header. The releases are spread over
-        ``drops`` subfolders, which can be delivered one at a time.
+        A release of more than ``lines_per_part`` lines is dealt out over several files that each
+        repeat its header. The releases are spread over ``drops`` subfolders, which can be delivered
+        one at a time. The files are the same on any cluster.
         """
-        lines_per_part = lines_per_part or self._fair_share()
         parts = F.greatest(F.ceil(F.col("data_lines") / lines_per_part), F.lit(1))
         header_lines = self.headers.table.select(
             "file_id",
@@ -61,20 +58,13 @@ class LineArchive:
         data_lines = self.data_lines("data_lines").select(
             "file_id", F.pmod(F.xxhash64("line_no"), parts).alias("part"), "line_no", "line_text"
         )
-        # The CSV reader skips a line of tabs or other control characters unless it is quoted.
-        visible_text = F.regexp_replace("line_text", r"\A[\x00-\x20]++\z", '"$0"')
         file = ("drop", "file_id", "part")
         (
             header_lines.unionByName(data_lines)
             .withColumn("drop", F.pmod(F.xxhash64("file_id"), F.lit(drops)))
             .repartition(*file)
             .sortWithinPartitions(*file, "line_no")
-            .select(*file, visible_text.alias("line_text"))
+            .select(*file, "line_text")
             .write.partitionBy(*file)
             .text(folder)
         )
-
-    def _fair_share(self) -> int:
-        all_lines = self.headers.table.agg(F.sum("data_lines")).first()[0] or 0
-        share = all_lines // (4 * shuffle_partitions(self.lines.sparkSession))
-        return min(max(share, MIN_LINES_PER_PART), MAX_LINES_PER_PART)

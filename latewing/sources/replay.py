@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from latewing.session import fresh_folder, shuffle_partitions
+from latewing.sources import files
 
 MAX_FILES_PER_BATCH = 1000
 MIN_ROWS_PER_TASK = 25_000
@@ -33,15 +34,27 @@ def watch_folder(
     )
 
 
-def replay(rows: DataFrame, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All of ``rows`` as a stream of about ``batches`` batches, or more if the table is large."""
+def replay(
+    rows: DataFrame, schema: str, batches: int = REPLAY_BATCHES, folder: str | None = None
+) -> DataFrame:
+    """All of ``rows`` as a stream of about ``batches`` batches, or more if the table is large.
+
+    A ``folder`` is filled only once, so a job that is started again meets the same stream.
+    """
     spark = rows.sparkSession
-    folder = fresh_folder(spark)
-    rows_per_batch = max(math.ceil(rows.count() / batches), 1)
-    rows_per_task = max(rows_per_batch // shuffle_partitions(spark), MIN_ROWS_PER_TASK)
-    rows_per_file = min(rows_per_batch, rows_per_task)
-    conformed = rows.to(StructType.fromDDL(schema))
-    conformed.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    if folder is None:
+        folder = _write_in_files(rows, schema, batches)
+    elif not files.exists(spark, folder):
+        files.move(spark, _write_in_files(rows, schema, batches), folder)
     file_count = len(spark.read.schema(schema).parquet(folder).inputFiles())
     files_per_batch = min(math.ceil(file_count / batches), MAX_FILES_PER_BATCH)
     return watch_folder(spark, folder, schema, files_per_batch)
+
+
+def _write_in_files(rows: DataFrame, schema: str, batches: int) -> str:
+    folder = fresh_folder(rows.sparkSession)
+    rows_per_batch = max(math.ceil(rows.count() / batches), 1)
+    rows_per_task = max(rows_per_batch // shuffle_partitions(rows.sparkSession), MIN_ROWS_PER_TASK)
+    conformed = rows.to(StructType.fromDDL(schema))
+    conformed.write.option("maxRecordsPerFile", min(rows_per_batch, rows_per_task)).parquet(folder)
+    return folder

@@ -1,37 +1,50 @@
-"""Stored tables whose writes can be stopped at any moment and simply run again.
+"""Tables that are replaced whole, by writes that can be stopped at any moment and run again.
 
 Spark's own overwrite deletes the old files before the new ones exist. Here every write goes to a
 new folder, and counts only once a marker has been put there. Nothing is ever deleted: expiring
 superseded and abandoned folders is left to the storage's retention policy.
 """
 
-import re
+from __future__ import annotations
+
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import astuple, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from latewing.functions.basics import quoted
-from latewing.operators.ordered import last_per_key
-from latewing.session import local_table
-from latewing.sources import files
-
-FOLD_EVERY = 50
-
-Merge = Callable[[DataFrame], DataFrame]
+from latewing.session import shuffle_partitions
+from latewing.sources import files, views
 
 _MARKER = "_finished"
 _SCHEMA_FILE = "_schema.json"
-_BATCH = "load_batch"
-_ATTEMPT = "load_attempt"
+_NOTES_FILE = "_notes.json"
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """A layout by the hash of a key. Tables that share one are joined on it without a shuffle."""
+
+    key: str
+    count: int
+
+    @classmethod
+    def by(cls, spark: SparkSession, key: str) -> Buckets:
+        """As many buckets as the session has shuffle tasks."""
+        return cls(key, shuffle_partitions(spark))
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows such that each task holds one bucket."""
+        return rows.repartition(self.count, self.key)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table that is replaced whole, rows and schema, and is listed in Spark's catalog."""
+    """A table that is replaced whole, rows and schema, and is readable by name in SQL."""
 
     spark: SparkSession
     database: str
@@ -46,183 +59,98 @@ class Table:
         """Whether a write has ever finished."""
         return bool(self._versions())
 
-    def read(self) -> DataFrame:
-        """The rows of the last finished write. Later writes don't disturb the DataFrame."""
-        version = self._current_version()
-        schema = _stored_schema(self.spark, version)
-        stored = self.spark.read.load(version, self.file_format, schema)
-        return stored.select(*map(quoted, schema.names))
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows``, which may derive from this table, its content; return them as stored."""
-        self._check_name_is_ours()
-        version = f"{self.folder}/v{self._last_number() + 1:08d}-{uuid.uuid4().hex}"
-        _write_folder(rows, version, self.file_format, partition_by)
-        self.publish()
-        return self.read()
-
-    def is_listed(self) -> bool:
-        """Whether the session's catalog knows the table."""
-        return self.spark.catalog.tableExists(self._identifier)
-
-    def publish(self) -> None:
-        """Point the catalog at the current rows, creating the database if it is absent."""
-        catalog, identifier = self.spark.catalog, self._identifier
-        database_folder = self.folder.rpartition("/")[0].replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION '{database_folder}'"
-        )
-        self._check_name_is_ours()
-        self.spark.sql(f"DROP TABLE IF EXISTS {identifier}")
-        version = self._current_version()
-        if files.find(self.spark, f"{version}/*=*"):
-            catalog.createTable(identifier, version, self.file_format)
-            catalog.recoverPartitions(identifier)
-        else:
-            schema = _stored_schema(self.spark, version)
-            catalog.createTable(identifier, version, self.file_format, schema)
-
-    @property
-    def _identifier(self) -> str:
-        return f"{quoted(self.database)}.{quoted(self.name)}"
-
-    def _check_name_is_ours(self) -> None:
-        """Dropping an external table only unlists it; dropping a managed one deletes its files."""
-        listed = self.spark.catalog.getTable(self._identifier) if self.is_listed() else None
-        if listed and listed.tableType != "EXTERNAL":
-            raise ValueError(f"{self} is already taken by a view or a managed table")
-
-    def _versions(self) -> list[str]:
-        return _finished_folders(self.spark, f"{self.folder}/v*")
-
-    def _current_version(self) -> str:
+    def version(self) -> str:
+        """The name of the last finished write."""
         versions = self._versions()
         if not versions:
             raise FileNotFoundError(f"table {self} has not been written to {self.folder} yet")
         return versions[-1]
 
-    def _last_number(self) -> int:
-        numbers = (re.search(r"/v(\d+)-\w+$", version)[1] for version in self._versions())
-        return max(map(int, numbers), default=0)
-
-
-@dataclass(frozen=True)
-class BatchTable:
-    """A Parquet table that grows by named batches, each of which is added at most once."""
-
-    spark: SparkSession
-    folder: str
-    schema: str
-    partition_by: Sequence[str] = ()
-
-    def batches(self) -> list[str]:
-        """The names of the finished batches, in ascending order."""
-        return list(self._batch_folders())
-
-    def has(self, batch: int | str) -> bool:
-        """Whether a batch is finished."""
-        return bool(_finished_folders(self.spark, f"{self.folder}/{_BATCH}={batch_name(batch)}/*"))
-
-    def append(self, rows: DataFrame, batch: int | str) -> bool:
-        """Add ``rows`` unless that batch is already there; say whether they were added."""
-        if self.has(batch):
-            return False
-        attempt = f"{self.folder}/{_BATCH}={batch_name(batch)}/{_ATTEMPT}={uuid.uuid4().hex}"
-        fields = StructType.fromDDL(self.schema)
-        conformed = rows.selectExpr(*fields.names).to(fields)
-        _write_folder(conformed, attempt, "parquet", self.partition_by)
-        return True
-
-    def read(self, batches: Sequence[str] | None = None) -> DataFrame:
-        """The rows of all finished batches, or of the named ones."""
-        folders = self._batch_folders()
-        chosen = [folders[batch] for batch in (folders if batches is None else batches)]
-        if not chosen:
-            return local_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, {_BATCH} string, {_ATTEMPT} string")
-        stored = reader.option("basePath", self.folder).parquet(*chosen)
-        return stored.select(*StructType.fromDDL(self.schema).names)
-
-    def _batch_folders(self) -> dict[str, str]:
-        attempts = _finished_folders(self.spark, f"{self.folder}/{_BATCH}=*/*")
-        return {attempt.split("/")[-2].removeprefix(f"{_BATCH}="): attempt for attempt in attempts}
-
-
-@dataclass(frozen=True)
-class UpsertTable:
-    """A keyed table that takes numbered batches of changed rows.
-
-    A batch stores only its own rows. Reading takes each key's row from its newest batch, or lets
-    ``merge`` make one row of the key's several. Every ``FOLD_EVERY``-th batch stores the whole
-    table instead, so a read never goes further back than that.
-    """
-
-    spark: SparkSession
-    folder: str
-    schema: str
-    keys: Sequence[str]
-    merge: Merge | None = None
-
-    def has(self, batch: int) -> bool:
-        """Whether a batch is finished."""
-        return self._log.has(batch)
-
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert or replace ``rows``, one per key. Repeating a batch changes nothing."""
-        changes = rows.select(*self._columns, F.lit(batch).cast("bigint").alias("changed_in"))
-        if batch > 0 and batch % FOLD_EVERY == 0:
-            changes = self._merged(self._since_last_fold().unionByName(changes))
-        self._log.append(changes, batch)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._merged(self._since_last_fold()).select(*self._columns)
-
-    @property
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+    def notes(self, version: str | None = None) -> dict[str, Any]:
+        """What the writer of a version noted about it."""
+        path = f"{self.folder}/{version or self.version()}/{_NOTES_FILE}"
+        return files.read_json(self.spark, path) if files.exists(self.spark, path) else {}
+
+    def buckets(self, version: str | None = None) -> Buckets | None:
+        """The layout of a version, if it has one."""
+        layout = self.notes(version).get("buckets")
+        return Buckets(*layout) if layout else None
+
+    def read(self, version: str | None = None) -> DataFrame:
+        """The rows of a version, by default the last. Later writes don't disturb the DataFrame."""
+        version = version or self.version()
+        folder, schema = f"{self.folder}/{version}", self._schema(version)
+        if buckets := self.buckets(version):
+            stored = self._read_buckets(folder, schema, buckets)
+        else:
+            stored = self.spark.read.load(folder, self.file_format, schema)
+        return stored.select(*map(quoted, schema.names))
 
-    @property
-    def _log(self) -> BatchTable:
-        return BatchTable(self.spark, self.folder, f"{self.schema}, changed_in bigint")
+    def replace(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> DataFrame:
+        """Make ``rows``, which may derive from this table, its content; return them as stored.
+
+        With ``buckets``, the rows should have been dealt by them or read from a table that has them.
+        ``notes`` become visible together with the rows.
+        """
+        views.create_database(self.spark, self.database, self.folder.rpartition("/")[0])
+        views.is_published(self.spark, self.database, self.name)
+        number = max((int(version[1:9]) for version in self._versions()), default=0) + 1
+        folder = f"{self.folder}/v{number:08d}-{uuid.uuid4().hex}"
+        writer, notes = rows.write.format(self.file_format), dict(notes or {})
+        if buckets:
+            notes["buckets"] = astuple(buckets)
+            with self._passing_name() as name:
+                writer.bucketBy(buckets.count, buckets.key).saveAsTable(name, path=folder)
+        else:
+            writer.save(folder, partitionBy=list(partition_by))
+        if notes:
+            files.write_json(self.spark, f"{folder}/{_NOTES_FILE}", notes)
+        files.write_json(self.spark, f"{folder}/{_SCHEMA_FILE}", rows.schema.jsonValue())
+        files.write_text(self.spark, f"{folder}/{_MARKER}")
+        self.publish()
+        return self.read()
 
-    def _since_last_fold(self) -> DataFrame:
-        batches = self._log.batches()
-        last_fold = max((batch for batch in batches if int(batch) % FOLD_EVERY == 0), default="")
-        return self._log.read([batch for batch in batches if batch >= last_fold])
+    def publish(self) -> None:
+        """Point the table's name at the current rows, creating the database if it is absent."""
+        version = self.version()
+        filled = [version] if files.matches(self.spark, f"{self.folder}/{version}/[!_.]*") else []
+        query = views.query_over(self.folder, filled, self.file_format, self._schema(version))
+        views.create_database(self.spark, self.database, self.folder.rpartition("/")[0])
+        views.publish(self.spark, self.database, self.name, query)
 
-    def _merged(self, changes: DataFrame) -> DataFrame:
-        if self.merge:
-            return self.merge(changes)
-        return last_per_key(changes, self.keys, ["changed_in"])
+    def _versions(self) -> list[str]:
+        return [path.split("/")[-2] for path in files.find(self.spark, f"{self.folder}/v*/{_MARKER}")]
+
+    def _schema(self, version: str) -> StructType:
+        stored = files.read_json(self.spark, f"{self.folder}/{version}/{_SCHEMA_FILE}")
+        return StructType.fromJson(stored).toNullable()
+
+    def _read_buckets(self, folder: str, schema: StructType, buckets: Buckets) -> DataFrame:
+        location = files.qualified(self.spark, folder).replace("'", "\\'")
+        with self._passing_name() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({schema.toDDL()}) USING {self.file_format} "
+                f"CLUSTERED BY ({quoted(buckets.key)}) INTO {buckets.count} BUCKETS "
+                f"LOCATION '{location}'"
+            )
+            return self.spark.table(name)
+
+    @contextmanager
+    def _passing_name(self) -> Iterator[str]:
+        """Spark knows buckets only of catalog tables. Unlisting an external one leaves its files."""
+        name = views.identifier(self.database, f"buckets_{uuid.uuid4().hex}")
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def stored_table_names(spark: SparkSession, folder: str) -> list[str]:
     """The tables in ``folder`` that are replaced whole and have a finished write."""
-    versions = _finished_folders(spark, f"{folder}/*/v*")
-    return sorted({version.split("/")[-2] for version in versions})
-
-
-def batch_name(batch: int | str) -> str:
-    """A batch's name in its table. Numbers are padded, so that names sort as the numbers do."""
-    name = f"{batch:012d}" if isinstance(batch, int) else batch
-    if not re.fullmatch(r"[\w.+-]+", name):
-        raise ValueError(f"{name!r} cannot name a batch: use letters, digits, dots and hyphens")
-    return name
-
-
-def _write_folder(
-    rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str]
-) -> None:
-    spark = rows.sparkSession
-    rows.write.save(folder, file_format, partitionBy=list(partition_by))
-    files.write_json(spark, f"{folder}/{_SCHEMA_FILE}", rows.schema.jsonValue())
-    files.write_text(spark, f"{folder}/{_MARKER}")
-
-
-def _finished_folders(spark: SparkSession, pattern: str) -> list[str]:
-    return [path.rpartition("/")[0] for path in files.find(spark, f"{pattern}/{_MARKER}")]
-
-
-def _stored_schema(spark: SparkSession, folder: str) -> StructType:
-    return StructType.fromJson(files.read_json(spark, f"{folder}/{_SCHEMA_FILE}"))
+    return sorted({path.split("/")[-3] for path in files.find(spark, f"{folder}/*/v*/{_MARKER}")})

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from latewing.session import fresh_folder
-from latewing.sources.tables import BatchTable, Merge, Table, UpsertTable, stored_table_names
+from latewing.sources.batches import BatchTable, UpsertTable
+from latewing.sources.tables import Table, stored_table_names
 
 logger = logging.getLogger(__name__)
 
@@ -36,20 +37,24 @@ class Database:
         return Table(self.spark, self.name, name, self.path(name), self.file_format)
 
     def publish_tables(self) -> None:
-        """List the stored tables that the catalog lacks, as it does if it ends with the session."""
+        """Name the tables that are replaced whole again, for a catalog that ends with its session."""
         for table in map(self.table, stored_table_names(self.spark, self.folder)):
-            if not table.is_listed():
-                table.publish()
+            table.publish()
 
-    def batch_table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> BatchTable:
+    def batch_table(self, name: str, schema: str, partition_by: str | None = None) -> BatchTable:
         """A table that grows by batches."""
-        return BatchTable(self.spark, self.path(name), schema, partition_by)
+        return BatchTable(self.spark, self.name, name, self.path(name), schema, partition_by)
 
     def upsert_table(
-        self, name: str, schema: str, keys: Sequence[str], merge: Merge | None = None
+        self,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        summed: Sequence[str] = (),
     ) -> UpsertTable:
         """A table whose rows are inserted or replaced by key."""
-        return UpsertTable(self.spark, self.path(name), schema, keys, merge)
+        return UpsertTable(self.spark, self.name, name, self.path(name), schema, keys, order, summed)
 
 
 class Warehouse:

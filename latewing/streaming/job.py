@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from latewing.session import SHUFFLE_SETTING, shuffle_partitions, unless_set
-from latewing.sources.tables import BatchTable, UpsertTable
+from latewing.sources.batches import BatchTable, UpsertTable
 
 # Without a watermark state only grows, so it belongs on disk rather than on the executors' heaps.
 _STATE_SETTINGS = {
@@ -22,6 +22,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_COPY_SALTS = 32
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -48,6 +50,7 @@ class StreamJob:
             self.store(batch, batch_id)
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
+        self.table.publish()
         writer = self.rows.writeStream.foreachBatch(self._store_once).outputMode("update")
         spark = self.rows.sparkSession
         settings = {**_STATE_SETTINGS, SHUFFLE_SETTING: str(shuffle_partitions(spark))}
@@ -61,17 +64,8 @@ class StreamJob:
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """One row per key of a stream, in the batch in which the key first turns up.
 
-    A stream's ``dropDuplicates`` shuffles every copy of a row to one task, whereas an aggregation
-    merges copies first. ``current_timestamp`` is the batch's own time, also when it is repeated.
+    The state holds keys only, never rows. Copies are first dropped within several salts of their
+    key, so that even a flood of one row reaches its last task as a handful.
     """
-    arrived = F.col("_arrived")
-    return (
-        stream.withColumn("_arrived", F.current_timestamp())
-        .groupBy(key)
-        .agg(
-            F.first(F.struct(*stream.columns)).alias("_row"),
-            (F.min(arrived) == F.max(arrived)).alias("_is_new"),
-        )
-        .where("_is_new")
-        .select("_row.*")
-    )
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _COPY_SALTS)
+    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])

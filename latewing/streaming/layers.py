@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewing.layers.corrections import standing_corrections
+from latewing.layers.corrections import ISSUE_ORDER, standing_corrections
 from latewing.layers.flights import clean_flights
 from latewing.layers.silver import cast_numeric
 from latewing.schema import CODE_COLUMNS, CORE_COLUMNS, CORRECTION_SCHEMA, RECORD_ID, SILVER_FIELDS
@@ -37,8 +37,8 @@ def ingest_landing(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if paths := [files.literal(row.path) for row in batch.collect()]:
-            text = LandedFiles.open(spark, *paths).read({name: name for name in CORE_COLUMNS})
             with even_tasks(spark):
+                text = LandedFiles.open(spark, *paths).read({name: name for name in CORE_COLUMNS})
                 table.append(cast_numeric(text), batch_id)
 
     return StreamJob(new_files.select("path"), store, table)
@@ -65,14 +65,10 @@ def track_corrections(corrections: DataFrame, warehouse: Warehouse) -> StreamJob
 
     A withdrawn report keeps its row, so that an older correction can't bring it back.
     """
-
-    def merge(rows: DataFrame) -> DataFrame:
-        received = F.sum("corrections").alias("received")
-        standing = standing_corrections(rows, received).drop("corrections")
-        return standing.withColumnRenamed("received", "corrections")
-
     schema = f"{CORRECTION_SCHEMA}, corrections bigint"
-    table = warehouse.bronze.upsert_table("newest_corrections", schema, [RECORD_ID], merge)
+    table = warehouse.bronze.upsert_table(
+        "newest_corrections", schema, [RECORD_ID], ISSUE_ORDER, summed=["corrections"]
+    )
 
     def store(new: DataFrame, batch_id: int) -> None:
         table.upsert(standing_corrections(new, F.count("*").alias("corrections")), batch_id)

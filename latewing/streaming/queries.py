@@ -19,8 +19,8 @@ from latewing.sources import files
 from latewing.sources.datasets import land_releases, read_table
 from latewing.sources.replay import REPLAY_BATCHES, replay
 from latewing.sources.warehouse import Warehouse
-from latewing.streaming import layers, rates, serving
-from latewing.training.classifiers import LIGHT_FOREST
+from latewing.streaming import layers, live_scoring, rates, serving
+from latewing.training.classifiers import LIGHT_FOREST, Forest
 from latewing.training.encoder import DurationUnit
 from latewing.training.model import DelayModel
 from latewing.training.registry import Registry
@@ -96,6 +96,27 @@ def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up().select("request_id", is_valid, "probability", "verdict")
 
 
+def stream_live_rate_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid request, the rates known at its moment, and its chance of delay with and without.
+
+    The primary forest learns only from reports older than every request, and never changes.
+    """
+    warehouse = Warehouse.fresh(spark)
+    registry = Registry(warehouse)
+    requests = read_table(spark, data_dir, "trip_requests")
+    first_request = requests.agg(F.min("requested_at").cast("string")).first()[0]
+    is_older = F.col("reported_at") < F.lit(first_request).cast("timestamp_ntz")
+    flights = clean_flights(read_table(spark, data_dir, "raw_flights")).where(is_older)
+    fitted = DelayModel.fit(Forest(), flights, DurationUnit.MINUTES, allow_empty=True)
+    return live_scoring.score_with_live_rates(
+        _stream(spark, data_dir, "raw_flights"),
+        _stream(spark, data_dir, "trip_requests"),
+        read_table(spark, data_dir, "form_airlines"),
+        registry.load(registry.add(Forest(), fitted)),
+        warehouse,
+    ).catch_up()
+
+
 def stream_reply_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per streamed request, its earliest reply within a minute and the wait, or ``timed_out``.
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from latewing.layers.flights import clean_flights
 from latewing.layers.rates import RATE_KINDS, RateKind, delay_counts, delay_rate
 from latewing.schema import CODE_COLUMNS, LABEL
+from latewing.sources import views
+from latewing.sources.batches import UpsertTable
 from latewing.sources.warehouse import Warehouse
 from latewing.streaming.job import StreamJob
 
@@ -17,6 +19,13 @@ from latewing.streaming.job import StreamJob
 CLOSING_DAYS = 3
 
 _COUNT_FIELDS = "flights bigint, delayed bigint, delay_rate double"
+_RATE_KEYS = ("level", *CODE_COLUMNS)
+
+
+def live_rates_table(warehouse: Warehouse) -> UpsertTable:
+    """The table of ``track_rates``."""
+    schema = ", ".join([*(f"{name} string" for name in _RATE_KEYS), _COUNT_FIELDS])
+    return warehouse.gold.upsert_table("live_rates", schema, _RATE_KEYS)
 
 
 def track_rates(reports: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -32,20 +41,30 @@ def track_rates(reports: DataFrame, warehouse: Warehouse) -> StreamJob:
         is_known = F.concat(*levels[level]).isNotNull()
         return F.when(is_known, F.struct(F.lit(level).alias("level"), *fields))
 
-    keys = ("level", *CODE_COLUMNS)
     rates = (
         clean_flights(reports)
         .select(LABEL, F.inline(F.array(*map(group_at, levels))))
         .where(F.col("level").isNotNull())
-        .groupBy(*keys)
+        .groupBy(*_RATE_KEYS)
         .agg(*delay_counts())
         .withColumn("delay_rate", delay_rate())
     )
-    schema = ", ".join([*(f"{name} string" for name in keys), _COUNT_FIELDS])
-    table = warehouse.gold.upsert_table("live_rates", schema, keys)
+    table = live_rates_table(warehouse)
     return StreamJob(rates, table.upsert, table)
 
 
+def publish_live_rates(kind: RateKind, warehouse: Warehouse) -> str:
+    """Give the live route or airline rates a name of their own, which stays current; return it."""
+    table, name = live_rates_table(warehouse), f"live_{kind.name}_rates"
+    table.publish()
+    query = (
+        f"SELECT {', '.join(kind.keys)}, flights, delayed, delay_rate AS {kind.column} "
+        f"FROM {views.identifier(table.database, table.name)} WHERE level = '{kind.name}'"
+    )
+    views.publish(warehouse.spark, table.database, name, query)
+    return f"{table.database}.{name}"
+
+
 def live_rates(stored: DataFrame, kind: RateKind) -> DataFrame:
     """The route or airline rates in the table of ``track_rates``."""
     rates = stored.where(F.col("level") == kind.name).select(*kind.keys, "flights", "delay_rate")

@@ -7,15 +7,13 @@ from latewing.serving.answers import ANSWER_SCHEMA, answer
 from latewing.serving.replies import TIMEOUT_SECONDS, match_replies
 from latewing.serving.trips import decode_requests
 from latewing.session import materialize
-from latewing.sources.tables import batch_name
 from latewing.sources.warehouse import Warehouse
 from latewing.streaming.job import StreamJob, first_arrivals
 from latewing.training.model import DelayModel
 
-# A request or, if it has a ``reply_id``, a reply. ``second`` repeats the time as a plain number,
-# by which Parquet's statistics let a scan skip files.
+# A request or, if it has a ``reply_id``, a reply.
 _EVENT_SCHEMA = (
-    "request_id bigint, reply_id bigint, http_status int, happened_at timestamp_ntz, second bigint"
+    "request_id bigint, reply_id bigint, http_status int, happened_at timestamp_ntz, day date"
 )
 _MATCH_SCHEMA = (
     "request_id bigint, reply_id bigint, http_status int, wait_ms bigint, timed_out boolean"
@@ -39,27 +37,29 @@ def track_replies(requests: DataFrame, replies: DataFrame, warehouse: Warehouse)
     """Keep each request's reply, or ``timed_out`` as long as none is known to have come in time.
 
     Either side may arrive days after the other, so a stream-stream join could never forget a row.
-    Instead both are logged to a table. A batch settles again the requests that it touches, and for
-    that reads only the part of the log within the timeout of its own times.
+    Instead both are logged to a table that is divided by day. A batch settles again the requests
+    that it touches, and opens only the days within the timeout of one of its own rows.
     """
-    log = warehouse.serving.batch_table("exchange_log", _EVENT_SCHEMA)
+    log = warehouse.serving.batch_table("exchange_log", _EVENT_SCHEMA, "day")
     table = warehouse.serving.upsert_table("reply_matches", _MATCH_SCHEMA, ["request_id"])
     asked = requests.select("request_id", F.col("requested_at").alias("happened_at"))
     answered = replies.drop("reply_body").withColumnRenamed("replied_at", "happened_at")
     events = asked.unionByName(answered, allowMissingColumns=True)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch.distinct().withColumn("second", _second(F.col("happened_at"))), batch_id)
-        arrived = log.read([batch_name(batch_id)])
-        first, last = arrived.agg(F.min("second"), F.max("second")).first()
-        if first is None:
-            return
-        reach = TIMEOUT_SECONDS + 1
-        nearby = log.read().where(F.col("second").between(first - reach, last + reach))
+        log.append(batch.distinct().withColumn("day", _day(0)).hint("rebalance", "day"), batch_id)
+        arrived = log.read([batch_id])
+        reach = F.explode(F.array(_day(-TIMEOUT_SECONDS), _day(TIMEOUT_SECONDS)))
+        days = [day for (day,) in arrived.select(reach).distinct().collect()]
+        nearby = materialize(
+            log.read(partitions=set(map(str, days))).join(
+                arrived.select("request_id").distinct(), "request_id", "left_semi"
+            )
+        )
         is_request = F.col("reply_id").isNull()
+        # A request whose timeout ends on a day not opened is too far from any new row to change.
         touched = (
-            nearby.where(is_request & (F.col("second") <= last))
-            .join(arrived.select("request_id").distinct(), "request_id", "left_semi")
+            nearby.where(is_request & _day(TIMEOUT_SECONDS).isin(days))
             .groupBy("request_id")
             .agg(F.min("happened_at").alias("requested_at"))
         )
@@ -70,5 +70,5 @@ def track_replies(requests: DataFrame, replies: DataFrame, warehouse: Warehouse)
     return StreamJob(events, store, table)
 
 
-def _second(moment: Column) -> Column:
-    return (moment - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint")
+def _day(seconds_later: int) -> Column:
+    return F.to_date(F.col("happened_at") + F.make_dt_interval(secs=F.lit(seconds_later)))

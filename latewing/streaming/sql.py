@@ -1,7 +1,7 @@
 """Where the streaming queries end up, in DuckDB SQL over the whole input tables."""
 
 from latewing.layers.sql import FLIGHTS, LANDED_FLIGHTS, STANDING_CORRECTIONS
-from latewing.serving.sql import MATCHES
+from latewing.serving.sql import MATCHES, REQUEST_VALIDATION
 
 STREAM_LANDING_INGEST = f"""
 WITH {LANDED_FLIGHTS}
@@ -55,3 +55,23 @@ STREAM_REPLY_MATCHING = f"""
 WITH {MATCHES}
 SELECT request_id, reply_id, http_status, wait_ms, reply_id IS NULL AS timed_out FROM matches
 """
+
+RATES_AT_REQUEST = f"""
+WITH {FLIGHTS},
+asked AS (
+    SELECT DISTINCT request_id, requested_at, airline, origin, dest
+    FROM ({REQUEST_VALIDATION}) JOIN trip_requests USING (request_id)
+    WHERE error IS NULL
+),
+known AS (
+    SELECT request_id,
+           if(clean.origin = asked.origin AND clean.dest = asked.dest, is_delayed, NULL) AS on_route,
+           if(clean.airline = asked.airline, is_delayed, NULL) AS with_airline
+    FROM asked LEFT JOIN clean ON reported_at <= requested_at
+)
+SELECT request_id,
+       count(on_route) AS route_flights, coalesce(avg(on_route), 0.20) AS route_delay_rate,
+       count(with_airline) AS airline_flights, coalesce(avg(with_airline), 0.18) AS airline_delay_rate
+FROM known
+GROUP BY request_id
+"""

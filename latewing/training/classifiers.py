@@ -28,12 +28,16 @@ from latewing.sources import files
 # A delay is predicted where its probability exceeds this.
 DECISION_THRESHOLD = 0.5
 
-# A training task holds a cell per row for each input and for each tree being grown. Every task
-# ships histograms for all tree nodes, so small ones cost more than they give; large ones don't fit
-# in an executor's cache.
-MIN_CELLS_PER_TASK = 400_000
-MAX_CELLS_PER_TASK = 50_000_000
+# Every training task ships histograms for all tree nodes, so small tasks cost more than they give;
+# large ones don't fit in an executor's cache. Between the two, tasks grow as fast as their number.
+MIN_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 250_000
 
+# What a model says that had no flights to learn from.
+UNINFORMED_PROBABILITY = 0.5
+
+# Class weights are multiples of this, so that their sums are exact in whatever order tasks finish.
+_WEIGHT_STEP = 2.0**-16
 _LARGEST_INPUT = 1e300
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _MODEL_CLASSES = {
@@ -57,11 +61,6 @@ class Forest:
     min_leaf_rows: int = 1
     seed: int = SEED
 
-    @property
-    def trees_at_once(self) -> int:
-        """How many trees grow in one pass over the rows."""
-        return self.trees
-
     def params(self) -> dict[str, Any]:
         """The settings as the run log keeps them."""
         return {
@@ -89,7 +88,6 @@ class Boosting:
     """Gradient-boosted trees without class weights. The defaults are the challenger."""
 
     name: ClassVar[str] = "GradientBoosting"
-    trees_at_once: ClassVar[int] = 1
 
     stages: int = 150
     max_depth: int = 5
@@ -126,34 +124,51 @@ LIGHT_FOREST = Forest(trees=20, max_depth=8, min_leaf_rows=20)
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted ensemble, the order of its inputs, and the number of rows that it learned from."""
+    """A fitted ensemble, the order of its inputs, and the rows and classes that it learned from.
 
-    ensemble: RandomForestClassificationModel | GBTClassificationModel
+    Without any rows there is no ensemble: nothing is split, and every chance is even.
+    """
+
+    ensemble: RandomForestClassificationModel | GBTClassificationModel | None
     features: tuple[str, ...]
     train_size: int
+    classes: int
+
+    @property
+    def is_informed(self) -> bool:
+        """Whether it saw both punctual and delayed flights."""
+        return self.classes == 2
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of a delay and the 0/1 ``prediction``. Missing inputs are 0."""
+        if self.ensemble is None:
+            return _with_prediction(rows, F.lit(UNINFORMED_PROBABILITY))
         scored = self.ensemble.transform(rows.withColumn("features", _vector(self.features)))
-        return (
-            scored.withColumn("probability", vector_to_array("probability")[1])
-            .withColumn("prediction", (F.col("probability") > DECISION_THRESHOLD).cast("int"))
-            .drop("features")
-        )
+        return _with_prediction(scored, vector_to_array("probability")[1]).drop("features")
+
+    def predict_if_informed(self, rows: DataFrame) -> DataFrame:
+        """Like ``predict``, but both outputs are null unless the model saw both classes."""
+        if self.is_informed:
+            return self.predict(rows)
+        return _with_prediction(rows, F.lit(None).cast("double"))
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the impurity that the splits remove."""
+        if self.ensemble is None:
+            return dict.fromkeys(self.features, 0.0)
         return dict(zip(self.features, self.ensemble.featureImportances.toArray().tolist()))
 
     def save(self, folder: str) -> None:
         """Write the trees, the input order and the importances to a new folder."""
         spark = SparkSession.active()
-        self.ensemble.save(f"{folder}/ensemble")
+        if self.ensemble is not None:
+            self.ensemble.save(f"{folder}/ensemble")
         files.write_json(spark, f"{folder}/feature_importances.json", self.importances())
         facts = {
-            "model_class": type(self.ensemble).__name__,
+            "model_class": self.ensemble and type(self.ensemble).__name__,
             "features": self.features,
             "train_size": self.train_size,
+            "classes": self.classes,
         }
         files.write_json(spark, f"{folder}/classifier.json", facts)
 
@@ -161,8 +176,52 @@ class Classifier:
     def load(cls, spark: SparkSession, folder: str) -> Classifier:
         """Read what ``save`` wrote."""
         facts = files.read_json(spark, f"{folder}/classifier.json")
-        ensemble = _MODEL_CLASSES[facts["model_class"]].load(f"{folder}/ensemble")
-        return cls(ensemble, tuple(facts["features"]), facts["train_size"])
+        kind = facts["model_class"]
+        ensemble = kind and _MODEL_CLASSES[kind].load(f"{folder}/ensemble")
+        return cls(ensemble, tuple(facts["features"]), facts["train_size"], facts.get("classes", 2))
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """The rows of a feature matrix as MLlib takes them, prepared once for any number of models.
+
+    MLlib samples task by task. So the tasks and their order of rows follow from the rows alone, and
+    are checkpointed: a seed then gives the same model on any cluster, also after an executor is lost.
+    The order starts with the codes: neighbours then reach the same tree nodes, which stay in cache.
+    """
+
+    examples: DataFrame
+    features: tuple[str, ...]
+    class_sizes: dict[int, int]
+
+    @classmethod
+    def of(cls, matrix: DataFrame, features: tuple[str, ...] = FEATURES) -> TrainingSet:
+        """Count the classes, and store the weighted examples."""
+        classes = class_balance(matrix).collect()
+        sizes = {row[LABEL]: row.flights for row in classes}
+        steps = {row[LABEL]: round(row.class_weight / _WEIGHT_STEP) for row in classes}
+        weight = F.when(F.col(LABEL) == 1, steps.get(1, 1)).otherwise(steps.get(0, 1)) * _WEIGHT_STEP
+        attributes = {"ml_attr": {"num_attrs": len(features)}}
+        examples = (
+            matrix.repartition(_task_count(sum(sizes.values())), RECORD_ID)
+            .sortWithinPartitions(*reversed(features), RECORD_ID, LABEL)
+            .select(
+                _vector(features).alias("features", metadata=attributes),
+                F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
+                weight.alias("class_weight"),
+            )
+        )
+        return cls(materialize(examples), features, sizes)
+
+    def fit(self, recipe: Recipe, allow_empty: bool = False) -> Classifier:
+        """Fit a model on every row. No rows are an error, unless the model is only for a report."""
+        size = sum(self.class_sizes.values())
+        if not size and not allow_empty:
+            raise NoTrainingRowsError(f"there are no flights to fit {recipe.name} on")
+        if not size:
+            return Classifier(None, self.features, 0, 0)
+        ensemble = recipe.estimator().fit(self.examples).setRawPredictionCol("").setPredictionCol("")
+        return Classifier(ensemble, self.features, size, len(self.class_sizes))
 
 
 def class_balance(rows: DataFrame) -> DataFrame:
@@ -183,33 +242,13 @@ def class_balance(rows: DataFrame) -> DataFrame:
 
 
 def fit(
-    recipe: Recipe, matrix: DataFrame, features: tuple[str, ...] = FEATURES, fits_at_once: int = 1
+    recipe: Recipe,
+    matrix: DataFrame,
+    features: tuple[str, ...] = FEATURES,
+    allow_empty: bool = False,
 ) -> Classifier:
-    """Fit a model on every row of a feature matrix, sharing the cores among ``fits_at_once``.
-
-    The rows are put in a fixed order and checkpointed first. A lost executor's share of the
-    bootstrap samples is then rebuilt exactly, and the model doesn't depend on the input's layout.
-    The order starts with the codes: neighbours then reach the same tree nodes, which stay in cache.
-    """
-    classes = class_balance(matrix).collect()
-    size = sum(row.flights for row in classes)
-    if not size:
-        raise NoTrainingRowsError(f"there are no flights to fit {recipe.name} on")
-    weights = {row[LABEL]: row.class_weight for row in classes}
-    weight = F.when(F.col(LABEL) == 1, weights.get(1, 1.0)).otherwise(weights.get(0, 1.0))
-    cores = matrix.sparkSession.sparkContext.defaultParallelism // fits_at_once
-    tasks = _task_count(size * (len(features) + recipe.trees_at_once), cores)
-    examples = (
-        matrix.repartition(tasks, RECORD_ID)
-        .sortWithinPartitions(*reversed(features), RECORD_ID)
-        .select(
-            _vector(features).alias("features", metadata={"ml_attr": {"num_attrs": len(features)}}),
-            F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
-            weight.alias("class_weight"),
-        )
-    )
-    ensemble = recipe.estimator().fit(materialize(examples))
-    return Classifier(ensemble.setRawPredictionCol("").setPredictionCol(""), features, size)
+    """Fit one model on every row of a feature matrix."""
+    return TrainingSet.of(matrix, features).fit(recipe, allow_empty)
 
 
 def model_input(name: str) -> Column:
@@ -222,6 +261,10 @@ def _vector(features: tuple[str, ...]) -> Column:
     return array_to_vector(F.array(*map(model_input, features)))
 
 
-def _task_count(cells: int, cores: int) -> int:
-    worthwhile = min(math.ceil(cells / MIN_CELLS_PER_TASK), cores)
-    return max(worthwhile, math.ceil(cells / MAX_CELLS_PER_TASK))
+def _with_prediction(rows: DataFrame, probability: Column) -> DataFrame:
+    prediction = (F.col("probability") > DECISION_THRESHOLD).cast("int")
+    return rows.withColumn("probability", probability).withColumn("prediction", prediction)
+
+
+def _task_count(rows: int) -> int:
+    return math.ceil(max(math.sqrt(rows / MIN_ROWS_PER_TASK), rows / MAX_ROWS_PER_TASK, 1))

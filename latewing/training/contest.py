@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -17,7 +18,7 @@ from latewing.operators.split import TEST, TRAIN, stratified_split
 from latewing.schema import FEATURES, LABEL, RECORD_ID
 from latewing.session import concurrently, materialize, spread
 from latewing.sources import files
-from latewing.training.classifiers import CANDIDATES, Classifier, Recipe, class_balance, fit
+from latewing.training.classifiers import CANDIDATES, Classifier, Recipe, TrainingSet
 from latewing.training.encoder import Encoder
 from latewing.training.model import DelayModel
 from latewing.training.registry import PRODUCTION, Registry, run_results, start_run
@@ -79,14 +80,14 @@ def train_and_promote(
     runs = {f"{job_id}-{place}": recipe for place, recipe in enumerate(candidates, start=1)}
     if pending := sorted(set(runs) - set(registry.runs.batches())):
         holdout = Holdout.of(encoder.feature_matrix(gold))
-        _report_classes(holdout.rows)
+        training = TrainingSet.of(holdout.train)
 
-        def compete(run_id: str) -> None:
+        def compete(run_id: str) -> Row:
             run = start_run(runs[run_id], run_id)
-            classifier = fit(runs[run_id], holdout.train, fits_at_once=len(pending))
-            _test_and_log(run, DelayModel(classifier, encoder), holdout.test, registry)
+            classifier = training.fit(runs[run_id])
+            return _test_and_log(run, DelayModel(classifier, encoder), holdout.test, registry)
 
-        concurrently(registry.spark, compete, pending)
+        _report_classes(training, concurrently(registry.spark, compete, pending)[0])
     for run_id in runs:
         registry.register(run_id)
     registry.promote()
@@ -106,22 +107,24 @@ def train_and_promote(
     )
 
 
-def _report_classes(matrix: DataFrame) -> None:
-    classes = sorted(class_balance(matrix).collect(), key=lambda row: row.size_rank)
-    shares = {row[LABEL]: row.share for row in classes}
-    logger.info("gold has %d rows, by class: %s", sum(row.flights for row in classes), shares)
+def _report_classes(training: TrainingSet, tested: Row) -> None:
+    sizes = Counter(training.class_sizes) + Counter({0: tested.negatives, 1: tested.positives})
+    shares = {label: size / sizes.total() for label, size in sizes.most_common()}
+    logger.info("gold has %d rows, by class: %s", sizes.total(), shares)
 
 
 def _test_and_log(
     run: dict[str, Any], model: DelayModel, test: DataFrame, registry: Registry
-) -> None:
-    results = run_results(model.classifier.train_size, evaluate_on(model.classifier, test))
+) -> Row:
+    tested = evaluate_on(model.classifier, test)
+    results = run_results(model.classifier.train_size, tested)
     model_folder = registry.save_model(model)
     examples = test.orderBy(RECORD_ID).select(*FEATURES).take(EXAMPLE_INPUTS)
     examples_path = registry.database.path(f"{model_folder}/input_example.json")
     files.write_json(registry.spark, examples_path, [row.asDict() for row in examples])
     registry.log_runs([run | results | {"model_folder": model_folder}])
     logger.info("run %s, %s: %s", run["run_id"], run["run_name"], results)
+    return tested
 
 
 def _publish_winner(registry: Registry) -> None:

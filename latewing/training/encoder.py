@@ -13,11 +13,20 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewing.functions.basics import lacks_any
 from latewing.layers.flights import complete_rows
-from latewing.layers.rates import RATE_KINDS, DelayRates, service_counts
+from latewing.layers.rates import RATE_KINDS, ROUTE_RATE, DelayRates, service_counts
 from latewing.operators.lookup import Lookup, table_bytes
 from latewing.operators.ordered import number_rows
-from latewing.schema import CODE_COLUMNS, FEATURES, LABEL, RECORD_ID, TRIP_FEATURES
+from latewing.schema import (
+    CODE_COLUMNS,
+    CODE_FEATURES,
+    FEATURES,
+    LABEL,
+    RECORD_ID,
+    ROUTE,
+    TRIP_FEATURES,
+)
 from latewing.sources import files
 
 # The code of a value that training never saw.
@@ -90,6 +99,18 @@ class Encoder:
             raise ValueError("requests state minutes, but this model learned clock differences")
         return self._look_up(trips)
 
+    def flag_unseen(self, rows: DataFrame) -> DataFrame:
+        """Add ``unseen_route`` and ``unseen_code``: whether encoding would fall back on a default."""
+        routes = self.rates.lookups[ROUTE_RATE].narrow(lambda rates: rates.select(*ROUTE, "flights"))
+        found = routes.attach(rows, ROUTE)
+        for name in CODE_COLUMNS:
+            found = self._codes_of(name).attach(found, [name])
+        return found.select(
+            *rows.columns,
+            F.col("flights").isNull().alias("unseen_route"),
+            lacks_any(found, CODE_FEATURES).alias("unseen_code"),
+        )
+
     def feature_matrix(self, flights: DataFrame) -> DataFrame:
         """The id, the eleven inputs in order and the label of each flight that reaches gold."""
         return self.encode_flights(complete_rows(flights)).select(RECORD_ID, *FEATURES, LABEL)

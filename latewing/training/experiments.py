@@ -15,9 +15,17 @@ from latewing.layers.flights import complete_rows
 from latewing.operators.ordered import running_totals
 from latewing.operators.split import SEED
 from latewing.schema import FEATURES, LABEL, RATE_FEATURES, RECORD_ID
-from latewing.session import JOBS_AT_ONCE, concurrently, local_table, materialize, spread
+from latewing.session import concurrently, local_table, materialize, spread
 from latewing.sources import files
-from latewing.training.classifiers import CANDIDATES, LIGHT_FOREST, Classifier, Forest, Recipe, fit
+from latewing.training.classifiers import (
+    CANDIDATES,
+    LIGHT_FOREST,
+    Classifier,
+    Forest,
+    Recipe,
+    TrainingSet,
+    fit,
+)
 from latewing.training.contest import Holdout, evaluate_groups, evaluate_on
 from latewing.training.encoder import Encoder
 from latewing.training.registry import Registry, run_results, start_run
@@ -32,10 +40,10 @@ def impurity_importances(
     train: DataFrame, folder: str, candidates: Sequence[Recipe] = CANDIDATES
 ) -> DataFrame:
     """Fit each candidate, rank its inputs by importance, and write those as JSON to ``folder``."""
-    spark = train.sparkSession
+    spark, training = train.sparkSession, TrainingSet.of(train)
 
     def importances_of(recipe: Recipe) -> list[dict[str, Any]]:
-        importances = fit(recipe, train, fits_at_once=len(candidates)).importances()
+        importances = training.fit(recipe, allow_empty=True).importances()
         files.write_json(spark, f"{folder}/{recipe.name}.json", importances)
         return [
             {"run_name": recipe.name, "feature": name, "feature_no": place, "importance": share}
@@ -53,9 +61,8 @@ def leak_free_scores(flights: DataFrame, recipe: Recipe = LIGHT_FOREST) -> DataF
     """Score all gold flights with a model whose delay rates know only the training rows."""
     holdout = Holdout.of(complete_rows(flights).select(*Encoder.FLIGHT_COLUMNS))
     encoder = Encoder.fit(holdout.rows).with_rates_of(holdout.train)
-    scored = fit(recipe, encoder.encode_flights(holdout.train)).predict(
-        encoder.encode_flights(holdout.rows)
-    )
+    classifier = fit(recipe, encoder.encode_flights(holdout.train), allow_empty=True)
+    scored = classifier.predict(encoder.encode_flights(holdout.rows))
     return scored.select(RECORD_ID, LABEL, "split", *RATE_FEATURES, "probability")
 
 
@@ -78,7 +85,7 @@ def monthly_backtest(
         first_day = F.lit(month.isoformat()).cast("date")
         past = gold.where(F.col("test_month") < first_day)
         encoder = codes.with_rates_of(past)
-        classifier = fit(recipe, encoder.encode_flights(past), fits_at_once=len(tested))
+        classifier = fit(recipe, encoder.encode_flights(past))
         present = encoder.encode_flights(gold.where(F.col("test_month") == first_day))
         return classifier.predict(present).withColumn("train_size", F.lit(classifier.train_size))
 
@@ -111,7 +118,7 @@ def search_depth(
         train_size = sum(fold_sizes.values()) - test_size
         if not (train_size and test_size):
             return run | {"train_size": train_size, "test_size": test_size}
-        classifier = fit(recipe, rows.where(F.col("fold") != held_out), fits_at_once=JOBS_AT_ONCE)
+        classifier = fit(recipe, rows.where(F.col("fold") != held_out))
         tested = evaluate_on(classifier, rows.where(F.col("fold") == held_out))
         return run | run_results(train_size, tested)
 
@@ -151,10 +158,12 @@ def permutation_losses(classifier: Classifier, test: DataFrame, seed: int = SEED
         .withColumn("feature", F.explode(F.lit([untouched, *FEATURES])))
         .withColumns({name: value_in_variant(name) for name in FEATURES})
     )
+    names = [{"feature": name} for name in (untouched, *FEATURES)]
     area = F.col("roc_auc")
     base = F.max(F.when(F.col("feature") == untouched, area)).over(Window.partitionBy())
     return (
-        evaluate_groups(classifier, variants, "feature")
+        local_table(test.sparkSession, names, "feature string")
+        .join(evaluate_groups(classifier, variants, "feature"), "feature", "left")
         .select(
             "feature",
             base.alias("base_roc_auc"),

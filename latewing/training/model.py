@@ -19,10 +19,12 @@ class DelayModel:
     encoder: Encoder
 
     @classmethod
-    def fit(cls, recipe: Recipe, flights: DataFrame, duration: DurationUnit) -> DelayModel:
+    def fit(
+        cls, recipe: Recipe, flights: DataFrame, duration: DurationUnit, allow_empty: bool = False
+    ) -> DelayModel:
         """Learn the encoder and the classifier from labelled flights, holding none out."""
         encoder = Encoder.fit(flights, duration)
-        return cls(fit(recipe, encoder.feature_matrix(flights)), encoder)
+        return cls(fit(recipe, encoder.feature_matrix(flights), allow_empty=allow_empty), encoder)
 
     def score_flights(self, flights: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to flights known only by their timetable."""

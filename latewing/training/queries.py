@@ -104,7 +104,7 @@ def saved_model_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     flights = _flights(spark, data_dir)
     registry = Registry(Warehouse.fresh(spark))
-    fitted = DelayModel.fit(LIGHT_FOREST, flights, DurationUnit.CLOCK)
+    fitted = DelayModel.fit(LIGHT_FOREST, flights, DurationUnit.CLOCK, allow_empty=True)
     loaded = registry.load(registry.add(LIGHT_FOREST, fitted))
     given = (RECORD_ID, LABEL, *SCHEDULE_COLUMNS, "distance")
     timetable = spread(complete_rows(flights).select(*given), RECORD_ID)
@@ -141,7 +141,8 @@ def shuffled_feature_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     Impurity favours inputs with many values; this measures what the predictions depend on.
     """
     holdout = Holdout.of(feature_matrix(spark, data_dir))
-    forest = classifiers.fit(replace(LIGHT_FOREST, max_depth=Forest.max_depth), holdout.train)
+    recipe = replace(LIGHT_FOREST, max_depth=Forest.max_depth)
+    forest = classifiers.fit(recipe, holdout.train, allow_empty=True)
     return experiments.permutation_losses(forest, holdout.test)
 
 
@@ -177,5 +178,5 @@ def _flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _holdout_scores(recipe: Recipe, matrix: DataFrame) -> DataFrame:
     holdout = Holdout.of(matrix)
-    scored = classifiers.fit(recipe, holdout.train).predict(holdout.rows)
+    scored = classifiers.fit(recipe, holdout.train, allow_empty=True).predict(holdout.rows)
     return scored.select(RECORD_ID, LABEL, "split", "probability", "prediction")

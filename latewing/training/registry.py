@@ -41,9 +41,10 @@ RUN_SCHEMA = """
     metrics struct<accuracy double, f1 double, roc_auc double, precision double, recall double>,
     outcomes struct<tp bigint, fp bigint, fn bigint, tn bigint>, model_folder string
 """
-VERSION_SCHEMA = (
-    "model_name string, model_version bigint, run_id string, stage string, created_at timestamp_ntz"
-)
+VERSION_SCHEMA = """
+    model_name string, model_version bigint, run_id string, stage string, created_at timestamp_ntz,
+    saved_in string
+"""
 
 
 def utc_now() -> datetime:
@@ -111,18 +112,21 @@ def decide_stages(versions: DataFrame, runs: DataFrame) -> DataFrame:
     areas = runs.select("run_id", logged_roc_auc().alias("roc_auc"))
     rated = versions.drop("roc_auc").join(areas, "run_id", "left").fillna({"roc_auc": 0.0})
     winner = F.min_by("model_version", F.struct(-F.col("roc_auc"), "model_version"))
-    stage = (
-        F.when(F.col("model_version") == F.col("winner"), PRODUCTION)
-        .when(F.col("stage") == PRODUCTION, ARCHIVED)
-        .otherwise(F.col("stage"))
-    )
     return (
         rated.join(rated.groupBy("model_name").agg(winner.alias("winner")), "model_name")
-        .withColumns({"previous_stage": F.col("stage"), "stage": stage})
+        .withColumns({"previous_stage": F.col("stage"), "stage": _stage_given_winner(F.col("winner"))})
         .drop("winner")
     )
 
 
+def _stage_given_winner(winner: Column) -> Column:
+    return (
+        F.when(F.col("model_version") == winner, PRODUCTION)
+        .when(F.col("stage") == PRODUCTION, ARCHIVED)
+        .otherwise(F.col("stage"))
+    )
+
+
 class Registry:
     """The runs, versions and saved models of one warehouse, seen from one model name."""
 
@@ -137,14 +141,22 @@ class Registry:
         """Append runs to the log, unless the first of them is there already."""
         self.runs.append(local_table(self.spark, entries, RUN_SCHEMA), entries[0]["run_id"])
 
+    def import_runs(self, runs: DataFrame, batch: str) -> None:
+        """Append runs that were logged elsewhere, unless a batch of that name is there already."""
+        nothing = local_table(self.spark, [], RUN_SCHEMA)
+        self.runs.append(nothing.unionByName(runs, allowMissingColumns=True), batch)
+
     def save_model(self, model: DelayModel) -> str:
         """Save a model beside all earlier ones, and return its ``model_folder`` for the run log."""
         model_folder = f"saved/{uuid.uuid4().hex}"
         model.save(self.database.path(model_folder))
         return model_folder
 
-    def register(self, run_id: str) -> int:
-        """The version of a logged run's model: the next free one, unless it has one already."""
+    def register(self, run_id: str, model_folder: str | None = None) -> int:
+        """The version of a run's model: the next free one, unless it has one already.
+
+        Give the ``model_folder`` of a run that will be logged only once it has been tested.
+        """
         own = F.when(F.col("run_id") == run_id, F.col("model_version"))
         known, last = self.versions().agg(F.min(own), F.max("model_version")).first()
         if known is not None:
@@ -155,6 +167,7 @@ class Registry:
             "run_id": run_id,
             "stage": UNSTAGED,
             "created_at": utc_now(),
+            "saved_in": model_folder,
         }
         added = local_table(self.spark, [entry], VERSION_SCHEMA)
         self._versions.replace(self._all_versions().unionByName(added, allowMissingColumns=True))
@@ -176,11 +189,21 @@ class Registry:
         versions = self._all_versions() if versions is None else versions
         runs = self.runs.read() if runs is None else runs
         staged = self._versions.replace(decide_stages(versions, runs))
-        for row in preview(staged.where(F.col("stage") == PRODUCTION), LOGGED_PROMOTIONS):
+        winners = staged.where(F.col("stage") == PRODUCTION)
+        shown = preview(winners.orderBy("model_name"), LOGGED_PROMOTIONS)
+        for row in shown:
             message = "%s version %d is in Production, with ROC area %.4f"
             logger.info(message, row.model_name, row.model_version, row.roc_auc)
+        total = len(shown) if len(shown) < LOGGED_PROMOTIONS else winners.count()
+        logger.info("%d of %d models named; all are in %s", len(shown), total, self._versions)
         return staged
 
+    def put_in_production(self, version: int) -> None:
+        """Promote a chosen version, and archive the one that it replaces, in a single write."""
+        is_ours = F.col("model_name") == self.model_name
+        stage = F.when(is_ours, _stage_given_winner(F.lit(version))).otherwise(F.col("stage"))
+        self._versions.replace(self._all_versions().withColumn("stage", stage))
+
     def versions(self) -> DataFrame:
         """The versions of this model."""
         return self._all_versions().where(F.col("model_name") == self.model_name)
@@ -193,7 +216,8 @@ class Registry:
     def folder(self, version: int | None = None) -> str:
         """Where a version is saved; by default the one in Production."""
         wanted = F.col("model_version") == version if version else F.col("stage") == PRODUCTION
-        found = self.version_runs().where(wanted).select("model_folder").first()
+        chosen = self.versions().where(wanted).join(self.runs.read(), "run_id", "left")
+        found = chosen.select(F.coalesce("saved_in", "model_folder").alias("model_folder")).first()
         if found is None:
             raise LookupError(f"{self.model_name} has no version {version or 'in Production'}")
         return self.database.path(found.model_folder)
@@ -203,6 +227,7 @@ class Registry:
         return DelayModel.load(self.spark, self.folder(version))
 
     def _all_versions(self) -> DataFrame:
-        if self._versions.exists():
-            return self._versions.read()
-        return local_table(self.spark, [], VERSION_SCHEMA)
+        nothing = local_table(self.spark, [], VERSION_SCHEMA)
+        if not self._versions.exists():
+            return nothing
+        return self._versions.read().unionByName(nothing, allowMissingColumns=True)

@@ -7,7 +7,13 @@ import pytest
 from latewing.session import SHARED_FOLDER_SETTING, build_session
 from latewing.sources.warehouse import Warehouse
 from tests import awkward_data
-from tests.support import AT_SCALE, session_settings
+from tests.support import AIRLINE_MENU, AT_SCALE, session_settings
+
+
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
@@ -28,17 +34,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def tiny_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +59,17 @@ def empty_data(tmp_path_factory):
     return awkward_data.write(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def data_with(tmp_path_factory):
+    """Makes a data folder of the given rows and the airline menu; the other tables are empty."""
+
+    def write(**tables):
+        folder = tmp_path_factory.mktemp("data")
+        return awkward_data.write(folder, {"form_airlines": AIRLINE_MENU, **tables})
+
+    return write
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.fresh(spark)

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -12,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from latewing.operators.lookup import BROADCAST_LIMIT_SETTING
-from latewing.schema import FLIGHT_SCHEMA, REQUEST_SCHEMA
+from latewing.schema import CORRECTION_SCHEMA, FLIGHT_SCHEMA, REQUEST_SCHEMA
 from latewing.session import local_table
 from latewing.training.classifiers import Boosting, Forest
 
@@ -57,6 +58,8 @@ PLAIN_FLIGHT = {
     "reported_at": datetime(2023, 6, 2, 18),
 }
 
+LATE = {"arr_delay": 16.0}
+
 PLAIN_REQUEST = {
     "requested_at": datetime(2024, 1, 5, 12),
     "airline_name": "Aéronette (AE)",
@@ -70,16 +73,40 @@ PLAIN_REQUEST = {
 }
 
 
-def reports_like(spark, *changes):
+def flight_rows(*changes):
     """Flight reports, numbered from 1, that differ from the plain one as given."""
-    rows = [{"record_id": n, **PLAIN_FLIGHT, **change} for n, change in enumerate(changes, 1)]
-    return local_table(spark, rows, FLIGHT_SCHEMA)
+    return [{"record_id": n, **PLAIN_FLIGHT, **change} for n, change in enumerate(changes, 1)]
 
 
-def requests_like(spark, *changes):
+def request_rows(*changes):
     """Trip requests, numbered from 1, that differ from the plain one as given."""
-    rows = [{"request_id": n, **PLAIN_REQUEST, **change} for n, change in enumerate(changes, 1)]
-    return local_table(spark, rows, REQUEST_SCHEMA)
+    return [{"request_id": n, **PLAIN_REQUEST, **change} for n, change in enumerate(changes, 1)]
+
+
+def correction_rows(*entries):
+    """Corrections, each given by its record, its day in July and how it differs from plain."""
+    return [
+        {
+            **PLAIN_FLIGHT,
+            "correction_id": 100 * record_id + day,
+            "record_id": record_id,
+            "issued_at": datetime(2023, 7, day),
+            **changes,
+        }
+        for record_id, day, changes in entries
+    ]
+
+
+def reports_like(spark, *changes):
+    return local_table(spark, flight_rows(*changes), FLIGHT_SCHEMA)
+
+
+def requests_like(spark, *changes):
+    return local_table(spark, request_rows(*changes), REQUEST_SCHEMA)
+
+
+def corrections_like(spark, *entries):
+    return local_table(spark, correction_rows(*entries), CORRECTION_SCHEMA)
 
 
 def airline_menu(spark):
@@ -124,6 +151,19 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(spark, job, *arguments):
+    """Run a job, and return how many rows its stages wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    job(*arguments)
+    context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change settings of the session for a while."""

@@ -104,7 +104,7 @@ def test_text_that_spells_nan_is_a_value(spark):
     assert values(rows, lacks_any(rows, ["code"]), lacks_any(rows, ["delay"])) == [(False, True)]
 
 
-def test_both_splitters_agree_with_the_csv_module_wherever_a_line_is_cut(spark):
+def test_fields_agree_with_the_csv_module_wherever_a_line_is_cut(spark):
     # Made-up lines, deliberately cut off after every character.
     rng = random.Random(1)
     fields = ["", "a", " b ", '""', '"c,d"', '"e ""f"" g"', '""""', '","', "h\\", "é🛫"]
@@ -116,9 +116,12 @@ def test_both_splitters_agree_with_the_csv_module_wherever_a_line_is_cut(spark):
         return F.transform(csv_text.raw_fields(line), csv_text.unquote)
 
     assert evaluate(spark, any_width, ["string"], lines) == expected
-    leading = evaluate(spark, lambda line: csv_text.leading_fields(line, 3), ["string"], lines)
-    for line, texts in expected.items():
-        assert list(leading[line]) == [text or None for text in [*texts, "", ""][:3]], line
+
+    def as_loaded(line):
+        return F.transform(csv_text.raw_fields(line), csv_text.field_text)
+
+    loaded = evaluate(spark, as_loaded, ["string"], lines)
+    assert loaded == {line: [text or None for text in texts] for line, texts in expected.items()}
 
 
 def test_a_very_long_field_is_split_whole(spark):

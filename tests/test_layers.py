@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,11 +14,10 @@ from latewing.layers.flights import clean_flights
 from latewing.layers.gold import build_gold, write_gold
 from latewing.layers.rates import overall_delay_rate
 from latewing.layers.silver import MissingColumnsError, build_silver, normalize_columns
-from latewing.schema import CORRECTION_SCHEMA, OPTIONAL_COLUMNS, REQUIRED_COLUMNS
-from latewing.session import local_table
+from latewing.schema import OPTIONAL_COLUMNS, REQUIRED_COLUMNS
 from latewing.sources.datasets import read_table
-from latewing.sources.tables import BatchTable
-from tests.support import PLAIN_FLIGHT, Stop, assert_same_rows, reports_like, stop_at_call, values
+from latewing.sources.batches import BatchTable
+from tests.support import Stop, assert_same_rows, corrections_like, reports_like, stop_at_call, values
 
 
 class TestSilver:
@@ -88,20 +88,7 @@ class TestGold:
 class TestCorrections:
     @pytest.fixture
     def issue(self, spark):
-        def corrections_of(*entries):
-            rows = [
-                {
-                    **PLAIN_FLIGHT,
-                    "correction_id": 100 * record_id + day,
-                    "record_id": record_id,
-                    "issued_at": datetime(2023, 7, day),
-                    **changes,
-                }
-                for record_id, day, changes in entries
-            ]
-            return local_table(spark, rows, CORRECTION_SCHEMA)
-
-        return corrections_of
+        return partial(corrections_like, spark)
 
     def test_merges_are_counted_and_late_or_repeated_ones_change_nothing(
         self, spark, warehouse, issue
@@ -124,7 +111,7 @@ class TestCorrections:
         corrections.store_route_counts(reports, warehouse)
         to_ccc, to_ddd = issue((1, 1, {"dest": "CCC"})), issue((1, 2, {"dest": "DDD"}))
         for instalment in (to_ccc, to_ddd, to_ddd, to_ccc):
-            counts = corrections.correct_route_counts(reports, instalment, warehouse)
+            counts = corrections.correct_route_counts(instalment, warehouse)
         assert values(counts) == [
             ("AAA", "BBB", 2, 1, 0.5, 1, 0, 0.0),
             ("AAA", "DDD", 0, 0, None, 1, 0, 0.0),

@@ -108,4 +108,4 @@ class TestCommandLine:
     def test_a_stream_catches_up_and_ends(self, spark, tmp_path):
         reports_like(spark, {}, {"cancelled": 1}).write.parquet(str(tmp_path / "reports"))
         cli.main(["stream", "silver", str(tmp_path / "reports"), "--warehouse", str(tmp_path)])
-        assert spark.read.parquet(str(tmp_path / "latewing_silver/labelled_flights")).count() == 1
+        assert spark.table("latewing_silver.labelled_flights").count() == 1

@@ -1,20 +1,23 @@
 """Stored tables under failures and repeats, and landed CSV files."""
 
 import gzip
+import itertools
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from latewing.layers.bronze import bronze_table, incomplete_files_table, ingest_bronze
 from latewing.session import local_table, shared_folder
 from latewing.sources import files
+from latewing.sources.batches import FOLD_EVERY
 from latewing.sources.landing import LandedFiles
 from latewing.sources.line_archive import LineArchive
-from latewing.sources.tables import FOLD_EVERY
+from latewing.sources.tables import Buckets
 from latewing.sources.warehouse import Warehouse, row_counts
-from tests.support import session_settings, values
+from tests.support import Stop, session_settings, stop_at_call, values
 
 
 def failing_rows(spark):
@@ -23,7 +26,27 @@ def failing_rows(spark):
     return spark.range(0, 100, numPartitions=4).select(boom.alias("id"))
 
 
+def stop_after_each_statement(write, check):
+    """Run ``write`` until it gets through, stopping it one SQL statement later each time."""
+    for number in itertools.count(1):
+        try:
+            with stop_at_call(SparkSession, "sql", number, after=True):
+                return write()
+        except Stop:
+            check()
+
+
 class TestTable:
+    @pytest.mark.parametrize("buckets", [None, Buckets("id", 2)])
+    def test_the_name_shows_old_or_new_rows_wherever_a_write_stops(self, spark, warehouse, buckets):
+        table, seen = warehouse.gold.table("numbers"), set()
+        table.replace(spark.range(1))
+        stop_after_each_statement(
+            lambda: table.replace(spark.range(1).withColumn("new", F.lit(5)), buckets=buckets),
+            lambda: seen.add(tuple(values(spark.table(str(table))))),
+        )
+        assert seen == {((0,),), ((0, 5),)}
+
     def test_replacing_changes_rows_and_schema_also_in_the_catalog(self, spark, warehouse):
         table = warehouse.gold.table("numbers")
         assert not table.exists() and not spark.catalog.databaseExists(warehouse.gold.name)
@@ -71,10 +94,46 @@ class TestBatchTables:
         assert not table.append(spark.range(50), 9)
         with pytest.raises(Exception, match="made-up failure"):
             table.append(failing_rows(spark), 10)
-        assert table.read().count() == 2
-        assert table.append(spark.range(3), 10)
-        assert table.read().count() == 5
-        assert table.read(table.batches()[-1:]).count() == 3
+        with stop_at_call(files, "move"), pytest.raises(Stop):
+            table.append(spark.range(70), 10)
+        assert table.read().count() == spark.table(str(table)).count() == 2
+        with stop_at_call(files, "move", after=True), pytest.raises(Stop):
+            table.append(spark.range(3), 10)
+        assert not table.append(spark.range(3), 10)
+        assert table.read().count() == spark.table(str(table)).count() == 5
+        assert table.read([10]).count() == 3
+
+    def test_a_long_stream_folds_its_batches_and_a_read_lists_none(self, spark, warehouse):
+        table = warehouse.silver.batch_table("numbers", "id bigint")
+        for batch in range(FOLD_EVERY - 4, FOLD_EVERY + 1):
+            table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+        with stop_at_call(files, "find"):
+            rows = table.read()
+        assert (rows.count(), len(rows.inputFiles())) == (5, 2)
+
+    def test_compaction_leaves_large_files_and_finished_partitions_alone(self, spark, warehouse):
+        table = warehouse.silver.batch_table("numbers", "id bigint, part int", "part")
+
+        def noise(count, tasks, part):
+            rows = spark.range(count, numPartitions=tasks)
+            return rows.select(F.xxhash64("id").alias("id"), F.lit(part).alias("part"))
+
+        table.append(noise(20_000, 1, 1).union(noise(5, 1, None)), "large")
+        untouched = set(table.read().inputFiles())
+        table.append(noise(9, 9, 1).union(noise(30_000, 20, 2)), "small")
+        before, rows = table.read(), values(table.read())
+        with stop_at_call(files, "move"), pytest.raises(Stop):
+            table.compact(20_000, 80_000)
+        assert sorted(table.read().inputFiles()) == sorted(before.inputFiles())
+
+        assert table.compact(20_000, 80_000) == ["1", "2"]
+        assert table.compact(20_000, 80_000) == []
+        assert untouched < set(table.read().inputFiles())
+        for folders in table.file_sizes().values():
+            sizes = sum(folders.values(), [])
+            assert len(sizes) == 1 or sum(sizes) >= 20_000 * len(sizes)
+        assert not table.append(noise(1, 1, 1), "small")
+        assert values(before) == values(spark.table(str(table))) == rows
 
     def test_a_batch_name_cannot_leave_the_table(self, spark, warehouse):
         with pytest.raises(ValueError, match="cannot name a batch"):
@@ -83,6 +142,7 @@ class TestBatchTables:
     def test_upserts_survive_repeats_and_folding(self, spark, warehouse):
         schema = "key int, value int"
         table = warehouse.gold.upsert_table("pairs", schema, ["key"])
+        table.publish()
         expected = {}
         for batch, keys in enumerate([[1, 2, 9], [2], [], [3], [1], [4]], start=FOLD_EVERY - 4):
             rows = local_table(spark, [{"key": key, "value": batch} for key in keys], schema)
@@ -90,7 +150,8 @@ class TestBatchTables:
             table.upsert(rows, batch)
             expected |= dict.fromkeys(keys, batch)
             assert values(table.read()) == sorted(expected.items())
-        assert len({path.split("/")[-3] for path in table.read().inputFiles()}) == 2
+            assert values(spark.table(str(table))) == sorted(expected.items())
+        assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
 
 
 class TestLandedFiles:
@@ -136,6 +197,48 @@ class TestLandedFiles:
         june = incomplete_files_table(warehouse).read().where("file_id = 7").first()
         assert "diverted" in june.missing_required and "cancelled" not in june.missing_required
         assert "file 7 lacks day_of_week, crs_dep_time" in caplog.text
+        assert f"2 of 2 incomplete releases named; all are in {warehouse.bronze.name}" in caplog.text
+
+    def test_no_line_or_character_is_lost(self, spark, warehouse, tmp_path):
+        # Made-up lines, deliberately extreme.
+        lines = [
+            "Origin,Airline,Month,Distance",
+            "a\uffffb,ZZ,6,1",
+            f"\0,ZZ,7.{'0' * 400},{'9' * 400}",
+            "wide,ZZ,8,1" + "," * 25_000,
+            '"wide, quoted",ZZ,9,1' + ",x" * 25_000,
+            "\t",
+        ]
+        (tmp_path / "odd.csv").write_text(" \n" * 3000 + "\n".join(lines), encoding="utf-8")
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2500"}):
+            report = ingest_bronze(str(tmp_path), warehouse)
+        assert "month:double" in report.schema and "distance:string" in report.schema
+        stored = bronze_table(warehouse).read().orderBy("record_id")
+        assert [tuple(row) for row in stored.select("origin", "airline", "month").collect()] == [
+            ("a\uffffb", "ZZ", 6),
+            ("\0", "ZZ", 7),
+            ("wide", "ZZ", 8),
+            ("wide, quoted", "ZZ", 9),
+            ("\t", None, None),
+        ]
+
+    def test_ids_depend_neither_on_the_splits_nor_on_other_releases(self, spark, tmp_path):
+        def ids(split_bytes):
+            with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+                return set(values(LandedFiles.open(spark, str(tmp_path)).read({"n": "number"})))
+
+        (tmp_path / "m.csv").write_text("\n".join(["Number", *map(str, range(900)), "7", "7"]))
+        first = ids("1m")
+        assert len({record_id for record_id, *_ in first}) == 902 and ids("300") == first
+        (tmp_path / "a.csv").write_text("Number\n1")
+        assert first < ids("700")
+
+    def test_files_that_are_split_anew_after_opening_stop_the_load(self, spark, tmp_path):
+        (tmp_path / "m.csv").write_text("\n".join(["Number", *map(str, range(900))]))
+        numbers = LandedFiles.open(spark, str(tmp_path)).read({"n": "number"})
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+            with pytest.raises(Exception, match="no longer split"):
+                numbers.collect()
 
     def test_a_file_read_by_many_tasks_loses_only_its_header(self, spark, tmp_path):
         lines = ["Number", *map(str, range(3000)), "Number"]
@@ -154,7 +257,8 @@ class TestLandedFiles:
         LineArchive.open(lines).land(str(tmp_path / "landing"), lines_per_part=25)
         landed = LandedFiles.open(spark, str(tmp_path / "landing"))
         assert landed.headers.table.count() == 4
-        assert values(landed.read({"n": "number"})) == sorted((5, str(n)) for n in range(1, 101))
+        numbers = values(landed.read({"n": "number"}), "file_id", "n")
+        assert numbers == sorted((5, str(n)) for n in range(1, 101))
 
 
 def test_a_fingerprint_changes_with_the_files(spark, tmp_path):

@@ -1,6 +1,8 @@
 """Every stream ends with the same table whether or not it was stopped on the way."""
 
 import os
+from datetime import datetime
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,11 +14,14 @@ from latewing.serving.sql import REQUEST_VALIDATION
 from latewing.session import local_table
 from latewing.sources.datasets import land_releases, read_table
 from latewing.sources.replay import replay, watch_folder
-from latewing.sources.tables import BatchTable
-from latewing.streaming import layers, queries, rates, serving, sql
+from latewing.sources.batches import BatchTable
+from latewing.streaming import layers, live_scoring, queries, rates, serving, sql
+from latewing.streaming.job import first_arrivals
+from latewing.training.classifiers import Forest
 from latewing.training.encoder import DurationUnit
 from latewing.training.model import DelayModel
 from tests.support import (
+    LATE,
     PLAIN_REQUEST,
     QUICK_FOREST,
     airline_menu,
@@ -89,6 +94,68 @@ class TestAfterStops:
             score_requests(read_table(spark, awkward, "trip_requests"), *scoring),
         )
 
+    def test_live_rates_are_those_at_each_request(self, spark, stream, awkward, warehouse):
+        flights = clean_flights(read_table(spark, awkward, "raw_flights"))
+        model = DelayModel.fit(QUICK_FOREST, flights, DurationUnit.MINUTES)
+        logs = stream("raw_flights", FLIGHT_SCHEMA), stream("trip_requests", REQUEST_SCHEMA)
+        job = (live_scoring.score_with_live_rates, *logs, airline_menu(spark), model, warehouse)
+        assert_ends_as(catch_up_with_stops(*job), awkward, sql.RATES_AT_REQUEST)
+
+
+def test_a_request_s_rate_and_chance_move_as_reports_stream_in(spark, warehouse, tmp_path):
+    reported, asked = tmp_path / "reports", tmp_path / "requests"
+    history = reports_like(spark, *[{}, LATE | {"dest": "CCC"}] * 10)
+    model = DelayModel.fit(Forest(trees=20, max_depth=2), clean_flights(history), DurationUnit.MINUTES)
+    history.write.parquet(str(reported))
+    requests_like(spark, {"airline_name": "Zephyrine Air (ZZ)"}).write.parquet(str(asked))
+    job = live_scoring.score_with_live_rates(
+        watch_folder(spark, str(reported), FLIGHT_SCHEMA),
+        watch_folder(spark, str(asked), REQUEST_SCHEMA),
+        *(airline_menu(spark), model, warehouse),
+    )
+    ((*rates_before, frozen, before),) = values(job.catch_up())
+    moment = PLAIN_REQUEST["requested_at"]
+    in_time, too_late = ({"reported_at": moment.replace(microsecond=n)} | LATE for n in (0, 1))
+    reports_like(spark, *[in_time] * 30, too_late).write.parquet(str(reported), "append")
+    ((*rates_after, still_frozen, after),) = values(job.catch_up())
+    assert (rates_before, rates_after) == ([1, 10, 0, 20, 0.5], [1, 40, 0.75, 50, 0.8])
+    assert frozen == still_frozen == before < after
+
+
+def test_a_late_row_opens_only_its_own_days_of_the_log(spark, warehouse, tmp_path):
+    asked, answered = tmp_path / "requests", tmp_path / "replies"
+    answered.mkdir()
+    moments = [{"requested_at": datetime(2024, 1, day, 23, 59, 30)} for day in range(1, 10)]
+    requests_like(spark, *moments).write.parquet(str(asked))
+    job = serving.track_replies(
+        watch_folder(spark, str(asked), REQUEST_SCHEMA),
+        watch_folder(spark, str(answered), REPLY_SCHEMA),
+        warehouse,
+    )
+    job.catch_up()
+
+    def days_opened_for(*times):
+        replies = [{"reply_id": at.hour, "request_id": 2, "replied_at": at} for at in times]
+        local_table(spark, replies, REPLY_SCHEMA).write.parquet(str(answered), "append")
+        with mock.patch.object(BatchTable, "read", autospec=True, side_effect=BatchTable.read) as read:
+            matches = job.catch_up()
+        assert values(matches.where("NOT timed_out"), "request_id", "wait_ms") == [(2, 40_000)]
+        return {day for call in read.call_args_list for day in call.kwargs.get("partitions", ())}
+
+    late, current = datetime(2024, 1, 3, 0, 0, 10), datetime(2024, 1, 9, 12)
+    assert days_opened_for(late, current) == {"2024-01-02", "2024-01-03", "2024-01-09"}
+    assert days_opened_for(datetime(2024, 1, 2, 11)) == {"2024-01-02"}
+
+
+def test_dropping_copies_keeps_nothing_but_keys_in_state(spark, stream, tmp_path):
+    firsts = first_arrivals(stream("flight_corrections", CORRECTION_SCHEMA), "correction_id")
+    writer = firsts.writeStream.format("noop").trigger(availableNow=True)
+    writer.start(checkpointLocation=str(tmp_path)).awaitTermination()
+    for operator in (0, 1):
+        state = spark.read.load(str(tmp_path), "statestore", operatorId=operator)
+        assert "correction_id" in state.schema.simpleString()
+        assert "remarks" not in state.schema.simpleString()
+
 
 def test_a_match_improves_as_earlier_replies_turn_up(spark, warehouse, tmp_path):
     asked, answered = tmp_path / "requests", tmp_path / "replies"

@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 from latewing.layers.flights import clean_flights, complete_rows
 from latewing.layers.sql import FLIGHTS
 from latewing.schema import FEATURES
+from latewing.session import concurrently
 from latewing.sources import files
 from latewing.sources.datasets import read_table
 from latewing.training import contest, experiments, queries
-from latewing.training.classifiers import CANDIDATES, Boosting, Forest, NoTrainingRowsError, fit
+from latewing.training.classifiers import (
+    CANDIDATES,
+    Boosting,
+    Forest,
+    NoTrainingRowsError,
+    TrainingSet,
+    fit,
+)
 from latewing.training.encoder import DurationUnit, Encoder
 from latewing.training.model import DelayModel
 from latewing.training.registry import Registry
@@ -21,6 +29,7 @@ from tests.support import (
     QUICK_CANDIDATES,
     QUICK_FOREST,
     Stop,
+    flight_rows,
     pairwise_auc,
     reports_like,
     run_sql,
@@ -83,13 +92,31 @@ class TestClassifiers:
             DelayModel.fit(QUICK_FOREST, clean_flights(reports_like(spark)), DurationUnit.CLOCK)
 
 
+@pytest.mark.parametrize("count", [0, 1])
+def test_reports_keep_their_rows_when_there_is_nothing_to_learn_from(spark, data_with, count):
+    data_dir = data_with(raw_flights=flight_rows(*[{}] * count))
+    scored = [(1, 0, "test", 0.5, 0)] * count
+    expected = {
+        queries.forest_scores: scored,
+        queries.boosting_scores: scored,
+        queries.leak_free_scores: [(1, 0, "test", 0.2, 0.18, 0.5)] * count,
+        queries.saved_model_rescore: [(1, 0, 0, 0)] * count,
+        queries.shuffled_feature_loss: sorted((name, None, None, None) for name in FEATURES),
+        queries.feature_importances: sorted(
+            (recipe.name, name, n, 0, n + 1) for recipe in CANDIDATES for n, name in enumerate(FEATURES)
+        ),
+    }
+    results = concurrently(spark, lambda query: values(query(spark, data_dir)), list(expected))
+    assert results == list(expected.values())
+
+
 class TestRegistry:
     def test_the_training_job_resumes_and_stores_all_that_serving_needs(self, flights, warehouse):
         registry, spark = Registry(warehouse), warehouse.spark
         job = (complete_rows(flights), Encoder.fit(flights), registry, QUICK_CANDIDATES, "job")
         with stop_at_call(Registry, "register", after=True), pytest.raises(Stop):
             contest.train_and_promote(*job)
-        with stop_at_call(contest, "fit"):
+        with stop_at_call(TrainingSet, "fit"):
             runs = contest.train_and_promote(*job).orderBy("model_version").collect()
 
         assert [run.run_name for run in runs] == ["RandomForest", "GradientBoosting"]
