@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, remove duplicates and repeats, mix, and encode.
 
 Each stage takes the documents that the one before it kept, and is stored as Parquet for the next.
-All but the last return the columns they were given. Null and empty texts fail the first stage, and a
-repeated row is left only once after the second; other nulls pass. No documents give no rows.
+All but the last return the columns they were given. Null and empty texts fail the first stage, and
+a repeated row is left only once after the second; other nulls pass. No documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

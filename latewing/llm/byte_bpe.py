@@ -32,7 +32,9 @@ class ByteBpe:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.size = self._tokenizer.get_vocab_size()
-        self._token_bytes = np.array([len(self._tokenizer.id_to_token(n)) for n in range(self.size)])
+        self._token_bytes = np.array(
+            [len(self._tokenizer.id_to_token(n)) for n in range(self.size)]
+        )
         self._parts = PartEncoder(self._encode_parts)
 
     def encode(self, texts: pa.Array) -> Sequences:

@@ -1,4 +1,4 @@
-"""Compact windows: the min-hashes of all subsequences of a text, in little space (Peng et al., 2023).
+"""Compact windows: the min-hashes of all subsequences of a text (Peng et al., 2023).
 
 In the Cartesian tree of a text's hashes, a node at ``centre`` whose subtree spans ``first`` to
 ``last`` is the minimum of every subsequence that holds the centre and stays within that span. Only
@@ -85,6 +85,7 @@ def _nearest_smaller(keys: np.ndarray) -> np.ndarray:
     """For each key the index of the nearest smaller one before it, or -1, by pointer jumping."""
     nearest = np.arange(len(keys)) - 1
     seeking = np.arange(len(keys))
-    while len(seeking := seeking[(nearest[seeking] >= 0) & (keys[nearest[seeking]] > keys[seeking])]):
+    while len(seeking):
+        seeking = seeking[(nearest[seeking] >= 0) & (keys[nearest[seeking]] > keys[seeking])]
         nearest[seeking] = nearest[nearest[seeking]]
     return nearest

@@ -27,8 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         by_node = _stars(links.toDF("node", "component")).repartition("node")
         stars = store(_stars(by_node))
         claims = stars.select(F.explode(F.array("node", "component")).alias("node"), "component")
-        disputes = claims.groupBy("node").agg((F.min("component") < F.max("component")).alias("any"))
-        if disputes.where("any").isEmpty():
+        disputed = (F.min("component") < F.max("component")).alias("disputed")
+        if claims.groupBy("node").agg(disputed).where("disputed").isEmpty():
             return stars
         parents = store(stars.groupBy("node").agg(F.min("component")).toDF("component", "parent"))
         links = stars.join(parents, "component", "left").select(

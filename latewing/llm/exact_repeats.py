@@ -6,8 +6,8 @@ neighbouring windows with one anchor form a segment. Equal windows have equal an
 are dealt out by anchor, and each shard's own Burrows-Wheeler transform decides its windows.
 
 Texts count as UTF-8 bytes, null as empty. Matches never cross documents, but may lie in one and may
-overlap. Every occurrence is found, the first too, so repeated rows lose all if they are long enough.
-Ids play no part. No documents give no spans.
+overlap. Every occurrence is found, the first too, so repeated rows lose all if they are long
+enough. Ids play no part. No documents give no spans.
 """
 
 from collections.abc import Iterator
@@ -65,10 +65,14 @@ def _repeats(pieces: DataFrame, length: int, anchor_bytes: int, crowded_bytes: i
 
     loads = segments.groupBy("anchor").agg(F.sum("size").alias("load"))
     divisible = F.lit(anchor_bytes < length)
-    crowded = store_lookup(loads.where(divisible & (F.col("load") > crowded_bytes)).select("anchor"))
+    crowded = store_lookup(
+        loads.where(divisible & (F.col("load") > crowded_bytes)).select("anchor")
+    )
     shards = spread(crowded.attach(segments, ["anchor"], "left_anti"), "anchor")
     spans = f"key {_SEGMENT}, start int, stop int"
-    found = store(map_batches(shards.sortWithinPartitions("anchor"), partial(_search, length), spans))
+    found = store(
+        map_batches(shards.sortWithinPartitions("anchor"), partial(_search, length), spans)
+    )
     if not crowded.table.isEmpty():
         # With whole windows as anchors, no anchor has more than one distinct segment.
         rest = crowded.attach(segments, ["anchor"], "left_semi").select(*pieces.columns)
@@ -88,7 +92,9 @@ def _distinct_segments(pieces: DataFrame, places: DataFrame) -> DataFrame:
         places.groupBy("anchor", "digest", "size")
         .agg(F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("at"))
         .groupBy(F.col("at.key").alias("key"))
-        .agg(F.collect_list(F.struct("anchor", "digest", "copies", "at.start", "size")).alias("cuts"))
+        .agg(
+            F.collect_list(F.struct("anchor", "digest", "copies", "at.start", "size")).alias("cuts")
+        )
     )
     holders = pieces.select("key", "text").join(wanted, "key").dropDuplicates(["key"])
     segments = f"key {_SEGMENT}, anchor bigint, copies bigint, size int, text binary"
@@ -143,7 +149,9 @@ def _extract(batch: pa.RecordBatch) -> Columns:
     cuts, offsets = arrays.from_lists(batch["cuts"])
     anchor, digest, copies, start, size = cuts.flatten()
     texts = arrays.as_bytes(batch["text"])
-    places = zip(arrays.owners(offsets).tolist(), start.to_numpy().tolist(), size.to_numpy().tolist())
+    places = zip(
+        arrays.owners(offsets).tolist(), start.to_numpy().tolist(), size.to_numpy().tolist()
+    )
     key = pa.StructArray.from_arrays([anchor, digest], ["anchor", "digest"])
     return key, anchor, copies, size, [texts[row][at : at + count] for row, at, count in places]
 

@@ -24,7 +24,9 @@ class Adam:
         for name, gradient in gradients.items():
             self.update(name, gradient, rate, slice(None))
 
-    def update(self, name: str, gradient: np.ndarray, rate: float, rows: np.ndarray | slice) -> None:
+    def update(
+        self, name: str, gradient: np.ndarray, rate: float, rows: np.ndarray | slice
+    ) -> None:
         """As part of the current step, move some rows of one parameter."""
         values, means, squares = self._parameters[name], self._means[name], self._squares[name]
         mean = means[rows] = 0.9 * means[rows] + 0.1 * gradient

@@ -31,6 +31,7 @@ SIMILARITY_PERCENT = 80
 
 # Two sums of hashes, which together identify a set of shingles.
 _SET = ["digest", "check"]
+_SUMMARY = f"key {ROW_KEY_TYPE}, n_shingles bigint, digest bigint, check bigint, part array<bigint>"
 
 
 def duplicate_classes(
@@ -65,8 +66,7 @@ def _classes(docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     if not 0 < percent <= 100 or shingle_words < 1:
         raise ValueError("percent must lie from 1 to 100, and shingles need a word")
     texts = docs.select(row_key(), text_bytes())
-    summary = f"key {ROW_KEY_TYPE}, n_shingles bigint, digest bigint, check bigint, part array<bigint>"
-    rows = store(map_texts(texts, partial(_summarize, shingle_words, percent), summary))
+    rows = store(map_texts(texts, partial(_summarize, shingle_words, percent), _SUMMARY))
     distinct = store(
         rows.where("n_shingles > 0")
         .groupBy(*_SET, "n_shingles")
@@ -104,7 +104,8 @@ def _contenders(rows: DataFrame, distinct: DataFrame, percent: int) -> DataFrame
     )
     is_ambiguous = F.count("*").over(Window.partitionBy("digest")) > 1
     has_room = F.zeroifnull("count") < prefix_length(F.col("n_shingles"), percent)
-    return distinct.join(private, "digest", "left").withColumn("may", is_ambiguous | has_room).where("may")
+    counted = distinct.join(private, "digest", "left")
+    return counted.withColumn("contends", is_ambiguous | has_room).where("contends")
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> arrays.Sequences:

@@ -1,13 +1,14 @@
 """Find passages that repeat an earlier one, exactly or nearly, so that only the first need stay.
 
 Every passage's min-hashes are held in compact windows. A passage is a candidate if enough of its
-min-hashes were seen earlier, and it is then verified, by exact Jaccard similarity, against the place
-where each was first seen. So a passage that a million documents share is compared once per holder.
-Where all those places turn out to hold mere fragments, the passages are still matched exactly.
-
-Earlier means by id, null first, and then by place in the text; rows with one id are ordered by a hash
-of their text, and equal rows are treated as one. Null, empty and short texts hold no passage, and no
-documents give no spans. A to Z are lower-cased.
+min-hashes were seen earlier, and it is then verified, by exact Jaccard similarity, against the
+place where each was first seen. So a passage that a million documents share is compared once per
+holder. Where all those places turn out to hold mere fragments, the passages are still matched
+exactly.
+
+Earlier means by id, null first, and then by place in the text; rows with one id are ordered by a
+hash of their text, and equal rows are treated as one. Null, empty and short texts hold no passage,
+and no documents give no spans. A to Z are lower-cased.
 """
 
 from collections.abc import Iterator
@@ -46,8 +47,8 @@ _SOURCE = f"source {ROW_KEY_TYPE}"
 class PassageSearch:
     """Seeks runs of ``words`` words whose shingles have ``percent`` similarity to an earlier run.
 
-    With 4 ``votes`` out of 8 ``hashes``, a run of similarity 0.8 is a candidate 99 times in 100, and
-    an exact repeat always.
+    With 4 ``votes`` out of 8 ``hashes``, a run of similarity 0.8 is a candidate 99 times in 100,
+    and an exact repeat always.
     """
 
     words: int = 50
@@ -58,7 +59,9 @@ class PassageSearch:
 
     def __post_init__(self) -> None:
         if not (1 <= self.shingle_words < self.words and 1 <= self.votes <= self.hashes):
-            raise ValueError(f"{self} needs passages longer than shingles, and hashes for its votes")
+            raise ValueError(
+                f"{self} needs passages longer than shingles, and hashes for its votes"
+            )
 
     @property
     def width(self) -> int:
@@ -77,9 +80,12 @@ class PassageSearch:
         judged = store(map_batches(texts.join(by_text, "key"), self._verify, outcome))
 
         unmatched = judged.where(F.col("source").isNull()).drop("source")
-        matched = _with_first_holder(unmatched, "exact", "start").withColumn("source", F.col("holder.key"))
+        matched = _with_first_holder(unmatched, "exact", "start")
+        matched = matched.withColumn("source", F.col("holder.key"))
         found = judged.where(F.col("source").isNotNull()).unionByName(matched.drop("holder"))
-        return store(found.select("key", "start", "stop", F.col("source.doc_id").alias("source_id")))
+        return store(
+            found.select("key", "start", "stop", F.col("source.doc_id").alias("source_id"))
+        )
 
     def _candidates(self, texts: DataFrame) -> DataFrame:
         """Ranges of passage starts, with the ``source`` and the ``shift`` to the places there."""
@@ -87,10 +93,11 @@ class PassageSearch:
         windows = store(map_batches(texts, self._windows, schema))
         shared = with_shared_hash(windows, "min_hash", F.lit(1))
         seen_before = _with_first_holder(shared, "min_hash", "centre", "first", "last")
-        by_text = seen_before.groupBy("key").agg(
-            F.collect_set(F.struct("first", "centre", "last", "holder", "min_hash")).alias("windows")
+        window = F.struct("first", "centre", "last", "holder", "min_hash")
+        by_text = seen_before.groupBy("key").agg(F.collect_set(window).alias("windows"))
+        ranges = map_batches(
+            by_text, self._align, f"{_KEY}, {_SOURCE}, shift int, first int, last int"
         )
-        ranges = map_batches(by_text, self._align, f"{_KEY}, {_SOURCE}, shift int, first int, last int")
         return ranges.groupBy("key", "source", "shift").agg(
             F.min("first").alias("first"), F.max("last").alias("last")
         )
@@ -100,7 +107,9 @@ class PassageSearch:
         sources = store_lookup(aligned.select(F.col("source").alias("key")).distinct())
         held = sources.attach_by_id(texts, ["key"], "left_semi").distinct()
         blocks = map_texts(held, self._blocks, f"{_SOURCE}, block bigint, shingles binary")
-        block = F.expr(f"explode(sequence((first + shift) DIV {_BLOCK}, (last + shift) DIV {_BLOCK}))")
+        block = F.expr(
+            f"explode(sequence((first + shift) DIV {_BLOCK}, (last + shift) DIV {_BLOCK}))"
+        )
         base = (F.col("block") * _BLOCK - F.col("shift")).cast("int")
         first, last = F.greatest("first", base), F.least("last", base + _BLOCK - 1)
         needed = F.substring("shingles", (first - base) * 8 + 1, (last - first + self.width) * 8)
@@ -126,7 +135,9 @@ class PassageSearch:
             for part in slices(batch, batch["windows"].value_lengths().to_numpy() * 64):
                 yield from self._align_texts(part["key"], *arrays.from_lists(part["windows"]))
 
-    def _align_texts(self, keys: pa.Array, found: pa.Array, offsets: np.ndarray) -> Iterator[Columns]:
+    def _align_texts(
+        self, keys: pa.Array, found: pa.Array, offsets: np.ndarray
+    ) -> Iterator[Columns]:
         """First the windows that have the votes; then, without a source, where all hashes agree."""
         holders, rows = found.field("holder"), arrays.owners(offsets)
         ours, theirs = (
@@ -191,7 +202,9 @@ class PassageSearch:
             theirs = np.frombuffer(source, np.uint64)
             similar = self._similar(shingles[first : first + len(theirs)], theirs)
             verified[first:stop] |= similar
-            matches += [(number, first + a, first + b - 1) for a, b in zip(*arrays.true_runs(similar))]
+            matches += [
+                (number, first + a, first + b - 1) for a, b in zip(*arrays.true_runs(similar))
+            ]
         numbers, firsts, lasts = np.array(matches, np.int64).reshape(-1, 3).T
         yield *spans(firsts, lasts), candidates.field("source").take(numbers), [None] * len(numbers)
 

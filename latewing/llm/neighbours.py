@@ -113,7 +113,9 @@ class NeighbourIndex:
             probes = np.sort(needed)[math.ceil(recall * len(needed)) - 1]
             if probes <= most:
                 break
-        log.info("%d probes per table: recall %.3f on the sample", probes, np.mean(needed <= probes))
+        log.info(
+            "%d probes per table: recall %.3f on the sample", probes, np.mean(needed <= probes)
+        )
         return int(probes)
 
     def _candidates(self, queries: DataFrame, probes: int, k: int) -> DataFrame:
@@ -132,7 +134,9 @@ class NeighbourIndex:
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding")
     finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
-    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+    return rows.where(
+        F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
+    )
 
 
 def _in_buckets(vectors: DataFrame, hashing: CrossPolytopeHash, probes: int) -> DataFrame:

@@ -27,7 +27,7 @@ Risk = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def separation_risk(positive: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Logistic loss with all unlabelled examples as negatives: it ranks well, and needs no prior."""
+    """Logistic loss with all unlabelled examples as negatives: it ranks without a prior."""
     return -sigmoid(-positive) / len(positive), sigmoid(unlabelled) / len(unlabelled)
 
 

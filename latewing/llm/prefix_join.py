@@ -48,9 +48,8 @@ def similar_components(sets: DataFrame, percent: int) -> DataFrame:
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """Each set's group. Elements of one set alone come first in the order, and are only counted."""
-    elements = sets.select(
-        "node", F.size("elements").cast("bigint").alias("size"), F.explode("elements").alias("element")
-    )
+    size = F.size("elements").cast("bigint").alias("size")
+    elements = sets.select("node", size, F.explode("elements").alias("element"))
     frequencies = store(elements.groupBy("element").count().where("count > 1"))
     rare_first = F.sort_array(F.collect_list(F.struct("count", "element")))["element"]
     length = prefix_length(F.col("size"), percent) - (F.col("size") - F.size("shared"))

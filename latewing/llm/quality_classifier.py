@@ -88,7 +88,9 @@ class QualityModel:
 
     def score(self, described: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``: the chance, from 0 to 1, that the document is good."""
-        return map_texts(described, partial(_score, self), "doc_id bigint, score double", "features")
+        return map_texts(
+            described, partial(_score, self), "doc_id bigint, score double", "features"
+        )
 
 
 def text_features(texts: pa.Array) -> np.ndarray:

@@ -11,7 +11,6 @@ from itertools import combinations_with_replacement
 from statistics import NormalDist
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +24,9 @@ TOLERANCE = 0.01
 REWEIGHTING_QUANTILE = 0.975
 
 _SHELLS_PER_E_FOLD = 32
-_ESTIMATE = "group string, center array<double>, whitener array<double>, log_det double, gain double"
+_ESTIMATE = (
+    "group string, center array<double>, whitener array<double>, log_det double, gain double"
+)
 
 # Given each shell's rows and mean distance, and the dimension: how much of each shell to take, and
 # the share of normal data that such a choice holds.

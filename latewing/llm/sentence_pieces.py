@@ -90,7 +90,9 @@ class PieceModel:
         texts = arrays.pack(data, piece_offsets[offsets])
         if not self._adds_space:
             return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        return pc.if_else(
+            pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts
+        )
 
 
 @lru_cache(maxsize=1)

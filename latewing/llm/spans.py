@@ -34,7 +34,9 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``docs`` with the spans taken out of ``text``. A document that loses all its text goes."""
     cut = cut_spans(docs, spans, whole_characters=True).where("n_removed < greatest(n_bytes, 1)")
     text, row = F.col("kept").cast("string"), F.col("row")
-    return cut.select(*((text if name == "text" else row[name]).alias(name) for name in docs.columns))
+    return cut.select(
+        *((text if name == "text" else row[name]).alias(name) for name in docs.columns)
+    )
 
 
 def _cut(whole_characters: bool, batch: pa.RecordBatch) -> Columns:

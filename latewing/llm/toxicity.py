@@ -73,7 +73,9 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int, max_bytes: int, see
         for label in (0, 1)
     )
     chosen = F.broadcast(reduce(DataFrame.union, samples))
-    shuffled = Window.orderBy(F.xxhash64("doc_id", "text")).rowsBetween(Window.unboundedPreceding, 0)
+    shuffled = Window.orderBy(F.xxhash64("doc_id", "text")).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
     return (
         docs.select(doc_id(), text_bytes())
         .join(chosen, "doc_id")

@@ -95,7 +95,8 @@ class ToxicityNetwork:
         """Each word's own embedding beside the sum of its character n-grams' embeddings."""
         halves = []
         for kind, (rows, offsets) in symbols.items():
-            sums, sizes = np.zeros((len(offsets) - 1, EMBEDDING_WIDTH), np.float32), np.diff(offsets)
+            sizes = np.diff(offsets)
+            sums = np.zeros((len(sizes), EMBEDDING_WIDTH), np.float32)
             sums[sizes > 0] = np.add.reduceat(self.weights[kind][rows], offsets[:-1][sizes > 0])
             halves.append(sums)
         return np.hstack(halves)

@@ -35,10 +35,16 @@ def test_interval_expansion_gives_the_common_prefixes_up_to_the_limit(text, limi
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.text("ab\0", max_size=30), st.integers(1, 2)), min_size=1), st.integers(2, 6))
+@given(
+    st.lists(st.tuples(st.text("ab\0", max_size=30), st.integers(1, 2)), min_size=1),
+    st.integers(2, 6),
+)
 def test_a_shard_finds_the_windows_that_occur_twice(texts, length):
     seen = Counter(t[n : n + length] for t, copies in texts for n in [*range(len(t))] * copies)
-    expected = [n + length <= len(t) and seen[t[n : n + length]] > 1 for t, _ in texts for n in range(len(t))]
+    expected = [
+        n + length <= len(t) and seen[t[n : n + length]] > 1
+        for t, _ in texts for n in range(len(t))
+    ]
     data, offsets = arrays.unpack(pa.array([text for text, _ in texts]))
     found = repeated_starts(data, offsets, np.array([copies for _, copies in texts]), length)
     assert found.tolist() == expected
@@ -59,7 +65,10 @@ def test_odd_rows_boundaries_and_crowded_anchors(spark):
         (16, f"{prose(8, 40)} {'echo ' * 42} {prose(9, 40)}"),
         (None, f"{prose(6, 25_000)} {common} {prose(7, 100)}"),
         *((100 + n, f"{prose(100 + n, 30)} {common} {prose(200 + n, 30)}") for n in range(40)),
-        *((200 + n, f"{prose(300 + n, 30)} {common[:150]} {prose(400 + n, 30)}") for n in range(20)),
+        *(
+            (200 + n, f"{prose(300 + n, 30)} {common[:150]} {prose(400 + n, 30)}")
+            for n in range(20)
+        ),
     ]
     docs = documents(spark, rows)
     cut = cut_spans(docs, repeated_spans(docs, crowded_bytes=2000))
@@ -70,7 +79,9 @@ def test_odd_rows_boundaries_and_crowded_anchors(spark):
 
 def test_removal_keeps_columns_and_whole_characters_and_drops_emptied_documents(spark):
     # The letters é and è begin with the same byte, so the repeat ends inside a character.
-    docs = documents(spark, ["1 shared part é", "2 shared part è", "all is gone", "all is gone", None, ""])
+    docs = documents(
+        spark, ["1 shared part é", "2 shared part è", "all is gone", "all is gone", None, ""]
+    )
     left = remove_spans(docs, repeated_spans(docs, length=8))
     assert left.dtypes == docs.dtypes
     expected = [(0, "1", "extra"), (1, "2", "extra"), (4, None, "extra"), (5, "", "extra")]

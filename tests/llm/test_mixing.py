@@ -17,7 +17,9 @@ def plain_targets(sizes):
     weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate(in_order)}
     targets, rest = {}, 1.5 * sum(sizes.values())
     while True:
-        shares = {source: rest * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {
+            source: rest * weight / sum(weights.values()) for source, weight in weights.items()
+        }
         full = [source for source, share in shares.items() if share > 2 * sizes[source]]
         if not full:
             return targets | shares
@@ -39,7 +41,9 @@ def assert_meets_targets(report, rows):
         largest[row.source] = max(largest[row.source], row.size)
     targets = plain_targets(sizes)
     for row in report:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert abs(taken[row.source] - row.target) <= largest[row.source] / 2
 
 

@@ -29,7 +29,10 @@ def test_odd_rows_thresholds_chains_and_loose_families(spark, monkeypatch):
         (35, prose(2, 20_000)),
         (36, with_words_changed(prose(2, 20_000), range(0, 20_000, 100))),
         *((199 - n, numbered_words(3000 + 8 * n, 100)) for n in range(40)),
-        *((200 + n, with_words_changed(base, draw.sample(range(0, 110, 7), n % 7))) for n in range(120)),
+        *(
+            (200 + n, with_words_changed(base, draw.sample(range(0, 110, 7), n % 7)))
+            for n in range(120)
+        ),
     ]
     found = bag(duplicate_classes(documents(spark, rows)))
     assert found == plain_classes(rows)
@@ -38,7 +41,9 @@ def test_odd_rows_thresholds_chains_and_loose_families(spark, monkeypatch):
 
 def test_one_row_of_each_class_stays(spark):
     text = prose(1, 200)
-    rows = [(5, text), (3, with_words_changed(text, [9])), (None, text), *[(7, "twice")] * 2, (8, None)]
+    rows = [
+        (5, text), (3, with_words_changed(text, [9])), (None, text), *[(7, "twice")] * 2, (8, None)
+    ]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

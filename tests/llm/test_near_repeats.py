@@ -26,7 +26,9 @@ def named_words(name, count):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(0, 60), min_size=1, max_size=4), st.integers(2, 12), st.integers(0, 999))
+@given(
+    st.lists(st.integers(0, 60), min_size=1, max_size=4), st.integers(2, 12), st.integers(0, 999)
+)
 def test_compact_windows_are_the_wide_nodes_of_the_cartesian_tree(sizes, width, seed):
     offsets = arrays.offsets_of(np.array(sizes))
     hashes = arrays.scramble(np.arange(offsets[-1]) + 1000 * seed)
@@ -35,7 +37,9 @@ def test_compact_windows_are_the_wide_nodes_of_the_cartesian_tree(sizes, width,
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(0, 15), min_size=3, max_size=3), min_size=1), st.integers(1, 4))
+@given(
+    st.lists(st.lists(st.integers(0, 15), min_size=3, max_size=3), min_size=1), st.integers(1, 4)
+)
 def test_collisions_are_those_of_some_subsequence(triples, votes):
     windows = sorted(map(sorted, triples), key=lambda window: window[1])
     expected = np.zeros(len(windows), bool)
@@ -50,7 +54,9 @@ def test_collisions_are_those_of_some_subsequence(triples, votes):
 def test_sliding_jaccard_counts_distinct_values(pairs):
     ours, theirs = np.array(pairs).T
     runs = [(set(ours[n : n + 5]), set(theirs[n : n + 5])) for n in range(len(pairs) - 4)]
-    assert list(zip(*sliding_jaccard(ours, theirs, 5))) == [(len(a & b), len(a | b)) for a, b in runs]
+    assert list(zip(*sliding_jaccard(ours, theirs, 5))) == [
+        (len(a & b), len(a | b)) for a, b in runs
+    ]
 
 
 def test_planted_passages_go_and_everything_else_stays(spark):
@@ -76,7 +82,9 @@ def test_planted_passages_go_and_everything_else_stays(spark):
     ]
     docs = documents(spark, rows)
     spans = PassageSearch().spans(docs)
-    assert set(bag(spans, "key.doc_id", "source_id")) == {(11, 10), (12, 10), (13, 10), (15, 10), (23, 22)}
+    assert set(bag(spans, "key.doc_id", "source_id")) == {
+        (11, 10), (12, 10), (13, 10), (15, 10), (23, 22)
+    }
     left = bag(remove_spans(docs, spans), "doc_id", "text")
     assert all(left[row] == rows.count(row) for row in rows if row[0] not in (11, 12, 13, 15, 23))
     texts = dict(list(left))

@@ -14,7 +14,9 @@ from tests.llm.corpus import table_rows
 
 def vector_table(spark, pairs):
     rows = [{"vec_id": vec_id, "embedding": x, "bucket": "x", "score": "x"} for vec_id, x in pairs]
-    return local_table(spark, rows, "vec_id bigint, embedding array<double>, bucket string, score string")
+    return local_table(
+        spark, rows, "vec_id bigint, embedding array<double>, bucket string, score string"
+    )
 
 
 def recall_of(found, vectors):
@@ -24,9 +26,13 @@ def recall_of(found, vectors):
     for query in range(0, len(units), 50):
         cosines = units @ units[query]
         rows = sorted(row for row in found if row.query_id == query)
-        assert [row.rank for row in rows] == [1, 2, 3, 4, 5] and query not in [r.vec_id for r in rows]
+        assert [row.rank for row in rows] == [1, 2, 3, 4, 5] and query not in [
+            r.vec_id for r in rows
+        ]
         assert rows == sorted(rows, key=lambda row: (-row.score, row.vec_id))
-        assert [r.score for r in rows] == pytest.approx([cosines[r.vec_id] for r in rows], abs=1e-12)
+        assert [r.score for r in rows] == pytest.approx(
+            [cosines[r.vec_id] for r in rows], abs=1e-12
+        )
         hits += [row.score >= np.sort(cosines)[-6] - 1e-12 for row in rows]
     return np.mean(hits)
 
@@ -63,8 +69,12 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = [(10, [1.0, 0.0]), (12, [1e300, 0.0]), (11, [2.0]), *[(13, [-3.0, 4.0])] * 2]
     table = vector_table(spark, [*enumerate(unusable), (None, [1.0, 0.0]), *usable])
-    found = NeighbourIndex.build(table, tables=1, bucket_size=1).search(table.where("vec_id <= 10"), 5)
-    assert sorted(found.collect()) == [(10, 1, 11, 1), (10, 2, 12, 1), (10, 3, 13, pytest.approx(-0.6))]
+    found = NeighbourIndex.build(table, tables=1, bucket_size=1).search(
+        table.where("vec_id <= 10"), 5
+    )
+    assert sorted(found.collect()) == [
+        (10, 1, 11, 1), (10, 2, 12, 1), (10, 3, 13, pytest.approx(-0.6))
+    ]
 
 
 def test_no_vectors(spark):

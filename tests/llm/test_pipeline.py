@@ -13,7 +13,11 @@ from tests.test_executor_loss import lose_executor_data
 def test_every_stage_takes_effect_although_executors_are_lost(spark):
     passage = prose(99, 60)
     clean = [(n, prose(n, 200 + n), "en", ("a", "b", None)[n % 3]) for n in range(30)]
-    copies = [clean[0], (40, clean[1][1], None, "a"), (41, with_words_changed(clean[2][1], [7]), "en", "b")]
+    copies = [
+        clean[0],
+        (40, clean[1][1], None, "a"),
+        (41, with_words_changed(clean[2][1], [7]), "en", "b"),
+    ]
     sharing = [(doc_id, f"{prose(str(doc_id), 150)} {passage}", "en", "a") for doc_id in (50, None)]
     docs = documents(spark, [*clean, *copies, *sharing, *enumerate(ODD_TEXTS, 100)])
 

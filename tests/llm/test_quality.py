@@ -1,4 +1,4 @@
-"""Quality rules against plain counting and a plain estimator; the classifier by held-out accuracy."""
+"""Quality rules against plain counting and planted outliers; the classifier by held-out accuracy."""
 
 import re
 import zlib
@@ -36,7 +36,9 @@ def junk(seed):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.none() | st.text("aé😀#|  \n\n\r\x0b\x1c\xa0", max_size=60), min_size=1, max_size=5))
+@given(
+    st.lists(st.none() | st.text("aé😀#|  \n\n\r\x0b\x1c\xa0", max_size=60), min_size=1, max_size=5)
+)
 def test_statistics_equal_plain_counts(texts):
     batch = pa.array(texts, pa.string())
     found = text_statistics(batch, byte_counts(batch))
@@ -48,7 +50,9 @@ class TestRules:
         covariance = np.array([[400, 380], [380, 400]])
         clean = np.random.default_rng(1).multivariate_normal([50, -20], covariance, 2000)
         # Near the centre in each coordinate alone, but far against the correlation.
-        points = [("a", x) for x in [*clean.tolist(), *[[90.0, -60.0]] * 1000]] + [("b", [90.0, -60.0])]
+        points = [("a", x) for x in [*clean.tolist(), *[[90.0, -60.0]] * 1000]] + [
+            ("b", [90.0, -60.0])
+        ]
         rows = [{"group": group, "x": x} for group, x in points]
         table = local_table(spark, rows, "group string, x array<double>")
         judged = with_distances(table, fit_groups(table, 2), 2).collect()
@@ -62,7 +66,10 @@ class TestRules:
         good = [(n, prose(n, 60 + 9 * n), "en", None) for n in range(40)]
         good += [(None, prose(50, 20_000), "en", None), *[(60, prose(60, 80), None, None)] * 2]
         good += [(100 + n, junk(n), "en", "markup") for n in range(10)]
-        bad = [(200 + n, text, "en", None) for n, text in enumerate([*ODD_TEXTS, junk(1), prose(1, 49)])]
+        bad = [
+            (200 + n, text, "en", None)
+            for n, text in enumerate([*ODD_TEXTS, junk(1), prose(1, 49)])
+        ]
         docs = documents(spark, [*good, *bad, (1, junk(2), "en", None)])
         kept = drop_low_quality(docs)
         assert kept.dtypes == docs.dtypes
@@ -74,11 +81,17 @@ class TestRules:
         assert list(bag(verdicts, "base_failed", "kept")) == [(True, False)] * len(texts)
 
     def test_the_query_counts_exactly_and_follows_the_labels(self, spark, large_data):
-        verdicts = {row.doc_id: row for row in queries.quality_outliers(spark, large_data).collect()}
+        verdicts = {
+            row.doc_id: row for row in queries.quality_outliers(spark, large_data).collect()
+        }
         for doc in table_rows(large_data):
             counts = plain_counts(doc["text"])
-            assert verdicts[doc["doc_id"]][1:7] == (*counts, counts[0] < 50 or 2 * counts[4] > counts[0])
-        judged = [(row["quality"], verdicts[row["doc_id"]]) for row in table_rows(large_data, "labels")]
+            assert verdicts[doc["doc_id"]][1:7] == (
+                *counts, counts[0] < 50 or 2 * counts[4] > counts[0]
+            )
+        judged = [
+            (row["quality"], verdicts[row["doc_id"]]) for row in table_rows(large_data, "labels")
+        ]
         assert np.mean([row.kept for good, row in judged if good and not row.base_failed]) > 0.99
         assert np.mean([row.kept for good, row in judged if not good]) < 0.02
 
@@ -114,6 +127,9 @@ class TestClassifier:
         for doc_id, row in scored.items():
             assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
             assert row.predicted == (row.score >= 0.3)
-        labelled = [(row["quality"], scored[row["doc_id"]]) for row in table_rows(large_data, "labels")]
+        labelled = [
+            (row["quality"], scored[row["doc_id"]]) for row in table_rows(large_data, "labels")
+        ]
         for label in (0, 1):
-            assert np.mean([r.predicted == label for q, r in labelled if q == label and r.held_out]) > 0.95
+            held_out = [row for quality, row in labelled if quality == label and row.held_out]
+            assert np.mean([row.predicted == label for row in held_out]) > 0.95

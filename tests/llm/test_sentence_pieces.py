@@ -23,7 +23,9 @@ def library():
 
 
 @settings(deadline=None, database=None, max_examples=200)
-@given(st.lists(st.text(" theinga-=\né日\U0001f9a9▁", min_size=1, max_size=40), min_size=1, max_size=3))
+@given(
+    st.lists(st.text(" theinga-=\né日\U0001f9a9▁", min_size=1, max_size=40), min_size=1, max_size=3)
+)
 def test_no_segmentation_scores_higher(library, texts):
     model = load_piece_model(read_vocabulary(PIECE_MODEL))
     ids, offsets = model.encode(pa.array(texts))
@@ -53,7 +55,8 @@ def test_ids_that_spell_nothing_or_half_a_character(spark, library):
 
 
 def test_no_documents(spark):
-    assert decode_documents(encode_documents(documents(spark, []), PIECE_MODEL), PIECE_MODEL).isEmpty()
+    encoded = encode_documents(documents(spark, []), PIECE_MODEL)
+    assert decode_documents(encoded, PIECE_MODEL).isEmpty()
 
 
 def test_the_library_decodes_the_query_s_ids_and_needs_no_fewer(spark, tiny_data, library):

@@ -38,7 +38,9 @@ def expected_documents(rows, library_ids):
 @given(st.lists(st.text(" \n\t\x1c\x85\xa0 　'slt1é.<😀", max_size=30), max_size=5))
 def test_encoding_by_parts_gives_the_ids_of_the_whole_text(library_ids, texts):
     ids, offsets = load_byte_bpe(read_vocabulary(TOKENIZER)).encode(pa.array(texts, pa.string()))
-    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == list(map(library_ids, texts))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == list(
+        map(library_ids, texts)
+    )
 
 
 def test_a_tokenizer_that_cannot_be_split_at_spaces_is_refused():
@@ -65,7 +67,9 @@ def test_any_range_of_a_plane_file_reads_back(count, id_bits, plane_bits):
 
 
 def test_odd_rows_are_stored_in_order_and_stray_shards_ignored(spark, tmp_path, library_ids):
-    rows = [*enumerate(ODD_TEXTS), (-5, prose(1, 40_000)), (None, "no id"), (9, "b"), (9, "a"), (9, "a")]
+    rows = [
+        *enumerate(ODD_TEXTS), (-5, prose(1, 40_000)), (None, "no id"), (9, "b"), (9, "a"), (9, "a")
+    ]
     folder = tmp_path / "token store"
     TokenStore.write(documents(spark, rows), str(folder), TOKENIZER, 2, block_ids=500, plane_bits=1)
     (folder / "shards" / "000000-lost-attempt.planes").write_bytes(b"unfinished")

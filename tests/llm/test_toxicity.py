@@ -40,19 +40,27 @@ def test_gradients_match_finite_differences():
     for values, gradient in [(vectors, by_vectors), *((weights[n], gradients[n]) for n in weights)]:
         step, before = generator.normal(0, 1e-7, values.shape), forward().logits @ slopes
         values += step
-        assert forward().logits @ slopes - before == pytest.approx((gradient * step).sum(), rel=1e-3)
+        assert forward().logits @ slopes - before == pytest.approx(
+            (gradient * step).sum(), rel=1e-3
+        )
 
 
 def test_an_insult_is_found_anywhere_and_in_unseen_forms(spark):
-    examples = [prose(n, 80) if n % 3 else with_insult(prose(n, 80), n % 60, n % 7) for n in range(300)]
+    examples = [
+        prose(n, 80) if n % 3 else with_insult(prose(n, 80), n % 60, n % 7) for n in range(300)
+    ]
     labels = [*((n, int(n % 3 == 0)) for n in range(300)), (None, 1), (1, None), (0, 0), (999, 1)]
-    model = ToxicityModel.fit(documents(spark, [*examples, None]), label_table(spark, [*labels, (300, 0)]))
+    model = ToxicityModel.fit(
+        documents(spark, [*examples, None]), label_table(spark, [*labels, (300, 0)])
+    )
     long = prose(1000, 20_000)
     toxic = [with_insult(long, place, "ish!!").upper() for place in (0, 9001, 20_000)] + ["grxzzqk"]
     rows = [*enumerate([*toxic, long, *ODD_TEXTS]), (None, "grxzzqk"), (None, "grxzzqk")]
     scores = model.score(documents(spark, rows)).collect()
     assert len(scores) == len(rows) and all(0 <= row.score <= 1 for row in scores)
-    assert Counter(row.doc_id for row in scores if row.score >= 0.7) == Counter([0, 1, 2, 3, None, None])
+    assert Counter(row.doc_id for row in scores if row.score >= 0.7) == Counter(
+        [0, 1, 2, 3, None, None]
+    )
 
 
 @pytest.mark.parametrize("texts", [[], ["calm", None]])
@@ -68,7 +76,9 @@ def test_examples_without_words_teach_nothing(spark):
     assert [row.score for row in scores] == pytest.approx([0.5, 0.5], abs=0.05)
 
 
-def test_the_query_is_accurate_on_held_out_labels_that_it_was_told_wrongly(spark, large_data, tmp_path):
+def test_the_query_is_accurate_on_held_out_labels_that_it_was_told_wrongly(
+    spark, large_data, tmp_path
+):
     def is_held_out(row):
         return zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1
 
@@ -78,5 +88,7 @@ def test_the_query_is_accurate_on_held_out_labels_that_it_was_told_wrongly(spark
     shutil.copy(f"{large_data}/documents.parquet", tmp_path)
     scored = {row.doc_id: row for row in queries.toxicity_scores(spark, str(tmp_path)).collect()}
     assert all(row.held_out == is_held_out(row) for row in scored.values())
-    outcomes = Counter((r["toxic"], scored[r["doc_id"]].predicted) for r in filter(is_held_out, labels))
+    outcomes = Counter(
+        (r["toxic"], scored[r["doc_id"]].predicted) for r in filter(is_held_out, labels)
+    )
     assert outcomes[1, 1] > 4 * max(outcomes[1, 0], outcomes[0, 1])
