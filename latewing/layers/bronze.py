@@ -86,4 +86,6 @@ def _report_incomplete_files(landed: LandedFiles, table: Table) -> None:
         logger.warning("file %d lacks %s", release.file_id, ", ".join(release.missing_required))
     if shown:
         total = len(shown) if len(shown) < LOGGED_RELEASES else releases.count()
-        logger.warning("%d of %d incomplete releases named; all are in %s", len(shown), total, table)
+        logger.warning(
+            "%d of %d incomplete releases named; all are in %s", len(shown), total, table
+        )

@@ -59,7 +59,8 @@ def add_corrections(corrections: DataFrame, warehouse: Warehouse) -> DataFrame:
 def bronze_as_of(warehouse: Warehouse, moment: datetime) -> DataFrame:
     """The reports as they stood at a moment, given in UTC without a zone."""
     then = F.lit(moment.isoformat()).cast("timestamp_ntz")
-    stood = (F.col("valid_from") <= then) & (F.col("valid_to").isNull() | (then < F.col("valid_to")))
+    start, end = F.col("valid_from"), F.col("valid_to")
+    stood = (start <= then) & (end.isNull() | (then < end))
     reports = history_table(warehouse).read().where(stood & ~F.col("withdrawn"))
     reported_at = F.col("stated_at").alias("reported_at")
     return reports.select(RECORD_ID, "correction_id", *REPORT_COLUMNS, reported_at)
@@ -73,7 +74,9 @@ def _placed(versions: DataFrame) -> DataFrame:
     """
     number, is_correction = F.col("version_no"), F.col("correction_id").isNotNull()
     order = (is_correction, "stated_at", "correction_id")
-    reported = versions.where(~is_correction).select(RECORD_ID, F.col("stated_at").alias("earliest"))
+    reported = versions.where(~is_correction).select(
+        RECORD_ID, F.col("stated_at").alias("earliest")
+    )
     numbered = write_aside(
         Lookup.of_stored(reported)
         .attach(running_totals(versions, [RECORD_ID], order, {"version_no": F.lit(1)}), [RECORD_ID])
@@ -83,7 +86,11 @@ def _placed(versions: DataFrame) -> DataFrame:
     place = [RECORD_ID, "version_no"]
     following = numbered.select(RECORD_ID, number - 1, "valid_from").toDF(*place, "valid_to")
     preceding = numbered.select(RECORD_ID, number + 1, "withdrawn").toDF(*place, "was_withdrawn")
-    kinds = {"withdrawn": F.col("withdrawn"), "added": number == 1, "revived": F.col("was_withdrawn")}
+    kinds = {
+        "withdrawn": F.col("withdrawn"),
+        "added": number == 1,
+        "revived": F.col("was_withdrawn"),
+    }
     return (
         numbered.join(following, place, "left")
         .join(preceding.where("was_withdrawn"), place, "left")

@@ -57,7 +57,7 @@ def catalog_publication(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month of the new releases, how a forest of the history did, and what it had never seen."""
+    """Per month of the new releases, how a forest of the history did, and what was new to it."""
     warehouse = Warehouse.fresh(spark)
     history = clean_flights(read_table(spark, data_dir, "raw_flights"))
     model = DelayModel.fit(Forest(), history, DurationUnit.CLOCK, allow_empty=True)

@@ -98,7 +98,9 @@ def retrain_on_releases(
     run_stages(
         [
             Stage(_INCUMBENT, warehouse.models, fit_incumbent, repr(recipe)),
-            Stage("releases", warehouse.bronze, lambda _: ingest_bronze(landing, warehouse), releases),
+            Stage(
+                "releases", warehouse.bronze, lambda _: ingest_bronze(landing, warehouse), releases
+            ),
             Stage(_CHALLENGER, warehouse.models, fit_challenger),
             Stage("comparison", warehouse.models, compare),
         ]

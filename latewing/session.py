@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from latewing.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 JOBS_AT_ONCE = 4
@@ -86,9 +88,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def write_aside(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet files, from which Spark learns the rows' real size."""
+    return _written(rows, fresh_folder(rows.sparkSession))
+
+
+@contextmanager
+def write_aside_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``write_aside``, but the folder made for the rows is removed when the block ends."""
     folder = fresh_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    try:
+        yield _written(rows, folder)
+    finally:
+        file_system, location = files.locate(rows.sparkSession, folder)
+        file_system.delete(location, True)
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
@@ -118,5 +129,10 @@ def concurrently(
         return [future.result() for future in started]
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -77,7 +77,9 @@ class BatchTable:
         With ``supersede`` they take the place of all earlier rows.
         """
         if not re.fullmatch(r"[\w.+-]+", str(batch)):
-            raise ValueError(f"{batch!r} cannot name a batch: use letters, digits, dots and hyphens")
+            raise ValueError(
+                f"{batch!r} cannot name a batch: use letters, digits, dots and hyphens"
+            )
         if self.has(batch):
             self.publish()
             return False
@@ -88,7 +90,9 @@ class BatchTable:
         return True
 
     def read(
-        self, batches: Collection[int | str] | None = None, partitions: Collection[str] | None = None
+        self,
+        batches: Collection[int | str] | None = None,
+        partitions: Collection[str] | None = None,
     ) -> DataFrame:
         """All rows, or those of some ``partitions``, or of ``batches`` not yet compacted."""
         return self._read(
@@ -147,7 +151,9 @@ class BatchTable:
         """Point the table's name at the current rows, creating the database if it is absent."""
         with _committing:
             folders = list(self._last_commit().folders)
-            query = views.query_over(self.folder, folders, "parquet", StructType.fromDDL(self.schema))
+            query = views.query_over(
+                self.folder, folders, "parquet", StructType.fromDDL(self.schema)
+            )
             views.create_database(self.spark, self.database, self.folder.rpartition("/")[0])
             views.publish(self.spark, self.database, self.name, query)
 
@@ -159,7 +165,8 @@ class BatchTable:
 
     def _write(self, rows: DataFrame, label: str) -> list[str]:
         fields = StructType.fromDDL(self.schema)
-        conformed, attempt = rows.selectExpr(*fields.names).to(fields), f"{label}-{uuid.uuid4().hex}"
+        conformed = rows.selectExpr(*fields.names).to(fields)
+        attempt = f"{label}-{uuid.uuid4().hex}"
         if not self.partition_by:
             conformed.write.parquet(f"{self.folder}/{attempt}")
             return [attempt]
@@ -195,7 +202,9 @@ class BatchTable:
         while not is_free(beyond):
             beyond *= 2
         last = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
-        return _Commit(**files.read_json(self.spark, self._commit_path(last))) if last else _Commit()
+        if not last:
+            return _Commit()
+        return _Commit(**files.read_json(self.spark, self._commit_path(last)))
 
     def _commit_path(self, number: int) -> str:
         return f"{self.folder}/_commits/{number:012d}.json"

@@ -10,31 +10,31 @@ from pyspark.sql import functions as F
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in ascending order."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
 def matches(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a glob pattern."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return bool(file_system.globStatus(location))
 
 
 def sizes(spark: SparkSession, pattern: str) -> list[int]:
     """The bytes of each file that matches a glob pattern."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return [status.getLen() for status in file_system.globStatus(location) or ()]
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, so that it names the same place on every machine."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
@@ -45,17 +45,17 @@ def literal(path: str) -> str:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, with its parents, if it is absent."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that is still free."""
-    file_system, destination = _locate(spark, target)
+    file_system, destination = locate(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(target)
     file_system.mkdirs(destination.getParent())
-    if not file_system.rename(_locate(spark, source)[1], destination):
+    if not file_system.rename(locate(spark, source)[1], destination):
         raise OSError(f"could not move {source} to {target}")
 
 
@@ -66,7 +66,7 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small binary file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location)
     try:
         stream.write(content)
@@ -76,7 +76,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -101,6 +101,7 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     return f"{(digest or 0) % 2**64:016x}"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -62,7 +62,7 @@ class LandedFiles:
         last_id = F.shiftrightunsigned(F.xxhash64("file_id"), 2) + F.sum(data_lines).over(in_order)
         splits = (
             lines.groupBy("source_file", "split_start")
-            # With a collection among the aggregates, Spark keeps the text without sorting all lines.
+            # Without a collection among the aggregates, Spark would sort all lines to keep one.
             .agg(
                 F.collect_set("split")[0].alias("split"),
                 F.min("position").alias("first"),
@@ -82,7 +82,9 @@ class LandedFiles:
     def headers(self) -> Lookup:
         """Each file's ``source_file``, ``file_id`` and ``column_names``."""
         return self.splits.narrow(
-            lambda splits: splits.where("has_header").select("source_file", "file_id", "column_names")
+            lambda splits: splits.where("has_header").select(
+                "source_file", "file_id", "column_names"
+            )
         )
 
     def column_names(self) -> list[str]:
@@ -122,11 +124,11 @@ class LandedFiles:
             position.between(F.col("first"), F.col("last")),
             ~F.col("has_header") | (position > F.col("first")),
         ).otherwise(F.raise_error("the files are no longer split as they were when opened"))
-        lines = splits.attach(self.lines.select("split", position, fields), ["split"]).where(is_data)
+        lines = splits.attach(self.lines.select("split", position, fields), ["split"])
         picked = F.transform("positions", lambda at: csv_text.field_text(F.get("fields", at)))
         record_id = F.col("last_id") - (F.col("last") - position)
         return (
-            layouts.attach(lines, ["layout"])
+            layouts.attach(lines.where(is_data), ["layout"])
             .select(record_id.alias(RECORD_ID), "file_id", picked.alias("picked"))
             .selectExpr(
                 RECORD_ID,

@@ -95,8 +95,8 @@ class Table:
     ) -> DataFrame:
         """Make ``rows``, which may derive from this table, its content; return them as stored.
 
-        With ``buckets``, the rows should have been dealt by them or read from a table that has them.
-        ``notes`` become visible together with the rows.
+        With ``buckets``, the rows should have been dealt by them or read from a table that has
+        them. ``notes`` become visible together with the rows.
         """
         views.create_database(self.spark, self.database, self.folder.rpartition("/")[0])
         views.is_published(self.spark, self.database, self.name)
@@ -125,7 +125,8 @@ class Table:
         views.publish(self.spark, self.database, self.name, query)
 
     def _versions(self) -> list[str]:
-        return [path.split("/")[-2] for path in files.find(self.spark, f"{self.folder}/v*/{_MARKER}")]
+        markers = files.find(self.spark, f"{self.folder}/v*/{_MARKER}")
+        return [path.split("/")[-2] for path in markers]
 
     def _schema(self, version: str) -> StructType:
         stored = files.read_json(self.spark, f"{self.folder}/{version}/{_SCHEMA_FILE}")
@@ -143,7 +144,7 @@ class Table:
 
     @contextmanager
     def _passing_name(self) -> Iterator[str]:
-        """Spark knows buckets only of catalog tables. Unlisting an external one leaves its files."""
+        """Only catalog tables have buckets. Dropping an external one leaves its files."""
         name = views.identifier(self.database, f"buckets_{uuid.uuid4().hex}")
         try:
             yield name

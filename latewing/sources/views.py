@@ -32,7 +32,9 @@ def is_published(spark: SparkSession, database: str, name: str) -> bool:
         return False
     details = spark.sql(f"DESCRIBE EXTENDED {identifier(database, name)}").collect()
     if ("Comment", _COMMENT) not in [row[:2] for row in details]:
-        raise ValueError(f"{database}.{name} is taken by another view, or an external or managed table")
+        raise ValueError(
+            f"{database}.{name} is taken by another view, or an external or managed table"
+        )
     return True
 
 

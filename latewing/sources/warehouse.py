@@ -37,7 +37,7 @@ class Database:
         return Table(self.spark, self.name, name, self.path(name), self.file_format)
 
     def publish_tables(self) -> None:
-        """Name the tables that are replaced whole again, for a catalog that ends with its session."""
+        """Name the tables that are replaced whole, for a catalog that ends with its session."""
         for table in map(self.table, stored_table_names(self.spark, self.folder)):
             table.publish()
 
@@ -54,7 +54,9 @@ class Database:
         summed: Sequence[str] = (),
     ) -> UpsertTable:
         """A table whose rows are inserted or replaced by key."""
-        return UpsertTable(self.spark, self.name, name, self.path(name), schema, keys, order, summed)
+        return UpsertTable(
+            self.spark, self.name, name, self.path(name), schema, keys, order, summed
+        )
 
 
 class Warehouse:

@@ -1,9 +1,9 @@
 """Scoring trip requests with the delay rates that were known at the moment of each request.
 
 A request's history is all flights reported up to its own time, whenever those reports arrive. So a
-batch stores its reports as counts, answers its requests, and answers again the earlier requests that
-one of its reports predates. A rate at some moment is the running total less what was reported since,
-so nothing from before the oldest request concerned is read.
+batch stores its reports as counts, answers its requests, and answers again the earlier requests
+that one of its reports predates. A rate at some moment is the running total less what was reported
+since, so nothing from before the oldest request concerned is read.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -43,13 +43,17 @@ def score_with_live_rates(
     warehouse: Warehouse,
 ) -> StreamJob:
     """Keep each valid request's chance of delay with the live rates, and with the model's own."""
-    totals = warehouse.gold.upsert_table("reported_totals", _TOTAL_SCHEMA, CODE_COLUMNS, (), _COUNTS)
+    totals = warehouse.gold.upsert_table(
+        "reported_totals", _TOTAL_SCHEMA, CODE_COLUMNS, (), _COUNTS
+    )
     steps = warehouse.gold.batch_table("reported_counts", f"{_TOTAL_SCHEMA}, {_TIME}", "period")
     asked = warehouse.serving.batch_table("asked_trips", _TRIP_SCHEMA, "period")
     answers = warehouse.serving.upsert_table("live_rate_answers", _ANSWER_SCHEMA, ["request_id"])
 
     def score(encoded: DataFrame) -> DataFrame:
-        return once_per_key(encoded, model.classifier.features, model.classifier.predict_if_informed)
+        return once_per_key(
+            encoded, model.classifier.features, model.classifier.predict_if_informed
+        )
 
     def store(batch: DataFrame, batch_id: int) -> None:
         events = materialize(batch.withColumn("period", F.trunc(F.to_date("moment"), "month")))
@@ -71,7 +75,9 @@ def score_with_live_rates(
             encoded = encoded.drop(kind.column).join(rates, "request_id")
         answers.upsert(score(encoded), batch_id)
 
-    flights = clean_flights(reports).select(*CODE_COLUMNS, LABEL, F.col("reported_at").alias("moment"))
+    flights = clean_flights(reports).select(
+        *CODE_COLUMNS, LABEL, F.col("reported_at").alias("moment")
+    )
     trips = decode_requests(requests, airlines).where(F.col("error").isNull())
     trips = trips.withColumnRenamed("requested_at", "moment")
     return StreamJob(flights.unionByName(trips, allowMissingColumns=True), store, answers)
@@ -79,9 +85,12 @@ def score_with_live_rates(
 
 def _since(table: BatchTable, events: DataFrame) -> DataFrame:
     """The rows of a table from the earliest of ``events`` on, read from those months alone."""
-    moment, period = events.agg(*(F.min(name).cast("string") for name in ("moment", "period"))).first()
+    earliest = (F.min(name).cast("string") for name in ("moment", "period"))
+    moment, period = events.agg(*earliest).first()
     months = [month for month in table.partitions() if period and month >= period]
-    return table.read(partitions=months).where(F.col("moment") >= F.lit(moment).cast("timestamp_ntz"))
+    return table.read(partitions=months).where(
+        F.col("moment") >= F.lit(moment).cast("timestamp_ntz")
+    )
 
 
 def _rates_at_request(

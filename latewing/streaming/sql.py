@@ -65,13 +65,15 @@ asked AS (
 ),
 known AS (
     SELECT request_id,
-           if(clean.origin = asked.origin AND clean.dest = asked.dest, is_delayed, NULL) AS on_route,
+           if(clean.origin = asked.origin AND clean.dest = asked.dest, is_delayed, NULL)
+               AS on_route,
            if(clean.airline = asked.airline, is_delayed, NULL) AS with_airline
     FROM asked LEFT JOIN clean ON reported_at <= requested_at
 )
 SELECT request_id,
        count(on_route) AS route_flights, coalesce(avg(on_route), 0.20) AS route_delay_rate,
-       count(with_airline) AS airline_flights, coalesce(avg(with_airline), 0.18) AS airline_delay_rate
+       count(with_airline) AS airline_flights,
+       coalesce(avg(with_airline), 0.18) AS airline_delay_rate
 FROM known
 GROUP BY request_id
 """

@@ -186,8 +186,9 @@ class TrainingSet:
     """The rows of a feature matrix as MLlib takes them, prepared once for any number of models.
 
     MLlib samples task by task. So the tasks and their order of rows follow from the rows alone, and
-    are checkpointed: a seed then gives the same model on any cluster, also after an executor is lost.
-    The order starts with the codes: neighbours then reach the same tree nodes, which stay in cache.
+    are checkpointed: a seed then gives the same model on any cluster, also after an executor is
+    lost. The order starts with the codes: neighbours then reach the same tree nodes, which stay in
+    cache.
     """
 
     examples: DataFrame
@@ -200,7 +201,7 @@ class TrainingSet:
         classes = class_balance(matrix).collect()
         sizes = {row[LABEL]: row.flights for row in classes}
         steps = {row[LABEL]: round(row.class_weight / _WEIGHT_STEP) for row in classes}
-        weight = F.when(F.col(LABEL) == 1, steps.get(1, 1)).otherwise(steps.get(0, 1)) * _WEIGHT_STEP
+        weight = F.when(F.col(LABEL) == 1, steps.get(1, 1)).otherwise(steps.get(0, 1))
         attributes = {"ml_attr": {"num_attrs": len(features)}}
         examples = (
             matrix.repartition(_task_count(sum(sizes.values())), RECORD_ID)
@@ -208,7 +209,7 @@ class TrainingSet:
             .select(
                 _vector(features).alias("features", metadata=attributes),
                 F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
-                weight.alias("class_weight"),
+                (weight * _WEIGHT_STEP).alias("class_weight"),
             )
         )
         return cls(materialize(examples), features, sizes)
@@ -220,7 +221,8 @@ class TrainingSet:
             raise NoTrainingRowsError(f"there are no flights to fit {recipe.name} on")
         if not size:
             return Classifier(None, self.features, 0, 0)
-        ensemble = recipe.estimator().fit(self.examples).setRawPredictionCol("").setPredictionCol("")
+        ensemble = recipe.estimator().fit(self.examples)
+        ensemble.setRawPredictionCol("").setPredictionCol("")
         return Classifier(ensemble, self.features, size, len(self.class_sizes))
 
 

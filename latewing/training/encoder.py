@@ -100,8 +100,10 @@ class Encoder:
         return self._look_up(trips)
 
     def flag_unseen(self, rows: DataFrame) -> DataFrame:
-        """Add ``unseen_route`` and ``unseen_code``: whether encoding would fall back on a default."""
-        routes = self.rates.lookups[ROUTE_RATE].narrow(lambda rates: rates.select(*ROUTE, "flights"))
+        """Add ``unseen_route`` and ``unseen_code``: whether encoding would use a fallback."""
+        routes = self.rates.lookups[ROUTE_RATE].narrow(
+            lambda rates: rates.select(*ROUTE, "flights")
+        )
         found = routes.attach(rows, ROUTE)
         for name in CODE_COLUMNS:
             found = self._codes_of(name).attach(found, [name])

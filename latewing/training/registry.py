@@ -114,7 +114,8 @@ def decide_stages(versions: DataFrame, runs: DataFrame) -> DataFrame:
     winner = F.min_by("model_version", F.struct(-F.col("roc_auc"), "model_version"))
     return (
         rated.join(rated.groupBy("model_name").agg(winner.alias("winner")), "model_name")
-        .withColumns({"previous_stage": F.col("stage"), "stage": _stage_given_winner(F.col("winner"))})
+        .withColumn("previous_stage", F.col("stage"))
+        .withColumn("stage", _stage_given_winner(F.col("winner")))
         .drop("winner")
     )
 

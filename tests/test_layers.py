@@ -17,7 +17,14 @@ from latewing.layers.silver import MissingColumnsError, build_silver, normalize_
 from latewing.schema import OPTIONAL_COLUMNS, REQUIRED_COLUMNS
 from latewing.sources.datasets import read_table
 from latewing.sources.batches import BatchTable
-from tests.support import Stop, assert_same_rows, corrections_like, reports_like, stop_at_call, values
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    corrections_like,
+    reports_like,
+    stop_at_call,
+    values,
+)
 
 
 class TestSilver:

@@ -29,7 +29,9 @@ def test_monthly_figures_count_what_the_model_never_saw(spark, warehouse):
     history = clean_flights(reports_like(spark, *[{}, LATE | ELSEWHERE] * 20))
     model = DelayModel.fit(QUICK_FOREST, history, DurationUnit.CLOCK)
     version = Registry(warehouse).add(QUICK_FOREST, model)
-    new = [{}, LATE | ELSEWHERE, ELSEWHERE, {"month": 13, "airline": "zz"}, {"month": 0, "dest": "AAA"}]
+    new = [
+        {}, LATE | ELSEWHERE, ELSEWHERE, {"month": 13, "airline": "zz"}, {"month": 0, "dest": "AAA"}
+    ]
     stored = releases.score_releases(clean_flights(reports_like(spark, *new)), version, warehouse)
     fallbacks = stored.where("month <> 6").select("route_delay_rate", "airline_delay_rate")
     assert values(fallbacks) == [(0, 0.18), (0.2, 0)]
@@ -47,8 +49,13 @@ def test_monthly_figures_count_what_the_model_never_saw(spark, warehouse):
     ],
     ids=["better", "only as good"],
 )
-def test_a_challenger_must_be_strictly_better(spark, warehouse, tmp_path, history, old_area, stages):
-    landed = [PLAIN_FLIGHT | kind | {"month": m} for m in (1, 2, 13) for kind in [{}, LATE | ELSEWHERE] * 15]
+def test_a_challenger_must_be_strictly_better(
+    spark, warehouse, tmp_path, history, old_area, stages
+):
+    landed = [
+        PLAIN_FLIGHT | kind | {"month": m}
+        for m in (1, 2, 13) for kind in [{}, LATE | ELSEWHERE] * 15
+    ]
     lines = [",".join(str(flight[name]) for name in REQUIRED_COLUMNS) for flight in landed]
     (tmp_path / "new.csv").write_text("\n".join([",".join(REQUIRED_COLUMNS), *lines]))
     job = (clean_flights(reports_like(spark, *history)), str(tmp_path), warehouse, QUICK_FOREST)
@@ -70,11 +77,15 @@ def test_without_flights_the_first_version_stays_and_nothing_is_scored(spark, em
 
 
 @pytest.mark.parametrize(("data", "runs"), [("awkward", 2), ("empty_data", 1)])
-def test_sql_finds_every_table_by_name_also_after_a_second_run(spark, warehouse, request, data, runs):
+def test_sql_finds_every_table_by_name_also_after_a_second_run(
+    spark, warehouse, request, data, runs
+):
     data_dir = request.getfixturevalue(data)
     names = ("raw_flights", "flight_corrections", "model_runs")
     for _ in range(runs):
-        published = publication.fill_warehouse(*(read_table(spark, data_dir, n) for n in names), warehouse)
+        published = publication.fill_warehouse(
+            *(read_table(spark, data_dir, n) for n in names), warehouse
+        )
     contents = {
         "bronze": "FROM raw_flights",
         "silver": layers_sql.SILVER_CLEAN,
@@ -87,6 +98,9 @@ def test_sql_finds_every_table_by_name_also_after_a_second_run(spark, warehouse,
     routes = "count(DISTINCT (origin, dest)) FILTER (origin || dest IS NOT NULL)"
     counts = [f"SELECT '{name}', count(*), {routes} FROM ({sql})" for name, sql in contents.items()]
     counts.append("SELECT 'run_log', count(*), NULL FROM model_runs")
-    expected = [tuple(row.values()) for row in run_sql(data_dir, " UNION ".join(counts)).to_pylist()]
-    assert values(publication.count_by_name(spark, published).drop("catalog_name")) == sorted(expected)
+    expected = [
+        tuple(row.values()) for row in run_sql(data_dir, " UNION ".join(counts)).to_pylist()
+    ]
+    found = publication.count_by_name(spark, published).drop("catalog_name")
+    assert values(found) == sorted(expected)
     assert len(set(published.values())) == 8

@@ -32,7 +32,9 @@ def outcome_on_one_core(folder, data_dir):
 
 
 @pytest.mark.slow
-def test_a_resumed_refresh_equals_an_unbroken_one_on_another_machine(warehouse, large_data, tmp_path):
+def test_a_resumed_refresh_equals_an_unbroken_one_on_another_machine(
+    warehouse, large_data, tmp_path
+):
     with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as other_machine:
         unbroken = other_machine.submit(outcome_on_one_core, str(tmp_path), large_data)
         landing = land_releases(warehouse.spark, large_data)

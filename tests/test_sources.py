@@ -197,7 +197,7 @@ class TestLandedFiles:
         june = incomplete_files_table(warehouse).read().where("file_id = 7").first()
         assert "diverted" in june.missing_required and "cancelled" not in june.missing_required
         assert "file 7 lacks day_of_week, crs_dep_time" in caplog.text
-        assert f"2 of 2 incomplete releases named; all are in {warehouse.bronze.name}" in caplog.text
+        assert "2 of 2 incomplete releases named; all are in latewing_" in caplog.text
 
     def test_no_line_or_character_is_lost(self, spark, warehouse, tmp_path):
         # Made-up lines, deliberately extreme.

@@ -105,7 +105,9 @@ class TestAfterStops:
 def test_a_request_s_rate_and_chance_move_as_reports_stream_in(spark, warehouse, tmp_path):
     reported, asked = tmp_path / "reports", tmp_path / "requests"
     history = reports_like(spark, *[{}, LATE | {"dest": "CCC"}] * 10)
-    model = DelayModel.fit(Forest(trees=20, max_depth=2), clean_flights(history), DurationUnit.MINUTES)
+    model = DelayModel.fit(
+        Forest(trees=20, max_depth=2), clean_flights(history), DurationUnit.MINUTES
+    )
     history.write.parquet(str(reported))
     requests_like(spark, {"airline_name": "Zephyrine Air (ZZ)"}).write.parquet(str(asked))
     job = live_scoring.score_with_live_rates(
@@ -137,7 +139,8 @@ def test_a_late_row_opens_only_its_own_days_of_the_log(spark, warehouse, tmp_pat
     def days_opened_for(*times):
         replies = [{"reply_id": at.hour, "request_id": 2, "replied_at": at} for at in times]
         local_table(spark, replies, REPLY_SCHEMA).write.parquet(str(answered), "append")
-        with mock.patch.object(BatchTable, "read", autospec=True, side_effect=BatchTable.read) as read:
+        watched = mock.patch.object(BatchTable, "read", autospec=True, side_effect=BatchTable.read)
+        with watched as read:
             matches = job.catch_up()
         assert values(matches.where("NOT timed_out"), "request_id", "wait_ms") == [(2, 40_000)]
         return {day for call in read.call_args_list for day in call.kwargs.get("partitions", ())}

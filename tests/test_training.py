@@ -103,7 +103,9 @@ def test_reports_keep_their_rows_when_there_is_nothing_to_learn_from(spark, data
         queries.saved_model_rescore: [(1, 0, 0, 0)] * count,
         queries.shuffled_feature_loss: sorted((name, None, None, None) for name in FEATURES),
         queries.feature_importances: sorted(
-            (recipe.name, name, n, 0, n + 1) for recipe in CANDIDATES for n, name in enumerate(FEATURES)
+            (recipe.name, name, n, 0, n + 1)
+            for recipe in CANDIDATES
+            for n, name in enumerate(FEATURES)
         ),
     }
     results = concurrently(spark, lambda query: values(query(spark, data_dir)), list(expected))

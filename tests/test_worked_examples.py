@@ -18,14 +18,18 @@ def answer(spark, data_with):
     """The sorted rows of a named query over the given tables, in a session with no settings."""
 
     def run(name, *columns, **tables):
-        return values(catalog.all_queries()[name](spark.newSession(), data_with(**tables)), *columns)
+        return values(
+            catalog.all_queries()[name](spark.newSession(), data_with(**tables)), *columns
+        )
 
     return run
 
 
 def scores(run_id, *outcomes):
     names = ("true_label", "prediction", "probability")
-    return [{"run_id": run_id, "example_id": n, **dict(zip(names, o))} for n, o in enumerate(outcomes)]
+    return [
+        {"run_id": run_id, "example_id": n, **dict(zip(names, o))} for n, o in enumerate(outcomes)
+    ]
 
 
 def test_every_shape_of_reply(answer):
@@ -51,7 +55,9 @@ def test_every_shape_of_reply(answer):
         '{"predictions": [], "predictions": [{"label": 0, "label": 1}]}': (1, 0.5, None),
     }
     by_status = {None: failed, 399: (1, 0.75, None), 400: failed, 599: failed, 600: (1, 0.75, None)}
-    calls = [(200, body) for body in decoded] + [(code, '{"predictions":[1]}') for code in by_status]
+    calls = [(200, body) for body in decoded] + [
+        (code, '{"predictions":[1]}') for code in by_status
+    ]
     replies = [{"reply_id": n, "http_status": s, "reply_body": b} for n, (s, b) in enumerate(calls)]
     rows = answer("reply_decoding", endpoint_replies=replies * 2)
     assert [row[2:] for row in rows] == [*decoded.values(), *by_status.values()]
@@ -59,7 +65,9 @@ def test_every_shape_of_reply(answer):
 
 def test_a_chain_ends_where_the_airport_or_the_blame_does(answer):
     def leg(time, origin, dest, blamed):
-        return LATE | {"crs_dep_time": time, "origin": origin, "dest": dest, "late_aircraft_delay": blamed}
+        return LATE | {
+            "crs_dep_time": time, "origin": origin, "dest": dest, "late_aircraft_delay": blamed
+        }
 
     flights = flight_rows(
         leg(600, "A", "B", 9.0),
@@ -111,9 +119,13 @@ def test_an_airline_is_not_blamed_for_a_hard_route(answer):
 def test_the_error_of_an_area_follows_from_the_placements(answer):
     # Five positives beat every negative and five tie with them: placements 1 and 1/2.
     outcomes = [(1, 1, 0.9)] * 5 + [(1, 0, 0.1)] * 5 + [(0, 0, 0.1)] * 10
-    rows = answer("roc_auc_uncertainty", holdout_scores=scores("a", *outcomes) + scores("b", *outcomes[1:]))
+    rows = answer(
+        "roc_auc_uncertainty", holdout_scores=scores("a", *outcomes) + scores("b", *outcomes[1:])
+    )
     error = math.sqrt(10 * 0.25**2 / 9 / 10)
-    assert rows == [("a", 10, 10, 0.75, *map(approx, (error, 0.75 - 1.96 * error, 0.75 + 1.96 * error)))]
+    assert rows == [
+        ("a", 10, 10, 0.75, *map(approx, (error, 0.75 - 1.96 * error, 0.75 + 1.96 * error)))
+    ]
 
 
 def test_runs_are_compared_on_shared_examples_only(answer):
@@ -141,7 +153,16 @@ def test_drift_shows_only_where_the_shares_differ(answer):
 
 def test_quarantine_names_each_first_fault_and_accounts_for_every_line(spark, warehouse):
     releases = {
-        1: ["", "Month,Airline,Arr Delay", '6,"Z,Z", -1.5 ', '6,"ZZ', "NA,ZZ", "6,ZZ,1,", "6.,NA,NA", " "],
+        1: [
+            "",
+            "Month,Airline,Arr Delay",
+            '6,"Z,Z", -1.5 ',
+            '6,"ZZ',
+            "NA,ZZ",
+            "6,ZZ,1,",
+            "6.,NA,NA",
+            " ",
+        ],
         2: ["month", "1e3", "1e3", '""'],
         3: ["month"],
     }
@@ -175,7 +196,8 @@ def test_every_kind_of_change_to_gold(answer):
         (6, 1, {}),
     )
     columns = ("record_id", "change", "was_delayed", "is_delayed", "route_delay_rate")
-    assert answer("corrections_to_gold", *columns, raw_flights=flights, flight_corrections=issued) == [
+    tables = {"raw_flights": flights, "flight_corrections": issued}
+    assert answer("corrections_to_gold", *columns, **tables) == [
         (1, "restated", 0, 1, 1 / 3),
         (2, "rerated", 0, 0, 1 / 3),
         (3, "removed", 1, 1, 1 / 4),
