@@ -13,7 +13,7 @@ from latewing.schema import CORRECTION_SCHEMA, FLIGHT_SCHEMA, REPLY_SCHEMA, REQU
 from latewing.session import build_session
 from latewing.sources.replay import watch_folder
 from latewing.sources.warehouse import Warehouse
-from latewing.streaming import layers, rates, serving
+from latewing.streaming import layers, live_scoring, rates, serving
 from latewing.streaming.job import StreamJob
 from latewing.training.registry import Registry
 
@@ -25,6 +25,7 @@ STREAM_INPUTS = {
     "daily": ("reports",),
     "corrections": ("corrections",),
     "answers": ("requests", "airlines"),
+    "live-answers": ("reports", "requests", "airlines"),
     "replies": ("requests", "replies"),
 }
 
@@ -124,6 +125,14 @@ def _stream_job(options: argparse.Namespace, warehouse: Warehouse) -> StreamJob:
         requests = watch_folder(spark, options.requests, REQUEST_SCHEMA)
         airlines = spark.read.parquet(options.airlines)
         return serving.answer_requests(requests, airlines, Registry(warehouse).load(), warehouse)
+    if options.job == "live-answers":
+        return live_scoring.score_with_live_rates(
+            watch_folder(spark, options.reports, FLIGHT_SCHEMA),
+            watch_folder(spark, options.requests, REQUEST_SCHEMA),
+            spark.read.parquet(options.airlines),
+            Registry(warehouse).load(),
+            warehouse,
+        )
     if options.job == "replies":
         requests = watch_folder(spark, options.requests, REQUEST_SCHEMA)
         replies = watch_folder(spark, options.replies, REPLY_SCHEMA)

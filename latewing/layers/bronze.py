@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from latewing.functions.basics import quoted
 from latewing.functions.csv_text import absent_names
 from latewing.schema import CODE_COLUMNS, CORE_COLUMNS, RECORD_ID, REQUIRED_COLUMNS
-from latewing.sources.landing import LandedFiles, even_tasks, infer_types
+from latewing.sources.landing import LandedFiles, infer_types
 from latewing.sources.tables import Table
 from latewing.sources.warehouse import TableReport, Warehouse, preview, report_table
 
@@ -52,15 +52,16 @@ def read_bronze(landed: LandedFiles, schema: str | None = None) -> DataFrame:
     )
 
 
-def ingest_bronze(landing: str, warehouse: Warehouse, schema: str | None = None) -> TableReport:
-    """Replace the bronze table with the CSV files below ``landing``, and report on it.
+def ingest_bronze(
+    landing: str, warehouse: Warehouse, schema: str | None = None, table: Table | None = None
+) -> TableReport:
+    """Replace the bronze table, or another, with the CSV files below ``landing``; report on it.
 
     A file that lacks required columns is reported, and loaded with nulls in their place.
     """
-    table = bronze_table(warehouse)
-    with even_tasks(warehouse.spark):
-        landed = LandedFiles.open(warehouse.spark, landing)
-        table.replace(read_bronze(landed, schema))
+    table = table or bronze_table(warehouse)
+    landed = LandedFiles.open(warehouse.spark, landing)
+    table.replace(read_bronze(landed, schema))
     _report_incomplete_files(landed, incomplete_files_table(warehouse))
     return report_table(table)
 

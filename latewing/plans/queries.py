@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latewing.layers.bronze import bronze_table, ingest_bronze
 from latewing.layers.flights import clean_flights
 from latewing.layers.gold import gold_table
 from latewing.plans import corrected_layers, publication, refresh, releases
@@ -62,8 +61,7 @@ def release_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     history = clean_flights(read_table(spark, data_dir, "raw_flights"))
     model = DelayModel.fit(Forest(), history, DurationUnit.CLOCK, allow_empty=True)
     version = Registry(warehouse).add(Forest(), model)
-    ingest_bronze(land_releases(spark, data_dir), warehouse)
-    landed = clean_flights(bronze_table(warehouse).read())
+    landed = clean_flights(releases.store_releases(land_releases(spark, data_dir), warehouse))
     return releases.monthly_figures(releases.score_releases(landed, version, warehouse))
 
 

@@ -1,10 +1,10 @@
 """What to do with the model when new releases land: watch how it holds up, and challenge it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from latewing.evaluation.ranking import evaluate
-from latewing.layers.bronze import bronze_table, ingest_bronze
+from latewing.layers.bronze import ingest_bronze
 from latewing.layers.flights import clean_flights, complete_rows
 from latewing.layers.rates import delay_counts
 from latewing.plans.stages import Stage, run_stages
@@ -17,10 +17,20 @@ from latewing.training.classifiers import Forest, Recipe
 from latewing.training.contest import evaluate_on
 from latewing.training.encoder import DurationUnit, Encoder
 from latewing.training.model import DelayModel
-from latewing.training.registry import Registry, run_results, start_run
+from latewing.training.registry import PRODUCTION, Registry, run_results, start_run
 
 _MONTHS = list(range(1, 13))
-_INCUMBENT, _CHALLENGER = "incumbent", "challenger"
+
+
+def releases_table(warehouse: Warehouse) -> Table:
+    """The reports of the new releases, kept in bronze beside the history."""
+    return warehouse.bronze.table("released_flights")
+
+
+def store_releases(landing: str, warehouse: Warehouse) -> DataFrame:
+    """Load the CSV files below ``landing``, and return their reports as stored."""
+    ingest_bronze(landing, warehouse, table=releases_table(warehouse))
+    return releases_table(warehouse).read()
 
 
 def predictions_table(warehouse: Warehouse) -> Table:
@@ -62,46 +72,53 @@ def monthly_figures(predictions: DataFrame) -> DataFrame:
 def retrain_on_releases(
     history: DataFrame, landing: str, warehouse: Warehouse, recipe: Recipe = Forest()
 ) -> DataFrame:
-    """Pit a model of ``history``'s labelled flights against one that also knows the releases.
+    """Challenge the Production model with one that knows ``history`` and the releases.
 
-    The releases' latest month is kept from both and tests both. The challenger takes Production
-    only with a strictly higher ROC area. After a stop the job resumes at the unfinished stage.
+    ``history`` holds labelled flights; without any version yet, a model of those alone is put in
+    Production first. The releases' latest month is kept from the challenger and tests both. The
+    challenger wins only with a strictly higher ROC area. After a stop the job resumes at the
+    unfinished stage. Returns each version with its first test.
     """
     spark, registry = warehouse.spark, Registry(warehouse)
     results = warehouse.models.table("retraining_results")
+    challenger = f"releases-{files.fingerprint(spark, landing)}"
 
     def landed() -> tuple[DataFrame, int | None]:
-        flights = clean_flights(bronze_table(warehouse).read()).select(*Encoder.FLIGHT_COLUMNS)
+        flights = clean_flights(releases_table(warehouse).read()).select(*Encoder.FLIGHT_COLUMNS)
         return flights, complete_rows(flights).agg(F.max(_calendar_month())).first()[0]
 
+    def incumbent() -> Row | None:
+        return registry.versions().where(F.col("stage") == PRODUCTION).first()
+
     def fit(run_id: str, flights: DataFrame) -> int:
         model = DelayModel.fit(recipe, flights, DurationUnit.CLOCK, allow_empty=True)
         return registry.register(run_id, registry.save_model(model))
 
     def fit_incumbent(_: str) -> None:
-        registry.put_in_production(fit(_INCUMBENT, history))
+        if incumbent() is None:
+            registry.put_in_production(fit("history", history))
+
+    def store(_: str) -> None:
+        store_releases(landing, warehouse)
 
     def fit_challenger(_: str) -> None:
         flights, test_month = landed()
         earlier = flights.where(F.col("month") < test_month)
-        fit(_CHALLENGER, history.select(*Encoder.FLIGHT_COLUMNS).unionByName(earlier))
+        fit(challenger, history.select(*Encoder.FLIGHT_COLUMNS).unionByName(earlier))
 
     def compare(_: str) -> None:
         flights, test_month = landed()
         test = spread(complete_rows(flights).where(F.col("month") == test_month), RECORD_ID)
-        old, new = (_test(run_id, recipe, test, registry) for run_id in (_INCUMBENT, _CHALLENGER))
+        old, new = (_test(run, recipe, test, registry) for run in (incumbent().run_id, challenger))
         if old is not None and new is not None and new > old:
-            registry.put_in_production(registry.register(_CHALLENGER))
+            registry.put_in_production(registry.register(challenger))
         results.replace(_summary(registry, test_month))
 
-    releases = files.fingerprint(spark, landing)
     run_stages(
         [
-            Stage(_INCUMBENT, warehouse.models, fit_incumbent, repr(recipe)),
-            Stage(
-                "releases", warehouse.bronze, lambda _: ingest_bronze(landing, warehouse), releases
-            ),
-            Stage(_CHALLENGER, warehouse.models, fit_challenger),
+            Stage("incumbent", warehouse.models, fit_incumbent),
+            Stage("releases", warehouse.bronze, store, challenger),
+            Stage("challenger", warehouse.models, fit_challenger),
             Stage("comparison", warehouse.models, compare),
         ]
     )
@@ -109,9 +126,8 @@ def retrain_on_releases(
 
 
 def _test(run_id: str, recipe: Recipe, test: DataFrame, registry: Registry) -> float | None:
-    """Load a run's version, test it, log the run, and return its ROC area."""
-    version = registry.register(run_id)
-    model = registry.load(version)
+    """Load a run's version, test it, log the run unless it is logged, and return the ROC area."""
+    model = registry.load(registry.register(run_id))
     tested = evaluate_on(model.classifier, model.encoder.encode_flights(test))
     run = start_run(recipe, run_id) | run_results(model.classifier.train_size, tested)
     if tested and not model.classifier.is_informed:

@@ -27,10 +27,12 @@ def knock_on_chains(flights: DataFrame) -> DataFrame:
         *departure, RECORD_ID, *ROUTE, LABEL, passed_on
     )
     # Few days have a leg that blames the aircraft, and only those need to be put in order.
+    # Picking them by a shuffle, though, would cost as much as ordering all days.
     blames_aircraft = (F.col(LABEL) == 1) & (F.col("passed_on") > 0)
     troubled_days = Lookup.build(reports.where(blames_aircraft).select(*_AIRCRAFT_DAY).distinct())
-    troubled = troubled_days.attach(reports, _AIRCRAFT_DAY, "left_semi")
-    legs = last_per_key(troubled, departure, [RECORD_ID])
+    if troubled_days.small:
+        reports = troubled_days.attach(reports, _AIRCRAFT_DAY, "left_semi")
+    legs = last_per_key(reports, departure, [RECORD_ID])
 
     day = Window.partitionBy(*_AIRCRAFT_DAY).orderBy("crs_dep_time")
     continues = (

@@ -44,19 +44,19 @@ def safest_hours(trips: DataFrame, model: DelayModel) -> DataFrame:
 
 
 def forest_attributions(trips: DataFrame, model_folder: str) -> DataFrame:
-    """Divide a saved forest's chance of delay for each valid trip among the eleven inputs.
+    """Divide a saved model's chance of delay for each valid trip among the eleven inputs.
 
     On its way down a tree, a trip's chance of delay changes at every split; the change is credited
     to the input that was split on, and the credits are averaged over the trees. So a trip's
     ``contribution`` values add up exactly to its ``probability`` less ``base_probability``, the
     forest's chance before it knows anything. ``influence_rank`` is 1 for the largest in size.
+
+    Boosted trees change the log odds instead, so their credits are scaled to add up likewise.
     """
     spark = trips.sparkSession
     facts = files.read_json(spark, f"{model_folder}/classifier.json")
-    if facts["model_class"] != "RandomForestClassificationModel":
-        raise ValueError("only a random forest's probability is a sum over its splits")
-    features = facts["features"]
-    credits = _path_credits(spark, f"{model_folder}/ensemble/data", features)
+    features, is_boosted = facts["features"], facts["model_class"] == "GBTClassificationModel"
+    credits = _path_credits(spark, f"{model_folder}/ensemble", features, is_boosted)
     encoded = Encoder.load(spark, model_folder).encode_trips(trips)
     credited = once_per_key(
         encoded.select("request_id", *map(model_input, features)),
@@ -88,9 +88,11 @@ def forest_attributions(trips: DataFrame, model_folder: str) -> DataFrame:
     )
 
 
-def _path_credits(spark: SparkSession, nodes_path: str, features: Sequence[str]) -> Column:
+def _path_credits(
+    spark: SparkSession, folder: str, features: Sequence[str], is_boosted: bool
+) -> Column:
     """A struct of each feature's credit, ``base_probability`` and ``probability``."""
-    forest = spark.sparkContext.broadcast(_read_trees(spark, nodes_path))
+    forest = spark.sparkContext.broadcast(_read_trees(spark, folder, is_boosted))
     outputs = [*features, "base_probability", "probability"]
 
     @F.pandas_udf(", ".join(f"{name} double" for name in outputs))
@@ -109,18 +111,24 @@ def _path_credits(spark: SparkSession, nodes_path: str, features: Sequence[str])
                 node = child
             at_root += chance[0]
             at_leaf += chance[node]
-        sums = (credits.reshape(inputs.shape), np.full(len(inputs), at_root), at_leaf)
-        return pd.DataFrame(np.column_stack(sums) / len(forest.value), columns=outputs)
+        credits = credits.reshape(inputs.shape)
+        ends = np.column_stack([np.full(len(inputs), at_root), at_leaf])
+        if not is_boosted:
+            return pd.DataFrame(np.hstack([credits, ends]) / len(forest.value), columns=outputs)
+        chances, moved = (1 + np.tanh(ends)) / 2, np.diff(ends)
+        scale = np.diff(chances) / np.where(moved == 0, 1, moved)
+        return pd.DataFrame(np.hstack([credits * scale, chances]), columns=outputs)
 
     return walk(F.struct(*features))
 
 
-def _read_trees(spark: SparkSession, nodes_path: str) -> list[tuple[np.ndarray, ...]]:
+def _read_trees(spark: SparkSession, folder: str, is_boosted: bool) -> list[tuple[np.ndarray, ...]]:
     """Each saved tree as arrays by node number, in which a leaf is its own child.
 
     A tree whose bootstrap sample was empty has no chance to give. It is left out, as in scoring.
+    A boosted tree's ``chance`` is its weighted part of half the log odds.
     """
-    nodes = spark.read.parquet(nodes_path).select("treeID", "nodeData.*")
+    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
     if nodes.count() > MAX_FOREST_NODES:
         raise ValueError(f"the forest has more than {MAX_FOREST_NODES} nodes")
     is_leaf = F.col("leftChild") < 0
@@ -132,6 +140,9 @@ def _read_trees(spark: SparkSession, nodes_path: str) -> list[tuple[np.ndarray,
         "right": F.when(is_leaf, F.col("id")).otherwise(F.col("rightChild")),
         "chance": F.try_divide(delayed, on_time + delayed),
     }
+    if is_boosted:
+        weights = spark.read.parquet(f"{folder}/treesMetadata").toDF("treeID", "metadata", "weight")
+        nodes, arrays["chance"] = nodes.join(weights, "treeID"), F.expr("prediction * weight")
     table = nodes.withColumns(arrays).select("treeID", "id", *arrays).dropna().toArrow().to_pandas()
     trees = table.sort_values(["treeID", "id"]).groupby("treeID")
     return [tuple(tree[name].to_numpy() for name in arrays) for _, tree in trees]

@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,7 +20,6 @@ from latewing.functions.basics import quoted
 from latewing.functions.csv_text import Fits
 from latewing.operators.lookup import Lookup
 from latewing.schema import RECORD_ID
-from latewing.session import unless_set
 
 # More column names than this means that files lack their headers; no table should be that wide.
 MAX_COLUMNS = 10_000
@@ -54,7 +52,7 @@ class LandedFiles:
 
         A file's header is the first line of the first split that has any.
         """
-        lines = _filled_lines(spark, paths)
+        lines = _filled_lines(_with_fixed_splits(spark), paths)
         stated_id = F.regexp_extract("source_file", r".*/file_id=(-?\d+)/", 1).try_cast("bigint")
         in_order = Window.partitionBy("file_id").orderBy("source_file", "split_start")
         has_header = ~F.lag("source_file").over(in_order).eqNullSafe(F.col("source_file"))
@@ -138,16 +136,6 @@ class LandedFiles:
         )
 
 
-def even_tasks(spark: SparkSession) -> AbstractContextManager[None]:
-    """Wrap a load of landed files in this, from opening them to the last write.
-
-    The files then stay split alike if executors come or go. Each core also gets several tasks:
-    Spark packs the largest files into the same one, which would hold up a load of moderate size.
-    """
-    tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    return unless_set(spark, {"spark.sql.files.minPartitionNum": str(tasks)})
-
-
 def infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
     """For each named text column, the narrowest Spark type that holds all of its values."""
 
@@ -164,6 +152,19 @@ def infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
     return dict(zip(names, kinds.first()[0]))
 
 
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session, in which every pass splits the files alike whatever else changes.
+
+    Each core also gets several tasks: Spark packs the largest files into the same one, which would
+    hold up a load of moderate size.
+    """
+    own, tasks = spark.newSession(), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.files.minPartitionNum": str(tasks)} | spark.conf.getAll
+    for name, value in settings.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    return own
+
+
 def _filled_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Lines with their ``split``, and a ``position`` that counts up by one within it."""
     # A carriage return is dropped before a line feed, but doesn't end a line on its own.

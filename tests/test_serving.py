@@ -125,7 +125,9 @@ def test_form_skew_equals_scoring_both_inputs_apart(spark, awkward, model, valid
 
 
 class TestAttributions:
-    def test_contributions_add_up_to_the_forests_own_probability(self, model, valid, tmp_path):
+    @pytest.mark.parametrize("recipe", [QUICK_FOREST, Boosting(3, 2)], ids=lambda r: r.name)
+    def test_contributions_add_up_to_the_models_probability(self, recipe, flights, valid, tmp_path):
+        model = DelayModel.fit(recipe, flights, DurationUnit.MINUTES)
         model.save(str(tmp_path))
         explained = explain.forest_attributions(valid, str(tmp_path)).toArrow().to_pandas()
         scored = dict(values(model.score_trips(valid), "request_id", "probability"))
@@ -148,8 +150,3 @@ class TestAttributions:
             (1, "month", 1.0),
             (2, "month", -1.0),
         ]
-
-    def test_a_boosted_model_is_refused(self, flights, valid, tmp_path):
-        DelayModel.fit(Boosting(1, 1), flights, DurationUnit.MINUTES).save(str(tmp_path))
-        with pytest.raises(ValueError, match="random forest"):
-            explain.forest_attributions(valid, str(tmp_path))
