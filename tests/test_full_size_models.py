@@ -8,6 +8,7 @@ import pytest
 from latewing import catalog
 from latewing.plans.sql import LANDING_TO_GOLD
 from latewing.serving.sql import REQUEST_VALIDATION
+from latewing.streaming.sql import RATES_AT_REQUEST
 from tests.support import pairwise_auc, run_sql
 
 pytestmark = pytest.mark.slow
@@ -17,6 +18,9 @@ LONGEST_FIRST = (
     "train_and_promote",
     "feature_importances",
     "boosting_scores",
+    "stream_live_rate_scoring",
+    "release_retraining",
+    "release_monitoring",
     "score_requests",
     "request_model_attributions",
     "forest_scores",
@@ -95,3 +99,25 @@ def test_attributions_explain_the_served_answers_and_blame_late_departures(resul
     assert total.to_dict() == pytest.approx(served.to_dict())
     hour = explained[explained.feature == "dep_hour"]
     assert hour.feature_value.corr(hour.contribution) > 0.5
+
+
+def test_live_rates_are_exact_and_evenings_stay_riskier(result, small_data):
+    scored = result("stream_live_rate_scoring").set_index("request_id").sort_index()
+    hours = "SELECT DISTINCT request_id, dep_hour FROM trip_requests"
+    known = f"FROM ({RATES_AT_REQUEST}) JOIN ({hours}) USING (request_id) ORDER BY request_id"
+    expected = run_sql(small_data, known).to_pandas().set_index("request_id")
+    hour = expected.pop("dep_hour")
+    assert scored[expected.columns].to_numpy() == pytest.approx(expected.to_numpy())
+    assert (scored.probability != scored.frozen_probability).any()
+    assert scored.probability[hour >= 18].mean() > scored.probability[hour < 9].mean()
+
+
+def test_new_releases_are_all_monitored_and_their_last_month_tests_both_models(result, small_data):
+    months = result("release_monitoring")
+    assert months.flights.sum() == run_sql(small_data, LANDING_TO_GOLD).num_rows
+    assert months.roc_auc.median() > 0.55
+    last = months.loc[months.month.idxmax()]
+    old, new = result("release_retraining").sort_values("model_version").itertuples()
+    assert (old.test_size, new.test_delayed) == (last.flights, last.delayed)
+    assert old.train_size < new.train_size
+    assert (new.stage == "Production") == (old.stage == "Archived") == (new.roc_auc > old.roc_auc)

@@ -39,7 +39,7 @@ def test_layers_resume_at_the_first_unfinished_one_and_follow_new_files(warehous
 
     resumed = refresh.refresh_layers(str(tmp_path), warehouse)
     assert resumed == refresh.LayersReport(["silver", "gold"], dict.fromkeys(resumed.rows, 2), 0.0)
-    warehouse.spark.sql(f"DROP TABLE {warehouse.gold.name}.features")
+    warehouse.spark.sql(f"DROP VIEW {warehouse.gold.name}.features")
     assert refresh.refresh_layers(str(tmp_path), warehouse).ran == []
     assert warehouse.spark.table(f"{warehouse.gold.name}.features").count() == 2
     land_plain_flights(tmp_path / "july.csv", 3)

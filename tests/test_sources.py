@@ -233,14 +233,13 @@ class TestLandedFiles:
         (tmp_path / "a.csv").write_text("Number\n1")
         assert first < ids("700")
 
-    def test_opened_files_keep_their_splits_or_else_stop_the_load(self, spark, tmp_path):
+    def test_opened_files_keep_their_splits_when_the_settings_change(self, spark, tmp_path):
         (tmp_path / "m.csv").write_text("\n".join(["Number", *map(str, range(900))]))
         numbers = LandedFiles.open(spark, str(tmp_path)).read({"n": "number"})
         with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
             assert len(numbers.collect()) == 900
             planned_anew = local_table(spark, [], numbers.schema.toDDL()).union(numbers)
-            with pytest.raises(Exception, match="no longer split"):
-                planned_anew.collect()
+            assert values(planned_anew) == values(numbers)
 
     def test_a_file_read_by_many_tasks_loses_only_its_header(self, spark, tmp_path):
         lines = ["Number", *map(str, range(3000)), "Number"]
