@@ -15,11 +15,12 @@ _PLACE = np.uint64(0xFFFFFFFF)
 
 
 class Windows(NamedTuple):
-    """Compact windows, as inclusive places."""
+    """Compact windows, as inclusive places. The minimum recurs up to ``echo`` past the centre."""
 
     first: np.ndarray
     centre: np.ndarray
     last: np.ndarray
+    echo: np.ndarray
 
 
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> Windows:
@@ -40,16 +41,15 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> Wind
     right = len(centres) - 1 - _nearest_smaller(keys[centres][::-1])[::-1]
     first = np.maximum(np.append(last_ties, -1)[left] + 1, offsets[texts])
     last = np.minimum(np.append(centres, len(hashes))[right], offsets[texts + 1]) - 1
-    return Windows(first, centres, last)
+    return Windows(first, centres, last, last_ties - centres)
 
 
-def in_collision(windows: Windows, votes: int) -> np.ndarray:
+def in_collision(first: np.ndarray, centre: np.ndarray, last: np.ndarray, votes: int) -> np.ndarray:
     """Whether each window shares some subsequence with at least ``votes - 1`` others.
 
     The windows must be sorted by centre. One interval join finds the windows whose subsequences can
     begin at each centre, and a second counts how many of these can end at one place.
     """
-    first, centre, last = windows
     beginnings = centre[arrays.changes(centre)]
     lowest = np.searchsorted(beginnings, first)
     counts = np.searchsorted(beginnings, centre, "right") - lowest

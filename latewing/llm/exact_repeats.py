@@ -60,7 +60,7 @@ def _repeats(pieces: DataFrame, length: int, anchor_bytes: int, crowded_bytes: i
     cut = partial(_cut_segments, length, anchor_bytes)
     cuts = f"{key}, copies bigint, start int, size int, anchor bigint, digest bigint, returns int"
     sightings = F.col("copies") + F.col("returns")
-    places = with_shared_hash(store(map_batches(pieces, cut, cuts)), "anchor", sightings)
+    places = with_shared_hash(map_batches(pieces, cut, cuts), "anchor", sightings)
     segments = store(_distinct_segments(pieces, places))
 
     loads = segments.groupBy("anchor").agg(F.sum("size").alias("load"))

@@ -39,6 +39,8 @@ from latewing.llm.words import SHINGLE_WORDS, Words
 
 # A source's shingles are looked up in blocks, each with the passages that start at so many places.
 _BLOCK = 512
+# Verification compares a hundred shingles at a time, which the lower half of a hash tells apart.
+_PRINT = np.dtype(np.uint32)
 _KEY = f"key {ROW_KEY_TYPE}"
 _SOURCE = f"source {ROW_KEY_TYPE}"
 
@@ -89,11 +91,10 @@ class PassageSearch:
 
     def _candidates(self, texts: DataFrame) -> DataFrame:
         """Ranges of passage starts, with the ``source`` and the ``shift`` to the places there."""
-        schema = f"{_KEY}, min_hash bigint, first int, centre int, last int"
-        windows = store(map_batches(texts, self._windows, schema))
-        shared = with_shared_hash(windows, "min_hash", F.lit(1))
+        schema = f"{_KEY}, min_hash bigint, first int, centre int, last int, echo int"
+        shared = with_shared_hash(map_batches(texts, self._windows, schema), "min_hash", F.lit(1))
         seen_before = _with_first_holder(shared, "min_hash", "centre", "first", "last")
-        window = F.struct("first", "centre", "last", "holder", "min_hash")
+        window = F.struct(*Windows._fields, "holder", "min_hash")
         by_text = seen_before.groupBy("key").agg(F.collect_set(window).alias("windows"))
         ranges = map_batches(
             by_text, self._align, f"{_KEY}, {_SOURCE}, shift int, first int, last int"
@@ -112,7 +113,8 @@ class PassageSearch:
         )
         base = (F.col("block") * _BLOCK - F.col("shift")).cast("int")
         first, last = F.greatest("first", base), F.least("last", base + _BLOCK - 1)
-        needed = F.substring("shingles", (first - base) * 8 + 1, (last - first + self.width) * 8)
+        skipped, count = first - base, last - first + self.width
+        needed = F.substring("shingles", skipped * _PRINT.itemsize + 1, count * _PRINT.itemsize)
         return (
             aligned.withColumn("block", block)
             .join(blocks, ["source", "block"])
@@ -127,8 +129,9 @@ class PassageSearch:
                 hashes = arrays.scramble(shingles + np.uint64(number))
                 windows = compact_windows(hashes, offsets, self.width)
                 rows = np.searchsorted(offsets, windows.centre, "right") - 1
-                places = (place - offsets[rows] for place in windows)
-                yield batch["key"].take(rows), hashes[windows.centre].view(np.int64), *places
+                places = (place - offsets[rows] for place in windows[:3])
+                min_hashes = hashes[windows.centre].view(np.int64)
+                yield batch["key"].take(rows), min_hashes, *places, windows.echo
 
     def _align(self, batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -140,24 +143,24 @@ class PassageSearch:
     ) -> Iterator[Columns]:
         """First the windows that have the votes; then, without a source, where all hashes agree."""
         holders, rows = found.field("holder"), arrays.owners(offsets)
-        ours, theirs = (
-            Windows(*(side.field(name).to_numpy() for name in Windows._fields))
-            for side in (found, holders)
-        )
+        ours = Windows(*(found.field(name).to_numpy() for name in Windows._fields))
         bases = arrays.offsets_of(np.maximum.reduceat(ours.last, offsets[:-1]) + 1)
-        first, centre, last = (place + bases[rows] for place in ours)
-        order = np.argsort(centre)
-        chosen = order[in_collision(Windows(first[order], centre[order], last[order]), self.votes)]
+        order = np.argsort(ours.centre + bases[rows])
+        on_one_axis = ((place + bases[rows])[order] for place in ours[:3])
+        chosen = order[in_collision(*on_one_axis, self.votes)]
 
-        shift = theirs.centre - ours.centre
-        starts = np.maximum(ours.first, theirs.first - shift)
-        ends = np.minimum(ours.last, theirs.last - shift) - self.width + 1
+        # The passages of the minimum length whose min-hash a window is start in this range.
+        reach = self.width - 1
+        lowest = np.maximum(ours.first, ours.centre - reach)
+        highest = np.minimum(ours.centre + ours.echo, ours.last - reach)
+        shift = holders.field("centre").to_numpy() - ours.centre
+        starts = np.maximum(lowest, holders.field("first").to_numpy() - shift)
+        ends = np.minimum(highest, holders.field("last").to_numpy() - shift - reach)
         chosen = chosen[starts[chosen] <= ends[chosen]]
         sources = holders.field("key").take(chosen)
         yield keys.take(rows[chosen]), sources, shift[chosen], starts[chosen], ends[chosen]
 
-        reach = self.width - 1
-        served = np.maximum(first, centre - reach), np.minimum(centre, last - reach) + 1
+        served = lowest + bases[rows], highest + bases[rows] + 1
         starts, stops = _covered_throughout(*served, self.hashes)
         rows = np.searchsorted(bases, starts, "right") - 1
         starts, ends = starts - bases[rows], stops - 1 - bases[rows]
@@ -169,8 +172,8 @@ class PassageSearch:
         rows, numbers = arrays.owners(arrays.offsets_of(counts)), arrays.ranges(0, counts)
         starts = offsets[rows] + numbers * _BLOCK
         sizes = np.minimum(offsets[rows + 1] - starts, _BLOCK + self.width - 1)
-        blocks = arrays.pack(shingles[arrays.ranges(starts, sizes)], arrays.offsets_of(sizes))
-        return batch["key"].take(rows), numbers, blocks
+        prints = shingles[arrays.ranges(starts, sizes)].astype(_PRINT)
+        return batch["key"].take(rows), numbers, arrays.pack(prints, arrays.offsets_of(sizes))
 
     def _verify(self, batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
@@ -199,8 +202,8 @@ class PassageSearch:
             if not source:
                 likely[first:stop] = True
                 continue
-            theirs = np.frombuffer(source, np.uint64)
-            similar = self._similar(shingles[first : first + len(theirs)], theirs)
+            theirs = np.frombuffer(source, _PRINT)
+            similar = self._similar(shingles[first : first + len(theirs)].astype(_PRINT), theirs)
             verified[first:stop] |= similar
             matches += [
                 (number, first + a, first + b - 1) for a, b in zip(*arrays.true_runs(similar))

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 import latewing
 from latewing.llm import arrays
 from latewing.operators.lookup import Lookup
-from latewing.session import fresh_folder, unless_set, write_aside
+from latewing.session import fresh_folder, unless_set, write_aside, write_aside_for_now
 from latewing.sources import files
 
 # Texts are worked on in slices of about this size, which bounds the memory of a Python worker.
@@ -73,20 +73,21 @@ def store_lookup(rows: DataFrame) -> Lookup:
     return Lookup.of_stored(store(rows))
 
 
-def with_shared_hash(stored: DataFrame, name: str, copies: Column) -> DataFrame:
+def with_shared_hash(rows: DataFrame, name: str, copies: Column) -> DataFrame:
     """The rows whose hash in column ``name`` occurs twice or more, each counting ``copies`` times.
 
     Most hashes are unique, so they are counted without the rest of their rows. Even and odd ones
     take turns, which halves the shuffle files that exist at any one time.
     """
 
-    def among(rows: DataFrame) -> DataFrame:
-        counts = rows.groupBy(name).agg(F.sum(copies).alias("copies"))
+    def among(half: DataFrame) -> DataFrame:
+        counts = half.groupBy(name).agg(F.sum(copies).alias("copies"))
         shared = store(counts.where(F.col("copies") > 1).select(name))
-        return store(rows.join(shared, name, "left_semi"))
+        return store(half.join(shared, name, "left_semi"))
 
     is_even = F.col(name) % 2 == 0
-    return among(stored.where(is_even)).union(among(stored.where(~is_even)))
+    with write_aside_for_now(rows) as stored:
+        return among(stored.where(is_even)).union(among(stored.where(~is_even)))
 
 
 def bounded_sample(rows: DataFrame, most: int, key: Column, seed: int) -> DataFrame:

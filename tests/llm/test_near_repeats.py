@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from latewing.llm import arrays, queries
-from latewing.llm.compact_windows import Windows, compact_windows, in_collision, sliding_jaccard
+from latewing.llm.compact_windows import compact_windows, in_collision, sliding_jaccard
 from latewing.llm.near_repeats import PassageSearch
 from latewing.llm.spans import remove_spans
 from tests.llm.corpus import ODD_TEXTS, bag, documents, folded_words, prose, table_rows
@@ -33,7 +33,7 @@ def test_compact_windows_are_the_wide_nodes_of_the_cartesian_tree(sizes, width,
     offsets = arrays.offsets_of(np.array(sizes))
     hashes = arrays.scramble(np.arange(offsets[-1]) + 1000 * seed)
     trees = (cartesian_tree(hashes, a, b - 1, width) for a, b in zip(offsets, offsets[1:]))
-    assert list(zip(*compact_windows(hashes, offsets, width))) == sum(trees, [])
+    assert list(zip(*compact_windows(hashes, offsets, width)[:3])) == sum(trees, [])
 
 
 @settings(deadline=None, database=None)
@@ -46,7 +46,7 @@ def test_collisions_are_those_of_some_subsequence(triples, votes):
     for start, end in product(range(16), repeat=2):
         covering = np.array([a <= start <= centre <= end <= b for a, centre, b in windows])
         expected |= covering & (covering.sum() >= votes)
-    assert in_collision(Windows(*np.array(windows).T), votes).tolist() == expected.tolist()
+    assert in_collision(*np.array(windows).T, votes).tolist() == expected.tolist()
 
 
 @settings(deadline=None, database=None)
