@@ -1,4 +1,4 @@
-"""Quality rules against plain counting and planted outliers; the classifier by held-out accuracy."""
+"""Quality rules against plain counts and planted outliers; the classifier on held-out labels."""
 
 import re
 import zlib
