@@ -8,11 +8,10 @@ nodes whose span has the minimum width matter, and there are about two per width
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from latewing.llm import arrays
 
-_PLACE = np.uint64(0xFFFFFFFF)
-
 
 class Windows(NamedTuple):
     """Compact windows, as inclusive places. The minimum recurs up to ``echo`` past the centre."""
@@ -29,16 +28,23 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> Wind
     These are the minima of the runs of ``width``, and so are their ancestors, which bound their
     spans. Equal minima in a row, as a periodic text has them, count as one node at the first.
     """
-    keys = hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64)
-    run_starts = arrays.ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))
-    minima = arrays.sliding(keys, width, np.minimum)[run_starts]
-    places = (minima[arrays.changes(minima)] & _PLACE).astype(np.int64)
-    texts = np.searchsorted(offsets, places, "right") - 1
-    is_node = arrays.changes(hashes[places], texts)
-    centres, last_ties, texts = places[is_node], places[np.roll(is_node, -1)], texts[is_node]
-
-    left = _nearest_smaller(keys[centres])
-    right = len(centres) - 1 - _nearest_smaller(keys[centres][::-1])[::-1]
+    if len(hashes) < width:
+        return Windows(*np.empty((4, 0), np.int64))
+    keys = (hashes >> np.uint64(32)).astype(np.uint32)
+    is_edge = np.append(arrays.changes(arrays.sliding(keys, width, np.minimum)), True)
+    is_edge[np.concatenate([offsets, offsets - width + 1]).clip(0, len(is_edge) - 1)] = True
+    edges = np.flatnonzero(is_edge)
+    texts = np.searchsorted(offsets, edges[:-1], "right") - 1
+    inside = edges[:-1] + width <= offsets[texts + 1]
+    first_runs, last_runs, texts = edges[:-1][inside], edges[1:][inside] - 1, texts[inside]
+
+    runs = sliding_window_view(keys, width)
+    centres = first_runs + runs[first_runs].argmin(axis=1)
+    last_ties, recurs = centres.copy(), last_runs > centres
+    last_ties[recurs] = last_runs[recurs] + runs[last_runs[recurs]].argmin(axis=1)
+
+    ranks = _with_places(keys[centres], centres)
+    left, right = _nearest_smaller(ranks), len(ranks) - 1 - _nearest_smaller(ranks[::-1])[::-1]
     first = np.maximum(np.append(last_ties, -1)[left] + 1, offsets[texts])
     last = np.minimum(np.append(centres, len(hashes))[right], offsets[texts + 1]) - 1
     return Windows(first, centres, last, last_ties - centres)
@@ -65,7 +71,7 @@ def in_collision(first: np.ndarray, centre: np.ndarray, last: np.ndarray, votes:
 
 
 def sliding_jaccard(ours: np.ndarray, theirs: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """The sizes of intersection and union of the two sets, for each run of ``width`` places."""
+    """For each run of ``width`` places, the intersection and union sizes of 32-bit values."""
     places = np.arange(len(ours))
     union = _distinct_in_runs(np.column_stack([ours, theirs]).ravel(), places.repeat(2), width)
     sizes = _distinct_in_runs(ours, places, width) + _distinct_in_runs(theirs, places, width)
@@ -74,13 +80,18 @@ def sliding_jaccard(ours: np.ndarray, theirs: np.ndarray, width: int) -> tuple[n
 
 def _distinct_in_runs(values: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
     """A value counts in the runs that hold it and begin after its previous occurrence."""
-    order = np.argsort(values, kind="stable")
-    size, places = places[-1] + 1, places[order]
-    previous = np.where(arrays.changes(values[order]), -1, np.roll(places, 1))
+    size, ordered = places[-1] + 1, np.sort(_with_places(values, places))
+    values, places = ordered >> 31, ordered & (1 << 31) - 1
+    previous = np.where(arrays.changes(values), -1, np.roll(places, 1))
     counts = arrays.coverage(np.maximum(previous, places - width) + 1, places + 1, size)
     return counts[: size - width + 1]
 
 
+def _with_places(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Numbers that sort by a 32-bit value, and then by place."""
+    return values.astype(np.int64) << 31 | places
+
+
 def _nearest_smaller(keys: np.ndarray) -> np.ndarray:
     """For each key the index of the nearest smaller one before it, or -1, by pointer jumping."""
     nearest = np.arange(len(keys)) - 1

@@ -41,6 +41,7 @@ from latewing.llm.words import SHINGLE_WORDS, Words
 _BLOCK = 512
 # Verification compares a hundred shingles at a time, which the lower half of a hash tells apart.
 _PRINT = np.dtype(np.uint32)
+_PLACES_AT_ONCE = 1 << 15
 _KEY = f"key {ROW_KEY_TYPE}"
 _SOURCE = f"source {ROW_KEY_TYPE}"
 
@@ -125,8 +126,8 @@ class PassageSearch:
     def _windows(self, batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
             shingles, offsets = Words.of(batch["text"], fold_case=True).shingles(self.shingle_words)
-            for number in range(self.hashes):
-                hashes = arrays.scramble(shingles + np.uint64(number))
+            for multiplier in arrays.scramble(np.arange(self.hashes)) | np.uint64(1):
+                hashes = shingles * multiplier
                 windows = compact_windows(hashes, offsets, self.width)
                 rows = np.searchsorted(offsets, windows.centre, "right") - 1
                 places = (place - offsets[rows] for place in windows[:3])
@@ -195,31 +196,31 @@ class PassageSearch:
         candidates, candidate_offsets = arrays.from_lists(batch["candidates"])
         bases = offsets[arrays.owners(candidate_offsets)]
         firsts, lasts = (bases + candidates.field(name).to_numpy() for name in ("first", "last"))
-        likely, verified = np.zeros((2, len(shingles)), bool)
-        matches = []
-        for number, source in enumerate(arrays.as_bytes(candidates.field("shingles"))):
-            first, stop = firsts[number], lasts[number] + 1
-            if not source:
-                likely[first:stop] = True
-                continue
-            theirs = np.frombuffer(source, _PRINT)
-            similar = self._similar(shingles[first : first + len(theirs)].astype(_PRINT), theirs)
-            verified[first:stop] |= similar
-            matches += [
-                (number, first + a, first + b - 1) for a, b in zip(*arrays.true_runs(similar))
-            ]
-        numbers, firsts, lasts = np.array(matches, np.int64).reshape(-1, 3).T
-        yield *spans(firsts, lasts), candidates.field("source").take(numbers), [None] * len(numbers)
-
-        left = np.flatnonzero(likely & ~verified)
+        theirs, byte_offsets = arrays.unpack(candidates.field("shingles"))
+        print_offsets = byte_offsets // _PRINT.itemsize
+        places = arrays.ranges(firsts, np.diff(print_offsets))
+        similar = self._similar(shingles.astype(_PRINT)[places], theirs.view(_PRINT), print_offsets)
+        starts, stops = arrays.true_runs(similar)
+        sources = candidates.field("source").take(np.searchsorted(print_offsets, stops) - 1)
+        yield *spans(places[starts], places[stops - 1]), sources, [None] * len(sources)
+
+        is_left, unanimous = np.zeros(len(shingles), bool), np.diff(print_offsets) == 0
+        is_left[arrays.ranges(firsts[unanimous], (lasts - firsts + 1)[unanimous])] = True
+        is_left[places[similar]] = False
+        left = np.flatnonzero(is_left)
         exact = arrays.sliding_hashes(shingles, self.width)[left].view(np.int64)
         yield *spans(left, left), pa.nulls(len(left), batch["key"].type), exact
 
-    def _similar(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-        if np.array_equal(ours, theirs):
-            return np.ones(len(ours) - self.width + 1, bool)
-        intersection, union = sliding_jaccard(ours, theirs, self.width)
-        return 100 * intersection >= self.percent * union
+    def _similar(self, ours: np.ndarray, theirs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each place of pairs of aligned sequences, whether similar passages start there."""
+        sizes = np.diff(offsets)
+        similar = arrays.ranges(self.width - sizes, sizes) <= 0
+        differing = np.flatnonzero(np.repeat(arrays.totals(ours != theirs, offsets) > 0, sizes))
+        for at in range(0, len(differing) - self.width + 1, _PLACES_AT_ONCE):
+            part = differing[at : at + _PLACES_AT_ONCE + self.width - 1]
+            intersection, union = sliding_jaccard(ours[part], theirs[part], self.width)
+            similar[part[: len(union)]] &= 100 * intersection >= self.percent * union
+        return similar
 
 
 def _with_first_holder(rows: DataFrame, value: str, place: str, *more: str) -> DataFrame:
