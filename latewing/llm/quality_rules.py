@@ -3,6 +3,9 @@
 Two base rules come first: a document needs 50 words, of which at most half may be repeats. So null
 and empty texts fail. A null language or source is a group like any other. Repeated rows all count
 and get the same verdict, and no documents give no verdicts.
+
+A robust estimate from seven documents or fewer could leave none of them out, and so reject none.
+Such a group is judged among all documents of its language, or, if those are as few, of the corpus.
 """
 
 import pyarrow as pa
@@ -22,6 +25,7 @@ from latewing.llm.tasks import (
     text_bytes,
 )
 from latewing.llm.text_statistics import STATISTICS, byte_counts, text_statistics
+from latewing.operators.lookup import Lookup
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -48,21 +52,49 @@ def drop_low_quality(docs: DataFrame, keep_share: float = KEEP_SHARE) -> DataFra
 
 
 def _verdicts(docs: DataFrame, keep_share: float) -> DataFrame:
-    group = F.to_json(F.array(*(F.col(name).cast("string") for name in _GROUP_COLUMNS)))
-    texts = docs.select(row_key(*_GROUP_COLUMNS), group.alias("group"), text_bytes())
+    home = F.to_json(F.array(*(F.col(name).cast("string") for name in _GROUP_COLUMNS)))
+    texts = docs.select(row_key(*_GROUP_COLUMNS), home.alias("home"), text_bytes())
     counts = ", ".join(f"{name} bigint" for name in STATISTICS)
-    measured = store(map_texts(texts, _measure, f"key {ROW_KEY_TYPE}, group string, {counts}"))
+    measured = store(map_texts(texts, _measure, f"key {ROW_KEY_TYPE}, home string, {counts}"))
 
     words, vector = F.col("n_words"), _transformed_statistics()
     failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
     points = measured.withColumns({"base_failed": failed, "x": F.array(*vector)})
-    estimates = fit_groups(points.where(~failed), len(vector))
+    peers = _peer_groups(points.where(~failed), least=len(vector) + 2)
+    estimates = fit_groups(_members(points.where(~failed), peers), len(vector))
     is_inlier = F.col("distance") <= chi_square_quantile(keep_share, len(vector))
-    return with_distances(points, estimates, len(vector)).withColumns(
+    return with_distances(peers.attach(points, ["home"]), estimates, len(vector)).withColumns(
         {"kept": ~failed & is_inlier, "distance": F.when(~failed, F.col("distance"))}
     )
 
 
+def _peer_groups(points: DataFrame, least: int) -> Lookup:
+    """For each ``home``, the narrowest ``group`` around it that holds ``least`` points or more."""
+    home, language, corpus = _groups_around_home()
+    homes = store(points.groupBy("home").count().withColumn("language", language))
+    languages = homes.groupBy("language").agg(F.sum("count").alias("in_language"))
+    group = (
+        F.when(F.col("count") >= least, home)
+        .when(F.col("in_language") >= least, language)
+        .otherwise(corpus)
+    )
+    sized = store_lookup(languages).attach(homes, ["language"])
+    return store_lookup(sized.select("home", group.alias("group")))
+
+
+def _members(points: DataFrame, peers: Lookup) -> DataFrame:
+    """Each point's vector, once for every group around it that some home is judged by."""
+    in_use = peers.derive(lambda table: table.select("group").distinct())
+    around = points.select(F.explode(F.array(*_groups_around_home())).alias("group"), "x")
+    return store(in_use.attach(around, ["group"], "left_semi"))
+
+
+def _groups_around_home() -> tuple[Column, Column, Column]:
+    """The names of a language and source, of that language and of the corpus, as JSON lists."""
+    language = F.to_json(F.slice(F.from_json("home", "array<string>"), 1, 1))
+    return F.col("home"), language, F.lit("[]")
+
+
 def _transformed_statistics() -> list[Column]:
     """Statistics made near normal, each in units of the least difference that matters.
 
@@ -84,4 +116,4 @@ def _transformed_statistics() -> list[Column]:
 
 def _measure(batch: pa.RecordBatch) -> Columns:
     statistics = text_statistics(batch["text"], byte_counts(batch["text"]))
-    return batch["key"], batch["group"], *(statistics[name] for name in STATISTICS)
+    return batch["key"], batch["home"], *(statistics[name] for name in STATISTICS)

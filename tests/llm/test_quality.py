@@ -75,6 +75,16 @@ class TestRules:
         assert kept.dtypes == docs.dtypes
         assert bag(kept, "doc_id", "text", "lang", "source") == Counter(good)
 
+    def test_tiny_groups_are_judged_by_their_language_or_the_corpus(self, spark):
+        good = [(n, prose(n, 100 + 9 * n), "en", "news") for n in range(60)]
+        good += [(100 + n, junk(n), "markup", "pages") for n in range(8)]
+        good += [(200, prose(200, 300), "en", "rare"), (201, junk(201), "markup", "rare")]
+        good += [(202, prose(202, 300), None, "rare")]
+        bad = [(300, junk(300), "en", "rare"), (301, junk(301), "fi", None)]
+        bad += [(400 + n, junk(400 + n), "en", "spam") for n in range(7)]
+        kept = drop_low_quality(documents(spark, [*good, *bad]))
+        assert bag(kept, "doc_id", "text", "lang", "source") == Counter(good)
+
     @pytest.mark.parametrize("texts", [[], [None]])
     def test_nothing_to_estimate_from(self, spark, texts):
         verdicts = judge_documents(documents(spark, texts))
