@@ -1,5 +1,6 @@
 """Compact windows against their definitions, and the passage search against planted passages."""
 
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -10,7 +11,15 @@ from latewing.llm import arrays, queries
 from latewing.llm.compact_windows import compact_windows, in_collision, sliding_jaccard
 from latewing.llm.near_repeats import PassageSearch
 from latewing.llm.spans import remove_spans
-from tests.llm.corpus import ODD_TEXTS, bag, documents, folded_words, prose, table_rows
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    bag,
+    documents,
+    folded_words,
+    prose,
+    table_rows,
+    with_words_changed,
+)
 
 
 def cartesian_tree(values, first, last, width):
@@ -94,6 +103,22 @@ def test_planted_passages_go_and_everything_else_stays(spark):
         assert not set(words) & set(passage) and len(words) >= 130
 
 
+def test_recall_at_the_least_length_and_similarity(spark):
+    """One changed word in 50 leaves a similarity of 41/51, and two leave 36/56."""
+    cases, rows = range(300), []
+    for n in cases:
+        fresh, quoted, distant = (named_words(f"{kind}{n}x", 50) for kind in "fqd")
+        rows.append((n, " ".join(quoted[n % 24 :][:27])))
+        planted = {1000: (fresh, [25]), 2000: (quoted, [25]), 3000: (distant, [15, 35])}
+        for base, (words, changed) in planted.items():
+            text = " ".join(words)
+            rows += [(base + n, text), (base + 500 + n, with_words_changed(text, changed))]
+    links = set(bag(PassageSearch().spans(documents(spark, rows)), "key.doc_id", "source_id"))
+    assert all(doc_id == source_id + 500 for doc_id, source_id in links)
+    found = Counter(source_id // 1000 * 1000 for _, source_id in links)
+    assert min(found[1000], found[2000]) >= 0.95 * len(cases) and not found[3000]
+
+
 def test_no_documents(spark):
     assert PassageSearch().spans(documents(spark, [])).isEmpty()
 
