@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewing.functions.basics import lacks_any
+from latewing.session import materialize, unless_set
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -14,6 +15,11 @@ COVERAGE_KEYS = {
     "distinct_aircraft": ("tail_number",),
 }
 
+# A task holds the sketches of so many groups in memory, and beyond that sorts the rest of its rows.
+# Spark's own limit of 128 is less than the airports of a network, or the months of its airlines.
+GROUPS_IN_MEMORY = 512
+GROUPS_IN_MEMORY_SETTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+
 
 def delay_quantiles(flights: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Arrival delay quantiles per origin, and for all of them in a row with a null origin.
@@ -21,7 +27,7 @@ def delay_quantiles(flights: DataFrame, accuracy: int = 2000) -> DataFrame:
     Each is a delay that occurred, whose rank is off by at most ``1 / accuracy`` of the flights.
     """
     sketch = F.percentile_approx("arr_delay", list(QUANTILES.values()), accuracy)
-    return (
+    return _sketched(
         flights.where(F.col("origin").isNotNull())
         .rollup("origin")
         .agg(
@@ -42,7 +48,7 @@ def network_size(reports: DataFrame, precision_bits: int = 15) -> DataFrame:
         identity = F.when(~lacks_any(reports, columns), F.xxhash64(*columns))
         return F.hll_sketch_agg(identity, precision_bits)
 
-    return (
+    return _sketched(
         reports.dropna(subset=["airline", "month"])
         .groupBy("airline", "month")
         .agg(
@@ -55,3 +61,9 @@ def network_size(reports: DataFrame, precision_bits: int = 15) -> DataFrame:
             *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in COVERAGE_KEYS),
         )
     )
+
+
+def _sketched(summary: DataFrame) -> DataFrame:
+    """Compute the summary now, so that the raised limit need not outlast the call."""
+    with unless_set(summary.sparkSession, {GROUPS_IN_MEMORY_SETTING: str(GROUPS_IN_MEMORY)}):
+        return materialize(summary)

@@ -9,6 +9,7 @@ from latewing.layers.flights import clean_flights
 from latewing.layers.gold import build_gold
 from latewing.layers.silver import build_silver
 from latewing.quality.queries import layer_row_counts, raw_column_profile
+from latewing.reports import estimates
 from latewing.reports import queries as reports
 from latewing.serving import queries as serving
 from latewing.sources.datasets import read_table
@@ -60,7 +61,9 @@ def test_flights_reach_gold_the_matrix_and_the_split_without_a_shuffle(spark, ti
     ],
     ids=lambda query: query.__name__,
 )
-def test_one_scan_without_python_or_a_join(spark, tiny_data, query):
+def test_one_scan_without_python_or_a_join(spark, tiny_data, query, monkeypatch):
+    # A stored result would hide the plan that computes it.
+    monkeypatch.setattr(estimates, "materialize", lambda rows: rows)
     plan = executed_plan(query(spark, tiny_data))
     assert plan.count("FileScan") == 1
     assert not re.search("Python|Pandas|Join|Cartesian", plan)
