@@ -50,11 +50,11 @@ _ROUNDING = 1e-9
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """All usable vectors, their hash tables, and the number of cells of each crowded bucket."""
+    """All usable vectors, their hash tables, and the size of a crowded bucket's cells."""
 
     vectors: DataFrame
     hashing: CrossPolytopeHash
-    crowded: Lookup
+    cell_size: int
 
     @classmethod
     def build(
@@ -69,10 +69,7 @@ class NeighbourIndex:
         usable = _usable(vectors)
         count, dimensions = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
         bits = max(1, (count // bucket_size).bit_length())
-        hashing = CrossPolytopeHash(dimensions or 1, bits, tables, seed)
-        cells = F.ceil(F.count("*") / cell_size).alias("cells")
-        sizes = _in_buckets(usable, hashing, 1).groupBy("bucket").agg(cells)
-        return cls(usable, hashing, store_lookup(sizes.where("cells > 1")))
+        return cls(usable, CrossPolytopeHash(dimensions or 1, bits, tables, seed), cell_size)
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.96) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and exact ``score`` of each query's k nearest found.
@@ -81,8 +78,10 @@ class NeighbourIndex:
         """
         pending = store(_usable(queries))
         probes, answers = self.probes_for(pending, k, recall), []
+        eligible = _possible_answers(self.vectors, k)
+        crowded = self._crowded(eligible)
         while True:
-            found = store(_ranked(self._candidates(pending, probes, k), k))
+            found = store(_ranked(self._candidates(eligible, crowded, pending, probes, k), k))
             complete = found.where(F.col("rank") == k).select("query_id")
             pending = pending.join(complete.toDF("vec_id"), "vec_id", "left_anti")
             if probes >= 1 << self.hashing.bits or pending.isEmpty():
@@ -118,11 +117,19 @@ class NeighbourIndex:
         )
         return int(probes)
 
-    def _candidates(self, queries: DataFrame, probes: int, k: int) -> DataFrame:
+    def _crowded(self, vectors: DataFrame) -> Lookup:
+        """The buckets that need more than one cell, and their numbers of ``cells``."""
+        cells = F.ceil(F.count("*") / self.cell_size).alias("cells")
+        sizes = _in_buckets(vectors, self.hashing, 1).groupBy("bucket").agg(cells)
+        return store_lookup(sizes.where("cells > 1"))
+
+    def _candidates(
+        self, vectors: DataFrame, crowded: Lookup, queries: DataFrame, probes: int, k: int
+    ) -> DataFrame:
         """The k best of every cell that a query probes."""
         cells = F.coalesce("cells", F.lit(1))
-        members = self.crowded.attach(_in_buckets(self.vectors, self.hashing, 1), ["bucket"])
-        visitors = self.crowded.attach(_in_buckets(queries, self.hashing, probes), ["bucket"])
+        members = crowded.attach(_in_buckets(vectors, self.hashing, 1), ["bucket"])
+        visitors = crowded.attach(_in_buckets(queries, self.hashing, probes), ["bucket"])
         own_cell = {"cell": F.pmod(F.xxhash64("vec_id"), cells), "asks": F.lit(0)}
         all_cells = {"cell": F.explode(F.sequence(F.lit(0), cells - 1)), "asks": F.lit(1)}
         together = members.withColumns(own_cell).unionByName(visitors.withColumns(all_cells))
@@ -139,6 +146,19 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _possible_answers(vectors: DataFrame, k: int) -> DataFrame:
+    """Let the k + 1 least ids of equal vectors stand for them all, which changes no result.
+
+    Equal vectors share all buckets and scores, ties go to the least ids, and only one of these can
+    be the query's own. Spark applies the limit before the window's shuffle, and gathers no group.
+    """
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    last = vectors.distinct().withColumn("place", place).where(F.col("place") == k + 1)
+    limits = store_lookup(last.select("embedding", F.col("vec_id").alias("last_id")))
+    within = F.col("last_id").isNull() | (F.col("vec_id") <= F.col("last_id"))
+    return limits.attach(vectors, ["embedding"]).where(within).select(*vectors.columns)
+
+
 def _in_buckets(vectors: DataFrame, hashing: CrossPolytopeHash, probes: int) -> DataFrame:
     schema = f"{vectors.schema.toNullable().toDDL()}, buckets array<bigint>"
     hashed = map_batches(vectors, partial(_hash, hashing, probes), schema)

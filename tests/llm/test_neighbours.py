@@ -10,6 +10,7 @@ from latewing.llm.cross_polytope import CrossPolytopeHash, hadamard
 from latewing.llm.neighbours import NeighbourIndex
 from latewing.session import local_table
 from tests.llm.corpus import table_rows
+from tests.support import shuffled_rows
 
 
 def vector_table(spark, pairs):
@@ -65,6 +66,24 @@ def test_many_buckets_and_a_third_of_equal_vectors(spark, at_scale):
     assert [row.vec_id for row in sorted(found) if row.query_id == 150] == [0, 3, 6, 9, 12]
 
 
+def test_a_crowded_bucket_is_searched_in_all_its_cells(spark):
+    vectors = np.random.default_rng(2).normal(size=(1500, 24))
+    vectors[::3] = 1 + vectors[::3] / 100
+    table = vector_table(spark, enumerate(vectors.tolist()))
+    index = NeighbourIndex.build(table, bucket_size=16, cell_size=50)
+    assert recall_of(index.search(table.where("vec_id % 50 = 0"), 5).collect(), vectors) >= 0.9
+
+
+def test_a_group_of_copies_takes_work_in_proportion_to_its_size(spark):
+    ids, found = range(1000), []
+    table = vector_table(spark, ((n, [1.0, 2.0]) for n in ids))
+    index = NeighbourIndex.build(table, tables=1, cell_size=10)
+    assert shuffled_rows(spark, lambda: found.extend(index.search(table, 5).collect())) < 20_000
+    assert [row.vec_id for row in sorted(found)] == [
+        answer for query in ids for answer in [n for n in range(6) if n != query][:5]
+    ]
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = [(10, [1.0, 0.0]), (12, [1e300, 0.0]), (11, [2.0]), *[(13, [-3.0, 4.0])] * 2]
