@@ -6,6 +6,7 @@ import numpy as np
 
 from latewing.llm import arrays
 from latewing.llm.arrays import Sequences
+from latewing.llm.merge_order import NO_PIECE, MergeOrder
 
 # A byte costs this much more than the worst piece, so that it is used only where no piece fits.
 BYTE_PENALTY = 10.0
@@ -17,16 +18,25 @@ class PieceAutomaton:
     """Finds all pieces that end at each byte. A state is a prefix of a piece.
 
     ``pieces`` maps each piece to its id, ``scores`` holds the log probability of each id, and
-    ``byte_ids`` the ids that stand for single bytes.
+    ``byte_ids`` the ids that stand for single bytes. With ``merges``, a path takes only the
+    transitions that they allow. Just one such path leads to each character, so the best path's last
+    piece is all that a position has to remember.
     """
 
-    def __init__(self, pieces: Mapping[bytes, int], scores: np.ndarray, byte_ids: np.ndarray):
+    def __init__(
+        self,
+        pieces: Mapping[bytes, int],
+        scores: np.ndarray,
+        byte_ids: np.ndarray,
+        merges: MergeOrder | None = None,
+    ) -> None:
         prefixes = {piece[:length] for piece in pieces for length in range(len(piece) + 1)}
         state_of = {prefix: state for state, prefix in enumerate(sorted(prefixes, key=len))}
         self._depth = np.array([len(prefix) for prefix in state_of])
-        self._piece = np.array([pieces.get(prefix, -1) for prefix in state_of], np.int32)
+        self._piece = np.array([pieces.get(prefix, NO_PIECE) for prefix in state_of], np.int32)
         self._score = scores[self._piece]
         self._byte_ids = byte_ids
+        self._merges = merges
         self.byte_score = scores[list(pieces.values())].min() - BYTE_PENALTY
 
         parent = np.array([state_of[prefix[:-1]] for prefix in state_of])
@@ -66,7 +76,7 @@ class PieceAutomaton:
         still_running = np.searchsorted(-lengths, -np.arange(lengths[0]))
         # Each sequence has one slot more than bytes, for the score 0 of its empty prefix.
         best = np.zeros(len(data) + len(order))
-        winner = np.zeros(len(data), np.intp)
+        winner = np.zeros(len(best), np.intp)
         states = np.zeros(len(order), np.intp)
         for step, running in enumerate(still_running):
             places = starts[:running] + step
@@ -75,9 +85,13 @@ class PieceAutomaton:
             best[slots] = best[slots - 1] + self.byte_score
             matches = self._longest[states]
             while len(found := np.flatnonzero(matches)):
-                matches, places, slots = matches[found], places[found], slots[found]
-                offer = best[slots - self._depth[matches]] + self._score[matches]
+                matches, slots = matches[found], slots[found]
+                origins = slots - self._depth[matches]
+                offer = best[origins] + self._score[matches]
                 wins = np.flatnonzero(offer > best[slots])
-                best[slots[wins]], winner[places[wins]] = offer[wins], matches[wins]
+                if self._merges and len(wins):
+                    before, after = self._piece[winner[origins[wins]]], self._piece[matches[wins]]
+                    wins = wins[self._merges.allows(before, after)]
+                best[slots[wins]], winner[slots[wins]] = offer[wins], matches[wins]
                 matches = self._shorter[matches]
-        return winner
+        return np.delete(winner, starts + order)

@@ -1,8 +1,8 @@
 """Encode texts with the pieces of a SentencePiece model, and decode them again.
 
-A text gets its most probable segmentation. A BPE model has ranks in place of probabilities, so its
-pieces are weighed by Zipf's law; the ids are then valid for the model, and any decoder gives the
-text back, but they can differ from those that replaying the merges would give.
+Under a unigram model a text gets its most probable segmentation. A BPE model has merge ranks in
+place of probabilities; these decide which pieces may follow each other, so the best path holds the
+very ids that merging would give. User-defined symbols are treated like all other pieces.
 
 Each row is treated alone, whatever its id. A null text has null ids, and an empty one no ids.
 """
@@ -18,6 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from latewing.llm import arrays
 from latewing.llm.arrays import Sequences
+from latewing.llm.merge_order import MergeOrder
 from latewing.llm.piece_automaton import PieceAutomaton
 from latewing.llm.tasks import Columns, doc_id, map_texts, text_bytes
 from latewing.llm.vocabularies import PartEncoder, read_vocabulary
@@ -62,9 +63,8 @@ class PieceModel:
             for n in ids
             if not any(test(n) for test in special)
         }
-        self.scores = _log_probabilities(np.array(model.get_score(list(ids))))
-        self.automaton = PieceAutomaton(self.pieces, self.scores, np.array(byte_ids))
-        self._parts = PartEncoder(self.automaton.segment)
+        scores = np.array(model.get_score(list(ids)))
+        self._parts = PartEncoder(_automaton(self.pieces, scores, np.array(byte_ids)).segment)
 
         spelling = {n: piece for piece, n in self.pieces.items()}
         spelling |= {n: bytes([byte]) for byte, n in enumerate(byte_ids)}
@@ -101,12 +101,13 @@ def load_piece_model(content: bytes) -> PieceModel:
     return PieceModel(content)
 
 
-def _log_probabilities(scores: np.ndarray) -> np.ndarray:
-    """Whole numbers are the ranks of a BPE model, which lists its pieces by falling frequency."""
+def _automaton(
+    pieces: dict[bytes, int], scores: np.ndarray, byte_ids: np.ndarray
+) -> PieceAutomaton:
+    """Whole numbers are the ranks of a BPE model, which score transitions instead of pieces."""
     if np.any(scores != np.round(scores)):
-        return scores
-    weights = 1 / np.arange(1, len(scores) + 1)
-    return np.log(weights / weights.sum())
+        return PieceAutomaton(pieces, scores, byte_ids)
+    return PieceAutomaton(pieces, np.zeros_like(scores), byte_ids, MergeOrder(pieces, scores))
 
 
 def _encode(content: bytes, batch: pa.RecordBatch) -> Columns:

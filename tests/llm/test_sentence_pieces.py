@@ -1,4 +1,4 @@
-"""Piece encoding: the best score by plain dynamic programming, and exact round trips."""
+"""Piece encoding: the library's ids, the best score by dynamic programming, and round trips."""
 
 from collections import Counter
 
@@ -9,7 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from latewing.llm import queries
+from latewing.llm import arrays, queries
+from latewing.llm.merge_order import MergeOrder
+from latewing.llm.piece_automaton import PieceAutomaton
 from latewing.llm.sentence_pieces import decode_documents, encode_documents, load_piece_model
 from latewing.llm.settings import PIECE_MODEL
 from latewing.llm.vocabularies import read_vocabulary
@@ -22,24 +24,72 @@ def library():
     return SentencePieceProcessor(model_proto=read_vocabulary(PIECE_MODEL))
 
 
+@pytest.fixture(scope="module")
+def unigram(library):
+    """An automaton over the model's pieces, and the made-up log probabilities that it uses."""
+    pieces = load_piece_model(read_vocabulary(PIECE_MODEL)).pieces
+    weights = 1 / np.arange(1, library.vocab_size() + 1)
+    scores = np.log(weights / weights.sum())
+    byte_ids = library.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)])
+    return PieceAutomaton(pieces, scores, np.array(byte_ids)), scores
+
+
+def encoded_lists(texts):
+    ids, offsets = load_piece_model(read_vocabulary(PIECE_MODEL)).encode(pa.array(texts))
+    return arrays.as_lists(ids, offsets).to_pylist()
+
+
 @settings(deadline=None, database=None, max_examples=200)
 @given(
     st.lists(st.text(" theinga-=\né日\U0001f9a9▁", min_size=1, max_size=40), min_size=1, max_size=3)
 )
-def test_no_segmentation_scores_higher(library, texts):
-    model = load_piece_model(read_vocabulary(PIECE_MODEL))
-    ids, offsets = model.encode(pa.array(texts))
-    scores = np.where(library.is_byte(ids.tolist()), model.automaton.byte_score, model.scores[ids])
+def test_no_segmentation_scores_higher(library, unigram, texts):
+    model, (automaton, piece_scores) = load_piece_model(read_vocabulary(PIECE_MODEL)), unigram
+    ids, offsets = automaton.segment(*arrays.unpack(pa.array([f" {text}" for text in texts])))
+    scores = np.where(library.is_byte(ids.tolist()), automaton.byte_score, piece_scores[ids])
     for text, found in zip(texts, np.add.reduceat(scores, offsets[:-1])):
         data, best = f" {text}".encode(), [0.0]
         for stop in range(1, len(data) + 1):
             fitting = ((start, model.pieces.get(data[start:stop])) for start in range(stop))
-            offers = [best[start] + model.scores[piece] for start, piece in fitting if piece]
-            best.append(max([best[-1] + model.automaton.byte_score, *offers]))
+            offers = [best[start] + piece_scores[piece] for start, piece in fitting if piece]
+            best.append(max([best[-1] + automaton.byte_score, *offers]))
         assert found == pytest.approx(best[-1])
     assert [text.decode() for text in model.decode(ids, offsets).to_pylist()] == texts
 
 
+@settings(deadline=None, database=None, max_examples=200)
+@given(
+    st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(-4, 0), max_size=30),
+    st.text("ab", min_size=1, max_size=30),
+)
+def test_tied_and_disordered_ranks_give_what_plain_merging_gives(ranks, text):
+    symbols = list(text)
+    while offers := [
+        (-ranks[symbols[at] + symbols[at + 1]], at)
+        for at in range(len(symbols) - 1)
+        if symbols[at] + symbols[at + 1] in ranks
+    ]:
+        at = min(offers)[1]
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+
+    spellings = ["a", "b", *ranks]
+    pieces = {piece.encode(): n for n, piece in enumerate(spellings)}
+    merges = MergeOrder(pieces, np.array([0.0, 0.0, *ranks.values()]))
+    automaton = PieceAutomaton(pieces, np.zeros(len(pieces)), np.full(256, len(pieces)), merges)
+    ids, _ = automaton.segment(*arrays.unpack(pa.array([text])))
+    assert [spellings[n] for n in ids] == symbols
+
+
+def test_odd_texts_runs_and_glued_pieces_get_the_library_s_ids(library):
+    pieces = [piece.decode() for piece in load_piece_model(read_vocabulary(PIECE_MODEL)).pieces]
+    draws = np.random.default_rng(1).integers(len(pieces), size=(5000, 6))
+    glued = ["".join(pieces[n] for n in draw) for draw in draws]
+    runs = [unit * times for unit in (" ", "-", "=", "a", "ab", " \n") for times in range(70)]
+    odd = [text.replace("▁", "") for text in ODD_TEXTS if text is not None]
+    texts = [*pieces, *glued, *runs, *odd, "<s> <unk> <0x41> a\U0001f9a9b"]
+    assert encoded_lists(texts) == library.encode(texts)
+
+
 def test_odd_rows_come_back_exactly(spark):
     rows = [*enumerate(ODD_TEXTS), (None, prose(1, 200_000)), (9, "twice"), (9, "twice")]
     encoded = encode_documents(documents(spark, rows), PIECE_MODEL)
@@ -59,8 +109,9 @@ def test_no_documents(spark):
     assert decode_documents(encoded, PIECE_MODEL).isEmpty()
 
 
-def test_the_library_decodes_the_query_s_ids_and_needs_no_fewer(spark, tiny_data, library):
+def test_the_query_gives_the_library_s_ids(spark, tiny_data, library):
     texts = {row["doc_id"]: row["text"] for row in table_rows(tiny_data)}
     encoded = queries.sentence_pieces(spark, tiny_data).collect()
     assert {row.doc_id: library.decode(row.ids) for row in encoded} == texts
-    assert sum(row.n_tokens for row in encoded) <= sum(map(len, library.encode([*texts.values()])))
+    assert all(row.ids == library.encode(texts[row.doc_id]) for row in encoded)
+    assert all(row.n_tokens == len(row.ids) for row in encoded)
