@@ -76,15 +76,19 @@ def _postings(members: DataFrame, percent: int) -> DataFrame:
     """
     postings = store(
         members.groupBy("group", "size", "n_shared", "prefix")
-        .agg(F.min("node").alias("leader"))
+        .agg(F.min("node").alias("leader"), F.count("*").alias("members"))
         .select("*", F.posexplode("prefix").alias("place", "element"))
-        .selectExpr("element", "group", "leader", "size", "n_shared - place AS reach")
+        .selectExpr("element", "group", "leader", "members", "size", "n_shared - place AS reach")
     )
     offer = F.struct((F.col("reach") / F.col("size")).alias("promise"), "leader", "size", "reach")
     lists = store(
         postings.groupBy("element")
-        .agg(F.max(offer).alias("best"), F.min("size").alias("least"), F.count("*").alias("groups"))
-        .where("groups > 1")
+        .agg(
+            F.max(offer).alias("best"),
+            F.min("size").alias("least"),
+            F.sum("members").alias("holders"),
+        )
+        .where("holders > 1")
     )
     fits = _suffices(F.least("reach", "best.reach"), F.col("size"), F.col("best.size"), percent)
     return (

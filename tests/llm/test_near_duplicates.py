@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import permutations
 
 from latewing.llm import prefix_join
 from latewing.llm.components import connected_components
@@ -39,6 +40,26 @@ def test_odd_rows_thresholds_chains_and_loose_families(spark, monkeypatch):
     assert {(31, 80, 30), (33, 79, 33), (35, 100, 34), (199, 96, 160), (8, 0, 8)} <= set(found)
 
 
+def test_members_of_a_lone_group_link_whichever_of_them_leads(spark):
+    """Three sets share a rare prefix and differ in frequent elements; only two are similar."""
+    frequent = [range(100, 175), range(200, 275), range(205, 280)]
+    sets = {100 + n: [*frequent[n % 3]] for n in range(12)}
+    expected = set()
+    for turn in range(3):
+        nodes = [10 * turn + (n + turn) % 3 for n in range(3)]
+        rare = range(1000 + 25 * turn, 1025 + 25 * turn)
+        sets |= {node: [*rare, *rest] for node, rest in zip(nodes, frequent)}
+        expected.add((max(nodes[1:]), min(nodes[1:])))
+    assert expected == {
+        (a, b)
+        for a, b in permutations(sets, 2)
+        if b < min(a, 100) and 5 * len({*sets[a]} & {*sets[b]}) >= 4 * len({*sets[a], *sets[b]})
+    }
+    rows = [{"node": node, "elements": elements} for node, elements in sets.items()]
+    table = local_table(spark, rows, "node bigint, elements array<bigint>")
+    assert set(bag(prefix_join.similar_components(table, 80).where("component < 100"))) == expected
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(1, 200)
     rows = [
