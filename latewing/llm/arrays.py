@@ -85,6 +85,13 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def recurrences(*columns: np.ndarray) -> np.ndarray:
+    """True for each row that equals any row before it."""
+    order, recurs = np.lexsort(columns), np.empty(len(columns[0]), bool)
+    recurs[order] = ~changes(*(column[order] for column in columns))
+    return recurs
+
+
 def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the maximal runs of true flags start and stop."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))

@@ -83,7 +83,7 @@ class PassageSearch:
         judged = store(map_batches(texts.join(by_text, "key"), self._verify, outcome))
 
         unmatched = judged.where(F.col("source").isNull()).drop("source")
-        matched = _with_first_holder(unmatched, "exact", "start")
+        matched = _with_first_holder(unmatched, "exact", "start").where("later").drop("later")
         matched = matched.withColumn("source", F.col("holder.key"))
         found = judged.where(F.col("source").isNotNull()).unionByName(matched.drop("holder"))
         return store(
@@ -93,9 +93,11 @@ class PassageSearch:
     def _candidates(self, texts: DataFrame) -> DataFrame:
         """Ranges of passage starts, with the ``source`` and the ``shift`` to the places there."""
         schema = f"{_KEY}, min_hash bigint, first int, centre int, last int, echo int"
-        shared = with_shared_hash(map_batches(texts, self._windows, schema), "min_hash", F.lit(1))
-        seen_before = _with_first_holder(shared, "min_hash", "centre", "first", "last")
-        window = F.struct(*Windows._fields, "holder", "min_hash")
+        copies = F.when(F.col("echo") > 0, 2).otherwise(1)
+        shared = with_shared_hash(map_batches(texts, self._windows, schema), "min_hash", copies)
+        held = _with_first_holder(shared, "min_hash", "centre", "first", "last")
+        seen_before = held.where("later OR echo > 0")
+        window = F.struct(*Windows._fields, "holder", "min_hash", "later")
         by_text = seen_before.groupBy("key").agg(F.collect_set(window).alias("windows"))
         ranges = map_batches(
             by_text, self._align, f"{_KEY}, {_SOURCE}, shift int, first int, last int"
@@ -157,7 +159,8 @@ class PassageSearch:
         shift = holders.field("centre").to_numpy() - ours.centre
         starts = np.maximum(lowest, holders.field("first").to_numpy() - shift)
         ends = np.minimum(highest, holders.field("last").to_numpy() - shift - reach)
-        chosen = chosen[starts[chosen] <= ends[chosen]]
+        is_later = found.field("later").to_numpy(zero_copy_only=False)
+        chosen = chosen[(is_later & (starts <= ends))[chosen]]
         sources = holders.field("key").take(chosen)
         yield keys.take(rows[chosen]), sources, shift[chosen], starts[chosen], ends[chosen]
 
@@ -181,7 +184,7 @@ class PassageSearch:
             yield from self._verify_texts(batch)
 
     def _verify_texts(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        """First the verified spans; then, with an exact hash, the likely passages that are left."""
+        """The verified spans, the exact repeats within a text, and hashes of the likely rest."""
         words = Words.of(batch["text"], fold_case=True)
         shingles, offsets = words.shingles(self.shingle_words)
         text_starts = arrays.unpack(batch["text"])[1]
@@ -206,10 +209,18 @@ class PassageSearch:
 
         is_left, unanimous = np.zeros(len(shingles), bool), np.diff(print_offsets) == 0
         is_left[arrays.ranges(firsts[unanimous], (lasts - firsts + 1)[unanimous])] = True
+        likely = np.flatnonzero(is_left)
         is_left[places[similar]] = False
-        left = np.flatnonzero(is_left)
-        exact = arrays.sliding_hashes(shingles, self.width)[left].view(np.int64)
-        yield *spans(left, left), pa.nulls(len(left), batch["key"].type), exact
+        exact = arrays.sliding_hashes(shingles, self.width).view(np.int64)
+        recurs = arrays.recurrences(exact[likely], np.searchsorted(offsets, likely, "right"))
+        is_echo = np.zeros(len(shingles), bool)
+        is_echo[likely[recurs]] = True
+        starts, stops = arrays.true_runs(is_left & is_echo)
+        echoes = spans(starts, stops - 1)
+        yield *echoes, echoes[0], [None] * len(starts)
+
+        left = np.flatnonzero(is_left & ~is_echo)
+        yield *spans(left, left), pa.nulls(len(left), batch["key"].type), exact[left]
 
     def _similar(self, ours: np.ndarray, theirs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each place of pairs of aligned sequences, whether similar passages start there."""
@@ -224,10 +235,10 @@ class PassageSearch:
 
 
 def _with_first_holder(rows: DataFrame, value: str, place: str, *more: str) -> DataFrame:
-    """The rows that are not the first with their ``value``, with that first one as ``holder``."""
+    """Each row with the first ``holder`` of its ``value``, and whether it is a ``later`` one."""
     own = F.struct("key", place, *more)
     holders = store(rows.groupBy(value).agg(F.min(own).alias("holder")))
-    return rows.join(holders, value).where(own != F.col("holder"))
+    return rows.join(holders, value).withColumn("later", own != F.col("holder"))
 
 
 def _covered_throughout(starts: np.ndarray, stops: np.ndarray, depth: int) -> arrays.Sequences:

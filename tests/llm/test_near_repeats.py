@@ -34,6 +34,12 @@ def named_words(name, count):
     return [f"{name}{n}" for n in range(count)]
 
 
+def kept_words(spark, rows):
+    docs = documents(spark, rows)
+    left = bag(remove_spans(docs, PassageSearch().spans(docs)), "doc_id", "text")
+    return {doc_id: text.split() for doc_id, text in left}
+
+
 @settings(deadline=None, database=None)
 @given(
     st.lists(st.integers(0, 60), min_size=1, max_size=4), st.integers(2, 12), st.integers(0, 999)
@@ -92,17 +98,28 @@ def test_planted_passages_go_and_everything_else_stays(spark):
     docs = documents(spark, rows)
     spans = PassageSearch().spans(docs)
     assert set(bag(spans, "key.doc_id", "source_id")) == {
-        (11, 10), (12, 10), (13, 10), (15, 10), (23, 22)
+        (7, 7), (11, 10), (12, 10), (13, 10), (15, 10), (23, 22)
     }
     left = bag(remove_spans(docs, spans), "doc_id", "text")
-    assert all(left[row] == rows.count(row) for row in rows if row[0] not in (11, 12, 13, 15, 23))
+    shortened = (7, 11, 12, 13, 15, 23)
+    assert all(left[row] == rows.count(row) for row in rows if row[0] not in shortened)
     texts = dict(list(left))
+    assert texts[7].split() == ["tick", "tock"]
     assert 23 not in texts
     for doc_id in (11, 12, 13, 15):
         words = texts[doc_id].lower().split()
         assert not set(words) & set(passage) and len(words) >= 130
 
 
+def test_a_line_repeated_within_one_text_stays_once(spark):
+    lines = {n: named_words(f"line{n}x", n) for n in (1, 2, 7, 20, 45, 46, 47, 60)}
+    rows = [(n, " ".join(line * 500)) for n, line in lines.items()]
+    head, line, tail = named_words("h", 80), named_words("l", 20), named_words("t", 400)
+    too_short = named_words("s", 20) * 3
+    rows += [(100, " ".join(head + line * 4 + tail)), (101, " ".join(too_short))]
+    assert kept_words(spark, rows) == lines | {100: head + line + tail, 101: too_short}
+
+
 def test_recall_at_the_least_length_and_similarity(spark):
     """One changed word in 50 leaves a similarity of 41/51, and two leave 36/56."""
     cases, rows = range(300), []
