@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewing.llm import arrays
-from latewing.llm.compact_windows import Windows, compact_windows, in_collision, sliding_jaccard
+from latewing.llm.alignments import similar_passages
+from latewing.llm.compact_windows import Windows, compact_windows, in_collision
 from latewing.llm.tasks import (
     ROW_KEY_TYPE,
     Batches,
@@ -37,18 +38,17 @@ from latewing.llm.tasks import (
 )
 from latewing.llm.words import SHINGLE_WORDS, Words
 
-# A source's shingles are looked up in blocks, each with the passages that start at so many places.
+# A source's shingles are looked up in blocks of so many.
 _BLOCK = 512
-# Verification compares a hundred shingles at a time, which the lower half of a hash tells apart.
+# Verification compares the shingles of two passages, which the lower half of a hash tells apart.
 _PRINT = np.dtype(np.uint32)
-_PLACES_AT_ONCE = 1 << 15
 _KEY = f"key {ROW_KEY_TYPE}"
 _SOURCE = f"source {ROW_KEY_TYPE}"
 
 
 @dataclass(frozen=True)
 class PassageSearch:
-    """Seeks runs of ``words`` words whose shingles have ``percent`` similarity to an earlier run.
+    """Seeks runs of ``words`` words or more with ``percent`` shingle similarity to an earlier run.
 
     With 4 ``votes`` out of 8 ``hashes``, a run of similarity 0.8 is a candidate 99 times in 100,
     and an exact repeat always.
@@ -76,9 +76,9 @@ class PassageSearch:
         texts = docs.select(row_key(), text_bytes())
         candidates = store(self._candidates(texts))
         evidence = self._with_source_shingles(candidates, texts)
-        by_text = evidence.groupBy("key").agg(
-            F.collect_list(F.struct("first", "last", "source", "shingles")).alias("candidates")
-        )
+        is_own = (F.col("key") == F.col("source")).alias("is_own")
+        piece = F.struct("source", "shift", "first", "last", "block", "shingles", is_own)
+        by_text = evidence.groupBy("key").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
         outcome = f"{_KEY}, start int, stop int, {_SOURCE}, exact bigint"
         judged = store(map_batches(texts.join(by_text, "key"), self._verify, outcome))
 
@@ -91,7 +91,7 @@ class PassageSearch:
         )
 
     def _candidates(self, texts: DataFrame) -> DataFrame:
-        """Ranges of passage starts, with the ``source`` and the ``shift`` to the places there."""
+        """Ranges of shingles, with the ``source`` and the ``shift`` to the places there."""
         schema = f"{_KEY}, min_hash bigint, first int, centre int, last int, echo int"
         copies = F.when(F.col("echo") > 0, 2).otherwise(1)
         shared = with_shared_hash(map_batches(texts, self._windows, schema), "min_hash", copies)
@@ -116,12 +116,12 @@ class PassageSearch:
         )
         base = (F.col("block") * _BLOCK - F.col("shift")).cast("int")
         first, last = F.greatest("first", base), F.least("last", base + _BLOCK - 1)
-        skipped, count = first - base, last - first + self.width
+        skipped, count = first - base, last - first + 1
         needed = F.substring("shingles", skipped * _PRINT.itemsize + 1, count * _PRINT.itemsize)
         return (
             aligned.withColumn("block", block)
             .join(blocks, ["source", "block"])
-            .withColumns({"first": first, "last": last, "shingles": needed})
+            .withColumn("shingles", needed)
             .unionByName(candidates.where(F.col("source").isNull()), allowMissingColumns=True)
         )
 
@@ -152,18 +152,18 @@ class PassageSearch:
         on_one_axis = ((place + bases[rows])[order] for place in ours[:3])
         chosen = order[in_collision(*on_one_axis, self.votes)]
 
-        # The passages of the minimum length whose min-hash a window is start in this range.
         reach = self.width - 1
-        lowest = np.maximum(ours.first, ours.centre - reach)
-        highest = np.minimum(ours.centre + ours.echo, ours.last - reach)
         shift = holders.field("centre").to_numpy() - ours.centre
-        starts = np.maximum(lowest, holders.field("first").to_numpy() - shift)
-        ends = np.minimum(highest, holders.field("last").to_numpy() - shift - reach)
+        starts = np.maximum(ours.first, holders.field("first").to_numpy() - shift)
+        ends = np.minimum(ours.last, holders.field("last").to_numpy() - shift)
         is_later = found.field("later").to_numpy(zero_copy_only=False)
-        chosen = chosen[(is_later & (starts <= ends))[chosen]]
+        chosen = chosen[(is_later & (starts + reach <= ends))[chosen]]
         sources = holders.field("key").take(chosen)
         yield keys.take(rows[chosen]), sources, shift[chosen], starts[chosen], ends[chosen]
 
+        # The passages of the minimum length whose min-hash a window is start in this range.
+        lowest = np.maximum(ours.first, ours.centre - reach)
+        highest = np.minimum(ours.centre + ours.echo, ours.last - reach)
         served = lowest + bases[rows], highest + bases[rows] + 1
         starts, stops = _covered_throughout(*served, self.hashes)
         rows = np.searchsorted(bases, starts, "right") - 1
@@ -175,13 +175,16 @@ class PassageSearch:
         counts = -(-np.diff(offsets) // _BLOCK)
         rows, numbers = arrays.owners(arrays.offsets_of(counts)), arrays.ranges(0, counts)
         starts = offsets[rows] + numbers * _BLOCK
-        sizes = np.minimum(offsets[rows + 1] - starts, _BLOCK + self.width - 1)
+        sizes = np.minimum(offsets[rows + 1] - starts, _BLOCK)
         prints = shingles[arrays.ranges(starts, sizes)].astype(_PRINT)
         return batch["key"].take(rows), numbers, arrays.pack(prints, arrays.offsets_of(sizes))
 
     def _verify(self, batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
-            yield from self._verify_texts(batch)
+            pieces, offsets = arrays.from_lists(batch["pieces"])
+            sizes = np.diff(arrays.unpack(pieces.field("shingles"))[1][offsets])
+            for part in slices(batch, sizes):
+                yield from self._verify_texts(part)
 
     def _verify_texts(self, batch: pa.RecordBatch) -> Iterator[Columns]:
         """The verified spans, the exact repeats within a text, and hashes of the likely rest."""
@@ -193,45 +196,39 @@ class PassageSearch:
             rows = np.searchsorted(offsets, firsts, "right") - 1
             to_word = words.offsets[rows] - offsets[rows]
             start = words.starts[firsts + to_word] - text_starts[rows]
-            stop = words.stops[lasts + to_word + self.words - 1] - text_starts[rows]
+            stop = words.stops[lasts + to_word + self.shingle_words - 1] - text_starts[rows]
             return batch["key"].take(rows), start, stop
 
-        candidates, candidate_offsets = arrays.from_lists(batch["candidates"])
-        bases = offsets[arrays.owners(candidate_offsets)]
-        firsts, lasts = (bases + candidates.field(name).to_numpy() for name in ("first", "last"))
-        theirs, byte_offsets = arrays.unpack(candidates.field("shingles"))
-        print_offsets = byte_offsets // _PRINT.itemsize
-        places = arrays.ranges(firsts, np.diff(print_offsets))
-        similar = self._similar(shingles.astype(_PRINT)[places], theirs.view(_PRINT), print_offsets)
-        starts, stops = arrays.true_runs(similar)
-        sources = candidates.field("source").take(np.searchsorted(print_offsets, stops) - 1)
+        pieces, piece_offsets = arrays.from_lists(batch["pieces"])
+        shifts, firsts, lasts = (pieces.field(n).to_numpy() for n in ("shift", "first", "last"))
+        blocks = pieces.field("block").fill_null(-1).to_numpy()
+        heads, unanimous = np.flatnonzero(blocks == (firsts + shifts) // _BLOCK), blocks < 0
+        bases = offsets[arrays.owners(piece_offsets)]
+        firsts, lasts = bases + firsts, bases + lasts
+        theirs, byte_offsets = arrays.unpack(pieces.field("shingles"))
+        pair_offsets = byte_offsets[np.append(heads, -1)] // _PRINT.itemsize
+        places = arrays.ranges(firsts[heads], np.diff(pair_offsets))
+        is_own = pieces.field("is_own").fill_null(False).to_numpy(zero_copy_only=False)
+        distances = np.where(is_own, -shifts, len(places))[heads]
+        prints = shingles.astype(_PRINT)[places], theirs.view(_PRINT)
+        starts, stops = similar_passages(*prints, pair_offsets, distances, self.width, self.percent)
+        sources = pieces.field("source").take(heads[np.searchsorted(pair_offsets, stops) - 1])
         yield *spans(places[starts], places[stops - 1]), sources, [None] * len(sources)
 
-        is_left, unanimous = np.zeros(len(shingles), bool), np.diff(print_offsets) == 0
+        is_left, reach = np.zeros(len(shingles), bool), self.width - 1
         is_left[arrays.ranges(firsts[unanimous], (lasts - firsts + 1)[unanimous])] = True
         likely = np.flatnonzero(is_left)
-        is_left[places[similar]] = False
+        is_left[arrays.ranges(places[starts], stops - starts - reach)] = False
         exact = arrays.sliding_hashes(shingles, self.width).view(np.int64)
         recurs = arrays.recurrences(exact[likely], np.searchsorted(offsets, likely, "right"))
         is_echo = np.zeros(len(shingles), bool)
         is_echo[likely[recurs]] = True
         starts, stops = arrays.true_runs(is_left & is_echo)
-        echoes = spans(starts, stops - 1)
+        echoes = spans(starts, stops - 1 + reach)
         yield *echoes, echoes[0], [None] * len(starts)
 
         left = np.flatnonzero(is_left & ~is_echo)
-        yield *spans(left, left), pa.nulls(len(left), batch["key"].type), exact[left]
-
-    def _similar(self, ours: np.ndarray, theirs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each place of pairs of aligned sequences, whether similar passages start there."""
-        sizes = np.diff(offsets)
-        similar = arrays.ranges(self.width - sizes, sizes) <= 0
-        differing = np.flatnonzero(np.repeat(arrays.totals(ours != theirs, offsets) > 0, sizes))
-        for at in range(0, len(differing) - self.width + 1, _PLACES_AT_ONCE):
-            part = differing[at : at + _PLACES_AT_ONCE + self.width - 1]
-            intersection, union = sliding_jaccard(ours[part], theirs[part], self.width)
-            similar[part[: len(union)]] &= 100 * intersection >= self.percent * union
-        return similar
+        yield *spans(left, left + reach), pa.nulls(len(left), batch["key"].type), exact[left]
 
 
 def _with_first_holder(rows: DataFrame, value: str, place: str, *more: str) -> DataFrame:

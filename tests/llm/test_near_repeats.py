@@ -120,6 +120,27 @@ def test_a_line_repeated_within_one_text_stays_once(spark):
     assert kept_words(spark, rows) == lines | {100: head + line + tail, 101: too_short}
 
 
+def test_a_long_passage_goes_although_no_run_of_the_least_length_is_similar(spark):
+    """Two changed words in a row leave 50 words a similarity of 40/52, and 60 words 50/62."""
+    rows, expected = [], {}
+    for size in (54, 57, *range(60, 91)):
+        words = named_words(f"p{size}x", size)
+        copy = with_words_changed(" ".join(words), [size // 2 - 1, size // 2]).split()
+        source = named_words(f"a{size}x", 480) + words + named_words(f"b{size}x", 30)
+        head, tail = named_words(f"c{size}x", 40), named_words(f"d{size}x", 40)
+        rows += [(size, " ".join(source)), (100 + size, " ".join(head + copy + tail))]
+        expected |= {size: source, 100 + size: head + (copy if size < 60 else []) + tail}
+    assert kept_words(spark, rows) == expected
+
+
+def test_a_text_does_not_repeat_itself_by_overlapping(spark):
+    texts = {}
+    for n in range(35):
+        line = named_words(f"l{n}x", 6 + n)
+        texts[n] = named_words(f"a{n}x", 300) + line * 2 + named_words(f"b{n}x", 900)
+    assert kept_words(spark, [(n, " ".join(words)) for n, words in texts.items()]) == texts
+
+
 def test_recall_at_the_least_length_and_similarity(spark):
     """One changed word in 50 leaves a similarity of 41/51, and two leave 36/56."""
     cases, rows = range(300), []
