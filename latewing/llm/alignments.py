@@ -58,15 +58,6 @@ def similar_passages(
     return edges[:-1][covered[edges[:-1]]], edges[1:][covered[edges[:-1]]]
 
 
-def dense_stretches(hits: np.ndarray, width: int, part: int, whole: int) -> arrays.Sequences:
-    """The union of the runs of ``width`` or more in which ``part`` in ``whole`` flags are true."""
-    balance = arrays.offsets_of(np.where(hits, whole - part, -part))
-    best_ahead = np.maximum.accumulate(balance[::-1])
-    stops = len(hits) - np.searchsorted(best_ahead, balance)
-    starts = np.flatnonzero(stops - np.arange(len(stops)) >= width)
-    return arrays.merge_intervals(starts, stops[starts])
-
-
 def _similar_runs(
     ours: np.ndarray, theirs: np.ndarray, offsets: np.ndarray, width: int, percent: int
 ) -> np.ndarray:
@@ -95,8 +86,8 @@ def _longest_passages(
     starts = np.flatnonzero(opens[: max(end - shortest + 1, 0)])
     if not len(starts):
         return
-    alone = np.stack([_previous(ours), _previous(theirs)])
-    together = _previous(np.column_stack([ours, theirs]).ravel()).reshape(-1, 2).T // 2
+    alone = np.stack([arrays.previous(ours), arrays.previous(theirs)])
+    together = arrays.previous(np.column_stack([ours, theirs]).ravel()).reshape(-1, 2).T // 2
     for start in starts:
         part = slice(start, min(start + longest, end))
         sizes, union = ((seen[:, part] < start).sum(axis=0).cumsum() for seen in (alone, together))
@@ -105,10 +96,3 @@ def _longest_passages(
             yield start, start + lengths[-1]
             if start + lengths[-1] == end:
                 return
-
-
-def _previous(values: np.ndarray) -> np.ndarray:
-    """For each value the place of the last equal one before it, or -1."""
-    order, previous = np.argsort(values, kind="stable"), np.empty(len(values), np.int64)
-    previous[order] = np.where(arrays.changes(values[order]), -1, np.roll(order, 1))
-    return previous

@@ -92,6 +92,13 @@ def recurrences(*columns: np.ndarray) -> np.ndarray:
     return recurs
 
 
+def previous(values: np.ndarray) -> np.ndarray:
+    """For each value the place of the last equal one before it, or -1."""
+    order, places = np.argsort(values, kind="stable"), np.empty(len(values), np.int64)
+    places[order] = np.where(changes(values[order]), -1, np.roll(order, 1))
+    return places
+
+
 def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the maximal runs of true flags start and stop."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))

@@ -3,8 +3,8 @@
 Every passage's min-hashes are held in compact windows. A passage is a candidate if enough of its
 min-hashes were seen earlier, and it is then verified, by exact Jaccard similarity, against the
 place where each was first seen. So a passage that a million documents share is compared once per
-holder. Where all those places turn out to hold mere fragments, the passages are still matched
-exactly.
+holder. Where those places do not account for a passage, it is matched exactly, and failing that
+goes on to the other holders of its min-hashes until it has a source or none is left.
 
 Earlier means by id, null first, and then by place in the text; rows with one id are ordered by a
 hash of their text, and equal rows are treated as one. Null, empty and short texts hold no passage,
@@ -13,13 +13,14 @@ and no documents give no spans. A to Z are lower-cased.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewing.llm import arrays
+from latewing.llm import arrays, later_holders
 from latewing.llm.alignments import similar_passages
 from latewing.llm.compact_windows import Windows, compact_windows, in_collision
 from latewing.llm.tasks import (
@@ -46,6 +47,16 @@ _KEY = f"key {ROW_KEY_TYPE}"
 _SOURCE = f"source {ROW_KEY_TYPE}"
 
 
+class _Collisions(NamedTuple):
+    """Windows, their texts' ``rows`` and ``bases`` on one axis; the ``chosen`` have the votes."""
+
+    found: pa.Array
+    ours: Windows
+    rows: np.ndarray
+    bases: np.ndarray
+    chosen: np.ndarray
+
+
 @dataclass(frozen=True)
 class PassageSearch:
     """Seeks runs of ``words`` words or more with ``percent`` shingle similarity to an earlier run.
@@ -74,29 +85,55 @@ class PassageSearch:
     def spans(self, docs: DataFrame) -> DataFrame:
         """Spans of bytes (``key``, ``start``, ``stop``), each with the ``source_id`` it repeats."""
         texts = docs.select(row_key(), text_bytes())
-        candidates = store(self._candidates(texts))
-        evidence = self._with_source_shingles(candidates, texts)
-        is_own = (F.col("key") == F.col("source")).alias("is_own")
-        piece = F.struct("source", "shift", "first", "last", "block", "shingles", is_own)
-        by_text = evidence.groupBy("key").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-        outcome = f"{_KEY}, start int, stop int, {_SOURCE}, exact bigint"
-        judged = store(map_batches(texts.join(by_text, "key"), self._verify, outcome))
-
+        windows = self._shared_windows(texts)
+        judged = self._judged(store(self._candidates(windows)), texts)
         unmatched = judged.where(F.col("source").isNull()).drop("source")
-        matched = _with_first_holder(unmatched, "exact", "start").where("later").drop("later")
-        matched = matched.withColumn("source", F.col("holder.key"))
-        found = judged.where(F.col("source").isNotNull()).unionByName(matched.drop("holder"))
-        return store(
-            found.select("key", "start", "stop", F.col("source.doc_id").alias("source_id"))
-        )
+        matched = _with_first_holder(unmatched, "exact", "start").where("later")
+        matched = matched.withColumn("source", F.col("holder.key")).select(*judged.columns)
+        found = store(judged.where(F.col("source").isNotNull()).union(matched))
 
-    def _candidates(self, texts: DataFrame) -> DataFrame:
-        """Ranges of shingles, with the ``source`` and the ``shift`` to the places there."""
+        others = later_holders.LaterHolders.of(
+            self._open_regions(windows, found), texts, self.shingle_words, self.width, self.percent
+        )
+        tried, upto = 0, later_holders.HOLDERS
+        while not (seekers := others.seekers(found, tried)).isEmpty():
+            found = found.union(self._judged(others.candidates(seekers, tried, upto), texts))
+            tried, upto = upto, upto * later_holders.HOLDERS
+        return found.select("key", "start", "stop", F.col("source.doc_id").alias("source_id"))
+
+    def _shared_windows(self, texts: DataFrame) -> DataFrame:
+        """The windows whose min-hash occurs again, be it only within the window itself."""
         schema = f"{_KEY}, min_hash bigint, first int, centre int, last int, echo int"
         copies = F.when(F.col("echo") > 0, 2).otherwise(1)
         shared = with_shared_hash(map_batches(texts, self._windows, schema), "min_hash", copies)
-        held = _with_first_holder(shared, "min_hash", "centre", "first", "last")
-        seen_before = held.where("later OR echo > 0")
+        return _with_first_holder(shared, "min_hash", "centre", "first", "last", "echo")
+
+    def _judged(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
+        """Spans of bytes and of shingles, each with its ``source`` or else its ``exact`` hash."""
+        evidence = self._with_source_shingles(candidates, texts)
+        is_own = (F.col("key") == F.col("source")).alias("is_own")
+        piece = F.struct("source", "shift", "first", "last", "block", "shingles", is_own)
+        by_text = evidence.groupBy("key").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+        suspects = store_lookup(candidates.select("key").distinct())
+        rows = suspects.attach_by_id(texts, ["key"], "left_semi").join(by_text, "key")
+        outcome = f"{_KEY}, start int, stop int, first int, last int, {_SOURCE}, exact bigint"
+        return store(map_batches(rows, self._verify, outcome))
+
+    def _open_regions(self, windows: DataFrame, found: DataFrame) -> DataFrame:
+        """Per text, where it has the votes of min-hashes that some passage has yet to follow up."""
+        taken = found.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("taken"))
+        crowded = windows.where("n_holders > 2 OR echo > 0 OR holder.echo > 0")
+        window = F.collect_set(F.struct(*Windows._fields, "min_hash")).alias("windows")
+        by_text = crowded.where("later OR echo > 0").groupBy("key").agg(window)
+        sought = map_batches(by_text.join(taken, "key", "left"), self._unsettled, "min_hash bigint")
+        holding = windows.join(store(sought.distinct()), "min_hash", "left_semi")
+        schema = f"{_KEY}, starts array<int>, stops array<int>"
+        regions = map_batches(holding.groupBy("key").agg(window), self._voted, schema)
+        return regions.where(F.size("starts") > 0)
+
+    def _candidates(self, windows: DataFrame) -> DataFrame:
+        """Ranges of shingles, with the ``source`` and the ``shift`` to the places there."""
+        seen_before = windows.where("later OR echo > 0")
         window = F.struct(*Windows._fields, "holder", "min_hash", "later")
         by_text = seen_before.groupBy("key").agg(F.collect_set(window).alias("windows"))
         ranges = map_batches(
@@ -136,22 +173,48 @@ class PassageSearch:
                 min_hashes = hashes[windows.centre].view(np.int64)
                 yield batch["key"].take(rows), min_hashes, *places, windows.echo
 
-    def _align(self, batches: Batches) -> Iterator[Columns]:
+    def _colliding(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, _Collisions]]:
         for batch in batches:
             for part in slices(batch, batch["windows"].value_lengths().to_numpy() * 64):
-                yield from self._align_texts(part["key"], *arrays.from_lists(part["windows"]))
+                found, offsets = arrays.from_lists(part["windows"])
+                rows = arrays.owners(offsets)
+                ours = Windows(*(found.field(name).to_numpy() for name in Windows._fields))
+                bases = arrays.offsets_of(np.maximum.reduceat(ours.last, offsets[:-1]) + 2)
+                order = np.argsort(ours.centre + bases[rows])
+                on_one_axis = ((place + bases[rows])[order] for place in ours[:3])
+                chosen = order[in_collision(*on_one_axis, self.votes)]
+                yield part, _Collisions(found, ours, rows, bases, chosen)
+
+    def _unsettled(self, batches: Batches) -> Iterator[Columns]:
+        """The min-hashes of the windows that have the votes and are not wholly taken."""
+        for batch, (found, ours, rows, bases, chosen) in self._colliding(batches):
+            taken, offsets = arrays.from_lists(batch["taken"])
+            texts = arrays.owners(offsets)
+            bounds = taken.field("first").to_numpy(), taken.field("last").to_numpy() + 1
+            bounds = (np.minimum(bound + bases[texts], bases[texts + 1]) for bound in bounds)
+            left = arrays.offsets_of(arrays.coverage(*bounds, bases[-1]) == 0)
+            is_open = left[ours.last + bases[rows] + 1] > left[ours.first + bases[rows]]
+            yield [found.field("min_hash").take(chosen[is_open[chosen]])]
+
+    def _voted(self, batches: Batches) -> Iterator[Columns]:
+        """Each text's ranges of shingles that hold all of its passages with enough votes."""
+        for batch, (_, ours, rows, bases, chosen) in self._colliding(batches):
+            extents = (ours.first + bases[rows])[chosen], (ours.last + bases[rows] + 1)[chosen]
+            starts, stops = _covered_throughout(*extents, self.votes)
+            is_wide = stops - starts >= self.width
+            offsets = np.searchsorted(starts[is_wide], bases)
+            origins = bases[arrays.owners(offsets)]
+            lists = (arrays.as_lists(ends[is_wide] - origins, offsets) for ends in (starts, stops))
+            yield batch["key"], *lists
 
-    def _align_texts(
-        self, keys: pa.Array, found: pa.Array, offsets: np.ndarray
-    ) -> Iterator[Columns]:
-        """First the windows that have the votes; then, without a source, where all hashes agree."""
-        holders, rows = found.field("holder"), arrays.owners(offsets)
-        ours = Windows(*(found.field(name).to_numpy() for name in Windows._fields))
-        bases = arrays.offsets_of(np.maximum.reduceat(ours.last, offsets[:-1]) + 1)
-        order = np.argsort(ours.centre + bases[rows])
-        on_one_axis = ((place + bases[rows])[order] for place in ours[:3])
-        chosen = order[in_collision(*on_one_axis, self.votes)]
+    def _align(self, batches: Batches) -> Iterator[Columns]:
+        for batch, collisions in self._colliding(batches):
+            yield from self._align_texts(batch["key"], collisions)
 
+    def _align_texts(self, keys: pa.Array, collisions: _Collisions) -> Iterator[Columns]:
+        """First the windows that have the votes; then, without a source, where all hashes agree."""
+        found, ours, rows, bases, chosen = collisions
+        holders = found.field("holder")
         reach = self.width - 1
         shift = holders.field("centre").to_numpy() - ours.centre
         starts = np.maximum(ours.first, holders.field("first").to_numpy() - shift)
@@ -197,7 +260,8 @@ class PassageSearch:
             to_word = words.offsets[rows] - offsets[rows]
             start = words.starts[firsts + to_word] - text_starts[rows]
             stop = words.stops[lasts + to_word + self.shingle_words - 1] - text_starts[rows]
-            return batch["key"].take(rows), start, stop
+            places = firsts - offsets[rows], lasts - offsets[rows]
+            return batch["key"].take(rows), start, stop, *places
 
         pieces, piece_offsets = arrays.from_lists(batch["pieces"])
         shifts, firsts, lasts = (pieces.field(n).to_numpy() for n in ("shift", "first", "last"))
@@ -234,7 +298,9 @@ class PassageSearch:
 def _with_first_holder(rows: DataFrame, value: str, place: str, *more: str) -> DataFrame:
     """Each row with the first ``holder`` of its ``value``, and whether it is a ``later`` one."""
     own = F.struct("key", place, *more)
-    holders = store(rows.groupBy(value).agg(F.min(own).alias("holder")))
+    holders = store(
+        rows.groupBy(value).agg(F.min(own).alias("holder"), F.count("*").alias("n_holders"))
+    )
     return rows.join(holders, value).withColumn("later", own != F.col("holder"))
 
 

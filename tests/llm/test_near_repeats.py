@@ -141,6 +141,20 @@ def test_a_text_does_not_repeat_itself_by_overlapping(spark):
     assert kept_words(spark, [(n, " ".join(words)) for n, words in texts.items()]) == texts
 
 
+def test_a_near_copy_finds_its_source_behind_many_holders_of_its_fragments(spark):
+    cases, rows = range(20), []
+    for n in cases:
+        words = named_words(f"p{n}x", 70)
+        for k in range(240):
+            fragment = words[k % 4 * 15 :][:25]
+            text = named_words(f"a{n}x{k}x", 30) + fragment + named_words(f"b{n}x{k}x", 30)
+            rows.append((240 * n + k, " ".join(text)))
+        source = " ".join(words)
+        rows += [(5000 + n, source), (6000 + n, with_words_changed(source, [35]))]
+    links = set(bag(PassageSearch().spans(documents(spark, rows)), "key.doc_id", "source_id"))
+    assert links == {(6000 + n, 5000 + n) for n in cases}
+
+
 def test_recall_at_the_least_length_and_similarity(spark):
     """One changed word in 50 leaves a similarity of 41/51, and two leave 36/56."""
     cases, rows = range(300), []
