@@ -6,8 +6,6 @@ A passage that overlaps its own source shares the overlap with it whatever it sa
 shingles that are equal place by place count as shared.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 
 from latewing.llm import arrays
@@ -31,68 +29,115 @@ def similar_passages(
     pairs, equal = arrays.owners(offsets), ours == theirs
     in_place = np.where(equal, theirs, ~theirs)
     overlaps = (distances < width)[pairs]
-    similar = _similar_runs(ours, np.where(overlaps, in_place, theirs), offsets, width, percent)
+    shared, surplus = _shared_and_surplus(ours, theirs, offsets, percent)
+    as_read = np.where(overlaps, in_place, theirs)
+    similar = _similar_runs(ours, as_read, offsets, surplus, width, percent)
     starts, stops = arrays.true_runs(similar & (equal | ~overlaps))
     covered = arrays.coverage(starts, stops + width - 1, len(ours)) > 0
 
-    shared = equal.copy()
-    known, sought = np.sort(pairs << 32 | theirs), (pairs << 32 | ours)[~equal]
-    shared[~equal] = known[np.searchsorted(known, sought).clip(max=len(known) - 1)] == sought
     is_first = arrays.changes(pairs)
     opens = shared & (is_first | arrays.changes(shared)) | equal & arrays.changes(equal)
     has_rest = arrays.totals(shared & ~covered, offsets) > 0
     has_gap = arrays.totals(covered & arrays.changes(pairs, covered), offsets) > 1
     may_be_long = (arrays.totals(opens, offsets) > 1) | (arrays.totals(shared, offsets) > width)
-    for pair in np.flatnonzero((has_rest | has_gap) & may_be_long):
-        part = slice(offsets[pair], offsets[pair + 1])
+    starts = np.flatnonzero(opens & ((has_rest | has_gap) & may_be_long)[pairs])
+    limits = _furthest_stops(starts, np.flatnonzero(shared), surplus, pairs)
+    left = arrays.offsets_of(~covered)
+    reaches = np.stack([starts, limits])
+    reaches = reaches[:, (limits - starts >= width) & (left[limits] > left[starts])]
+    for own in np.hsplit(reaches, np.flatnonzero(arrays.changes(pairs[reaches[0]])))[1:]:
+        pair = pairs[own[0, 0]]
+        part = slice(own[0, 0], own[1].max())
         readings = [(theirs[part], distances[pair])]
-        if distances[pair] < part.stop - part.start:
+        if distances[pair] < offsets[pair + 1] - offsets[pair]:
             readings.append((in_place[part], part.stop - part.start))
         for other, longest in readings:
-            for start, stop in _longest_passages(
-                ours[part], other, opens[part], shared[part], width, longest, percent
-            ):
-                covered[part][start:stop] = True
+            bounds = np.stack([own[0], np.minimum(own[1], own[0] + longest)]) - part.start
+            _cover_longest(covered[part], ours[part], other, shared[part], bounds, width, percent)
 
     edges = np.append(np.flatnonzero(arrays.changes(pairs, covered)), len(ours))
     return edges[:-1][covered[edges[:-1]]], edges[1:][covered[edges[:-1]]]
 
 
+def _shared_and_surplus(
+    ours: np.ndarray, theirs: np.ndarray, offsets: np.ndarray, percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a pair's other side has our shingle, and a score of 0 or more per similar passage.
+
+    A shared shingle adds at most one to a passage's intersection. One that stands on a single side
+    of the pair, and there for the first time, is sure to add to the union alone.
+    """
+    pairs = arrays.owners(offsets)
+    differing = np.flatnonzero((arrays.totals(ours != theirs, offsets) > 0)[pairs])
+    prints = np.stack([ours[differing], theirs[differing]]).astype(np.int64)
+    ordered = np.sort(prints << 31 | differing << 1 | np.arange(2)[:, None], axis=None)
+    places, is_theirs = ordered >> 1 & (1 << 30) - 1, (ordered & 1).astype(bool)
+    groups = np.append(np.flatnonzero(arrays.changes(ordered >> 31, pairs[places])), len(ordered))
+    sizes, of_theirs = np.diff(groups), arrays.totals(is_theirs, groups)
+    one_sided = (of_theirs == 0) | (of_theirs == sizes)
+    shared = np.ones(len(ours), bool)
+    shared[places[np.repeat(one_sided, sizes) & ~is_theirs]] = False
+    strangers = np.bincount(places[groups[:-1][one_sided]], minlength=len(ours))
+    return shared, shared * (100 - percent) - strangers * percent
+
+
 def _similar_runs(
-    ours: np.ndarray, theirs: np.ndarray, offsets: np.ndarray, width: int, percent: int
+    ours: np.ndarray,
+    theirs: np.ndarray,
+    offsets: np.ndarray,
+    surplus: np.ndarray,
+    width: int,
+    percent: int,
 ) -> np.ndarray:
     """For each place, whether similar runs of ``width`` start there."""
     sizes = np.diff(offsets)
     similar = arrays.ranges(width - sizes, sizes) <= 0
-    differing = np.flatnonzero(np.repeat(arrays.totals(ours != theirs, offsets) > 0, sizes))
-    for at in range(0, len(differing) - width + 1, _PLACES_AT_ONCE):
-        part = differing[at : at + _PLACES_AT_ONCE + width - 1]
+    balance, unequal = arrays.offsets_of(surplus), arrays.offsets_of(ours != theirs)
+    hopeful = balance[width:] >= balance[:-width]
+    similar[: len(hopeful)] &= hopeful
+    unsure = np.flatnonzero(similar[: len(hopeful)] & (unequal[width:] > unequal[:-width]))
+    judged = np.flatnonzero(arrays.coverage(unsure, unsure + width, len(ours)))
+    passes = np.zeros(len(ours), bool)
+    for at in range(0, len(judged) - width + 1, _PLACES_AT_ONCE):
+        part = judged[at : at + _PLACES_AT_ONCE + width - 1]
         intersection, union = sliding_jaccard(ours[part], theirs[part], width)
-        similar[part[: len(union)]] &= 100 * intersection >= percent * union
+        passes[part[: len(union)]] = 100 * intersection >= percent * union
+    similar[unsure] = passes[unsure]
     return similar
 
 
-def _longest_passages(
+def _furthest_stops(
+    starts: np.ndarray, closes: np.ndarray, surplus: np.ndarray, pairs: np.ndarray
+) -> np.ndarray:
+    """For each start, the place after the last of ``closes`` that leaves its passage a surplus."""
+    balance = arrays.offsets_of(surplus)
+    # Each pair lies wholly below the one before it, so no passage reaches into the next.
+    drop = np.ptp(balance) + 1
+    best_ahead = np.maximum.accumulate((balance[closes + 1] - drop * pairs[closes])[::-1])
+    too_low = np.searchsorted(best_ahead, balance[starts] - drop * pairs[starts])
+    return np.append(0, closes + 1)[len(closes) - too_low]
+
+
+def _cover_longest(
+    covered: np.ndarray,
     ours: np.ndarray,
     theirs: np.ndarray,
-    opens: np.ndarray,
     closes: np.ndarray,
+    bounds: np.ndarray,
     shortest: int,
-    longest: int,
     percent: int,
-) -> Iterator[tuple[int, int]]:
-    """From each place that ``opens``, the longest similar passage up to one that ``closes``."""
-    end = np.flatnonzero(closes)[-1] + 1
-    starts = np.flatnonzero(opens[: max(end - shortest + 1, 0)])
-    if not len(starts):
-        return
-    alone = np.stack([arrays.previous(ours), arrays.previous(theirs)])
+) -> None:
+    """Mark the longest similar passage from each start in ``bounds`` up to its limit there."""
+    alone = arrays.previous(ours), arrays.previous(theirs)
     together = arrays.previous(np.column_stack([ours, theirs]).ravel()).reshape(-1, 2).T // 2
-    for start in starts:
-        part = slice(start, min(start + longest, end))
-        sizes, union = ((seen[:, part] < start).sum(axis=0).cumsum() for seen in (alone, together))
+    for start, limit in bounds.T.tolist():
+        part = slice(start, limit)
+        if covered[part].all():
+            continue
+        sizes, union = (
+            np.add(one[part] < start, other[part] < start, dtype=np.int64).cumsum()
+            for one, other in (alone, together)
+        )
         lengths = np.flatnonzero(closes[part] & (100 * (sizes - union) >= percent * union)) + 1
         if len(lengths) and lengths[-1] >= shortest:
-            yield start, start + lengths[-1]
-            if start + lengths[-1] == end:
-                return
+            covered[start : start + lengths[-1]] = True

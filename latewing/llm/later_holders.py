@@ -2,7 +2,8 @@
 
 Pairing all holders of a frequent line would take quadratic work. So equal regions of text count
 once, and a passage seeks partners only through its rarest shingles, and only if enough of its
-shingles were seen earlier for any source to be similar.
+shingles were seen earlier for any source to be similar. Shingles that only ever stand in a row lead
+to the same sources, so the first of them seeks for all.
 """
 
 from collections.abc import Iterator
@@ -51,11 +52,15 @@ class LaterHolders:
             .agg(F.min(F.struct("key", "origin", "shingles", "gaps")).alias("region"))
             .select("region.*", (F.array_max("region.gaps") > 0).cast("int").alias("repetitive"))
         )
-        places = distinct.select(
-            "key", "origin", "repetitive", F.posexplode("shingles").alias("place", "shingle")
-        ).withColumn("place", F.col("origin") + F.col("place"))
-        counts = store(places.groupBy("shingle").count().where("count > 1"))
-        holders = store(places.join(counts, "shingle"))
+        places = (
+            distinct.select("*", F.posexplode("shingles").alias("place", "shingle"))
+            .withColumn("before", F.get("shingles", F.col("place") - 1))
+            .withColumn("place", F.col("origin") + F.col("place"))
+            .drop("shingles", "gaps")
+        )
+        follows = F.expr("count(before) = count(*) AND min(before) = max(before)").alias("follows")
+        counts = places.groupBy("shingle").agg(F.count("*").alias("count"), follows)
+        holders = store(places.drop("before").join(store(counts.where("count > 1")), "shingle"))
         own = F.struct("key", "place")
         firsts = store(holders.groupBy("shingle").agg(F.min(own).alias("holder")))
         outlines = distinct.select("key", "origin", "gaps")
@@ -63,7 +68,7 @@ class LaterHolders:
             holders.join(firsts, "shingle")
             .where(own != F.col("holder"))
             .groupBy("key", "origin")
-            .agg(F.collect_list(F.struct("place", "shingle", "count")).alias("seen"))
+            .agg(F.collect_list(F.struct("place", "shingle", "count", "follows")).alias("seen"))
             .where(100 * F.size("seen") >= percent * width)
             .join(outlines, ["key", "origin"])
         )
@@ -112,9 +117,13 @@ def _seek(shingle_words: int, width: int, percent: int, batch: pa.RecordBatch) -
         for at, first, last, loose in _rarest(levels, gaps, is_open, width, percent):
             flags = np.full(len(at), loose)
             chosen.append(np.stack([entries[at], origin + first, origin + last, flags]))
-    entries, *rest = np.hstack(chosen)
-    keys = batch["key"].take(arrays.owners(offsets)[entries])
-    return keys, *seen.take(entries).flatten(), *rest
+    entries, *rest = seekers = np.hstack(chosen)
+    rows, steps = arrays.owners(offsets), places[entries] - np.arange(len(entries))
+    follows = seen.field("follows").to_numpy(zero_copy_only=False)[entries]
+    leads = arrays.changes(rows[entries], steps, counts[entries], *rest) | ~follows
+    entries, *rest = seekers[:, leads]
+    shingles = seen.field("shingle").take(entries)
+    return batch["key"].take(rows[entries]), places[entries], shingles, counts[entries], *rest
 
 
 def _rarest(

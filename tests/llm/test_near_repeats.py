@@ -2,15 +2,18 @@
 
 from collections import Counter
 from itertools import product
+from unittest import mock
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from latewing.llm import arrays, queries
+from latewing.llm import alignments, arrays, queries
 from latewing.llm.compact_windows import compact_windows, in_collision, sliding_jaccard
+from latewing.llm.later_holders import HOLDERS, LaterHolders
 from latewing.llm.near_repeats import PassageSearch
 from latewing.llm.spans import remove_spans
+from latewing.llm.tasks import row_key, text_bytes
 from tests.llm.corpus import (
     ODD_TEXTS,
     bag,
@@ -74,6 +77,27 @@ def test_sliding_jaccard_counts_distinct_values(pairs):
     ]
 
 
+def test_scattered_shared_lines_are_dismissed_without_a_search_from_each():
+    ours = np.arange(30_000, dtype=np.uint32)
+    theirs = np.where(ours % 30 < 10, ours, ours + len(ours))
+    pair = np.array([0, len(ours)]), np.array([len(ours)])
+    with mock.patch.object(arrays, "previous", side_effect=AssertionError("searched")):
+        starts, _ = alignments.similar_passages(ours, theirs, *pair, 46, 80)
+    assert not len(starts)
+
+
+def test_shingles_that_always_stand_in_a_row_seek_their_sources_once(spark):
+    line = named_words("l", 60)
+    docs = documents(spark, [(n, " ".join(named_words(f"a{n}x", n) + line)) for n in (1, 2, 3)])
+    texts = docs.select(row_key(), text_bytes())
+    regions = texts.selectExpr("key", "array(0) AS starts", "array(int(key.doc_id) + 56) AS stops")
+    others = LaterHolders.of(regions, texts, 5, 46, 80)
+    seekers = others.seekers(texts.selectExpr("key", "0 AS first", "0 AS last").limit(0), 0)
+    assert set(bag(seekers, "key.doc_id", "place")) == {(2, 2), (3, 3)}
+    sources = bag(others.candidates(seekers, 0, HOLDERS), "key.doc_id", "shift")
+    assert set(sources) == {(2, -1), (3, -1), (3, -2)}
+
+
 def test_planted_passages_go_and_everything_else_stays(spark):
     passage, pieces = named_words("p", 120), named_words("q", 50)
 
