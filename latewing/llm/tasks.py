@@ -1,26 +1,19 @@
 """How the operators hand Arrow batches to NumPy, and how they store the steps in between."""
 
-import io
-import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import latewing
 from latewing.llm import arrays
 from latewing.operators.lookup import Lookup
-from latewing.session import fresh_folder, unless_set, write_aside, write_aside_for_now
-from latewing.sources import files
+from latewing.session import ship_library, unless_set, write_aside, write_aside_for_now
 
 # Texts are worked on in slices of about this size, which bounds the memory of a Python worker.
 SLICE_BYTES = 1 << 20
@@ -35,8 +28,6 @@ _STEP_SETTINGS = {
 Columns = Sequence[Any]
 Batches = Iterator[pa.RecordBatch]
 
-_contexts_with_library: weakref.WeakSet = weakref.WeakSet()
-
 
 def doc_id() -> Column:
     """The document's id as a long integer."""
@@ -101,7 +92,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Run ``work`` on each partition. It yields lists of columns in the order of ``schema``."""
-    _ship_library(rows.sparkSession)
+    ship_library(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -142,18 +133,3 @@ def runs(batch: pa.RecordBatch, *keys: np.ndarray) -> Batches:
 
 def _as_arrow(column: Any, kind: pa.DataType) -> pa.Array:
     return column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Let executors import this library, whether or not it is installed there."""
-    context = spark.sparkContext
-    if context in _contexts_with_library:
-        return
-    package, archive = Path(latewing.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as sources:
-        for source in sorted(package.rglob("*.py")):
-            sources.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{fresh_folder(spark)}/latewing-{uuid.uuid4().hex}.zip"
-    files.write_bytes(spark, path, archive.getvalue())
-    context.addPyFile(files.qualified(spark, path))
-    _contexts_with_library.add(context)

@@ -1,11 +1,15 @@
 """The Spark session, and the shared folder in which jobs keep their intermediate results."""
 
+import io
 import re
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -14,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import latewing
 from latewing.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -34,6 +39,8 @@ _DEFAULT_SETTINGS = {
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_contexts_with_library: weakref.WeakSet = weakref.WeakSet()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -129,6 +136,21 @@ def concurrently(
         return [future.result() for future in started]
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let executors import this library, whether or not it is installed there."""
+    context = spark.sparkContext
+    if context in _contexts_with_library:
+        return
+    package, archive = Path(latewing.__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as sources:
+        for source in sorted(package.rglob("*.py")):
+            sources.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    path = f"{fresh_folder(spark)}/latewing-{uuid.uuid4().hex}.zip"
+    files.write_bytes(spark, path, archive.getvalue())
+    context.addPyFile(files.qualified(spark, path))
+    _contexts_with_library.add(context)
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

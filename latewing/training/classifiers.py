@@ -1,6 +1,7 @@
-"""The two tree ensembles, fitted by MLlib on all rows of a feature matrix.
+"""The two tree ensembles, fitted on all rows of a feature matrix.
 
-Category codes go in as plain ordered numbers, so there may be any number of them.
+Category codes go in as plain ordered numbers, so there may be any number of them. MLlib fits small
+training sets; on large ones the same kinds of trees are grown from binned rows.
 """
 
 from __future__ import annotations
@@ -24,14 +25,21 @@ from latewing.operators.split import SEED
 from latewing.schema import FEATURES, LABEL, RECORD_ID
 from latewing.session import materialize
 from latewing.sources import files
+from latewing.training.binning import BinnedRows
+from latewing.training.boosting import grow_boosted
+from latewing.training.growing import grow_forest
+from latewing.training.trees import AveragedTrees, BoostedTrees, Ensemble
 
 # A delay is predicted where its probability exceeds this.
 DECISION_THRESHOLD = 0.5
 
-# Every training task ships histograms for all tree nodes, so small tasks cost more than they give;
-# large ones don't fit in an executor's cache. Between the two, tasks grow as fast as their number.
+# MLlib caches a draw and a node for every row and tree, 1.6 KB a row for the primary forest. Sets
+# with more rows than this are binned instead, at 16 bytes a row however many trees there are.
+MAX_MLLIB_ROWS = 100_000
+
+# Every MLlib task ships histograms for all tree nodes, so small tasks cost more than they give.
+# From this size on, tasks grow as fast as their number.
 MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 250_000
 
 # What a model says that had no flights to learn from.
 UNINFORMED_PROBABILITY = 0.5
@@ -42,7 +50,12 @@ _LARGEST_INPUT = 1e300
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _MODEL_CLASSES = {
     model_class.__name__: model_class
-    for model_class in (RandomForestClassificationModel, GBTClassificationModel)
+    for model_class in (
+        RandomForestClassificationModel,
+        GBTClassificationModel,
+        AveragedTrees,
+        BoostedTrees,
+    )
 }
 
 
@@ -82,6 +95,11 @@ class Forest:
             seed=self.seed,
         )
 
+    def grow(self, rows: BinnedRows, class_sizes: dict[int, int]) -> AveragedTrees:
+        """The trees with these settings, grown from binned rows."""
+        weights = (1 / class_sizes.get(0, 1), 1 / class_sizes.get(1, 1))
+        return grow_forest(rows, weights, self.trees, self.max_depth, self.min_leaf_rows, self.seed)
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -112,6 +130,10 @@ class Boosting:
             seed=self.seed,
         )
 
+    def grow(self, rows: BinnedRows, class_sizes: dict[int, int]) -> BoostedTrees:
+        """The trees with these settings, grown from binned rows."""
+        return grow_boosted(rows, self.stages, self.max_depth, self.learning_rate)
+
 
 Recipe = Forest | Boosting
 
@@ -129,7 +151,7 @@ class Classifier:
     Without any rows there is no ensemble: nothing is split, and every chance is even.
     """
 
-    ensemble: RandomForestClassificationModel | GBTClassificationModel | None
+    ensemble: RandomForestClassificationModel | GBTClassificationModel | Ensemble | None
     features: tuple[str, ...]
     train_size: int
     classes: int
@@ -143,6 +165,9 @@ class Classifier:
         """Add the ``probability`` of a delay and the 0/1 ``prediction``. Missing inputs are 0."""
         if self.ensemble is None:
             return _with_prediction(rows, F.lit(UNINFORMED_PROBABILITY))
+        if isinstance(self.ensemble, Ensemble):
+            inputs = map(model_input, self.features)
+            return _with_prediction(rows, self.ensemble.probability(*inputs))
         scored = self.ensemble.transform(rows.withColumn("features", _vector(self.features)))
         return _with_prediction(scored, vector_to_array("probability")[1]).drop("features")
 
@@ -156,6 +181,8 @@ class Classifier:
         """Each input's share of the impurity that the splits remove."""
         if self.ensemble is None:
             return dict.fromkeys(self.features, 0.0)
+        if isinstance(self.ensemble, Ensemble):
+            return dict(zip(self.features, self.ensemble.importances(len(self.features))))
         return dict(zip(self.features, self.ensemble.featureImportances.toArray().tolist()))
 
     def save(self, folder: str) -> None:
@@ -183,7 +210,7 @@ class Classifier:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The rows of a feature matrix as MLlib takes them, prepared once for any number of models.
+    """The rows of a feature matrix, prepared once for any number of models: binned if many.
 
     MLlib samples task by task. So the tasks and their order of rows follow from the rows alone, and
     are checkpointed: a seed then gives the same model on any cluster, also after an executor is
@@ -191,7 +218,7 @@ class TrainingSet:
     cache.
     """
 
-    examples: DataFrame
+    examples: DataFrame | BinnedRows
     features: tuple[str, ...]
     class_sizes: dict[int, int]
 
@@ -200,11 +227,14 @@ class TrainingSet:
         """Count the classes, and store the weighted examples."""
         classes = class_balance(matrix).collect()
         sizes = {row[LABEL]: row.flights for row in classes}
+        if (size := sum(sizes.values())) > MAX_MLLIB_ROWS:
+            rows = matrix.select(RECORD_ID, LABEL, *map(model_input, features))
+            return cls(BinnedRows.of(rows, features, size), features, sizes)
         steps = {row[LABEL]: round(row.class_weight / _WEIGHT_STEP) for row in classes}
         weight = F.when(F.col(LABEL) == 1, steps.get(1, 1)).otherwise(steps.get(0, 1))
         attributes = {"ml_attr": {"num_attrs": len(features)}}
         examples = (
-            matrix.repartition(_task_count(sum(sizes.values())), RECORD_ID)
+            matrix.repartition(_task_count(size), RECORD_ID)
             .sortWithinPartitions(*reversed(features), RECORD_ID, LABEL)
             .select(
                 _vector(features).alias("features", metadata=attributes),
@@ -221,8 +251,11 @@ class TrainingSet:
             raise NoTrainingRowsError(f"there are no flights to fit {recipe.name} on")
         if not size:
             return Classifier(None, self.features, 0, 0)
-        ensemble = recipe.estimator().fit(self.examples)
-        ensemble.setRawPredictionCol("").setPredictionCol("")
+        if isinstance(self.examples, BinnedRows):
+            ensemble = recipe.grow(self.examples, self.class_sizes)
+        else:
+            ensemble = recipe.estimator().fit(self.examples)
+            ensemble.setRawPredictionCol("").setPredictionCol("")
         return Classifier(ensemble, self.features, size, len(self.class_sizes))
 
 
@@ -269,4 +302,4 @@ def _with_prediction(rows: DataFrame, probability: Column) -> DataFrame:
 
 
 def _task_count(rows: int) -> int:
-    return math.ceil(max(math.sqrt(rows / MIN_ROWS_PER_TASK), rows / MAX_ROWS_PER_TASK, 1))
+    return math.ceil(max(math.sqrt(rows / MIN_ROWS_PER_TASK), 1))

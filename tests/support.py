@@ -153,6 +153,11 @@ def executed_plan(rows):
 
 def shuffled_rows(spark, job, *arguments):
     """Run a job, and return how many rows its stages wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, job, *arguments))
+
+
+def stages_of(spark, job, *arguments):
+    """Run a job, and return Spark's figures for each of its stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured")
     job(*arguments)
@@ -161,7 +166,7 @@ def shuffled_rows(spark, job, *arguments):
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
 
 
 @contextmanager
