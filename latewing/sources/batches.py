@@ -14,13 +14,15 @@ from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from latewing.session import local_table
+from latewing.session import local_table, unless_set
 from latewing.sources import files, views
+from latewing.sources.tables import UNSORTED_WRITES
 
 # A table with numbered batches merges what it holds at every so many of them.
 FOLD_EVERY = 50
@@ -139,10 +141,15 @@ class BatchTable:
                 replaced += loose
         if not replaced:
             return []
-        counts = F.map_from_arrays(F.lit(list(file_counts)), F.lit(list(file_counts.values())))
-        target = F.pmod(F.xxhash64("_metadata.file_path"), counts[self.partition()])
-        rows = self._read(replaced).withColumn("_target", target)
-        merged = rows.repartition(sum(file_counts.values()), self.partition(), "_target")
+        counts = list(file_counts.values())
+        count, upto = (
+            F.map_from_arrays(F.lit(list(file_counts)), F.lit(numbers))[self.partition()]
+            for numbers in (counts, list(accumulate(counts)))
+        )
+        # Every new file gets a task of its own; hashing would give some tasks several.
+        target = upto - count + F.pmod(F.xxhash64("_metadata.file_path"), count)
+        rows = self._read(replaced).withColumn("_target", target.cast("int"))
+        merged = rows.repartitionById(sum(counts), F.col("_target"))
         self._commit(self._write(merged, "compacted"), replaced, None)
         self.compact(small_bytes, target_bytes)
         return sorted(file_counts)
@@ -173,7 +180,8 @@ class BatchTable:
         # The files keep the column too, so that any choice of folders can be read together.
         marker = f"of_{self.partition_by}"
         writer = conformed.withColumn(marker, self.partition()).write.partitionBy(marker)
-        writer.parquet(f"{self.folder}/{attempt}")
+        with unless_set(rows.sparkSession, UNSORTED_WRITES):
+            writer.parquet(f"{self.folder}/{attempt}")
         written = files.find(self.spark, f"{files.literal(self.folder)}/{attempt}/{marker}=*")
         return [f"{attempt}/{path.rpartition('/')[2]}" for path in written]
 

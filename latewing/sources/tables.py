@@ -17,9 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from latewing.functions.basics import quoted
-from latewing.session import shuffle_partitions
+from latewing.session import shuffle_partitions, unless_set
 from latewing.sources import files, views
 
+# By default a task sorts all of its rows by partition, in memory at many times their stored size.
+# With these settings it keeps a file open for each partition, and sorts only beyond so many.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 _MARKER = "_finished"
 _SCHEMA_FILE = "_schema.json"
 _NOTES_FILE = "_notes.json"
@@ -108,7 +112,8 @@ class Table:
             with self._passing_name() as name:
                 writer.bucketBy(buckets.count, buckets.key).saveAsTable(name, path=folder)
         else:
-            writer.save(folder, partitionBy=list(partition_by))
+            with unless_set(rows.sparkSession, UNSORTED_WRITES if partition_by else {}):
+                writer.save(folder, partitionBy=list(partition_by))
         if notes:
             files.write_json(self.spark, f"{folder}/{_NOTES_FILE}", notes)
         files.write_json(self.spark, f"{folder}/{_SCHEMA_FILE}", rows.schema.jsonValue())

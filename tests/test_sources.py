@@ -17,7 +17,7 @@ from latewing.sources.landing import LandedFiles
 from latewing.sources.line_archive import LineArchive
 from latewing.sources.tables import Buckets
 from latewing.sources.warehouse import Warehouse, row_counts
-from tests.support import Stop, session_settings, stop_at_call, values
+from tests.support import Stop, session_settings, stages_of, stop_at_call, values
 
 
 def failing_rows(spark):
@@ -135,6 +135,19 @@ class TestBatchTables:
         assert not table.append(noise(1, 1, 1), "small")
         assert values(before) == values(spark.table(str(table))) == rows
 
+    def test_partitioned_writes_and_compaction_hold_no_rows_for_sorting(self, spark, warehouse):
+        rows = spark.range(60_000, numPartitions=4).selectExpr("id", "int(id % 6) AS part")
+        table = warehouse.silver.batch_table("numbers", "id bigint, part int", "part")
+
+        def load_and_compact():
+            table.append(warehouse.bronze.table("numbers").replace(rows, ["part"]), "all")
+            assert len(table.compact()) == 6
+
+        stages = stages_of(spark, load_and_compact)
+        assert max(stage.peakExecutionMemory() for stage in stages) == 0
+        tasks = {path.rpartition("/part-")[2][:5] for path in table.read().inputFiles()}
+        assert len(tasks) == 6 and values(table.read()) == values(rows)
+
     def test_a_batch_name_cannot_leave_the_table(self, spark, warehouse):
         with pytest.raises(ValueError, match="cannot name a batch"):
             warehouse.silver.batch_table("numbers", "id bigint").append(spark.range(1), "../up")
