@@ -14,10 +14,14 @@ from latewing.sources import files
 from latewing.training.classifiers import model_input
 from latewing.training.encoder import Encoder
 from latewing.training.model import DelayModel
+from latewing.training.trees import AveragedTrees, BoostedTrees
 
 # The trees go to every executor, at 28 bytes a node. The primary forest has at most 409,400 nodes.
 MAX_FOREST_NODES = 10_000_000
 
+_ARRAY_MODELS = {kind.__name__: kind for kind in (AveragedTrees, BoostedTrees)}
+_BOOSTED_MODELS = ("GBTClassificationModel", BoostedTrees.__name__)
+
 
 def safest_hours(trips: DataFrame, model: DelayModel) -> DataFrame:
     """Each valid trip's chance of delay, and the earliest hour at which that chance is lowest.
@@ -55,8 +59,8 @@ def forest_attributions(trips: DataFrame, model_folder: str) -> DataFrame:
     """
     spark = trips.sparkSession
     facts = files.read_json(spark, f"{model_folder}/classifier.json")
-    features, is_boosted = facts["features"], facts["model_class"] == "GBTClassificationModel"
-    credits = _path_credits(spark, f"{model_folder}/ensemble", features, is_boosted)
+    features = facts["features"]
+    credits = _path_credits(spark, f"{model_folder}/ensemble", features, facts["model_class"])
     encoded = Encoder.load(spark, model_folder).encode_trips(trips)
     credited = once_per_key(
         encoded.select("request_id", *map(model_input, features)),
@@ -89,10 +93,18 @@ def forest_attributions(trips: DataFrame, model_folder: str) -> DataFrame:
 
 
 def _path_credits(
-    spark: SparkSession, folder: str, features: Sequence[str], is_boosted: bool
+    spark: SparkSession, folder: str, features: Sequence[str], model_class: str
 ) -> Column:
     """A struct of each feature's credit, ``base_probability`` and ``probability``."""
-    forest = spark.sparkContext.broadcast(_read_trees(spark, folder, is_boosted))
+    is_boosted = model_class in _BOOSTED_MODELS
+    if model_class in _ARRAY_MODELS:
+        trees = [
+            (tree.feature, tree.threshold, tree.left, tree.left + tree.is_split, tree.value)
+            for tree in _ARRAY_MODELS[model_class].load(folder).trees
+        ]
+    else:
+        trees = _read_trees(spark, folder, is_boosted)
+    forest = spark.sparkContext.broadcast(trees)
     outputs = [*features, "base_probability", "probability"]
 
     @F.pandas_udf(", ".join(f"{name} double" for name in outputs))

@@ -51,3 +51,7 @@ def test_feature_importances(result):
 
 def test_forest_scores(result):
     promises.test_the_forest_finds_delays_in_unseen_flights(result)
+
+
+def test_request_model_attributions(result):
+    promises.test_attributions_explain_the_served_answers_and_blame_late_departures(result)
