@@ -53,5 +53,9 @@ def test_forest_scores(result):
     promises.test_the_forest_finds_delays_in_unseen_flights(result)
 
 
+def test_score_requests(result, small_data):
+    promises.test_evenings_are_riskier_than_mornings(result, small_data)
+
+
 def test_request_model_attributions(result):
     promises.test_attributions_explain_the_served_answers_and_blame_late_departures(result)
