@@ -57,5 +57,11 @@ def test_score_requests(result, small_data):
     promises.test_evenings_are_riskier_than_mornings(result, small_data)
 
 
+def test_form_skew_impact(result):
+    served = result("score_requests").verdict.value_counts()
+    compared = result("form_skew_impact").groupby("verdict").requests.sum()
+    assert compared.to_dict() == served.to_dict()
+
+
 def test_request_model_attributions(result):
     promises.test_attributions_explain_the_served_answers_and_blame_late_departures(result)
