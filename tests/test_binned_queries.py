@@ -65,3 +65,7 @@ def test_form_skew_impact(result):
 
 def test_request_model_attributions(result):
     promises.test_attributions_explain_the_served_answers_and_blame_late_departures(result)
+
+
+def test_release_monitoring(result):
+    assert result("release_monitoring").roc_auc.median() > 0.55
