@@ -69,3 +69,7 @@ def test_request_model_attributions(result):
 
 def test_release_monitoring(result):
     assert result("release_monitoring").roc_auc.median() > 0.55
+
+
+def test_train_and_promote(result):
+    promises.test_the_better_of_the_two_candidates_is_promoted(result)
