@@ -71,5 +71,10 @@ def test_release_monitoring(result):
     assert result("release_monitoring").roc_auc.median() > 0.55
 
 
+def test_release_retraining(result, small_data):
+    check = promises.test_new_releases_are_all_monitored_and_their_last_month_tests_both_models
+    check(result, small_data)
+
+
 def test_train_and_promote(result):
     promises.test_the_better_of_the_two_candidates_is_promoted(result)
