@@ -76,5 +76,9 @@ def test_release_retraining(result, small_data):
     check(result, small_data)
 
 
+def test_stream_live_rate_scoring(result, small_data):
+    promises.test_live_rates_are_exact_and_evenings_stay_riskier(result, small_data)
+
+
 def test_train_and_promote(result):
     promises.test_the_better_of_the_two_candidates_is_promoted(result)
