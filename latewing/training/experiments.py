@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from functools import reduce
-from itertools import product
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +14,7 @@ from latewing.layers.flights import complete_rows
 from latewing.operators.ordered import running_totals
 from latewing.operators.split import SEED
 from latewing.schema import FEATURES, LABEL, RATE_FEATURES, RECORD_ID
-from latewing.session import concurrently, local_table, materialize, spread
+from latewing.session import concurrently, local_table, spread, write_aside
 from latewing.sources import files
 from latewing.training.classifiers import (
     CANDIDATES,
@@ -76,7 +75,7 @@ def monthly_backtest(
     spark = flights.sparkSession
     flight_month = F.trunc("fl_date", "month").alias("test_month")
     gold = complete_rows(flights).select(*Encoder.FLIGHT_COLUMNS, flight_month)
-    gold = materialize(spread(gold, RECORD_ID))
+    gold = write_aside(spread(gold, RECORD_ID))
     codes = Encoder.fit(gold)
     latest = gold.select("test_month").dropna().distinct().orderBy(F.desc("test_month"))
     tested = [row.test_month for row in latest.take(months + 1)[:-1]]
@@ -103,27 +102,29 @@ def search_depth(
 ) -> DataFrame:
     """Cross-validate the forest at each depth, log every trial, and mark the best depth.
 
-    Of depths with equal mean ROC area the smallest is chosen.
+    All depths of a fold share one training set. Of depths with equal mean ROC area the smallest is
+    chosen.
     """
     fold = F.pmod(RECORD_ID, F.lit(folds))
-    rows = materialize(spread(matrix, RECORD_ID).withColumn("fold", fold))
+    rows = write_aside(spread(matrix, RECORD_ID).withColumn("fold", fold))
     fold_sizes = dict(rows.groupBy("fold").count().collect())
     search_id = uuid.uuid4().hex
 
-    def trial(settings: tuple[int, int]) -> dict[str, Any]:
-        depth, held_out = settings
+    def trial(depth: int, held_out: int, training: TrainingSet) -> dict[str, Any]:
         recipe = replace(forest, max_depth=depth)
         run = start_run(recipe, f"{search_id}-{depth}-{held_out}", fold=held_out)
         test_size = fold_sizes.get(held_out, 0)
         train_size = sum(fold_sizes.values()) - test_size
         if not (train_size and test_size):
             return run | {"train_size": train_size, "test_size": test_size}
-        classifier = fit(recipe, rows.where(F.col("fold") != held_out))
-        tested = evaluate_on(classifier, rows.where(F.col("fold") == held_out))
+        tested = evaluate_on(training.fit(recipe), rows.where(F.col("fold") == held_out))
         return run | run_results(train_size, tested)
 
-    deepest_first = list(product(sorted(depths, reverse=True), range(folds)))
-    trials = concurrently(registry.spark, trial, deepest_first)
+    def trials_of(held_out: int) -> list[dict[str, Any]]:
+        training = TrainingSet.of(rows.where(F.col("fold") != held_out))
+        return [trial(depth, held_out, training) for depth in sorted(depths, reverse=True)]
+
+    trials = sum(concurrently(registry.spark, trials_of, range(folds)), [])
     registry.log_runs(trials)
     best_first = Window.orderBy(F.desc_nulls_last("mean_roc_auc"), "max_depth")
     return (

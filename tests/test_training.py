@@ -3,6 +3,7 @@
 import math
 from dataclasses import replace
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -198,6 +199,12 @@ class TestExperiments:
         assert (trials.chosen == (trials.max_depth == means.idxmax())).all()
         assert set(trials.train_size + trials.test_size) == {trials.test_size.sum() / 3}
 
+    def test_all_depths_of_a_fold_share_one_training_set(self, flights, warehouse):
+        matrix = Encoder.fit(flights).feature_matrix(flights)
+        with mock.patch.object(TrainingSet, "of", wraps=TrainingSet.of) as prepare:
+            trials = experiments.search_depth(matrix, Registry(warehouse), (1, 2), 2, QUICK_FOREST)
+        assert (prepare.call_count, trials.dropna().count()) == (2, 4)
+
     def test_trials_without_rows_to_learn_or_test_on_are_logged_unscored(self, spark, warehouse):
         flights = clean_flights(reports_like(spark, {"record_id": 3}, {"record_id": -6}))
         registry = Registry(warehouse)
