@@ -12,6 +12,7 @@ import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -161,7 +162,12 @@ def _with_fixed_splits(spark: SparkSession) -> SparkSession:
     own, tasks = spark.newSession(), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     settings = {"spark.sql.files.minPartitionNum": str(tasks)} | spark.conf.getAll
     for name, value in settings.items() - own.conf.getAll.items():
-        own.conf.set(name, value)
+        try:
+            own.conf.set(name, value)
+        except AnalysisException as error:
+            # A builder can put settings of the whole application into a running session.
+            if error.getCondition() != "CANNOT_MODIFY_CONFIG":
+                raise
     return own
 
 

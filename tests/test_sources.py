@@ -184,6 +184,14 @@ class TestLandedFiles:
         (folder / "empty.csv").write_text("")
         return str(folder)
 
+    def test_a_session_may_hold_settings_that_its_copy_cannot_take(self, spark, landing, tmp_path):
+        session = spark.newSession()
+        # What a builder does when it meets a running session.
+        settings = session._jsparkSession.sessionState().conf()
+        settings.setConfString("spark.checkpoint.dir", str(tmp_path / "shared"))
+        expected = LandedFiles.open(spark, landing).lines.count()
+        assert LandedFiles.open(session, landing).lines.count() == expected
+
     def test_each_file_is_read_by_its_own_header_with_inferred_types(self, landing, warehouse):
         report = ingest_bronze(landing, warehouse)
         bronze = bronze_table(warehouse).read()
