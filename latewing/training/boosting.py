@@ -21,11 +21,12 @@ _ONE_ROW = 2.0**37
 
 
 class _Scored(NamedTuple):
-    """A block's bins, its labels as -1 and 1, and half the log odds that the trees give so far."""
+    """A block's bins, its labels as -1 and 1, half the log odds so far, and the next targets."""
 
     bins: np.ndarray
     signs: np.ndarray
     scores: np.ndarray
+    steps: np.ndarray
 
 
 def grow_boosted(
@@ -40,7 +41,7 @@ def grow_boosted(
                 earlier, scored = scored, scored.map(partial(_rescored, trees[-1])).persist(CACHED)
                 if stage % CHECKPOINT_EVERY == 0:
                     scored.checkpoint()
-            tree = _grow_stage(scored, len(rows.borders), max_depth, not stage)
+            tree = _grow_stage(scored, len(rows.borders), max_depth)
             trees.append(tree._replace(value=tree.value * learning_rate) if stage else tree)
             if stage:
                 earlier.unpersist()
@@ -50,10 +51,10 @@ def grow_boosted(
     return BoostedTrees([on_values(tree, rows.borders) for tree in trees])
 
 
-def _grow_stage(scored: RDD[_Scored], features: int, max_depth: int, is_first: bool) -> Tree:
+def _grow_stage(scored: RDD[_Scored], features: int, max_depth: int) -> Tree:
     tree, open_nodes = unsplit(np.zeros(1)), 1
     for _ in range(max(max_depth, 1)):
-        tallies = scored.mapPartitions(partial(_tally, tree, open_nodes, features, is_first))
+        tallies = scored.mapPartitions(partial(_tally, tree, open_nodes, features))
         counts, steps = tallies.reduce(np.add)
         offered = np.tile(np.arange(features), (open_nodes, 1))
         grown = split_level(tree, np.stack([counts, counts, steps * _STEP]), offered, 1)
@@ -64,15 +65,14 @@ def _grow_stage(scored: RDD[_Scored], features: int, max_depth: int, is_first: b
 
 
 def _tally(
-    tree: Tree, nodes: int, features: int, is_first: bool, blocks: Iterable[_Scored]
+    tree: Tree, nodes: int, features: int, blocks: Iterable[_Scored]
 ) -> Iterator[np.ndarray]:
     """The rows and the steps of their targets, by node of the last level, input and bin."""
     slots = (np.arange(-len(tree.left), 0) + nodes + 1).clip(0) * BINS
     totals = np.zeros((2, features, (nodes + 1) * BINS), np.int64)
-    for bins, signs, scores in blocks:
-        targets = signs.astype(float) if is_first else 2 * (signs - np.tanh(scores, dtype=float))
-        amounts = np.rint(targets / _STEP) + _ONE_ROW
-        slot = slots.take(tree.leaves(bins, np.arange(len(signs))))
+    for bins, _, _, steps in blocks:
+        amounts = steps + _ONE_ROW
+        slot = slots.take(tree.leaves(bins, np.arange(len(steps))))
         both = np.stack([np.bincount(slot + line, amounts, totals.shape[2]) for line in bins])
         counts = np.rint(both / _ONE_ROW)
         totals += np.stack([counts, both - counts * _ONE_ROW]).astype(np.int64)
@@ -81,9 +81,15 @@ def _tally(
 
 def _unscored(block: Block) -> _Scored:
     signs = 2 * block.labels.astype(np.int8) - 1
-    return _Scored(block.bins, signs, np.zeros(len(signs), np.float32))
+    return _Scored(block.bins, signs, np.zeros(len(signs), np.float32), _in_steps(signs))
 
 
 def _rescored(tree: Tree, block: _Scored) -> _Scored:
     added = tree.value.take(tree.leaves(block.bins, np.arange(len(block.signs))))
-    return block._replace(scores=(block.scores + added).astype(np.float32))
+    scores = block.scores + added
+    gradients = 2 * (block.signs - np.tanh(scores))
+    return block._replace(scores=scores.astype(np.float32), steps=_in_steps(gradients))
+
+
+def _in_steps(targets: np.ndarray) -> np.ndarray:
+    return np.rint(targets / _STEP).astype(np.int32)

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from latewing.session import ship_library
 
+# In so many top levels, testing all rows at every node costs less than looking up each row's node.
+_SWEPT_LEVELS = 4
+
 
 class Tree(NamedTuple):
     """Arrays by node, level after level. ``gain`` is the impurity that a node's split removes.
@@ -36,10 +39,16 @@ class Tree(NamedTuple):
 
     def leaves(self, inputs: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The leaf that each of ``rows`` reaches. ``inputs`` has one line per feature."""
+        node, first, last = np.zeros(inputs.shape[1], np.uint8), 0, 0
+        for _ in range(_SWEPT_LEVELS):
+            level, first = enumerate(self.left[first : last + 1].tolist(), first), last + 1
+            for number, left in level:
+                if left != number:
+                    exceeds = (inputs[self.feature[number]] > self.threshold[number]).view(np.uint8)
+                    node += (exceeds + (left - number)) * (node == number).view(np.uint8)
+                    last = left + 1
+        node = node.take(rows).astype(np.intp)
         cells, lines = inputs.ravel(), self.feature * inputs.shape[1]
-        if len(self.left) == 1:
-            return np.zeros(len(rows), np.intp)
-        node, last = self.left[0] + (inputs[self.feature[0]].take(rows) > self.threshold[0]), 2
         while last < len(self.left) - 1:
             cell = lines.take(node)
             cell += rows

@@ -82,3 +82,7 @@ def test_stream_live_rate_scoring(result, small_data):
 
 def test_train_and_promote(result):
     promises.test_the_better_of_the_two_candidates_is_promoted(result)
+
+
+def test_boosting_scores(result):
+    promises.test_boosting_ranks_unseen_flights_and_is_calibrated(result)
