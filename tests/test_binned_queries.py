@@ -86,3 +86,7 @@ def test_train_and_promote(result):
 
 def test_boosting_scores(result):
     promises.test_boosting_ranks_unseen_flights_and_is_calibrated(result)
+
+
+def test_full_refresh(result, small_data):
+    promises.test_the_full_refresh_accounts_for_all_flights_and_requests(result, small_data)
