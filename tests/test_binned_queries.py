@@ -88,5 +88,15 @@ def test_boosting_scores(result):
     promises.test_boosting_ranks_unseen_flights_and_is_calibrated(result)
 
 
+def test_monthly_backtest(spark, large_data):
+    """The least ROC area is promised from 100,000 gold flights up."""
+    with mock.patch.object(Forest, "estimator", None):
+        scored = catalog.all_queries()["monthly_backtest"](spark, large_data)
+    assert scored.inputFiles()
+    months = scored.toArrow().to_pandas().groupby("test_month")
+    assert len(months) == 3
+    assert all(pairwise_auc(rows.is_delayed, rows.probability) >= 0.58 for _, rows in months)
+
+
 def test_full_refresh(result, small_data):
     promises.test_the_full_refresh_accounts_for_all_flights_and_requests(result, small_data)
