@@ -6,6 +6,8 @@ A passage that overlaps its own source shares the overlap with it whatever it sa
 shingles that are equal place by place count as shared.
 """
 
+from itertools import pairwise
+
 import numpy as np
 
 from latewing.llm import arrays
@@ -24,8 +26,26 @@ def similar_passages(
 ) -> arrays.Sequences:
     """Where the stretches that similar passages cover start and stop, none across two pairs.
 
-    ``distances`` gives each pair's longest passage that does not overlap its source.
+    ``distances`` gives each pair's longest passage that does not overlap its source. The pairs are
+    judged a few at a time, since one repetitive text can have thousands of long ones.
     """
+    heads = np.flatnonzero(arrays.changes(offsets[:-1] // _PLACES_AT_ONCE))
+    found = [np.empty((2, 0), np.int64)]
+    for head, end in pairwise([*heads, len(distances)]):
+        part = slice(offsets[head], offsets[end])
+        pairs = ours[part], theirs[part], offsets[head : end + 1] - part.start, distances[head:end]
+        found.append(np.stack(_covered_stretches(*pairs, width, percent)) + part.start)
+    return tuple(np.hstack(found))
+
+
+def _covered_stretches(
+    ours: np.ndarray,
+    theirs: np.ndarray,
+    offsets: np.ndarray,
+    distances: np.ndarray,
+    width: int,
+    percent: int,
+) -> arrays.Sequences:
     pairs, equal = arrays.owners(offsets), ours == theirs
     in_place = np.where(equal, theirs, ~theirs)
     overlaps = (distances < width)[pairs]
@@ -128,16 +148,24 @@ def _cover_longest(
     percent: int,
 ) -> None:
     """Mark the longest similar passage from each start in ``bounds`` up to its limit there."""
-    alone = arrays.previous(ours), arrays.previous(theirs)
-    together = arrays.previous(np.column_stack([ours, theirs]).ravel()).reshape(-1, 2).T // 2
+    if covered.all():
+        return
+    both = np.column_stack([ours, theirs]).ravel().astype(np.int64)
+    ordered = np.sort(both << 31 | np.arange(len(both)))
+    is_theirs = (ordered & 1).astype(bool)
+    # For each shingle of either side, where it last stood on that side, and where on any side.
+    before = np.full((2, len(both)), -1, np.int32)
+    for line, among in ((0, ordered[~is_theirs]), (0, ordered[is_theirs]), (1, ordered)):
+        prints, places = among >> 31, among & (1 << 31) - 1
+        again = (prints[1:] == prints[:-1]).nonzero()[0]
+        before[line][places[again + 1]] = places[again] >> 1
+    before = before.reshape(2, -1, 2).transpose(2, 0, 1).copy()
     for start, limit in bounds.T.tolist():
         part = slice(start, limit)
         if covered[part].all():
             continue
-        sizes, union = (
-            np.add(one[part] < start, other[part] < start, dtype=np.int64).cumsum()
-            for one, other in (alone, together)
-        )
-        lengths = np.flatnonzero(closes[part] & (100 * (sizes - union) >= percent * union)) + 1
-        if len(lengths) and lengths[-1] >= shortest:
-            covered[start : start + lengths[-1]] = True
+        sizes, union = np.add(*(before[:, :, part] < start), dtype=np.int64)
+        is_similar = (100 * sizes - (100 + percent) * union).cumsum() >= 0
+        ends = (closes[part] & is_similar).nonzero()[0]
+        if len(ends) and ends[-1] + 1 >= shortest:
+            covered[start : start + ends[-1] + 1] = True

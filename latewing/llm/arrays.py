@@ -119,6 +119,17 @@ def merge_intervals(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray,
     return starts[opens], stops[np.roll(opens, -1)]
 
 
+def covered_throughout(starts: np.ndarray, stops: np.ndarray, depth: int) -> Sequences:
+    """The maximal intervals that ``depth`` or more of the given half-open intervals cover."""
+    starts, stops = np.sort(starts)[depth - 1 :], np.sort(stops)[: max(len(stops) - depth + 1, 0)]
+    return merge_intervals(starts[starts < stops], stops[starts < stops])
+
+
+def meets(starts: np.ndarray, stops: np.ndarray, merged: Sequences) -> np.ndarray:
+    """Whether each half-open interval overlaps one of the ``merged``, ascending intervals."""
+    return np.searchsorted(merged[0], stops) > np.searchsorted(merged[1], starts, "right")
+
+
 def unpack(texts: pa.Array) -> Sequences:
     """The bytes and offsets of Arrow strings or binaries, with null as empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

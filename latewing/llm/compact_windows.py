@@ -50,13 +50,23 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> Wind
     return Windows(first, centres, last, last_ties - centres)
 
 
-def in_collision(first: np.ndarray, centre: np.ndarray, last: np.ndarray, votes: int) -> np.ndarray:
+def in_collision(
+    first: np.ndarray, centre: np.ndarray, last: np.ndarray, votes: int, width: int = 1
+) -> np.ndarray:
     """Whether each window shares some subsequence with at least ``votes - 1`` others.
 
-    The windows must be sorted by centre. One interval join finds the windows whose subsequences can
-    begin at each centre, and a second counts how many of these can end at one place.
+    The windows must be sorted by centre. Most that do share one of ``width`` places, which a sweep
+    finds. For the rest, one interval join finds the windows whose subsequences can begin at each
+    centre, and a second counts how many of these can end at one place.
     """
+    starts, stops = np.maximum(first, centre - width + 1), np.minimum(centre, last - width + 1) + 1
+    sure = starts < stops
+    sure &= arrays.meets(starts, stops, arrays.covered_throughout(starts[sure], stops[sure], votes))
+    if sure.all():
+        return sure
     beginnings = centre[arrays.changes(centre)]
+    undecided = arrays.merge_intervals(first[~sure], centre[~sure] + 1)
+    beginnings = beginnings[arrays.meets(beginnings, beginnings + 1, undecided)]
     lowest = np.searchsorted(beginnings, first)
     counts = np.searchsorted(beginnings, centre, "right") - lowest
     window = np.repeat(np.arange(len(centre)), counts)
@@ -67,7 +77,8 @@ def in_collision(first: np.ndarray, centre: np.ndarray, last: np.ndarray, votes:
     depth = np.arange(1, len(ends) + 1) - np.searchsorted(np.sort(closes), ends)
     crowded = ends[depth >= votes]
     takes_part = np.searchsorted(crowded, closes, "right") > np.searchsorted(crowded, opens)
-    return np.bincount(window[takes_part], minlength=len(centre)) > 0
+    sure[window[takes_part]] = True
+    return sure
 
 
 def sliding_jaccard(ours: np.ndarray, theirs: np.ndarray, width: int) -> tuple[np.ndarray, ...]:

@@ -3,7 +3,8 @@
 Pairing all holders of a frequent line would take quadratic work. So equal regions of text count
 once, and a passage seeks partners only through its rarest shingles, and only if enough of its
 shingles were seen earlier for any source to be similar. Shingles that only ever stand in a row lead
-to the same sources, so the first of them seeks for all.
+to the same sources, so the first of them seeks for all. A passage that no earlier text has enough of
+seeks in its own text alone, and a run of one shingle only where such runs begin.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewing.llm import arrays
-from latewing.llm.tasks import ROW_KEY_TYPE, Columns, map_texts, store, store_lookup
+from latewing.llm.census import Census, is_later, row_keys
+from latewing.llm.tasks import (
+    ROW_KEY_TYPE,
+    Batches,
+    Columns,
+    map_texts,
+    store,
+    store_lookup,
+    text_slices,
+)
 from latewing.llm.words import Words
 
 # Of a shingle's holders, about this many are tried at first, then this many times as many, and so
@@ -26,7 +36,25 @@ HOLDERS = 64
 # ``gaps`` tells how far back in its region each shingle last stood, or 0.
 _REGION = f"key {ROW_KEY_TYPE}, origin int, shingles array<bigint>, gaps array<int>"
 _SEEKER = (
-    f"key {ROW_KEY_TYPE}, place int, shingle bigint, count bigint, first int, last int, loose int"
+    f"key {ROW_KEY_TYPE}, place int, shingle bigint, count bigint, first int, last int, "
+    "loose int, abroad int"
+)
+_HELD = (
+    f"key {ROW_KEY_TYPE}, origin int, repetitive int, seen binary, most bigint, "
+    "places array<int>, shingles array<bigint>, counts array<bigint>, opens array<boolean>"
+)
+_SEEN = np.dtype(
+    [("place", "i4"), ("shingle", "i8"), ("count", "i8"), ("follows", "?"), ("abroad", "?")]
+)
+
+# By a seeker's ``loose``, the holders of its shingle that it may match.
+_ALL, _REPETITIVE, _RUN_STARTS = range(3)
+
+# ``lowest`` and ``highest`` bound the shingles that stand right before a shingle.
+_SHINGLES = Census(
+    ("origin", "repetitive", "opens"),
+    {"count": ("i8", np.add), "lowest": ("u8", np.minimum), "highest": ("u8", np.maximum)},
+    lambda first: first["count"] > 1,
 )
 
 
@@ -52,32 +80,21 @@ class LaterHolders:
             .agg(F.min(F.struct("key", "origin", "shingles", "gaps")).alias("region"))
             .select("region.*", (F.array_max("region.gaps") > 0).cast("int").alias("repetitive"))
         )
-        places = (
-            distinct.select("*", F.posexplode("shingles").alias("place", "shingle"))
-            .withColumn("before", F.get("shingles", F.col("place") - 1))
-            .withColumn("place", F.col("origin") + F.col("place"))
-            .drop("shingles", "gaps")
-        )
-        follows = F.expr("count(before) = count(*) AND min(before) = max(before)").alias("follows")
-        counts = places.groupBy("shingle").agg(F.count("*").alias("count"), follows)
-        holders = store(places.drop("before").join(store(counts.where("count > 1")), "shingle"))
-        own = F.struct("key", "place")
-        firsts = store(holders.groupBy("shingle").agg(F.min(own).alias("holder")))
-        outlines = distinct.select("key", "origin", "gaps")
+        shared = _SHINGLES.take(distinct, _places, _held, _HELD)
+        entries = F.inline(F.arrays_zip("places", "shingles", "counts", "opens"))
+        entries = entries.alias("place", "shingle", "count", "opens")
+        holders = shared.select("key", "repetitive", entries)
         seen = store(
-            holders.join(firsts, "shingle")
-            .where(own != F.col("holder"))
-            .groupBy("key", "origin")
-            .agg(F.collect_list(F.struct("place", "shingle", "count", "follows")).alias("seen"))
-            .where(100 * F.size("seen") >= percent * width)
-            .join(outlines, ["key", "origin"])
+            shared.select("key", "origin", "seen", "most")
+            .where(F.length("seen") / _SEEN.itemsize * 100 >= percent * width)
+            .join(distinct.select("key", "origin", "gaps"), ["key", "origin"])
         )
         return cls(holders, seen, shingle_words, width, percent)
 
     def seekers(self, found: DataFrame, tried: int) -> DataFrame:
         """The shingles with over ``tried`` holders that could lead to more than was ``found``."""
         taken = found.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("taken"))
-        unfinished = self.seen.where(F.array_max("seen.count") > tried).join(taken, "key", "left")
+        unfinished = self.seen.where(F.col("most") > tried).join(taken, "key", "left")
         seek = partial(_seek, self.shingle_words, self.width, self.percent)
         seekers = map_texts(unfinished, seek, _SEEKER, by="seen")
         return store(seekers.where(F.col("count") > tried))
@@ -85,14 +102,25 @@ class LaterHolders:
     def candidates(self, seekers: DataFrame, tried: int, upto: int) -> DataFrame:
         """Ranges of shingles to verify against the earlier holders whose turn it is."""
         turn = F.pmod(F.xxhash64("key"), F.lit(1 << 20)) / (1 << 20) * F.col("count")
-        offered = self.holders.where((turn >= tried) & (turn < upto)).select(
-            "shingle",
-            F.explode(F.sequence(F.lit(0), "repetitive")).alias("loose"),
-            F.struct("key", "place").alias("holder"),
+        sought = store_lookup(seekers.select("shingle").distinct())
+        due = self.holders.where((turn >= tried) & (turn < upto))
+        kinds = F.array(
+            F.lit(_ALL),
+            F.when(F.col("repetitive") == 1, _REPETITIVE),
+            F.when((F.col("repetitive") == 1) & F.col("opens"), _RUN_STARTS),
+        )
+        anywhere, own_text = F.lit(0), F.xxhash64("key")
+        offered = (
+            sought.attach_by_id(due, ["shingle"], "left_semi")
+            .withColumn("loose", F.explode(kinds))
+            .withColumn("scope", F.explode(F.array(anywhere, own_text)))
+            .select("shingle", "loose", "scope", F.struct("key", "place").alias("holder"))
         )
+        scope = F.when(F.col("abroad") == 1, anywhere).otherwise(own_text)
         shift = (F.col("holder.place") - F.col("place")).alias("shift")
         return store(
-            seekers.join(offered, ["shingle", "loose"])
+            seekers.withColumn("scope", scope)
+            .join(offered, ["shingle", "loose", "scope"])
             .where(F.col("holder") < F.struct("key", "place"))
             .groupBy("key", F.col("holder.key").alias("source"), shift)
             .agg(F.min("first").alias("first"), F.max("last").alias("last"))
@@ -100,12 +128,44 @@ class LaterHolders:
         )
 
 
+def _places(batches: Batches) -> Iterator[np.ndarray]:
+    for batch in text_slices(batches, "shingles", _SEEN.itemsize):
+        shingles, offsets = arrays.from_lists(batch["shingles"])
+        hashes, rows = shingles.to_numpy().view(np.uint64), arrays.owners(offsets)
+        fields = {name: batch[name].to_numpy()[rows] for name in ("origin", "repetitive")}
+        fields["opens"] = arrays.changes(rows, hashes)
+        fields["place"] = fields["origin"] + arrays.ranges(0, np.diff(offsets))
+        for name, at_start in (("lowest", 0), ("highest", (1 << 64) - 1)):
+            fields[name] = np.roll(hashes, 1)
+            fields[name][offsets[:-1]] = at_start
+        yield _SHINGLES.records(batch["key"], rows, hash=hashes, count=1, **fields)
+
+
+def _held(found: np.ndarray, offsets: np.ndarray) -> Columns:
+    """Per region, its shingles that were ``seen`` earlier, and all that have other holders."""
+    heads, later = found["at"][offsets[:-1]], is_later(found)
+    held = found["at"]["place"], found["hash"].view(np.int64), found["count"]
+    follows, abroad = found["lowest"] == found["highest"], is_later(found, by_text=True)
+    seen = np.rec.fromarrays([*held, follows, abroad], _SEEN).compress(later)
+    ends = arrays.offsets_of(later)[offsets] * _SEEN.itemsize
+    return (
+        row_keys(heads),
+        heads["origin"].copy(),
+        heads["repetitive"].copy(),
+        arrays.pack(seen.view(np.uint8), ends),
+        np.maximum.reduceat(found["count"] * later, offsets[:-1]),
+        *(arrays.as_lists(column.copy(), offsets) for column in held),
+        arrays.as_lists(found["at"]["opens"] == 1, offsets),
+    )
+
+
 def _seek(shingle_words: int, width: int, percent: int, batch: pa.RecordBatch) -> Columns:
-    seen, offsets = arrays.from_lists(batch["seen"])
-    places, counts = seen.field("place").to_numpy(), seen.field("count").to_numpy()
+    data, offsets = arrays.unpack(batch["seen"])
+    seen, offsets = data.view(_SEEN), offsets // _SEEN.itemsize
+    places, counts = seen["place"], seen["count"]
     taken, taken_offsets = arrays.from_lists(batch["taken"])
     firsts, lasts = (column.to_numpy() for column in taken.flatten())
-    bounds, chosen = np.stack([firsts, lasts + shingle_words]), [np.empty((4, 0), np.int64)]
+    bounds, chosen = np.stack([firsts, lasts + shingle_words]), [np.empty((5, 0), np.int64)]
     for row, origin in enumerate(batch["origin"].to_pylist()):
         gaps, own = batch["gaps"][row].values.to_numpy(), np.arange(offsets[row], offsets[row + 1])
         entries, levels = np.zeros((2, len(gaps)), np.int64)
@@ -114,18 +174,46 @@ def _seek(shingle_words: int, width: int, percent: int, batch: pa.RecordBatch) -
         n_words = len(gaps) + shingle_words - 1
         gone = (bounds[:, taken_offsets[row] : taken_offsets[row + 1]] - origin).clip(0, n_words)
         is_open = arrays.sliding(arrays.coverage(*gone, n_words) == 0, shingle_words, np.logical_or)
-        for at, first, last, loose in _rarest(levels, gaps, is_open, width, percent):
-            flags = np.full(len(at), loose)
-            chosen.append(np.stack([entries[at], origin + first, origin + last, flags]))
+        if rarest := list(_rarest(levels, gaps, is_open, width, percent)):
+            at, first, last, loose = map(np.concatenate, zip(*rarest))
+            is_abroad = (levels > 0) & seen["abroad"][entries]
+            abroad = arrays.meets(first, last + 1, _borrowed(is_abroad, gaps, width, percent))
+            flags = np.where(_opens_run(gaps, at, first, last, percent), _RUN_STARTS, loose)
+            chosen.append(np.stack([entries[at], origin + first, origin + last, flags, abroad]))
     entries, *rest = seekers = np.hstack(chosen)
     rows, steps = arrays.owners(offsets), places[entries] - np.arange(len(entries))
-    follows = seen.field("follows").to_numpy(zero_copy_only=False)[entries]
+    follows = seen["follows"][entries]
     leads = arrays.changes(rows[entries], steps, counts[entries], *rest) | ~follows
-    entries, *rest = seekers[:, leads]
-    shingles = seen.field("shingle").take(entries)
+    entries, *rest = np.unique(seekers[:, leads], axis=1)
+    shingles = seen["shingle"][entries]
     return batch["key"].take(rows[entries]), places[entries], shingles, counts[entries], *rest
 
 
+def _borrowed(hits: np.ndarray, gaps: np.ndarray, width: int, percent: int) -> arrays.Sequences:
+    """The dense stretches whose distinct ``hits`` suffice for their plainest run of ``width``."""
+    starts, stops = _dense_stretches(hits, gaps, width, percent, 100)
+    places = np.arange(len(gaps))
+    before = np.where(gaps > 0, places - gaps, -1)
+    distinct = arrays.coverage(np.maximum(before, places - width) + 1, places + 1, len(gaps))
+    suffice = [
+        100 * np.count_nonzero(hits[start:stop] & (before[start:stop] < start))
+        >= percent * distinct[start : stop - width + 1].min()
+        for start, stop in zip(starts, stops)
+    ]
+    return starts.compress(suffice), stops.compress(suffice)
+
+
+def _opens_run(
+    gaps: np.ndarray, at: np.ndarray, first: np.ndarray, last: np.ndarray, percent: int
+) -> np.ndarray:
+    """Whether each seeker stands first in a stretch that only runs of its one shingle can match.
+
+    Aligned with the start of such a run, it gets all that a later place of the run would give it.
+    """
+    others = arrays.offsets_of(gaps != 1)
+    return (at == first) & (others[last + 1] == others[first + 1]) & (percent > 50)
+
+
 def _rarest(
     levels: np.ndarray, gaps: np.ndarray, is_open: np.ndarray, width: int, percent: int
 ) -> Iterator[Columns]:
@@ -140,15 +228,23 @@ def _rarest(
         hits = levels >= level
         if not np.any(hits & is_open):
             return
+        widest = _dense_stretches(hits, gaps, width, percent, 100)
+        if not len(widest[0]):
+            return
         kinds = np.stack([levels == level, hits & is_open])
         costs = [arrays.offsets_of(kind << levels) for kind in kinds]
-        for loose, share in enumerate([(2 * percent, 100 + percent), (percent, 100)]):
-            starts, stops = _dense_stretches(hits, gaps, width, *share)
+        if np.array_equal(costs[1][widest[0]], costs[1][widest[1]]):
+            return
+        strict = _dense_stretches(hits, gaps, width, 2 * percent, 100 + percent)
+        for loose, (starts, stops) in enumerate([strict, widest]):
+            if not len(starts):
+                continue
             cheaper = np.argmin([cost[stops] - cost[starts] for cost in costs], axis=0)
             places = arrays.ranges(starts, stops - starts)
             stretches = arrays.owners(arrays.offsets_of(stops - starts))
             seeks = kinds[cheaper[stretches], places]
-            yield places[seeks], starts[stretches[seeks]], stops[stretches[seeks]] - 1, loose
+            if len(own := stretches[seeks]):
+                yield places[seeks], starts[own], stops[own] - 1, np.full(len(own), loose)
 
 
 def _dense_stretches(
@@ -163,8 +259,8 @@ def _dense_stretches(
     balance = arrays.offsets_of((hits & ~is_near) * (whole - part) - (~hits & (gaps == 0)) * part)
     needed = balance.copy()
     for kind, weight in ((hits, whole - part), (~hits, -part)):
-        near = np.flatnonzero(is_near & kind)
-        needed -= weight * arrays.coverage(near - gaps[near] + 1, near + 1, len(needed))
+        if len(near := np.flatnonzero(is_near & kind)):
+            needed -= weight * arrays.coverage(near - gaps[near] + 1, near + 1, len(needed))
     stops = len(hits) - np.searchsorted(np.maximum.accumulate(balance[::-1]), needed)
     starts = np.flatnonzero(stops - np.arange(len(stops)) >= width)
     return arrays.merge_intervals(starts, stops[starts])

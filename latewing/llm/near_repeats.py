@@ -13,7 +13,6 @@ and no documents give no spans. A to Z are lower-cased.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,8 @@ from pyspark.sql import functions as F
 
 from latewing.llm import arrays, later_holders
 from latewing.llm.alignments import similar_passages
-from latewing.llm.compact_windows import Windows, compact_windows, in_collision
+from latewing.llm.census import Census, is_later, row_keys
+from latewing.llm.compact_windows import compact_windows, in_collision
 from latewing.llm.tasks import (
     ROW_KEY_TYPE,
     Batches,
@@ -35,9 +35,12 @@ from latewing.llm.tasks import (
     store_lookup,
     text_bytes,
     text_slices,
-    with_shared_hash,
 )
 from latewing.llm.words import SHINGLE_WORDS, Words
+from latewing.session import unless_set
+
+# Rows that hold packed records or aligned shingles are large, so a batch is bounded by its bytes.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 # A source's shingles are looked up in blocks of so many.
 _BLOCK = 512
@@ -45,16 +48,17 @@ _BLOCK = 512
 _PRINT = np.dtype(np.uint32)
 _KEY = f"key {ROW_KEY_TYPE}"
 _SOURCE = f"source {ROW_KEY_TYPE}"
-
-
-class _Collisions(NamedTuple):
-    """Windows, their texts' ``rows`` and ``bases`` on one axis; the ``chosen`` have the votes."""
-
-    found: pa.Array
-    ours: Windows
-    rows: np.ndarray
-    bases: np.ndarray
-    chosen: np.ndarray
+_RANGE = f"source: {ROW_KEY_TYPE}, shift: int, first: int, last: int"
+
+# A window's ``place`` is its centre. A ``crowded`` one may have sources besides the first holder.
+_EXTENT = ("first", "place", "last")
+_WINDOW = np.dtype([("hash", "u8"), *((name, "i4") for name in _EXTENT), ("crowded", "?")])
+_SHARED = Census(
+    ("first", "last", "echo"),
+    {"holders": ("i8", np.add)},
+    lambda first: (first["holders"] > 1) | (first["at"]["echo"] > 0),
+)
+_SOUGHT = Census(("first", "last"), {"sought": ("?", np.logical_or)}, lambda first: first["sought"])
 
 
 @dataclass(frozen=True)
@@ -84,9 +88,12 @@ class PassageSearch:
 
     def spans(self, docs: DataFrame) -> DataFrame:
         """Spans of bytes (``key``, ``start``, ``stop``), each with the ``source_id`` it repeats."""
-        texts = docs.select(row_key(), text_bytes())
+        with unless_set(docs.sparkSession, _SMALL_BATCHES):
+            return self._search(docs.select(row_key(), text_bytes()))
+
+    def _search(self, texts: DataFrame) -> DataFrame:
         windows = self._shared_windows(texts)
-        judged = self._judged(store(self._candidates(windows)), texts)
+        judged = self._judged(store(windows.select("key", F.inline("ranges")).distinct()), texts)
         unmatched = judged.where(F.col("source").isNull()).drop("source")
         matched = _with_first_holder(unmatched, "exact", "start").where("later")
         matched = matched.withColumn("source", F.col("holder.key")).select(*judged.columns)
@@ -102,11 +109,12 @@ class PassageSearch:
         return found.select("key", "start", "stop", F.col("source.doc_id").alias("source_id"))
 
     def _shared_windows(self, texts: DataFrame) -> DataFrame:
-        """The windows whose min-hash occurs again, be it only within the window itself."""
-        schema = f"{_KEY}, min_hash bigint, first int, centre int, last int, echo int"
-        copies = F.when(F.col("echo") > 0, 2).otherwise(1)
-        shared = with_shared_hash(map_batches(texts, self._windows, schema), "min_hash", copies)
-        return _with_first_holder(shared, "min_hash", "centre", "first", "last", "echo")
+        """Per text, the ``windows`` whose min-hash occurs again, be it only within the window.
+
+        Its ``ranges`` of shingles name a ``source`` and the ``shift`` to the places there.
+        """
+        schema = f"{_KEY}, windows binary, ranges array<struct<{_RANGE}>>"
+        return _SHARED.take(texts, self._windows, self._align, schema)
 
     def _judged(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
         """Spans of bytes and of shingles, each with its ``source`` or else its ``exact`` hash."""
@@ -122,26 +130,10 @@ class PassageSearch:
     def _open_regions(self, windows: DataFrame, found: DataFrame) -> DataFrame:
         """Per text, where it has the votes of min-hashes that some passage has yet to follow up."""
         taken = found.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("taken"))
-        crowded = windows.where("n_holders > 2 OR echo > 0 OR holder.echo > 0")
-        window = F.collect_set(F.struct(*Windows._fields, "min_hash")).alias("windows")
-        by_text = crowded.where("later OR echo > 0").groupBy("key").agg(window)
-        sought = map_batches(by_text.join(taken, "key", "left"), self._unsettled, "min_hash bigint")
-        holding = windows.join(store(sought.distinct()), "min_hash", "left_semi")
+        by_text = windows.select("key", "windows").join(taken, "key", "left")
         schema = f"{_KEY}, starts array<int>, stops array<int>"
-        regions = map_batches(holding.groupBy("key").agg(window), self._voted, schema)
-        return regions.where(F.size("starts") > 0)
-
-    def _candidates(self, windows: DataFrame) -> DataFrame:
-        """Ranges of shingles, with the ``source`` and the ``shift`` to the places there."""
-        seen_before = windows.where("later OR echo > 0")
-        window = F.struct(*Windows._fields, "holder", "min_hash", "later")
-        by_text = seen_before.groupBy("key").agg(F.collect_set(window).alias("windows"))
-        ranges = map_batches(
-            by_text, self._align, f"{_KEY}, {_SOURCE}, shift int, first int, last int"
-        )
-        return ranges.groupBy("key", "source", "shift").agg(
-            F.min("first").alias("first"), F.max("last").alias("last")
-        )
+        regions = _SOUGHT.take(by_text, self._unsettled, self._voted, schema)
+        return regions.where(F.size("starts") > 0).distinct()
 
     def _with_source_shingles(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
         aligned = candidates.where(F.col("source").isNotNull())
@@ -162,76 +154,95 @@ class PassageSearch:
             .unionByName(candidates.where(F.col("source").isNull()), allowMissingColumns=True)
         )
 
-    def _windows(self, batches: Batches) -> Iterator[Columns]:
+    def _windows(self, batches: Batches) -> Iterator[np.ndarray]:
         for batch in text_slices(batches):
             shingles, offsets = Words.of(batch["text"], fold_case=True).shingles(self.shingle_words)
+            found = []
             for multiplier in arrays.scramble(np.arange(self.hashes)) | np.uint64(1):
                 hashes = shingles * multiplier
                 windows = compact_windows(hashes, offsets, self.width)
-                rows = np.searchsorted(offsets, windows.centre, "right") - 1
-                places = (place - offsets[rows] for place in windows[:3])
-                min_hashes = hashes[windows.centre].view(np.int64)
-                yield batch["key"].take(rows), min_hashes, *places, windows.echo
-
-    def _colliding(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, _Collisions]]:
-        for batch in batches:
-            for part in slices(batch, batch["windows"].value_lengths().to_numpy() * 64):
-                found, offsets = arrays.from_lists(part["windows"])
-                rows = arrays.owners(offsets)
-                ours = Windows(*(found.field(name).to_numpy() for name in Windows._fields))
-                bases = arrays.offsets_of(np.maximum.reduceat(ours.last, offsets[:-1]) + 2)
-                order = np.argsort(ours.centre + bases[rows])
-                on_one_axis = ((place + bases[rows])[order] for place in ours[:3])
-                chosen = order[in_collision(*on_one_axis, self.votes)]
-                yield part, _Collisions(found, ours, rows, bases, chosen)
-
-    def _unsettled(self, batches: Batches) -> Iterator[Columns]:
-        """The min-hashes of the windows that have the votes and are not wholly taken."""
-        for batch, (found, ours, rows, bases, chosen) in self._colliding(batches):
+                found.append((hashes[windows.centre], *windows))
+            hashes, *places, echo = map(np.concatenate, zip(*found))
+            rows = np.searchsorted(offsets, places[1], "right") - 1
+            extent = dict(zip(_EXTENT, places - offsets[rows]))
+            yield _SHARED.records(batch["key"], rows, hash=hashes, holders=1, echo=echo, **extent)
+
+    def _colliding(self, extents: np.ndarray, taking_part: np.ndarray) -> np.ndarray:
+        """The windows that have the votes among those ``taking_part``."""
+        order = taking_part[np.argsort(extents[1, taking_part])]
+        return order[in_collision(*extents[:, order], self.votes, self.width)]
+
+    def _unsettled(self, batches: Batches) -> Iterator[np.ndarray]:
+        """All windows; the crowded ones are ``sought`` if they have the votes and are not taken."""
+        for batch in text_slices(batches, "windows"):
+            data, offsets = arrays.unpack(batch["windows"])
+            windows = data.view(_WINDOW)
+            extents, rows, bases = _on_one_axis(windows, offsets // _WINDOW.itemsize)
+            chosen = self._colliding(extents, np.flatnonzero(windows["crowded"]))
             taken, offsets = arrays.from_lists(batch["taken"])
             texts = arrays.owners(offsets)
             bounds = taken.field("first").to_numpy(), taken.field("last").to_numpy() + 1
             bounds = (np.minimum(bound + bases[texts], bases[texts + 1]) for bound in bounds)
-            left = arrays.offsets_of(arrays.coverage(*bounds, bases[-1]) == 0)
-            is_open = left[ours.last + bases[rows] + 1] > left[ours.first + bases[rows]]
-            yield [found.field("min_hash").take(chosen[is_open[chosen]])]
-
-    def _voted(self, batches: Batches) -> Iterator[Columns]:
+            starts, stops = arrays.merge_intervals(*bounds)
+            left = np.append(0, stops), np.append(starts, bases[-1])
+            fields = {name: windows[name] for name in ("hash", *_EXTENT)}
+            asked = _SOUGHT.records(batch["key"], rows, **fields)
+            asked["sought"][chosen] = arrays.meets(extents[0, chosen], extents[2, chosen] + 1, left)
+            yield asked
+
+    def _voted(self, windows: np.ndarray, offsets: np.ndarray) -> Columns:
         """Each text's ranges of shingles that hold all of its passages with enough votes."""
-        for batch, (_, ours, rows, bases, chosen) in self._colliding(batches):
-            extents = (ours.first + bases[rows])[chosen], (ours.last + bases[rows] + 1)[chosen]
-            starts, stops = _covered_throughout(*extents, self.votes)
-            is_wide = stops - starts >= self.width
-            offsets = np.searchsorted(starts[is_wide], bases)
-            origins = bases[arrays.owners(offsets)]
-            lists = (arrays.as_lists(ends[is_wide] - origins, offsets) for ends in (starts, stops))
-            yield batch["key"], *lists
-
-    def _align(self, batches: Batches) -> Iterator[Columns]:
-        for batch, collisions in self._colliding(batches):
-            yield from self._align_texts(batch["key"], collisions)
-
-    def _align_texts(self, keys: pa.Array, collisions: _Collisions) -> Iterator[Columns]:
-        """First the windows that have the votes; then, without a source, where all hashes agree."""
-        found, ours, rows, bases, chosen = collisions
-        holders = found.field("holder")
-        reach = self.width - 1
-        shift = holders.field("centre").to_numpy() - ours.centre
-        starts = np.maximum(ours.first, holders.field("first").to_numpy() - shift)
-        ends = np.minimum(ours.last, holders.field("last").to_numpy() - shift)
-        is_later = found.field("later").to_numpy(zero_copy_only=False)
-        chosen = chosen[(is_later & (starts + reach <= ends))[chosen]]
-        sources = holders.field("key").take(chosen)
-        yield keys.take(rows[chosen]), sources, shift[chosen], starts[chosen], ends[chosen]
+        keys = row_keys(windows["at"][offsets[:-1]])
+        extents, _, bases = _on_one_axis(windows["at"], offsets)
+        first, _, last = extents[:, self._colliding(extents, np.arange(len(windows)))]
+        starts, stops = arrays.covered_throughout(first, last + 1, self.votes)
+        is_wide = stops - starts >= self.width
+        offsets = np.searchsorted(starts[is_wide], bases)
+        origins = bases[arrays.owners(offsets)]
+        lists = (arrays.as_lists(ends[is_wide] - origins, offsets) for ends in (starts, stops))
+        return keys, *lists
+
+    def _align(self, found: np.ndarray, offsets: np.ndarray) -> Columns:
+        """Each text's key, its windows and its ranges."""
+        ours, holders, later = found["at"], found["holder"], is_later(found)
+        windows = np.empty(len(found), _WINDOW)
+        windows["hash"], windows[list(_EXTENT)] = found["hash"], ours[list(_EXTENT)]
+        has_rivals = (found["holders"] > 2) | (holders["echo"] > 0)
+        windows["crowded"] = (ours["echo"] > 0) | later & has_rivals
+        packed = arrays.pack(windows.view(np.uint8), offsets * _WINDOW.itemsize)
+        return row_keys(ours[offsets[:-1]]), packed, self._ranges(ours, holders, later, offsets)
+
+    def _ranges(
+        self, ours: np.ndarray, holders: np.ndarray, later: np.ndarray, offsets: np.ndarray
+    ) -> pa.Array:
+        """Where windows with the votes meet their holders; without a source, where all agree."""
+        extents, rows, bases = _on_one_axis(ours, offsets)
+        seen_before, reach = np.flatnonzero(later | (ours["echo"] > 0)), self.width - 1
+        chosen, shift = self._colliding(extents, seen_before), holders["place"] - ours["place"]
+        starts = np.maximum(ours["first"], holders["first"] - shift)
+        ends = np.minimum(ours["last"], holders["last"] - shift)
+        chosen = chosen[(later & (starts + reach <= ends))[chosen]]
+        pairs = [shift, holders["has_id"], holders["doc_id"], holders["content"], rows]
+        chosen = chosen[np.lexsort([column[chosen] for column in pairs])]
+        heads = np.flatnonzero(arrays.changes(*(column[chosen] for column in pairs)))
+        starts = np.minimum.reduceat(starts[chosen], heads)
+        ends, chosen = np.maximum.reduceat(ends[chosen], heads), chosen[heads]
+        aligned = np.stack([rows[chosen], shift[chosen], starts, ends])
 
         # The passages of the minimum length whose min-hash a window is start in this range.
-        lowest = np.maximum(ours.first, ours.centre - reach)
-        highest = np.minimum(ours.centre + ours.echo, ours.last - reach)
-        served = lowest + bases[rows], highest + bases[rows] + 1
-        starts, stops = _covered_throughout(*served, self.hashes)
+        first, centre, last = extents[:, seen_before]
+        lowest = np.maximum(first, centre - reach)
+        highest = np.minimum(centre + ours["echo"][seen_before], last - reach)
+        starts, stops = arrays.covered_throughout(lowest, highest + 1, self.hashes)
         rows = np.searchsorted(bases, starts, "right") - 1
         starts, ends = starts - bases[rows], stops - 1 - bases[rows]
-        yield keys.take(rows), pa.nulls(len(rows), keys.type), starts, starts, ends
+
+        sources = row_keys(holders[chosen])
+        sources = pa.concat_arrays([sources, pa.nulls(len(rows), sources.type)])
+        rows, *numbers = np.hstack([aligned, np.stack([rows, starts, starts, ends])])
+        names = ["source", "shift", "first", "last"]
+        ranges = pa.StructArray.from_arrays([sources, *numbers], names).take(rows.argsort())
+        return arrays.as_lists(ranges, np.searchsorted(np.sort(rows), np.arange(len(offsets))))
 
     def _blocks(self, batch: pa.RecordBatch) -> Columns:
         shingles, offsets = Words.of(batch["text"], fold_case=True).shingles(self.shingle_words)
@@ -295,16 +306,15 @@ class PassageSearch:
         yield *spans(left, left + reach), pa.nulls(len(left), batch["key"].type), exact[left]
 
 
-def _with_first_holder(rows: DataFrame, value: str, place: str, *more: str) -> DataFrame:
+def _with_first_holder(rows: DataFrame, value: str, place: str) -> DataFrame:
     """Each row with the first ``holder`` of its ``value``, and whether it is a ``later`` one."""
-    own = F.struct("key", place, *more)
-    holders = store(
-        rows.groupBy(value).agg(F.min(own).alias("holder"), F.count("*").alias("n_holders"))
-    )
+    own = F.struct("key", place)
+    holders = store(rows.groupBy(value).agg(F.min(own).alias("holder")))
     return rows.join(holders, value).withColumn("later", own != F.col("holder"))
 
 
-def _covered_throughout(starts: np.ndarray, stops: np.ndarray, depth: int) -> arrays.Sequences:
-    """The maximal intervals that ``depth`` or more of the given half-open intervals cover."""
-    starts, stops = np.sort(starts)[depth - 1 :], np.sort(stops)[: max(len(stops) - depth + 1, 0)]
-    return arrays.merge_intervals(starts[starts < stops], stops[starts < stops])
+def _on_one_axis(windows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The windows' extents with their texts laid end to end, their texts, and where those begin."""
+    rows = arrays.owners(offsets)
+    bases = arrays.offsets_of(np.maximum.reduceat(windows["last"], offsets[:-1]) + 2)
+    return np.stack([windows[name] for name in _EXTENT]) + bases[rows], rows, bases

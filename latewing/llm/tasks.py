@@ -1,6 +1,7 @@
 """How the operators hand Arrow batches to NumPy, and how they store the steps in between."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
@@ -59,6 +60,13 @@ def store(rows: DataFrame) -> DataFrame:
         return write_aside(rows)
 
 
+@contextmanager
+def store_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``store``, but the folder made for the rows is removed when the block ends."""
+    with unless_set(rows.sparkSession, _STEP_SETTINGS), write_aside_for_now(rows) as stored:
+        yield stored
+
+
 def store_lookup(rows: DataFrame) -> Lookup:
     """Store a table and measure it, so that it is broadcast only if it is small."""
     return Lookup.of_stored(store(rows))
@@ -112,11 +120,11 @@ def map_texts(
     return map_batches(rows, lambda batches: map(work, text_slices(batches, by)), schema)
 
 
-def text_slices(batches: Batches, by: str = "text") -> Batches:
+def text_slices(batches: Batches, by: str = "text", item_bytes: int = 1) -> Batches:
     """Cut batches into slices by the length of a column of texts or lists."""
     for batch in batches:
         measure = pc.list_value_length if pa.types.is_list(batch[by].type) else pc.binary_length
-        yield from slices(batch, measure(batch[by]).fill_null(0).to_numpy())
+        yield from slices(batch, measure(batch[by]).fill_null(0).to_numpy() * np.int64(item_bytes))
 
 
 def slices(batch: pa.RecordBatch, sizes: np.ndarray) -> Batches:

@@ -98,6 +98,36 @@ def test_shingles_that_always_stand_in_a_row_seek_their_sources_once(spark):
     assert set(sources) == {(2, -1), (3, -1), (3, -2)}
 
 
+def later_candidates(spark, texts, taken=()):
+    docs = documents(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
+    keyed = docs.select(row_key(), text_bytes())
+    stops = "array(size(split(string(text), ' ')) - 4) AS stops"
+    others = LaterHolders.of(keyed.selectExpr("key", "array(0) AS starts", stops), keyed, 5, 46, 80)
+    first, last = taken or (-9, -9)
+    found = keyed.selectExpr("key", f"{first} AS first", f"{last} AS last")
+    return others.candidates(others.seekers(found, 0), 0, HOLDERS**3)
+
+
+def test_runs_of_one_word_are_compared_once_per_pair(spark):
+    candidates = later_candidates(spark, [["ha"] * (200 + n) for n in range(4)], taken=(1, 999))
+    pairs = sorted((row.key.doc_id, row.source.doc_id) for row in candidates.collect())
+    assert pairs == [(later, earlier) for later in range(4) for earlier in range(later)]
+
+
+def test_a_text_that_only_repeats_itself_tries_no_holder_of_a_common_line(spark):
+    texts = [(named_words(f"a{n}x", 60) + named_words("line", 6)) * 5 for n in range(3)]
+    candidates = later_candidates(spark, texts, taken=(0, 322)).collect()
+    assert candidates and all(row.key == row.source for row in candidates)
+
+
+def test_the_sweep_for_a_width_finds_the_same_collisions():
+    random, offsets = np.random.default_rng(1), np.array([0, 3000])
+    draws = (random.integers(1 << 64, size=3000, dtype=np.uint64) for _ in range(8))
+    windows = np.hstack([compact_windows(hashes, offsets, 46)[:3] for hashes in draws])
+    windows = windows[:, np.argsort(windows[1])][:, random.random(windows.shape[1]) < 0.4]
+    assert in_collision(*windows, 4, 46).tolist() == in_collision(*windows, 4).tolist()
+
+
 def test_planted_passages_go_and_everything_else_stays(spark):
     passage, pieces = named_words("p", 120), named_words("q", 50)
 
