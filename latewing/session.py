@@ -25,6 +25,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 JOBS_AT_ONCE = 4
 
+# Without this, a finished write's shuffle files stay until the JVM happens to collect its garbage.
+FREED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

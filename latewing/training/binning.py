@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from latewing.operators.ordered import running_totals
 from latewing.schema import LABEL, RECORD_ID
-from latewing.session import materialize, ship_library
+from latewing.session import FREED_SHUFFLES, materialize, ship_library, unless_set
 
 # As many bins as MLlib's trees give an input.
 BINS = 32
@@ -54,7 +54,8 @@ class BinnedRows:
         pieces = rows.select(*features, LABEL, F.hash(RECORD_ID)).mapInArrow(
             partial(_pack, borders, tasks), "task int, lines binary, hashes binary"
         )
-        return cls(materialize(pieces.repartitionById(tasks, F.col("task"))), borders)
+        with unless_set(spark, FREED_SHUFFLES):
+            return cls(materialize(pieces.repartitionById(tasks, F.col("task"))), borders)
 
     def blocks(self) -> RDD[Block]:
         """The stored rows as arrays."""

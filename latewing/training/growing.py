@@ -64,6 +64,7 @@ def grow_forest(
                 totals = tallies.reduceByKey(partial(np.add, dtype=np.int64), partitionFunc=int)
                 for number, tree in totals.map(partial(split, growing)).collect():
                     trees[number], firsts[number] = tree, len(trees[number].left)
+                totals.cleanShuffleDependencies()
     finally:
         blocks.unpersist()
     pruned = (_pruned(tree) if max_depth else unsplit(tree.value[:1]) for tree in trees)

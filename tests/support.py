@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import time
 import uuid
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -156,6 +157,22 @@ def shuffled_rows(spark, job, *arguments):
     return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, job, *arguments))
 
 
+def shuffle_bytes_left(spark, job, *arguments):
+    """Run a job, and return the size of the shuffle files that it left on disk."""
+
+    def sizes():
+        manager = spark._jsc.sc().env().blockManager().diskBlockManager()
+        folders = (Path(folder.getPath()) for folder in manager.localDirs())
+        paths = (str(path) for folder in folders for path in folder.glob("*/shuffle_*.data"))
+        return {path: spark._jvm.java.io.File(path).length() for path in paths}
+
+    before = sizes()
+    job(*arguments)
+    # Executors remove their files in the background.
+    time.sleep(1)
+    return sum(size for path, size in sizes().items() if path not in before)
+
+
 def stages_of(spark, job, *arguments):
     """Run a job, and return Spark's figures for each of its stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex
