@@ -9,7 +9,7 @@ from latewing.layers.flights import clean_flights, complete_rows
 from latewing.layers.rates import delay_counts
 from latewing.plans.stages import Stage, run_stages
 from latewing.schema import CODE_COLUMNS, FEATURES, LABEL, RECORD_ID
-from latewing.session import spread
+from latewing.session import FREED_SHUFFLES, spread, unless_set
 from latewing.sources import files
 from latewing.sources.tables import Table
 from latewing.sources.warehouse import Warehouse
@@ -50,7 +50,9 @@ def score_releases(flights: DataFrame, version: int, warehouse: Warehouse) -> Da
     scored = model.classifier.predict_if_informed(encoded)
     outputs = ("unseen_code", "unseen_route", LABEL, "probability", "prediction")
     rows = scored.select(RECORD_ID, *CODE_COLUMNS, *FEATURES, *outputs)
-    return predictions_table(warehouse).replace(rows.withColumn("model_version", F.lit(version)))
+    rows = rows.withColumn("model_version", F.lit(version))
+    with unless_set(warehouse.spark, FREED_SHUFFLES):
+        return predictions_table(warehouse).replace(rows)
 
 
 def monthly_figures(predictions: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latewing.session import fresh_folder
+from latewing.session import FREED_SHUFFLES, fresh_folder, unless_set
 from latewing.sources.line_archive import LineArchive
 
 
@@ -24,5 +24,6 @@ def read_releases(spark: SparkSession, data_dir: str) -> LineArchive:
 def land_releases(spark: SparkSession, data_dir: str, drops: int = 1) -> str:
     """Put the releases into a new landing folder as CSV files, and return its path."""
     folder = fresh_folder(spark)
-    read_releases(spark, data_dir).land(folder, drops)
+    with unless_set(spark, FREED_SHUFFLES):
+        read_releases(spark, data_dir).land(folder, drops)
     return folder
