@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, NumericType, StringType, StructField, StructType
 
 from latewing.functions.basics import quoted
-from latewing.session import materialize, shuffle_partitions, spread, write_aside
+from latewing.session import (
+    FREED_SHUFFLES,
+    materialize,
+    shuffle_partitions,
+    spread,
+    unless_set,
+    write_aside,
+)
 
 BROADCAST_LIMIT_SETTING = "spark.latewing.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -88,9 +95,11 @@ def once_per_key(
 
     ``compute`` takes the distinct keys and returns a row for each. A null key gets nulls.
     """
-    stored = materialize(rows)
-    distinct_keys = spread(stored.select(*keys).dropna().distinct(), *keys)
-    return Lookup.build(compute(distinct_keys)).attach(stored, keys)
+    with unless_set(rows.sparkSession, FREED_SHUFFLES):
+        stored = write_aside(rows)
+        distinct_keys = spread(stored.select(*keys).dropna().distinct(), *keys)
+        computed = write_aside(compute(distinct_keys))
+    return Lookup.of_stored(computed).attach(stored, keys)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
