@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 
 from latewing.training.binning import BINS, BinnedRows, Block
 from latewing.training.trees import AveragedTrees, Tree
+from latewing.training.words import BIN_BITS, MAX_INPUTS, Walk, as_words, lowest_bit
 
 # A job tallies about this many nodes of a forest at most, at up to 1 KB for each in every task.
 NODES_PER_JOB = 1 << 16
@@ -22,7 +23,7 @@ CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 
 # How often a tree draws a row, by the top 16 bits of a hash: Poisson with a mean of 1.
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
-_DRAWS = np.searchsorted(_POISSON, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
+_DRAWS = np.searchsorted(_POISSON, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint32)
 _LEAST_DRAWN = np.uint32(np.count_nonzero(_DRAWS == 0) << 16)
 
 
@@ -39,10 +40,17 @@ def grow_forest(
 
     def tally(growing: dict[int, tuple[Tree, int]], blocks: Iterable[Block]) -> Iterator[tuple]:
         blocks = list(blocks)
+        fitting = blocks if features <= MAX_INPUTS else []
+        words = [(as_words(bins) | labels, hashes) for bins, labels, hashes in fitting]
         for number, (tree, first) in growing.items():
             offered = _offered_inputs(seed, number, first, len(tree.left), features)
             multiplier = _random(seed, number).integers(1 << 32, dtype=np.uint32) | np.uint32(1)
-            yield number, _tally_draws(blocks, tree, offered, multiplier)
+            if words and (walk := Walk.of(tree.feature, tree.threshold, tree.left)):
+                counts = _tally_words(words, walk, first, offered, multiplier)
+            else:
+                counts = _tally_draws(blocks, tree, offered, multiplier)
+            counts = counts.reshape(len(counts), -1, 2, BINS)[:, 1:].transpose(2, 1, 0, 3)
+            yield number, counts.astype(np.min_scalar_type(-int(counts.max()) - 1))
 
     def split(growing: dict[int, tuple[Tree, int]], tallied: tuple) -> tuple[int, Tree]:
         number, counts = tallied
@@ -84,16 +92,14 @@ def _offered_inputs(seed: int, number: int, first: int, stop: int, features: int
 def _tally_draws(
     blocks: list[Block], tree: Tree, offered: np.ndarray, multiplier: np.uint32
 ) -> np.ndarray:
-    """The drawn rows by label, node of the last level, offered input and bin."""
+    """The drawn rows by offered input, and then by node of the last level, label and bin."""
     nodes, first = len(offered), len(tree.left) - len(offered)
     # Rows that ended in an earlier leaf are counted in a spare slot before the others.
     slots = (np.arange(len(tree.left)) - first + 1).clip(0) * 2 * BINS
     inputs = np.pad(offered, ((first, 0), (0, 0))).T
     counts = np.zeros((len(inputs), (nodes + 1) * 2 * BINS))
     for bins, labels, hashes in blocks:
-        luck = hashes * multiplier
-        drawn = np.flatnonzero(luck >= _LEAST_DRAWN)
-        times = _DRAWS.take(luck.take(drawn) >> 16).astype(float)
+        drawn, times = _draws(hashes, multiplier)
         node = tree.leaves(bins, drawn)
         slot = slots.take(node)
         slot += labels.take(drawn) * BINS
@@ -102,8 +108,40 @@ def _tally_draws(
             cell += drawn
             np.add(slot, bins.ravel().take(cell), out=cell)
             total += np.bincount(cell, times, len(total))
-    counts = counts.reshape(len(inputs), -1, 2, BINS)[:, 1:].transpose(2, 1, 0, 3)
-    return counts.astype(np.min_scalar_type(-int(counts.max()) - 1))
+    return counts
+
+
+def _tally_words(
+    blocks: list[tuple], walk: Walk, first: int, offered: np.ndarray, multiplier: np.uint32
+) -> np.ndarray:
+    """The same counts, from the hashes and the words of rows, whose lowest bit is the label."""
+    nodes = (walk.ends - first + 1).clip(0)
+    bits = np.pad(lowest_bit(offered), ((1, 0), (0, 0)))[nodes]
+    # One number per path holds its slot in the upper half, and below it a byte per offered input.
+    orders = (nodes * 2 * BINS << 32) + (bits << 8 * np.arange(bits.shape[1])).sum(axis=1)
+    orders = orders.astype(np.uint64)
+    counts = np.zeros((bits.shape[1], (len(offered) + 1) * 2 * BINS), _DRAWS.dtype)
+    for words, hashes in blocks:
+        drawn, times = _draws(hashes, multiplier)
+        words = words.take(drawn)
+        order = orders.take(walk.paths(words))
+        slot, cell = order >> 32, words & 1
+        cell <<= BIN_BITS
+        slot += cell
+        for total in counts:
+            np.right_shift(words, np.bitwise_and(order, 63, out=cell), out=cell)
+            cell &= BINS - 1
+            cell += slot
+            np.add.at(total, cell.view(np.int64), times)
+            order >>= 8
+    return counts
+
+
+def _draws(hashes: np.ndarray, multiplier: np.uint32) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that a tree draws, and how often it draws each."""
+    luck = hashes * multiplier
+    drawn = np.flatnonzero(luck >= _LEAST_DRAWN)
+    return drawn, _DRAWS.take(luck.take(drawn) >> 16)
 
 
 def split_level(tree: Tree, sums: np.ndarray, offered: np.ndarray, min_leaf_rows: int) -> Tree:
