@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from latewing.session import ship_library
+from latewing.training.words import BIN_BITS, MAX_INPUTS, Walk, as_words
 
 # In so many top levels, testing all rows at every node costs less than looking up each row's node.
 _SWEPT_LEVELS = 4
@@ -90,12 +92,10 @@ class Ensemble(ABC):
         return np.bincount(tree.feature, tree.gain, features)
 
     def _total(self, *inputs: Column) -> Column:
-        trees = self._broadcast
+        scorer = self._broadcast
 
         def total(*columns: pa.Array) -> pa.Array:
-            values = np.stack([column.to_numpy() for column in columns])
-            rows = np.arange(values.shape[1])
-            return pa.array(sum(tree.value.take(tree.leaves(values, rows)) for tree in trees.value))
+            return pa.array(scorer.value(np.stack([column.to_numpy() for column in columns])))
 
         return F.arrow_udf(total, "double")(*inputs)
 
@@ -103,7 +103,7 @@ class Ensemble(ABC):
     def _broadcast(self) -> Broadcast:
         spark = SparkSession.active()
         ship_library(spark)
-        return spark.sparkContext.broadcast(self.trees)
+        return spark.sparkContext.broadcast(leaf_totals(self.trees))
 
 
 class AveragedTrees(Ensemble):
@@ -123,5 +123,35 @@ class BoostedTrees(Ensemble):
         return (1 + F.tanh(self._total(*inputs))) / 2
 
 
+def leaf_totals(trees: list[Tree]) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from one line of values per input to the sum of each row's leaves.
+
+    Where the trees allow it, a row is binned by their own thresholds and walks them as one word.
+    """
+    features = np.concatenate([tree.feature[tree.is_split] for tree in trees])
+    thresholds = np.concatenate([tree.threshold[tree.is_split] for tree in trees])
+    borders = [np.unique(thresholds[features == n]) for n in range(features.max(initial=0) + 1)]
+
+    def walk(tree: Tree) -> Walk | None:
+        bins = np.choose(tree.feature, [line.searchsorted(tree.threshold) for line in borders])
+        return Walk.of(tree.feature, bins, tree.left)
+
+    fits = len(borders) <= MAX_INPUTS and max(map(len, borders)) < 1 << BIN_BITS
+    if fits and all(walks := list(map(walk, trees))):
+        leaves = [tree.value[own.ends] for tree, own in zip(trees, walks)]
+        return partial(_total_by_words, borders, list(zip(walks, leaves)))
+    return partial(_total_by_lines, trees)
+
+
+def _total_by_words(borders: list[np.ndarray], walks: list[tuple], lines: np.ndarray) -> np.ndarray:
+    words = as_words(np.array(list(map(np.searchsorted, borders, lines))))
+    return sum(leaves.take(walk.paths(words)) for walk, leaves in walks)
+
+
+def _total_by_lines(trees: list[Tree], lines: np.ndarray) -> np.ndarray:
+    rows = np.arange(lines.shape[1])
+    return sum(tree.value.take(tree.leaves(lines, rows)) for tree in trees)
+
+
 def _shares(amounts: np.ndarray) -> np.ndarray:
     return amounts / (amounts.sum() or 1)
