@@ -24,6 +24,7 @@ from latewing.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 JOBS_AT_ONCE = 4
+PIECE_ROWS = 100_000
 
 # Without this, a finished write's shuffle files stay until the JVM happens to collect its garbage.
 FREED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -101,6 +102,11 @@ def write_aside(rows: DataFrame) -> DataFrame:
     return _written(rows, fresh_folder(rows.sparkSession))
 
 
+def write_in_pieces(rows: DataFrame) -> DataFrame:
+    """Like ``write_aside``, in files so small that later work divides evenly without a shuffle."""
+    return _written(rows, fresh_folder(rows.sparkSession), maxRecordsPerFile=PIECE_ROWS)
+
+
 @contextmanager
 def write_aside_for_now(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``write_aside``, but the folder made for the rows is removed when the block ends."""
@@ -154,8 +160,8 @@ def ship_library(spark: SparkSession) -> None:
     _contexts_with_library.add(context)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _written(rows: DataFrame, folder: str, **options: int) -> DataFrame:
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -38,9 +38,9 @@ def grow_boosted(
     try:
         for stage in range(stages):
             if stage:
-                earlier, scored = scored, scored.map(partial(_rescored, trees[-1])).persist(CACHED)
-                if stage % CHECKPOINT_EVERY == 0:
-                    scored.checkpoint()
+                earlier = scored
+                source = scored if stage % CHECKPOINT_EVERY else _checkpointed(scored, rows)
+                scored = source.map(partial(_rescored, trees[-1])).persist(CACHED)
             tree = _grow_stage(scored, len(rows.borders), max_depth)
             trees.append(tree._replace(value=tree.value * learning_rate) if stage else tree)
             if stage:
@@ -51,6 +51,14 @@ def grow_boosted(
     return BoostedTrees([on_values(tree, rows.borders) for tree in trees])
 
 
+def _checkpointed(scored: RDD[_Scored], rows: BinnedRows) -> RDD[_Scored]:
+    """The blocks with their scores so far. Only those are written: the rest is stored already."""
+    scores = scored.map(lambda block: block.scores)
+    scores.checkpoint()
+    scores.count()
+    return rows.blocks().zip(scores).map(lambda both: _unscored(both[0])._replace(scores=both[1]))
+
+
 def _grow_stage(scored: RDD[_Scored], features: int, max_depth: int) -> Tree:
     tree, open_nodes = unsplit(np.zeros(1)), 1
     for _ in range(max(max_depth, 1)):

@@ -16,7 +16,7 @@ from latewing.evaluation.metrics import OUTCOMES, class_report
 from latewing.evaluation.ranking import evaluate
 from latewing.operators.split import TEST, TRAIN, stratified_split
 from latewing.schema import FEATURES, LABEL, RECORD_ID
-from latewing.session import concurrently, spread, write_aside
+from latewing.session import concurrently, write_in_pieces
 from latewing.sources import files
 from latewing.training.classifiers import CANDIDATES, Classifier, Recipe, TrainingSet
 from latewing.training.encoder import Encoder
@@ -37,7 +37,7 @@ class Holdout:
     @classmethod
     def of(cls, rows: DataFrame) -> Holdout:
         """Split rows that have a ``record_id`` and a label."""
-        return cls(stratified_split(write_aside(spread(rows, RECORD_ID)), LABEL, RECORD_ID))
+        return cls(stratified_split(write_in_pieces(rows), LABEL, RECORD_ID))
 
     @property
     def train(self) -> DataFrame:
