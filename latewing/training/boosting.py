@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -60,31 +61,45 @@ def _checkpointed(scored: RDD[_Scored], rows: BinnedRows) -> RDD[_Scored]:
 
 
 def _grow_stage(scored: RDD[_Scored], features: int, max_depth: int) -> Tree:
-    tree, open_nodes = unsplit(np.zeros(1)), 1
-    for _ in range(max(max_depth, 1)):
-        tallies = scored.mapPartitions(partial(_tally, tree, open_nodes, features))
-        counts, steps = tallies.reduce(np.add)
-        offered = np.tile(np.arange(features), (open_nodes, 1))
-        grown = split_level(tree, np.stack([counts, counts, steps * _STEP]), offered, 1)
-        tree, open_nodes = grown, len(grown.left) - len(tree.left)
-        if not open_nodes:
-            break
-    return tree if max_depth else unsplit(tree.value[:1])
+    """Of two siblings only the smaller is tallied; the other holds the rest of their parent."""
+
+    def tallied(nodes: np.ndarray) -> np.ndarray:
+        return scored.mapPartitions(partial(_tally, tree, nodes, features)).reduce(np.add)
+
+    tree = unsplit(np.zeros(1))
+    sums = tallied(np.zeros(1, np.intp))
+    for depth in count(1):
+        counts, steps = sums
+        first, offered = len(tree.left) - len(counts), np.indices(counts.shape[:2])[1]
+        tree = split_level(tree, np.stack([counts, counts, steps * _STEP]), offered, 1)
+        parents = first + np.flatnonzero(tree.is_split[first:])
+        if depth >= max_depth or not len(parents):
+            return tree if max_depth else unsplit(tree.value[:1])
+        below = counts[parents - first, tree.feature[parents]].cumsum(axis=1)
+        pairs = np.arange(len(parents))
+        sides = 2 * below[pairs, tree.threshold[parents]] > below[:, -1]
+        smaller = tallied(tree.left[parents] + sides)
+        sums = sums[:, parents - first].repeat(2, axis=1)
+        sums[:, 2 * pairs + sides] = smaller
+        sums[:, 2 * pairs + ~sides] -= smaller
 
 
 def _tally(
-    tree: Tree, nodes: int, features: int, blocks: Iterable[_Scored]
+    tree: Tree, nodes: np.ndarray, features: int, blocks: Iterable[_Scored]
 ) -> Iterator[np.ndarray]:
-    """The rows and the steps of their targets, by node of the last level, input and bin."""
-    slots = (np.arange(-len(tree.left), 0) + nodes + 1).clip(0) * BINS
-    totals = np.zeros((2, features, (nodes + 1) * BINS), np.int64)
+    """The rows and the steps of their targets, by each of some leaves, input and bin."""
+    slots = np.full(len(tree.left), -1)
+    slots[nodes] = np.arange(len(nodes)) * BINS
+    totals = np.zeros((2, features, len(nodes) * BINS), np.int64)
     for bins, _, _, steps in blocks:
-        amounts = steps + _ONE_ROW
         slot = slots.take(tree.leaves(bins, np.arange(len(steps))))
+        if len(inside := np.flatnonzero(slot >= 0)) < len(slot):
+            slot, bins, steps = slot.take(inside), bins.take(inside, axis=1), steps.take(inside)
+        amounts = steps + _ONE_ROW
         both = np.stack([np.bincount(slot + line, amounts, totals.shape[2]) for line in bins])
         counts = np.rint(both / _ONE_ROW)
         totals += np.stack([counts, both - counts * _ONE_ROW]).astype(np.int64)
-    yield totals.reshape(2, features, -1, BINS)[:, :, 1:].transpose(0, 2, 1, 3)
+    yield totals.reshape(2, features, -1, BINS).transpose(0, 2, 1, 3)
 
 
 def _unscored(block: Block) -> _Scored:
