@@ -14,7 +14,7 @@ from latewing.layers.flights import complete_rows
 from latewing.operators.ordered import running_totals
 from latewing.operators.split import SEED
 from latewing.schema import FEATURES, LABEL, RATE_FEATURES, RECORD_ID
-from latewing.session import concurrently, local_table, spread, write_aside
+from latewing.session import concurrently, local_table, spread, write_aside, write_in_pieces
 from latewing.sources import files
 from latewing.training.classifiers import (
     CANDIDATES,
@@ -75,7 +75,7 @@ def monthly_backtest(
     spark = flights.sparkSession
     flight_month = F.trunc("fl_date", "month").alias("test_month")
     gold = complete_rows(flights).select(*Encoder.FLIGHT_COLUMNS, flight_month)
-    gold = write_aside(spread(gold, RECORD_ID))
+    gold = write_in_pieces(gold)
     codes = Encoder.fit(gold)
     latest = gold.select("test_month").dropna().distinct().orderBy(F.desc("test_month"))
     tested = [row.test_month for row in latest.take(months + 1)[:-1]]
