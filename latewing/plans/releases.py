@@ -1,5 +1,8 @@
 """What to do with the model when new releases land: watch how it holds up, and challenge it."""
 
+from functools import cache
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from latewing.layers.flights import clean_flights, complete_rows
 from latewing.layers.rates import delay_counts
 from latewing.plans.stages import Stage, run_stages
 from latewing.schema import CODE_COLUMNS, FEATURES, LABEL, RECORD_ID
-from latewing.session import FREED_SHUFFLES, spread, unless_set
+from latewing.session import FREED_SHUFFLES, concurrently, spread, unless_set, write_aside
 from latewing.sources import files
 from latewing.sources.tables import Table
 from latewing.sources.warehouse import Warehouse
@@ -85,8 +88,11 @@ def retrain_on_releases(
     results = warehouse.models.table("retraining_results")
     challenger = f"releases-{files.fingerprint(spark, landing)}"
 
+    @cache
     def landed() -> tuple[DataFrame, int | None]:
-        flights = clean_flights(releases_table(warehouse).read()).select(*Encoder.FLIGHT_COLUMNS)
+        """The new flights and their last month. Stored, their numbers are parsed only once."""
+        reports = releases_table(warehouse).read()
+        flights = write_aside(clean_flights(reports).select(*Encoder.FLIGHT_COLUMNS))
         return flights, complete_rows(flights).agg(F.max(_calendar_month())).first()[0]
 
     def incumbent() -> Row | None:
@@ -111,7 +117,11 @@ def retrain_on_releases(
     def compare(_: str) -> None:
         flights, test_month = landed()
         test = spread(complete_rows(flights).where(F.col("month") == test_month), RECORD_ID)
-        old, new = (_test(run, recipe, test, registry) for run in (incumbent().run_id, challenger))
+        rivals = incumbent().run_id, challenger
+        runs = concurrently(spark, lambda run_id: _test(run_id, recipe, test, registry), rivals)
+        for run in runs:
+            registry.log_runs([run])
+        old, new = (run.get("metrics", {}).get("roc_auc") for run in runs)
         if old is not None and new is not None and new > old:
             registry.put_in_production(registry.register(challenger))
         results.replace(_summary(registry, test_month))
@@ -127,15 +137,14 @@ def retrain_on_releases(
     return results.read()
 
 
-def _test(run_id: str, recipe: Recipe, test: DataFrame, registry: Registry) -> float | None:
-    """Load a run's version, test it, log the run unless it is logged, and return the ROC area."""
+def _test(run_id: str, recipe: Recipe, test: DataFrame, registry: Registry) -> dict[str, Any]:
+    """Load a registered run's version, test it, and return the run's entry for the log."""
     model = registry.load(registry.register(run_id))
     tested = evaluate_on(model.classifier, model.encoder.encode_flights(test))
     run = start_run(recipe, run_id) | run_results(model.classifier.train_size, tested)
     if tested and not model.classifier.is_informed:
         run["metrics"]["roc_auc"] = None
-    registry.log_runs([run])
-    return run["metrics"]["roc_auc"] if tested else None
+    return run
 
 
 def _summary(registry: Registry, test_month: int | None) -> DataFrame:

@@ -223,9 +223,17 @@ class TrainingSet:
     class_sizes: dict[int, int]
 
     @classmethod
-    def of(cls, matrix: DataFrame, features: tuple[str, ...] = FEATURES) -> TrainingSet:
-        """Count the classes, and store the weighted examples."""
-        classes = class_balance(matrix).collect()
+    def of(
+        cls,
+        matrix: DataFrame,
+        features: tuple[str, ...] = FEATURES,
+        labels: DataFrame | None = None,
+    ) -> TrainingSet:
+        """Count the classes, and store the weighted examples.
+
+        ``labels`` may hold the same rows without their inputs, where that is cheaper to count.
+        """
+        classes = class_balance(matrix if labels is None else labels).collect()
         sizes = {row[LABEL]: row.flights for row in classes}
         if (size := sum(sizes.values())) > MAX_MLLIB_ROWS:
             rows = matrix.select(RECORD_ID, LABEL, *map(model_input, features))

@@ -3,30 +3,66 @@
 Each level of the trees is one Spark job: tasks tally their rows by node, input and bin, and the
 tallies are added up and searched for the best splits. How often a tree draws a row follows from the
 row's id, and all tallies are whole numbers, so the trees do not depend on how the rows are divided.
+
+In the upper levels only the smaller of two siblings is tallied, by all inputs: the other holds what
+is left of their parent. Further down, where the parents are too many to keep, every node is tallied
+by the inputs that it is offered.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark import StorageLevel
 
+from latewing.session import concurrently
 from latewing.training.binning import BINS, BinnedRows, Block
 from latewing.training.trees import AveragedTrees, Tree
-from latewing.training.words import BIN_BITS, MAX_INPUTS, Walk, as_words, lowest_bit
+from latewing.training.words import BIN_BITS, MAX_INPUTS, Walk, as_sets, as_words, lowest_bit
 
 # A job tallies about this many nodes of a forest at most, at up to 1 KB for each in every task.
 NODES_PER_JOB = 1 << 16
 
+# A job's tallies are kept for the next level if they cover at most so many nodes, of 3 KB each.
+KEPT_NODES = 1 << 13
+
 CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 
 # How often a tree draws a row, by the top 16 bits of a hash: Poisson with a mean of 1.
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
-_DRAWS = np.searchsorted(_POISSON, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint32)
+_DRAWS = np.searchsorted(_POISSON, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
 _LEAST_DRAWN = np.uint32(np.count_nonzero(_DRAWS == 0) << 16)
 
 
+class _Parents(NamedTuple):
+    """The tallies of a level's split nodes, and where in the next their ``smaller`` child is."""
+
+    counts: np.ndarray | None
+    smaller: np.ndarray
+
+    @classmethod
+    def of(cls, tree: Tree, stop: int, counts: np.ndarray) -> "_Parents":
+        """From the ``counts`` by label, node, input and bin of the level that ends at ``stop``."""
+        level = np.arange(stop - counts.shape[1], stop)
+        nodes, counts = level[tree.is_split[level]], counts[:, tree.is_split[level]]
+        places = np.arange(len(nodes))
+        below = counts[:, places, tree.feature[nodes]].sum(axis=0).cumsum(axis=1)
+        return cls(counts, 2 * places + (2 * below[places, tree.threshold[nodes]] > below[:, -1]))
+
+    def children(self, of_smaller: np.ndarray) -> np.ndarray:
+        """The tallies of the whole next level."""
+        if self.counts is None:
+            return of_smaller
+        counts = np.repeat(self.counts - of_smaller, 2, axis=1)
+        counts[:, self.smaller] = of_smaller
+        return counts
+
+
+_ABOVE_ROOT = _Parents(None, np.zeros(1, np.intp))
+
+
 def grow_forest(
     rows: BinnedRows,
     class_weights: tuple[float, float],
@@ -38,41 +74,80 @@ def grow_forest(
     """Trees on bootstrap samples, split by Gini impurity among a square root of the inputs."""
     features = len(rows.borders)
 
-    def tally(growing: dict[int, tuple[Tree, int]], blocks: Iterable[Block]) -> Iterator[tuple]:
+    def tally(asked: dict[int, tuple], blocks: Iterable[Block]) -> Iterator[tuple]:
         blocks = list(blocks)
         fitting = blocks if features <= MAX_INPUTS else []
-        words = [(as_words(bins) | labels, hashes) for bins, labels, hashes in fitting]
-        for number, (tree, first) in growing.items():
-            offered = _offered_inputs(seed, number, first, len(tree.left), features)
+        words = [(as_words(bins) | labels, as_sets(bins), ids) for bins, labels, ids in fitting]
+        for number, (tree, nodes, inputs) in asked.items():
             multiplier = _random(seed, number).integers(1 << 32, dtype=np.uint32) | np.uint32(1)
+            # Rows that end in no node asked for are counted in a spare slot before the others.
+            slots = np.zeros(len(tree.left), np.intp)
+            slots[nodes] = np.arange(len(nodes)) + 1
+            inputs = np.pad(inputs, ((1, 0), (0, 0)), "edge").T.astype(np.intp)
             if words and (walk := Walk.of(tree.feature, tree.threshold, tree.left)):
-                counts = _tally_words(words, walk, first, offered, multiplier)
+                counts = _tally_words(words, walk, slots, inputs, multiplier)
             else:
-                counts = _tally_draws(blocks, tree, offered, multiplier)
+                counts = _tally_draws(blocks, tree, slots, inputs, multiplier)
             counts = counts.reshape(len(counts), -1, 2, BINS)[:, 1:].transpose(2, 1, 0, 3)
-            yield number, counts.astype(np.min_scalar_type(-int(counts.max()) - 1))
+            yield number, _narrowed(counts)
+
+    def offered(number: int, tree: Tree, first: int) -> np.ndarray:
+        return _offered_inputs(seed, number, first, len(tree.left), features)
 
-    def split(growing: dict[int, tuple[Tree, int]], tallied: tuple) -> tuple[int, Tree]:
-        number, counts = tallied
-        (tree, first), (punctual, delayed) = growing[number], counts.astype(float)
+    def split(tree: Tree, inputs: np.ndarray, counts: np.ndarray) -> Tree:
+        punctual, delayed = counts.astype(float)
         weight = punctual * class_weights[0] + delayed * class_weights[1]
         sums = np.stack([punctual + delayed, weight, delayed * class_weights[1]])
-        offered = _offered_inputs(seed, number, first, len(tree.left), features)
-        return number, split_level(tree, sums, offered, min_leaf_rows)
+        return split_level(tree, sums, inputs, min_leaf_rows)
+
+    def tallied(asked: dict[int, tuple], finish: Callable[[int, np.ndarray], Any]) -> list[tuple]:
+        tallies = blocks.mapPartitions(partial(tally, asked))
+        totals = tallies.reduceByKey(partial(np.add, dtype=np.int64), partitionFunc=int)
+        finished = totals.map(lambda total: (total[0], finish(*total))).collect()
+        totals.cleanShuffleDependencies()
+        return finished
+
+    def grow_from_siblings(parents: dict[int, _Parents]) -> Iterator[tuple[int, np.ndarray]]:
+        asked, every = {}, _narrowed(np.arange(features))
+        for number, own in parents.items():
+            nodes = firsts[number] + own.smaller
+            asked[number] = trees[number], nodes, np.tile(every, (len(nodes), 1))
+        for number, counts in tallied(asked, lambda _, counts: _narrowed(counts)):
+            tree, counts = trees[number], parents[number].children(counts)
+            inputs = offered(number, tree, firsts[number])
+            chosen = counts[:, np.arange(len(inputs))[:, None], inputs]
+            trees[number], firsts[number] = split(tree, inputs, chosen), len(tree.left)
+            yield number, counts
+
+    def grow_directly(numbers: list[int]) -> None:
+        asked = {}
+        for number in numbers:
+            tree, first = trees[number], firsts[number]
+            inputs = _narrowed(offered(number, tree, first))
+            asked[number] = tree, np.arange(first, len(tree.left)), inputs
+        for number, tree in tallied(asked, lambda n, counts: split(*asked[n][::2], counts)):
+            trees[number], firsts[number] = tree, len(trees[number].left)
+
+    def grow(group: np.ndarray) -> None:
+        parents = dict.fromkeys(group.tolist() if features <= MAX_INPUTS else [], _ABOVE_ROOT)
+        for _ in range(max(max_depth, 1)):
+            open_nodes = np.array([len(trees[number].left) - firsts[number] for number in group])
+            if parents:
+                parents = {
+                    number: _Parents.of(trees[number], firsts[number], counts)
+                    for number, counts in grow_from_siblings(parents)
+                    if open_nodes.sum() <= KEPT_NODES and firsts[number] < len(trees[number].left)
+                }
+                continue
+            jobs = np.where(open_nodes > 0, (open_nodes.cumsum() - 1) // NODES_PER_JOB, -1)
+            for job in np.unique(jobs[jobs >= 0]):
+                grow_directly(group[jobs == job].tolist())
 
     trees, firsts = [unsplit(np.zeros(1))] * size, [0] * size
     blocks = rows.blocks().persist(CACHED)
     try:
-        for _ in range(max(max_depth, 1)):
-            open_nodes = np.array([len(tree.left) for tree in trees]) - firsts
-            jobs = np.where(open_nodes > 0, (open_nodes.cumsum() - 1) // NODES_PER_JOB, -1)
-            for job in np.unique(jobs[jobs >= 0]):
-                growing = {n: (trees[n], firsts[n]) for n in np.flatnonzero(jobs == job).tolist()}
-                tallies = blocks.mapPartitions(partial(tally, growing))
-                totals = tallies.reduceByKey(partial(np.add, dtype=np.int64), partitionFunc=int)
-                for number, tree in totals.map(partial(split, growing)).collect():
-                    trees[number], firsts[number] = tree, len(trees[number].left)
-                totals.cleanShuffleDependencies()
+        # While the splits of one half of the trees are sought, the executors tally the other.
+        concurrently(rows.stored.sparkSession, grow, np.array_split(np.arange(size), 2))
     finally:
         blocks.unpersist()
     pruned = (_pruned(tree) if max_depth else unsplit(tree.value[:1]) for tree in trees)
@@ -89,15 +164,16 @@ def _offered_inputs(seed: int, number: int, first: int, stop: int, features: int
     return shuffled[:, : math.ceil(math.sqrt(features))]
 
 
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(-int(numbers.max()) - 1))
+
+
 def _tally_draws(
-    blocks: list[Block], tree: Tree, offered: np.ndarray, multiplier: np.uint32
+    blocks: list[Block], tree: Tree, slots: np.ndarray, inputs: np.ndarray, multiplier: np.uint32
 ) -> np.ndarray:
-    """The drawn rows by offered input, and then by node of the last level, label and bin."""
-    nodes, first = len(offered), len(tree.left) - len(offered)
-    # Rows that ended in an earlier leaf are counted in a spare slot before the others.
-    slots = (np.arange(len(tree.left)) - first + 1).clip(0) * 2 * BINS
-    inputs = np.pad(offered, ((first, 0), (0, 0))).T
-    counts = np.zeros((len(inputs), (nodes + 1) * 2 * BINS))
+    """The drawn rows for each line of ``inputs``, by their node's slot, their label and bin."""
+    counts = np.zeros((len(inputs), inputs.shape[1] * 2 * BINS))
+    inputs, slots = inputs[:, slots], slots * 2 * BINS
     for bins, labels, hashes in blocks:
         drawn, times = _draws(hashes, multiplier)
         node = tree.leaves(bins, drawn)
@@ -112,36 +188,37 @@ def _tally_draws(
 
 
 def _tally_words(
-    blocks: list[tuple], walk: Walk, first: int, offered: np.ndarray, multiplier: np.uint32
+    blocks: list[tuple], walk: Walk, slots: np.ndarray, inputs: np.ndarray, multiplier: np.uint32
 ) -> np.ndarray:
-    """The same counts, from the hashes and the words of rows, whose lowest bit is the label."""
-    nodes = (walk.ends - first + 1).clip(0)
-    bits = np.pad(lowest_bit(offered), ((1, 0), (0, 0)))[nodes]
-    # One number per path holds its slot in the upper half, and below it a byte per offered input.
-    orders = (nodes * 2 * BINS << 32) + (bits << 8 * np.arange(bits.shape[1])).sum(axis=1)
-    orders = orders.astype(np.uint64)
-    counts = np.zeros((bits.shape[1], (len(offered) + 1) * 2 * BINS), _DRAWS.dtype)
-    for words, hashes in blocks:
-        drawn, times = _draws(hashes, multiplier)
-        words = words.take(drawn)
-        order = orders.take(walk.paths(words))
-        slot, cell = order >> 32, words & 1
+    """The same counts, from the rows' sets, hashes and words, whose lowest bit is the label."""
+    counts, slots = np.zeros((len(inputs), inputs.shape[1] * 2 * BINS)), slots[walk.ends]
+    shifts = [bits[slots] if np.ptp(bits) else bits[:1] for bits in lowest_bit(inputs)]
+    wanted, slots = slots > 0, slots * 2 * BINS
+    for words, sets, hashes in blocks:
+        top, matters = walk.top_paths(sets, wanted)
+        drawn, times = _draws(hashes, multiplier, matters[: len(hashes)])
+        words = words.take(drawn, mode="wrap")
+        path = walk.paths(words, top.take(drawn, mode="wrap"))
+        words = words.view(np.int64)
+        slot, cell = slots.take(path, mode="wrap"), words & 1
         cell <<= BIN_BITS
         slot += cell
-        for total in counts:
-            np.right_shift(words, np.bitwise_and(order, 63, out=cell), out=cell)
+        for total, bits in zip(counts, shifts):
+            shift = bits.take(path, out=cell, mode="wrap") if len(bits) > 1 else bits
+            np.right_shift(words, shift, out=cell)
             cell &= BINS - 1
             cell += slot
-            np.add.at(total, cell.view(np.int64), times)
-            order >>= 8
+            total += np.bincount(cell, times, len(total))
     return counts
 
 
-def _draws(hashes: np.ndarray, multiplier: np.uint32) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that a tree draws, and how often it draws each."""
+def _draws(
+    hashes: np.ndarray, multiplier: np.uint32, among: np.ndarray | bool = True
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows ``among`` some that a tree draws, and how often it draws each."""
     luck = hashes * multiplier
-    drawn = np.flatnonzero(luck >= _LEAST_DRAWN)
-    return drawn, _DRAWS.take(luck.take(drawn) >> 16)
+    drawn = np.flatnonzero((luck >= _LEAST_DRAWN) & among)
+    return drawn, _DRAWS.take(luck.take(drawn, mode="wrap") >> 16, mode="wrap").astype(float)
 
 
 def split_level(tree: Tree, sums: np.ndarray, offered: np.ndarray, min_leaf_rows: int) -> Tree:

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latewing.layers.flights import schedule_features
-from latewing.training.classifiers import Classifier, Recipe, fit
+from latewing.layers.flights import complete_rows, schedule_features
+from latewing.training.classifiers import Classifier, Recipe, TrainingSet
 from latewing.training.encoder import DurationUnit, Encoder
 
 
@@ -24,7 +24,8 @@ class DelayModel:
     ) -> DelayModel:
         """Learn the encoder and the classifier from labelled flights, holding none out."""
         encoder = Encoder.fit(flights, duration)
-        return cls(fit(recipe, encoder.feature_matrix(flights), allow_empty=allow_empty), encoder)
+        training = TrainingSet.of(encoder.feature_matrix(flights), labels=complete_rows(flights))
+        return cls(training.fit(recipe, allow_empty), encoder)
 
     def score_flights(self, flights: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to flights known only by their timetable."""

@@ -1,6 +1,7 @@
 """A row's bins side by side in one 64-bit word, so that a node reads its input by a shift.
 
-A step down a tree then takes one lookup per row, where a line per input takes four.
+A step down a tree then takes one lookup per row, where a line per input takes four. The top
+levels have so few nodes that it is cheaper still to divide sets of rows there, 64 rows at a time.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ MAX_INPUTS = 11
 _MAX_LEVELS = 15
 _TOP = 64 - BIN_BITS
 
+# So many levels can be walked with sets of rows. Their paths fit in a byte.
+_SET_LEVELS = 7
+
 
 def as_words(bins: np.ndarray) -> np.ndarray:
     """One word per row, from one line of bins for each of up to ``MAX_INPUTS`` inputs."""
@@ -27,6 +31,13 @@ def as_words(bins: np.ndarray) -> np.ndarray:
     return words
 
 
+def as_sets(bins: np.ndarray) -> np.ndarray:
+    """For each input and bin in turn, the rows that exceed the bin, at one bit per row."""
+    lines = np.pad(bins, ((0, 0), (0, -bins.shape[1] % 64)))
+    borders = np.arange(1 << BIN_BITS, dtype=np.uint8)[:, None]
+    return np.vstack([np.packbits(line > borders, axis=1) for line in lines]).view(np.uint64)
+
+
 def lowest_bit(feature: int | np.ndarray) -> int | np.ndarray:
     """Where in a word an input's bin begins."""
     return _TOP - feature * BIN_BITS
@@ -36,10 +47,12 @@ class Walk(NamedTuple):
     """A tree's ``tests`` by level and path, and the node at which each whole path ``ends``.
 
     A test's lowest six bits say how far to shift a word to bring the node's input to the top. The
-    row goes right if the shifted word exceeds the test.
+    row goes right if the shifted word exceeds the test. For the top levels, ``cuts`` tells which of
+    the sets that ``as_sets`` makes go right.
     """
 
     tests: list[np.ndarray]
+    cuts: list[np.ndarray]
     ends: np.ndarray
 
     @classmethod
@@ -47,20 +60,39 @@ class Walk(NamedTuple):
         """The walk of a tree whose thresholds are bins, unless the tree is too deep for one."""
         by_node = threshold.astype(np.uint64) << _TOP | np.uint64((1 << _TOP) - 64)
         by_node |= (feature * BIN_BITS).astype(np.uint64)
-        tests, nodes = [], np.zeros(1, np.intp)
+        tests, cuts, nodes = [], [], np.zeros(1, np.intp)
         while (is_split := left[nodes] != nodes).any():
             if len(tests) == _MAX_LEVELS:
                 return None
             tests.append(by_node[nodes])
+            cuts.append((feature[nodes] << BIN_BITS) + threshold[nodes])
             nodes = np.column_stack([left[nodes], left[nodes] + is_split]).ravel()
-        return cls(tests, nodes)
-
-    def paths(self, words: np.ndarray) -> np.ndarray:
-        """The path that each row takes, as an index into ``ends``."""
-        path, shifted = np.zeros(len(words), np.uint16), np.empty_like(words)
-        for tests in self.tests:
-            test = tests.take(path) if len(tests) > 1 else tests
+        return cls(tests, cuts[:_SET_LEVELS], nodes)
+
+    def top_paths(self, sets: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's path through the top levels, and whether it can lead to a ``wanted`` end."""
+        members, path = ~np.zeros_like(sets[:1]), np.zeros(64 * sets.shape[1], np.uint8)
+        for cuts in self.cuts:
+            parents, members = members, np.empty((2 * len(cuts), sets.shape[1]), np.uint64)
+            right = sets.take(cuts, axis=0)
+            right &= parents
+            np.bitwise_xor(parents, right, out=members[::2])
+            members[1::2] = right
+            path += path
+            path += _in_any(right)
+        return path, _in_any(members[wanted.reshape(len(members), -1).any(axis=1)]).view(bool)
+
+    def paths(self, words: np.ndarray, top: np.ndarray | None = None) -> np.ndarray:
+        """The path that each row takes, as an index into ``ends``; ``top`` may say how it began."""
+        path = np.zeros(len(words), np.uint16) if top is None else top.astype(np.uint16)
+        shifted = np.empty_like(words)
+        for tests in self.tests[0 if top is None else len(self.cuts) :]:
+            test = tests.take(path, mode="wrap") if len(tests) > 1 else tests
             np.left_shift(words, np.bitwise_and(test, 63, out=shifted), out=shifted)
             path += path
             path += shifted > test
         return path.astype(np.intp)
+
+
+def _in_any(sets: np.ndarray) -> np.ndarray:
+    return np.unpackbits(np.bitwise_or.reduce(sets).view(np.uint8))

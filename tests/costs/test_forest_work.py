@@ -1,8 +1,9 @@
-"""Forests are tallied from one word per row."""
+"""Forests are tallied from one word per row, and of two siblings only the smaller."""
 
 from unittest import mock
 
 import numpy as np
+import pytest
 
 from latewing.training import growing
 from latewing.training.classifiers import Forest
@@ -14,3 +15,28 @@ def test_words_grow_the_same_trees_as_lines(spark):
     with mock.patch.object(growing, "MAX_INPUTS", 0):
         by_lines = training.fit(recipe)
     np.testing.assert_equal(training.fit(recipe).ensemble.trees, by_lines.ensemble.trees)
+
+
+@pytest.mark.parametrize("kept_nodes", [40, 10_000])
+def test_what_is_left_of_a_parent_grows_the_same_trees_as_a_plain_tally(spark, kept_nodes):
+    training, recipe = binned(made_up_rows(spark, 3001)), Forest(4, 10)
+    with mock.patch.object(growing, "MAX_INPUTS", 0):
+        plain = training.fit(recipe)
+    with mock.patch.object(growing, "KEPT_NODES", kept_nodes):
+        np.testing.assert_equal(training.fit(recipe).ensemble.trees, plain.ensemble.trees)
+
+
+def test_below_the_root_at_most_half_of_the_draws_are_tallied(spark):
+    training, tally_words = binned(made_up_rows(spark, 3000)), growing._tally_words
+    tallied = spark.sparkContext.accumulator(0)
+
+    def counting(*arguments):
+        counts = tally_words(*arguments)
+        tallied.add(int(counts[0].sum()))
+        return counts
+
+    with mock.patch.object(growing, "_tally_words", counting):
+        training.fit(Forest(4, 1))
+        at_root, tallied.value = tallied.value, 0
+        training.fit(Forest(4, 5))
+    assert at_root < tallied.value <= at_root + 4 * at_root / 2
