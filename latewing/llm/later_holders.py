@@ -4,7 +4,8 @@ Pairing all holders of a frequent line would take quadratic work. So equal regio
 once, and a passage seeks partners only through its rarest shingles, and only if enough of its
 shingles were seen earlier for any source to be similar. Shingles that only ever stand in a row lead
 to the same sources, so the first of them seeks for all. A passage that no earlier text has enough of
-seeks in its own text alone, and a run of one shingle only where such runs begin.
+seeks in its own text alone. A run of one shingle seeks and is held as a whole, not place by place,
+and a passage that is nothing but such a run is paired only with runs that fill a passage too.
 """
 
 from collections.abc import Iterator
@@ -36,23 +37,24 @@ HOLDERS = 64
 # ``gaps`` tells how far back in its region each shingle last stood, or 0.
 _REGION = f"key {ROW_KEY_TYPE}, origin int, shingles array<bigint>, gaps array<int>"
 _SEEKER = (
-    f"key {ROW_KEY_TYPE}, place int, shingle bigint, count bigint, first int, last int, "
+    f"key {ROW_KEY_TYPE}, place int, run int, shingle bigint, count bigint, first int, last int, "
     "loose int, abroad int"
 )
 _HELD = (
     f"key {ROW_KEY_TYPE}, origin int, repetitive int, seen binary, most bigint, "
-    "places array<int>, shingles array<bigint>, counts array<bigint>, opens array<boolean>"
+    "places array<int>, shingles array<bigint>, counts array<bigint>, runs array<int>"
 )
 _SEEN = np.dtype(
     [("place", "i4"), ("shingle", "i8"), ("count", "i8"), ("follows", "?"), ("abroad", "?")]
 )
 
 # By a seeker's ``loose``, the holders of its shingle that it may match.
-_ALL, _REPETITIVE, _RUN_STARTS = range(3)
+_ALL, _REPETITIVE, _LONG_RUNS, _RUN_STARTS = range(4)
 
-# ``lowest`` and ``highest`` bound the shingles that stand right before a shingle.
+# ``lowest`` and ``highest`` bound the shingles that stand right before a shingle. Of equal shingles
+# in a row, the first has their number as its ``run``, and the others have 0.
 _SHINGLES = Census(
-    ("origin", "repetitive", "opens"),
+    ("origin", "repetitive", "run"),
     {"count": ("i8", np.add), "lowest": ("u8", np.minimum), "highest": ("u8", np.maximum)},
     lambda first: first["count"] > 1,
 )
@@ -81,8 +83,8 @@ class LaterHolders:
             .select("region.*", (F.array_max("region.gaps") > 0).cast("int").alias("repetitive"))
         )
         shared = _SHINGLES.take(distinct, _places, _held, _HELD)
-        entries = F.inline(F.arrays_zip("places", "shingles", "counts", "opens"))
-        entries = entries.alias("place", "shingle", "count", "opens")
+        entries = F.inline(F.arrays_zip("places", "shingles", "counts", "runs"))
+        entries = entries.alias("place", "shingle", "count", "run")
         holders = shared.select("key", "repetitive", entries)
         seen = store(
             shared.select("key", "origin", "seen", "most")
@@ -101,30 +103,50 @@ class LaterHolders:
 
     def candidates(self, seekers: DataFrame, tried: int, upto: int) -> DataFrame:
         """Ranges of shingles to verify against the earlier holders whose turn it is."""
+        extent = F.min("first").alias("first"), F.max("last").alias("last")
+        return store(
+            self.pairs(seekers, tried, upto)
+            .groupBy("key", "source", "least_shift", "most_shift")
+            .agg(*extent)
+            .withColumn("shift", F.explode(F.sequence("least_shift", "most_shift")))
+            .groupBy("key", "source", "shift")
+            .agg(*extent)
+            .withColumn("first", F.greatest("first", -F.col("shift")))
+        )
+
+    def pairs(self, seekers: DataFrame, tried: int, upto: int) -> DataFrame:
+        """Each seeking run with each earlier one that is due, and the shifts at which they meet."""
         turn = F.pmod(F.xxhash64("key"), F.lit(1 << 20)) / (1 << 20) * F.col("count")
         sought = store_lookup(seekers.select("shingle").distinct())
         due = self.holders.where((turn >= tried) & (turn < upto))
         kinds = F.array(
             F.lit(_ALL),
             F.when(F.col("repetitive") == 1, _REPETITIVE),
-            F.when((F.col("repetitive") == 1) & F.col("opens"), _RUN_STARTS),
+            *(F.when(F.col("run") >= self.width, kind) for kind in (_LONG_RUNS, _RUN_STARTS)),
         )
+        reach = F.when(F.col("loose") == _RUN_STARTS, 0).otherwise(F.col("run") - 1).alias("reach")
         anywhere, own_text = F.lit(0), F.xxhash64("key")
         offered = (
             sought.attach_by_id(due, ["shingle"], "left_semi")
             .withColumn("loose", F.explode(kinds))
             .withColumn("scope", F.explode(F.array(anywhere, own_text)))
-            .select("shingle", "loose", "scope", F.struct("key", "place").alias("holder"))
+            .select("shingle", "loose", "scope", F.struct("key", "place").alias("holder"), reach)
         )
         scope = F.when(F.col("abroad") == 1, anywhere).otherwise(own_text)
-        shift = (F.col("holder.place") - F.col("place")).alias("shift")
-        return store(
+        source, end = F.col("holder.key"), F.col("place") + F.col("run") - 1
+        most_shift = F.col("holder.place") + F.col("reach") - F.col("place")
+        return (
             seekers.withColumn("scope", scope)
             .join(offered, ["shingle", "loose", "scope"])
-            .where(F.col("holder") < F.struct("key", "place"))
-            .groupBy("key", F.col("holder.key").alias("source"), shift)
-            .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-            .withColumn("first", F.greatest("first", -F.col("shift")))
+            .where(F.col("holder") < F.struct("key", end.alias("place")))
+            .select(
+                "key",
+                source.alias("source"),
+                (F.col("holder.place") - end).alias("least_shift"),
+                F.least(most_shift, F.when(source == F.col("key"), -1)).alias("most_shift"),
+                "first",
+                "last",
+            )
         )
 
 
@@ -133,7 +155,7 @@ def _places(batches: Batches) -> Iterator[np.ndarray]:
         shingles, offsets = arrays.from_lists(batch["shingles"])
         hashes, rows = shingles.to_numpy().view(np.uint64), arrays.owners(offsets)
         fields = {name: batch[name].to_numpy()[rows] for name in ("origin", "repetitive")}
-        fields["opens"] = arrays.changes(rows, hashes)
+        fields["run"] = _run_lengths(rows, hashes)
         fields["place"] = fields["origin"] + arrays.ranges(0, np.diff(offsets))
         for name, at_start in (("lowest", 0), ("highest", (1 << 64) - 1)):
             fields[name] = np.roll(hashes, 1)
@@ -141,21 +163,29 @@ def _places(batches: Batches) -> Iterator[np.ndarray]:
         yield _SHINGLES.records(batch["key"], rows, hash=hashes, count=1, **fields)
 
 
+def _run_lengths(*columns: np.ndarray) -> np.ndarray:
+    """For the first of equal rows in a row their number, and 0 for the others."""
+    starts, lengths = np.flatnonzero(arrays.changes(*columns)), np.zeros(len(columns[0]), np.int32)
+    lengths[starts] = np.diff(starts, append=len(lengths))
+    return lengths
+
+
 def _held(found: np.ndarray, offsets: np.ndarray) -> Columns:
-    """Per region, its shingles that were ``seen`` earlier, and all that have other holders."""
+    """Per region, its shingles that were ``seen`` earlier, and all runs that have other holders."""
     heads, later = found["at"][offsets[:-1]], is_later(found)
     held = found["at"]["place"], found["hash"].view(np.int64), found["count"]
     follows, abroad = found["lowest"] == found["highest"], is_later(found, by_text=True)
     seen = np.rec.fromarrays([*held, follows, abroad], _SEEN).compress(later)
     ends = arrays.offsets_of(later)[offsets] * _SEEN.itemsize
+    opens = found["at"]["run"] > 0
+    run_offsets = arrays.offsets_of(opens)[offsets]
     return (
         row_keys(heads),
         heads["origin"].copy(),
         heads["repetitive"].copy(),
         arrays.pack(seen.view(np.uint8), ends),
         np.maximum.reduceat(found["count"] * later, offsets[:-1]),
-        *(arrays.as_lists(column.copy(), offsets) for column in held),
-        arrays.as_lists(found["at"]["opens"] == 1, offsets),
+        *(arrays.as_lists(column[opens], run_offsets) for column in (*held, found["at"]["run"])),
     )
 
 
@@ -178,15 +208,18 @@ def _seek(shingle_words: int, width: int, percent: int, batch: pa.RecordBatch) -
             at, first, last, loose = map(np.concatenate, zip(*rarest))
             is_abroad = (levels > 0) & seen["abroad"][entries]
             abroad = arrays.meets(first, last + 1, _borrowed(is_abroad, gaps, width, percent))
-            flags = np.where(_opens_run(gaps, at, first, last, percent), _RUN_STARTS, loose)
+            flags = np.maximum(loose, _runs_needed(gaps, at, first, last, percent))
             chosen.append(np.stack([entries[at], origin + first, origin + last, flags, abroad]))
     entries, *rest = seekers = np.hstack(chosen)
     rows, steps = arrays.owners(offsets), places[entries] - np.arange(len(entries))
     follows = seen["follows"][entries]
     leads = arrays.changes(rows[entries], steps, counts[entries], *rest) | ~follows
-    entries, *rest = np.unique(seekers[:, leads], axis=1)
-    shingles = seen["shingle"][entries]
-    return batch["key"].take(rows[entries]), places[entries], shingles, counts[entries], *rest
+    entries, *rest = seekers[:, leads]
+    columns = rows[entries], seen["shingle"][entries], counts[entries], *rest, places[entries]
+    *alike, places = seekers = np.unique(np.stack(columns), axis=1)
+    runs = _run_lengths(*alike, places - np.arange(len(places)))
+    rows, *rest, places = seekers[:, runs > 0]
+    return batch["key"].take(rows), places, runs[runs > 0], *rest
 
 
 def _borrowed(hits: np.ndarray, gaps: np.ndarray, width: int, percent: int) -> arrays.Sequences:
@@ -203,15 +236,17 @@ def _borrowed(hits: np.ndarray, gaps: np.ndarray, width: int, percent: int) -> a
     return starts.compress(suffice), stops.compress(suffice)
 
 
-def _opens_run(
+def _runs_needed(
     gaps: np.ndarray, at: np.ndarray, first: np.ndarray, last: np.ndarray, percent: int
 ) -> np.ndarray:
-    """Whether each seeker stands first in a stretch that only runs of its one shingle can match.
+    """The holders for seekers in a stretch that only runs of its one shingle can match, else all.
 
-    Aligned with the start of such a run, it gets all that a later place of the run would give it.
+    Aligned with the start of such a run, the stretch's first place gets all that a later place of
+    the run would give it.
     """
     others = arrays.offsets_of(gaps != 1)
-    return (at == first) & (others[last + 1] == others[first + 1]) & (percent > 50)
+    is_run = (others[last + 1] == others[first + 1]) & (percent > 50)
+    return np.select([~is_run, at == first], [_ALL, _RUN_STARTS], _LONG_RUNS)
 
 
 def _rarest(

@@ -98,14 +98,19 @@ def test_shingles_that_always_stand_in_a_row_seek_their_sources_once(spark):
     assert set(sources) == {(2, -1), (3, -1), (3, -2)}
 
 
-def later_candidates(spark, texts, taken=()):
+def later_search(spark, texts, taken=()):
     docs = documents(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
     keyed = docs.select(row_key(), text_bytes())
     stops = "array(size(split(string(text), ' ')) - 4) AS stops"
     others = LaterHolders.of(keyed.selectExpr("key", "array(0) AS starts", stops), keyed, 5, 46, 80)
     first, last = taken or (-9, -9)
     found = keyed.selectExpr("key", f"{first} AS first", f"{last} AS last")
-    return others.candidates(others.seekers(found, 0), 0, HOLDERS**3)
+    return others, others.seekers(found, 0)
+
+
+def later_candidates(spark, texts, taken=()):
+    others, seekers = later_search(spark, texts, taken)
+    return others.candidates(seekers, 0, HOLDERS**3)
 
 
 def test_runs_of_one_word_are_compared_once_per_pair(spark):
@@ -114,6 +119,23 @@ def test_runs_of_one_word_are_compared_once_per_pair(spark):
     assert pairs == [(later, earlier) for later in range(4) for earlier in range(later)]
 
 
+def test_runs_are_paired_whole_and_keep_all_their_alignments(spark):
+    others, seekers = later_search(spark, [["ha"] * 60, ["ha"] * 70])
+    # A stretch's first place seeks apart. Place by place, there would be over 7,000 pairs.
+    assert others.pairs(seekers, 0, HOLDERS**3).count() == 5
+    candidates = others.candidates(seekers, 0, HOLDERS**3)
+    shifts = {(0, 0): range(-55, 0), (1, 1): range(-65, 0), (1, 0): range(-65, 55)}
+    assert bag(candidates, "key.doc_id", "source.doc_id", "shift") == Counter(
+        (*pair, shift) for pair, own in shifts.items() for shift in own
+    )
+
+
+def test_a_long_run_tries_none_of_the_many_short_runs_of_its_word(spark):
+    short = [named_words(f"a{n}x", 60) + ["ha"] * 20 for n in range(40)]
+    candidates = later_candidates(spark, [*short, ["ha"] * 60, ["ha"] * 70])
+    assert set(bag(candidates, "key.doc_id", "source.doc_id")) == {(40, 40), (41, 40), (41, 41)}
+
+
 def test_a_text_that_only_repeats_itself_tries_no_holder_of_a_common_line(spark):
     texts = [(named_words(f"a{n}x", 60) + named_words("line", 6)) * 5 for n in range(3)]
     candidates = later_candidates(spark, texts, taken=(0, 322)).collect()
